@@ -5,15 +5,13 @@ huge value leaves no trace once it is out of a window, and equal values have a d
 exactly zero.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Ranks of approximate quantiles are off by about one part in this many.
 QUANTILE_ACCURACY = 2_000
 
+_HALF_BITS = 31
 _NEAR_TIE = 1e-9
 
 
@@ -48,41 +46,55 @@ def scatter(count: Column, total: Column, squares: Column) -> Column:
     return exact(count) * exact(squares) - squared(total)
 
 
-@dataclass(frozen=True)
 class Sample:
-    """A set of integers, known by its count, its sum and its :func:`scatter`."""
+    """A set of 32-bit integers, known by four columns that hold the sums of its :meth:`terms`.
+
+    Squares are summed in two halves, which keeps windows and shuffles on plain 64-bit integers.
+    Slower decimals are used only for the rare rows on which those could overflow or tie.
+    """
 
-    count: Column
-    total: Column
-    scatter: Column
+    def __init__(self, count: str):
+        self.names = (count, f"{count}_sum", f"{count}_high_squares", f"{count}_low_squares")
+
+    def terms(self, value: Column) -> dict[str, Column]:
+        """What one value adds to each of the four columns."""
+        square = value.cast("long") * value
+        halves = F.shiftright(square, _HALF_BITS), square.bitwiseAND(2**_HALF_BITS - 1)
+        return dict(zip(self.names, (F.lit(1), value, *halves), strict=True))
 
     def mean(self) -> Column:
-        return F.try_divide(self.total.cast("double"), self.count)
+        count, total, _, _ = self._columns()
+        return F.try_divide(total, count)
 
     def stddev(self) -> Column:
         """Sample standard deviation; null for fewer than two values."""
-        pairs = self.count.cast("double") * (self.count - 1)
-        return F.sqrt(F.try_divide(self.scatter.cast("double"), pairs))
+        count, total, high, low = self._columns()
+        fits = (high == 0) & (count.cast("double") * low < 2.0**62)
+        quick = F.when(fits, (count * low - total * total).cast("double"))
+        spread = quick.otherwise(self._scatter().cast("double"))
+        return F.sqrt(F.try_divide(spread, count.cast("double") * (count - 1)))
 
     def zscore(self, value: Column) -> Column:
         """Sample standard deviations from the mean to ``value``; null if all values are equal."""
-        offset = self._offset(value).cast("double")
-        square = F.try_divide(
-            offset * offset * (self.count - 1), self.scatter.cast("double") * self.count
-        )
-        return F.signum(offset) * F.sqrt(square)
+        count, total, _, _ = self._columns()
+        # Splitting the mean into a whole part and a rest avoids cancellation among huge values.
+        whole, rest = F.call_function("div", total, count), (total % count) / count
+        return F.when(count > 1, F.try_divide(value - whole - rest, self.stddev()))
 
-    def excess(self, value: Column, zscore: Column, limit: float) -> Column:
+    def excess(self, value: Column, zscore: Column, limit: Column | float) -> Column:
         """A number with the sign of ``abs(zscore) - limit``; near ties are settled exactly."""
-        bound = Fraction(str(limit)).limit_denominator(10_000) ** 2
-        offset = self._offset(value)
-        settled = F.try_multiply(
-            F.try_multiply(offset, offset), exact(self.count - 1) * bound.denominator
-        ) - F.try_multiply(self.scatter, exact(self.count) * bound.numerator)
+        count, total, _, _ = self._columns()
+        bound = F.lit(limit).try_cast("decimal(9,3)")
+        offset = exact(count) * value - total
+        above = F.try_multiply(F.try_multiply(offset, offset), (count - 1) * 10**6)
+        below = F.try_multiply(self._scatter(), squared(bound * 10**3) * count)
+        settled = F.when(bound == limit, F.signum(F.try_subtract(above, below)))
         rough = F.abs(zscore) - limit
-        return F.when(F.abs(rough) < _NEAR_TIE, F.coalesce(F.signum(settled), rough)).otherwise(
-            rough
-        )
+        return F.when(F.abs(rough) < _NEAR_TIE, F.coalesce(settled, rough)).otherwise(rough)
+
+    def _scatter(self) -> Column:
+        count, total, high, low = self._columns()
+        return scatter(count, total, exact(high) * 2**_HALF_BITS + low)
 
-    def _offset(self, value: Column) -> Column:
-        return exact(self.count) * exact(value) - exact(self.total)
+    def _columns(self) -> list[Column]:
+        return [F.col(name) for name in self.names]

@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, HOUR, MICROS, MINUTE
 from tickloom.schemas import WIRE_FIELDS
 
 # Publishers write UTC with seven fraction digits, and order ids as O and ten digits.
@@ -20,19 +19,13 @@ _ACCEPTED_TIME = (
 def parse_ts(text: Column) -> Column:
     """The instant named by a wire timestamp, cut to microseconds; null if it names none.
 
-    Spark's own cast is no substitute: it takes a bare year and refuses offsets beyond 18 hours.
+    Spark's cast alone would take a bare year, and refuse offsets beyond 18 hours.
     """
-
-    def number(start: int) -> Column:
-        return F.substring(text, start, 2).try_cast("long")
-
-    day = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("long")
-    offset = number(-5) * HOUR + number(-2) * MINUTE
     sign = F.substring(text, -6, 1)
-    ahead = F.when(sign == "+", offset).when(sign == "-", -offset).otherwise(0)
-    seconds = day * DAY + number(12) * HOUR + number(15) * MINUTE + number(18) - ahead
-    fraction = F.rpad(F.regexp_extract(text, r"\.(\d{1,6})", 1), 6, "0").cast("long")
-    return F.when(text.rlike(_ACCEPTED_TIME), F.timestamp_micros(seconds * MICROS + fraction))
+    hours, minutes = (F.concat(sign, F.substring(text, at, 2)).try_cast("int") for at in (-5, -2))
+    local = F.left(text, F.length(text) - 6).try_cast("timestamp")
+    far_offset = F.when(sign.isin("+", "-"), local - F.make_dt_interval(hours=hours, mins=minutes))
+    return F.when(text.rlike(_ACCEPTED_TIME), F.coalesce(text.try_cast("timestamp"), far_offset))
 
 
 def format_ts(ts: Column | str) -> Column:

@@ -3,3 +3,44 @@
 ``source`` is a folder of Parquet tables, or a store that the consumer wrote. Jobs that write take a
 ``target`` folder; without one they write to a new folder under ``spark.checkpoint.dir``.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tickloom.jobs import (
+    candles,
+    dashboard,
+    ingest,
+    live,
+    monitoring,
+    order_flow,
+    publishing,
+    research,
+    storage,
+    surveillance,
+)
+
+AREAS = (
+    ingest,
+    publishing,
+    storage,
+    candles,
+    dashboard,
+    surveillance,
+    live,
+    monitoring,
+    order_flow,
+    research,
+)
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by its name."""
+    return {
+        name: job
+        for area in AREAS
+        for name, job in vars(area).items()
+        if inspect.isfunction(job) and job.__module__ == area.__name__ and name[0] != "_"
+    }

@@ -56,9 +56,11 @@ def quoted_depth(spark: SparkSession, source: str, *, levels: int = 5) -> DataFr
     return order_flow.quoted_depth(scan_table(spark, source, "ticks"), levels)
 
 
-def rebuild_order_book(spark: SparkSession, source: str, *, lifetime_sec: int = 60) -> DataFrame:
-    """Each symbol's resting book second by second: best bid, best ask, spread and depth."""
-    return order_book.order_book(scan_table(spark, source, "ticks"), lifetime_sec)
+def rebuild_order_book(
+    spark: SparkSession, source: str, *, step_sec: int = 10, lifetime_sec: int = 60
+) -> DataFrame:
+    """Snapshots of each symbol's resting orders: best bid, best ask, spread and depth."""
+    return order_book.order_book(scan_table(spark, source, "ticks"), step_sec, lifetime_sec)
 
 
 def market_order_costs(spark: SparkSession, source: str, *, horizon_sec: int = 5) -> DataFrame:

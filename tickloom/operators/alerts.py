@@ -1,9 +1,4 @@
-"""Spoofing alerts: the cancel-to-fill rule, the order-size rule and reports built on them.
-
-Ticks are first totalled per symbol and instant, so copies and coarse clocks collapse before the
-shuffle and no block can hold more rows than it has microseconds. The windows slide over those
-totals, and the results are joined back to the ticks.
-"""
+"""Spoofing alerts: the cancel-to-fill rule, the order-size rule and reports built on them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,24 +6,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.stats import Sample, scatter, squared
+from tickloom.functions.stats import Sample
 from tickloom.functions.times import MICROS
 from tickloom.operators.candles import Order, candle_key, ohlcv
 from tickloom.operators.filters import is_type
-from tickloom.plans.rows import each_of, parameter_grid
+from tickloom.plans.rows import each_of, evaluated_once, parameter_grid
 from tickloom.plans.sessions import Sessions
-from tickloom.plans.sliding import SlidingBlocks
+from tickloom.plans.trailing import TrailingSum, with_trailing_sums
 from tickloom.schemas import CANCEL, MARKET
 
 RATIO_RULE = "cancel_to_fill"
 SIZE_RULE = "size_zscore"
 
-_MIN_BLOCK_SEC = 30
+_BASELINE = Sample("baseline_ticks")
 
 
 @dataclass(frozen=True)
 class Rules:
-    """Windows and thresholds of the two rules. The feed has no fills, so MARKETs stand in."""
+    """Windows and thresholds of the two rules.
+
+    The feed has no fills, so MARKETs stand in for them. In a window without MARKETs, the ratio
+    rule fires at ``min_cancels``.
+    """
 
     min_ratio: float = 2.0
     min_cancels: int = 3
@@ -41,73 +40,30 @@ class Rules:
         """How long a tick goes on affecting the scores of later ones."""
         return max(self.ratio_window_sec, self.size_window_sec)
 
-    def ratio_fires(self) -> Column:
-        """Enough CANCELs per MARKET or, without MARKETs, enough CANCELs."""
-        return F.coalesce(F.col(RATIO_RULE) >= self.min_ratio, F.col("cancels") >= self.min_cancels)
-
-    def size_fires(self) -> Column:
-        return size_reaches(self.min_zscore)
-
 
 DEFAULT_RULES = Rules()
 
 
-def size_baseline() -> Sample:
-    """The sizes that a scored tick is compared with."""
-    return Sample(F.col("baseline_ticks"), F.col("baseline_size"), F.col("baseline_scatter"))
-
-
-def size_reaches(limit: float) -> Column:
-    """Whether a scored tick's absolute size z-score is defined and at least ``limit``."""
-    excess = size_baseline().excess(F.col("size"), F.col(SIZE_RULE), limit)
-    return F.coalesce(excess >= 0, F.lit(False))
-
-
-def score_ticks(
-    ticks: DataFrame, rules: Rules = DEFAULT_RULES, scored: DataFrame | None = None
-) -> DataFrame:
-    """Add both rules' scores and their inputs to ``ticks``, or only to its subset ``scored``.
+def score_ticks(ticks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add both rules' scores and their inputs, from one shared sort of the ticks.
 
     The ratio covers ``(ts - window, ts]``, and the size baseline ``[ts - window, ts)``.
     """
-    reach = rules.reach_sec * MICROS
-    blocks = SlidingBlocks(["symbol"], "at", max(2 * reach, _MIN_BLOCK_SEC * MICROS), reach)
-
-    def recent(name: str) -> Column:
-        return blocks.sum(name, 1 - rules.ratio_window_sec * MICROS)
+    recent = {"cancels": is_type(CANCEL).cast("int"), "markets": is_type(MARKET).cast("int")}
+    before = _BASELINE.terms(F.col("size"))
+    sums = {n: TrailingSum(v, 1 - rules.ratio_window_sec * MICROS, 0) for n, v in recent.items()}
+    sums |= {n: TrailingSum(v, -rules.size_window_sec * MICROS, -1) for n, v in before.items()}
+    return with_trailing_sums(ticks, ["symbol"], sums).withColumns(
+        {RATIO_RULE: F.try_divide("cancels", "markets"), SIZE_RULE: _BASELINE.zscore(F.col("size"))}
+    )
 
-    def before(name: str) -> Column:
-        return blocks.sum(name, -rules.size_window_sec * MICROS, -1)
 
-    instants = ticks.groupBy("symbol", F.unix_micros("ts").alias("at")).agg(
-        F.count_if(is_type(CANCEL)).alias("cancels"),
-        F.count_if(is_type(MARKET)).alias("markets"),
-        F.count("*").alias("count"),
-        F.sum("size").alias("total"),
-        F.sum(squared(F.col("size"))).alias("squares"),
-    )
-    sums = {name: recent(name) for name in ("cancels", "markets")}
-    sums |= {name: before(name) for name in ("count", "total", "squares")}
-    windows = (
-        blocks.spread(instants)
-        .withColumns(sums)
-        .where(blocks.is_own())
-        .select(
-            "symbol",
-            F.timestamp_micros("at").alias("ts"),
-            "cancels",
-            "markets",
-            F.col("count").alias("baseline_ticks"),
-            F.col("total").alias("baseline_size"),
-            scatter(F.col("count"), F.col("total"), F.col("squares")).alias("baseline_scatter"),
-        )
-    )
-    scores = {
-        RATIO_RULE: F.try_divide("cancels", "markets"),
-        SIZE_RULE: size_baseline().zscore(F.col("size")),
-    }
-    scored = ticks if scored is None else scored
-    return scored.join(windows, ["symbol", "ts"]).withColumns(scores)
+def judge_ticks(ticks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add the scores, and ``ratio_alerts`` and ``size_alerts``: 1 if the rule fires, else 0."""
+    ratio = F.coalesce(F.col(RATIO_RULE) >= rules.min_ratio, F.col("cancels") >= rules.min_cancels)
+    size = _size_reaches(rules.min_zscore)
+    verdicts = evaluated_once(ratio_alerts=ratio.cast("int"), size_alerts=size.cast("int"))
+    return score_ticks(ticks, rules).select("*", verdicts)
 
 
 def cancel_to_fill(ticks: DataFrame, seconds: int = Rules.ratio_window_sec) -> DataFrame:
@@ -118,32 +74,29 @@ def cancel_to_fill(ticks: DataFrame, seconds: int = Rules.ratio_window_sec) -> D
 
 def size_zscore(ticks: DataFrame, seconds: int = Rules.size_window_sec) -> DataFrame:
     """Each tick's size against the window before it; null unless two sizes there differ."""
-    rules = Rules(ratio_window_sec=seconds, size_window_sec=seconds)
-    scored = score_ticks(ticks, rules)
+    scored = score_ticks(ticks, Rules(size_window_sec=seconds))
     return scored.select("id", "ts", "symbol", "size", "baseline_ticks", SIZE_RULE)
 
 
 def alerts(ticks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per tick and rule that fires. Without MARKETs the ratio rule scores the CANCELs."""
-    ratio = F.when(rules.ratio_fires(), F.coalesce(RATIO_RULE, F.col("cancels").cast("double")))
-    size = F.when(rules.size_fires(), F.col(SIZE_RULE))
+    ratio = F.when(F.col("ratio_alerts") > 0, F.coalesce(RATIO_RULE, "cancels"))
+    size = F.when(F.col("size_alerts") > 0, F.col(SIZE_RULE))
     return (
-        score_ticks(ticks, rules)
+        judge_ticks(ticks, rules)
         .select("id", "ts", "symbol", _per_rule(ratio, size).alias("rule", "score"))
         .where(F.col("score").isNotNull())
     )
 
 
 def candles_with_alerts(ticks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Candles with their number of alerts. A second of only CANCELs can have alerts but no prices."""
-    raised = rules.ratio_fires().cast("int") + rules.size_fires().cast("int")
+    """Candles with their number of alerts. A second of only CANCELs has alerts but no prices."""
     return (
-        score_ticks(ticks, rules)
-        .withColumn("raised", raised)
+        judge_ticks(ticks, rules)
         .groupBy(*candle_key())
         .agg(
             *ohlcv(Order.EVENT_TIME.position(), counted=~is_type(CANCEL)),
-            F.sum("raised").alias("alert_count"),
+            F.sum(F.col("ratio_alerts") + F.col("size_alerts")).alias("alert_count"),
         )
         .where(F.col("tick_count").isNotNull() | (F.col("alert_count") > 0))
     )
@@ -151,13 +104,10 @@ def candles_with_alerts(ticks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 def alert_episodes(ticks: DataFrame, gap_sec: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Fold each symbol's alerts into episodes, which a gap of more than ``gap_sec`` ends."""
-    counts = {
-        "ratio_alerts": rules.ratio_fires().cast("int"),
-        "size_alerts": rules.size_fires().cast("int"),
-        "flagged_ticks": F.lit(1),
-    }
-    flagged = score_ticks(ticks, rules).where(rules.ratio_fires() | rules.size_fires())
-    return Sessions(["symbol"], gap_sec, sums=list(counts)).of(flagged.withColumns(counts))
+    kinds = ["ratio_alerts", "size_alerts"]
+    judged = judge_ticks(ticks, rules).withColumn("flagged_ticks", F.greatest(*kinds))
+    episodes = Sessions(["symbol"], gap_sec, sums=[*kinds, "flagged_ticks"])
+    return episodes.of(judged.where(F.col("flagged_ticks") > 0))
 
 
 def tick_labels(labels: DataFrame) -> DataFrame:
@@ -171,10 +121,10 @@ def tick_labels(labels: DataFrame) -> DataFrame:
 
 def threshold_sweep(ticks: DataFrame, labels: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """Precision and recall on the labelled ticks for each rule and threshold."""
-    judged = score_ticks(ticks, scored=ticks.join(tick_labels(labels), "id"))
+    judged = score_ticks(ticks).join(tick_labels(labels), "id")
     threshold, flagged, spoof = F.col("threshold"), F.col("flagged"), F.col("is_spoof")
     ratio = F.coalesce(F.col(RATIO_RULE) >= threshold, F.lit(False))
-    size = F.coalesce(*[F.when(threshold == limit, size_reaches(limit)) for limit in thresholds])
+    size = _size_reaches(threshold)
     outcomes = (
         judged.withColumn("threshold", each_of(thresholds))
         .select("threshold", "is_spoof", _per_rule(ratio, size).alias("rule", "flagged"))
@@ -195,5 +145,10 @@ def threshold_sweep(ticks: DataFrame, labels: DataFrame, thresholds: Sequence[in
     )
 
 
+def _size_reaches(limit: Column | float) -> Column:
+    """Whether a scored tick's absolute size z-score is defined and at least ``limit``."""
+    return F.coalesce(_BASELINE.excess(F.col("size"), F.col(SIZE_RULE), limit) >= 0, F.lit(False))
+
+
 def _per_rule(ratio: Column, size: Column) -> Column:
     return F.stack(F.lit(2), F.lit(RATIO_RULE), ratio, F.lit(SIZE_RULE), size)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.wire import json_type, parse_sealed, parse_ts, unseal
 from tickloom.plans.rows import evaluated_once
-from tickloom.schemas import PRICE, REJECT, WIRE_FIELDS, record
+from tickloom.schemas import PRICE, REJECT, WIRE_FIELDS, WIRE_TICK, record
 
 # Reasons for rejecting a message. The first that applies is given.
 BAD_UTF8 = "bad_utf8"
@@ -20,33 +20,35 @@ BAD_TIMESTAMP = "bad_timestamp"
 NUMBER_FIELDS = ("price", "size")
 TEXT_FIELDS = tuple(name for name in WIRE_FIELDS if name not in NUMBER_FIELDS)
 
-
-def parse_bodies(messages: DataFrame) -> DataFrame:
-    """Add ``text`` (null unless UTF-8) and the variant ``body`` (null unless strict JSON)."""
-    return (
-        messages.withColumn("text", F.try_validate_utf8(F.col("value").cast("string")))
-        .withColumn("body", parse_sealed(F.col("text")))
-        .withColumn("body", unseal(F.col("body"), F.col("text")))
-    )
+# Nearly all messages are laid out exactly as publishers write them: keys in order, no white space
+# and no escapes. Cutting those at their quotes is several times faster than parsing them.
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_NUMBERS = {"price": r"-?(0|[1-9]\d{0,6})(\.\d{1,12})?", "size": r"-?(0|[1-9]\d{0,8})"}
+_USUAL_MEMBERS = ",".join(f'"{n}":{_PLAIN_NUMBERS.get(n, _PLAIN_TEXT)}' for n in WIRE_FIELDS)
+_USUAL_LAYOUT = rf"\A\{{{_USUAL_MEMBERS}\}}\z"
+_PIECE = {"ts": 3, "symbol": 7, "side": 11, "price": 14, "size": 16, "order_type": 19, "order_id": 23}
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the seven typed wire fields and ``reason``, which is null for a valid message.
 
-    Each body is parsed once, in the JVM, and no body can raise an error. Works on streams.
+    Each body is read once, in the JVM, and no body can raise an error. Works on streams.
     """
-    fields = parse_bodies(messages).withColumns(
-        {name: F.try_variant_get("body", f"$.{name}", "variant") for name in WIRE_FIELDS}
+    text = F.col("text")
+    fields = (
+        messages.withColumn("text", _text())
+        .withColumn("pieces", F.when(text.rlike(_USUAL_LAYOUT), F.split(text, '"')))
+        .transform(_with_body, F.when(F.col("pieces").isNull(), text))
+        .withColumns({n: F.try_variant_get("body", f"$.{n}", "variant") for n in WIRE_FIELDS})
+        .withColumns({f"{n}_type": F.schema_of_variant(n) for n in WIRE_FIELDS})
+        .withColumns({n: F.coalesce(_from_pieces(n), _from_body(n)) for n in WIRE_FIELDS})
+        .withColumn("instant", parse_ts(F.col("ts")))
     )
-    fields = fields.withColumns({f"{name}_type": F.schema_of_variant(name) for name in WIRE_FIELDS})
-    fields = fields.withColumns({name: _typed(name) for name in WIRE_FIELDS})
-    fields = fields.withColumn("instant", parse_ts(F.col("ts")))
-
     missing = [F.col(name).isNull() for name in WIRE_FIELDS]
     mistyped = [F.col(name).isNull() & (F.col(f"{name}_type") != "VOID") for name in WIRE_FIELDS]
     reason = (
-        F.when(F.col("value").isNotNull() & F.col("text").isNull(), BAD_UTF8)
-        .when(F.col("body").isNull(), BAD_JSON)
+        F.when(F.col("value").isNotNull() & text.isNull(), BAD_UTF8)
+        .when(F.col("pieces").isNull() & F.col("body").isNull(), BAD_JSON)
         .when(~_holds_object() | reduce(or_, mistyped), BAD_TYPE)
         .when(reduce(or_, missing), MISSING_FIELD)
         .when(F.col("instant").isNull(), BAD_TIMESTAMP)
@@ -77,7 +79,8 @@ def field_census(messages: DataFrame) -> DataFrame:
     members = F.when(_holds_object(), F.try_variant_get("body", "$", "map<string,variant>"))
     name, kind = F.col("field_name"), F.col("json_type")
     return (
-        parse_bodies(messages)
+        messages.withColumn("text", _text())
+        .transform(_with_body, F.col("text"))
         .select("seq", F.explode(members).alias("field_name", "member"))
         .withColumn("member", F.schema_of_variant("member"))
         .groupBy("field_name", json_type(F.col("member")).alias("json_type"))
@@ -94,11 +97,29 @@ def field_census(messages: DataFrame) -> DataFrame:
     )
 
 
+def _text() -> Column:
+    return F.try_validate_utf8(F.col("value").cast("string"))
+
+
+def _with_body(messages: DataFrame, text: Column) -> DataFrame:
+    """Add the variant ``body``, which is null unless ``text`` is exactly one strict JSON value."""
+    sealed = messages.withColumn("body", parse_sealed(text))
+    return sealed.withColumn("body", unseal(F.col("body"), text))
+
+
 def _holds_object() -> Column:
     return F.col("text").startswith("{") | F.col("text").rlike(r"\A\s*\{")
 
 
-def _typed(name: str) -> Column:
+def _from_pieces(name: str) -> Column:
+    """A field of a message in the usual layout. Numbers lie between a colon and a comma."""
+    piece = F.get("pieces", _PIECE[name])
+    if name in NUMBER_FIELDS:
+        return F.substring(piece, 2, F.length(piece) - 2).cast(WIRE_TICK[name].dataType)
+    return piece
+
+
+def _from_body(name: str) -> Column:
     """A field's value if it has the right JSON type and fits its column, else null."""
     spark_type = F.col(f"{name}_type")
     if name == "size":

@@ -1,169 +1,117 @@
-"""The resting order book, as far as a feed without fills or order references reveals it.
+"""The resting order book, as far as a feed without fills or links between orders reveals it.
 
 * A LIMIT rests at its price. Opposite orders that it locks or crosses must be gone.
 * A CANCEL withdraws its size from its own side and price, newest orders first.
 * A MARKET order has used up all better opposite prices, and takes its size from its own price.
 * The feed never reports expiry, so an order leaves after a fixed lifetime at the latest.
 
-Under these rules an order's fate depends only on later ticks. A stretch of time can therefore be
-rebuilt exactly from its own ticks and one lifetime before it, and all stretches run in parallel.
+Under these rules any stretch of ticks has a simple effect. It clears all bids from one price up
+and all asks up to another, and it turns the size q at a level into ``max(q + net, resting)``.
+Effects can be chained, so ticks are folded into one effect per step, and each snapshot folds the
+steps of one lifetime. No task ever replays a symbol's history.
 """
 
-from bisect import bisect_left, insort
-from collections import deque
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import from_units, to_units
-from tickloom.functions.times import MICROS, floor_div
-from tickloom.operators.filters import is_side, is_type, positive, side_sign
-from tickloom.plans.sliding import BLOCK, SlidingBlocks
+from tickloom.functions.stats import sum_if
+from tickloom.functions.times import period_no
+from tickloom.operators.filters import is_side, is_type, positive
 from tickloom.schemas import BUY, CANCEL, LIMIT, MARKET, PRICE_CHANGE, SELL
-from tickloom.session import send_code_with_tasks
 
-_LIFETIMES_PER_BLOCK = 4
-_SIDE_FIELDS = ("price", "size", "depth", "levels")
-_NUMBERS = ["second", *[f"{side}_{field}" for side in ("bid", "ask") for field in _SIDE_FIELDS]]
+_STRETCH = ["symbol", "step"]
+_LEVEL = [*_STRETCH, "is_bid", "price"]
+
+
+def order_book(ticks: DataFrame, step_sec: int, lifetime_sec: int) -> DataFrame:
+    """The top and depth of each symbol's book every ``step_sec``, from the ticks before ``as_of``.
+
+    A symbol has a row as long as it had a tick within the last ``lifetime_sec``.
+    """
+    columns = []
+    for side, on_side, best, at_best in (
+        ("bid", F.col("is_bid"), F.max, F.max_by),
+        ("ask", ~F.col("is_bid"), F.min, F.min_by),
+    ):
+        price = F.when(on_side & (F.col("size") > 0), F.col("price"))
+        columns += [
+            best(price).alias(f"best_{side}"),
+            F.coalesce(at_best("size", price), F.lit(0)).alias(f"{side}_size"),
+            sum_if(on_side, "size").alias(f"{side}_depth"),
+            F.count(price).alias(f"{side}_levels"),
+        ]
+    return (
+        book_levels(ticks, step_sec, lifetime_sec)
+        .groupBy(*_STRETCH, "as_of")
+        .agg(*columns)
+        .withColumn("spread", (F.col("best_ask") - F.col("best_bid")).cast(PRICE_CHANGE))
+        .drop("step")
+    )
+
+
+def book_levels(ticks: DataFrame, step_sec: int, lifetime_sec: int) -> DataFrame:
+    """The resting ``size`` at every price level of every snapshot; 0 if it was all withdrawn."""
+    steps, rest = divmod(lifetime_sec, step_sec)
+    if rest or not steps:
+        raise ValueError("the lifetime must be a whole number of steps")
+    stretch, before_row = Window.partitionBy(*_STRETCH), (Window.unboundedPreceding, -1)
+    later_ticks = stretch.orderBy(F.desc("ts"), F.desc("id")).rowsBetween(*before_row)
+    later_steps = stretch.orderBy(F.desc("origin")).rangeBetween(*before_row)
+    effects = _fold(_tick_effects(ticks).withColumn("step", period_no("ts", step_sec)), later_ticks)
+    in_reach = effects.withColumn("origin", F.col("step")).withColumn(
+        "step", F.explode(F.sequence("origin", F.col("origin") + steps - 1))
+    )
+    return _fold(in_reach, later_steps).select(
+        *_STRETCH,
+        F.timestamp_seconds((F.col("step") + 1) * step_sec).alias("as_of"),
+        "is_bid",
+        from_units(F.col("price")).alias("price"),
+        F.col("resting").alias("size"),
+    )
 
 
-def order_book(ticks: DataFrame, lifetime_sec: int) -> DataFrame:
-    """The top and depth of each symbol's book after the last tick of every active second."""
-    send_code_with_tasks()
-    lifetime = lifetime_sec * MICROS
-    blocks = SlidingBlocks(["symbol"], "at", _LIFETIMES_PER_BLOCK * lifetime, lifetime)
+def _tick_effects(ticks: DataFrame) -> DataFrame:
+    """Like orders of one instant act as one, which also collapses floods of copies."""
+    price, size = F.col("price"), F.col("size")
+    keeps_own_price = is_type(MARKET).cast("int")
+    clears = ~is_type(CANCEL)
     usable = ticks.where(is_side(BUY, SELL) & is_type(LIMIT, MARKET, CANCEL))
-    # Like orders of one instant act as one, which also collapses redelivered copies.
-    events = (
+    return (
         positive(usable, "price", "size")
-        .groupBy(
+        .groupBy("symbol", "ts", "side", "order_type", to_units(price).alias("price"))
+        .agg(F.sum(size).alias("size"), F.min("id").alias("id"))
+        .select(
             "symbol",
-            F.unix_micros("ts").alias("at"),
-            side_sign().alias("sign"),
-            "order_type",
-            to_units(F.col("price")).alias("price"),
+            "ts",
+            "id",
+            (is_side(BUY) != is_type(MARKET)).alias("is_bid"),
+            price,
+            F.when(is_type(LIMIT), size).otherwise(-size).alias("net"),
+            F.when(is_type(LIMIT), size).otherwise(0).alias("resting"),
+            F.when(clears & is_side(SELL), price + keeps_own_price).alias("no_bids_from"),
+            F.when(clears & is_side(BUY), price - keeps_own_price).alias("no_asks_to"),
         )
-        .agg(F.sum("size").alias("size"), F.min("id").alias("id"))
     )
-    second = floor_div(F.col("at"), MICROS)
-    ordered = blocks.window().orderBy("at", "id")
-    ends_second = ~F.lead(second).over(ordered).eqNullSafe(second)
 
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = book = None
-        for batch in batches:
-            symbols, numbers = [], []
-            columns = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
-            for symbol, block, report, at, *event in zip(*columns, strict=True):
-                if (symbol, block) != current:
-                    current, book = (symbol, block), Book(lifetime)
-                book.apply(at, *event)
-                if report:
-                    symbols.append(symbol)
-                    numbers.append((at // MICROS, *book.top()))
-            if symbols:
-                arrays = [pa.array(column, pa.int64()) for column in zip(*numbers, strict=True)]
-                yield pa.record_batch([pa.array(symbols), *arrays], ["symbol", *_NUMBERS])
 
-    books = (
-        blocks.spread(events)
-        .withColumn("report", ends_second & blocks.is_own())
-        .sortWithinPartitions("symbol", BLOCK, "at", "id")
-        .select("symbol", BLOCK, "report", "at", "sign", "order_type", "price", "size")
-        .mapInArrow(replay, "symbol string, " + ", ".join(f"{name} long" for name in _NUMBERS))
+def _fold(effects: DataFrame, later: WindowSpec) -> DataFrame:
+    """Chain the effects of each stretch into one. ``later`` frames those that follow a row."""
+    whole = later.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    later_at_level = later.partitionBy(*_LEVEL)
+    price = F.col("price")
+    cleared = F.when(F.col("is_bid"), price >= F.min("no_bids_from").over(later)).otherwise(
+        price <= F.max("no_asks_to").over(later)
     )
-    return books.select(
-        "symbol",
-        F.timestamp_seconds("second").alias("ts_bucket"),
-        from_units(F.col("bid_price")).alias("best_bid"),
-        from_units(F.col("ask_price")).alias("best_ask"),
-        from_units(F.col("ask_price") - F.col("bid_price"), PRICE_CHANGE).alias("spread"),
-        *[f"{side}_{field}" for field in _SIDE_FIELDS[1:] for side in ("bid", "ask")],
+    extremes = {"no_bids_from": F.min("no_bids_from"), "no_asks_to": F.max("no_asks_to")}
+    return (
+        effects.withColumns({"cleared": cleared} | {n: e.over(whole) for n, e in extremes.items()})
+        .where(~F.col("cleared").eqNullSafe(True))
+        .withColumn("since", F.coalesce(F.sum("net").over(later_at_level), F.lit(0)))
+        .groupBy(*_LEVEL)
+        .agg(
+            F.sum("net").alias("net"),
+            F.max(F.col("resting") + F.col("since")).alias("resting"),
+            *[extreme.alias(name) for name, extreme in extremes.items()],
+        )
     )
-
-
-class Book:
-    """Both sides of one symbol's book. A side's sign is 1 for bids and -1 for asks."""
-
-    def __init__(self, lifetime: int):
-        self._lifetime = lifetime
-        self._sides = {1: _Side(), -1: _Side()}
-
-    def apply(self, at: int, sign: int, order_type: str, price: int, size: int) -> None:
-        own, opposite = self._sides[sign], self._sides[-sign]
-        own.expire(at)
-        opposite.expire(at)
-        if order_type == CANCEL:
-            own.withdraw(sign * price, size)
-        elif order_type == MARKET:
-            opposite.clear_above(-sign * price)
-            opposite.withdraw(-sign * price, size)
-        else:
-            opposite.clear_above(-sign * price - 1)
-            own.rest(_Order(sign * price, size, at + self._lifetime))
-
-    def top(self) -> tuple:
-        """Best price, its size, the total size and the number of levels, for bids then asks."""
-        return *self._sides[1].top(), *self._sides[-1].top()
-
-
-@dataclass
-class _Order:
-    rank: int
-    size: int
-    expires: int
-
-
-class _Side:
-    """Resting orders by rank, which is the signed price: the higher, the better."""
-
-    def __init__(self):
-        self._ranks: list[int] = []
-        self._orders: dict[int, list[_Order]] = {}
-        self._sizes: dict[int, int] = {}
-        self._by_age: deque[_Order] = deque()
-        self._depth = 0
-
-    def rest(self, order: _Order) -> None:
-        if order.rank not in self._sizes:
-            insort(self._ranks, order.rank)
-        self._orders.setdefault(order.rank, []).append(order)
-        self._sizes[order.rank] = self._sizes.get(order.rank, 0) + order.size
-        self._by_age.append(order)
-        self._depth += order.size
-
-    def withdraw(self, rank: int, size: int) -> None:
-        while size and rank in self._sizes:
-            newest = self._orders[rank][-1]
-            taken = min(size, newest.size)
-            if taken == newest.size:
-                self._orders[rank].pop()
-            self._reduce(newest, taken)
-            size -= taken
-
-    def clear_above(self, rank: int) -> None:
-        while self._ranks and self._ranks[-1] > rank:
-            self.withdraw(self._ranks[-1], self._sizes[self._ranks[-1]])
-
-    def expire(self, now: int) -> None:
-        while self._by_age and self._by_age[0].expires <= now:
-            oldest = self._by_age.popleft()
-            if oldest.size:
-                self._reduce(oldest, oldest.size)
-
-    def top(self) -> tuple:
-        if not self._ranks:
-            return None, 0, 0, 0
-        best = self._ranks[-1]
-        return abs(best), self._sizes[best], self._depth, len(self._ranks)
-
-    def _reduce(self, order: _Order, size: int) -> None:
-        order.size -= size
-        self._depth -= size
-        self._sizes[order.rank] -= size
-        if not self._sizes[order.rank]:
-            del self._sizes[order.rank], self._orders[order.rank]
-            del self._ranks[bisect_left(self._ranks, order.rank)]

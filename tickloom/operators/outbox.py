@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import round_price
+from tickloom.functions.times import period_no
 from tickloom.functions.wire import format_order_id, format_ts, wire_json
 from tickloom.operators.decode import BAD_TYPE, MISSING_FIELD
+from tickloom.plans.rows import narrowed
 from tickloom.schemas import OUTBOX_RECORD, WIRE_FIELDS
 
 OK = "ok"
@@ -43,12 +45,12 @@ def format_wire_fields(ticks: DataFrame) -> DataFrame:
 def with_stored_copies(records: DataFrame, ticks: DataFrame) -> DataFrame:
     """Add the number of stored ticks that equal each record in all fields, and their first id.
 
-    The outbox usually covers a small part of the history, so only ticks inside its time span are
+    The outbox usually covers a small part of the history, so only ticks in its seconds are
     shuffled. Copies are counted before the join, which therefore never multiplies rows.
     """
-    span = records.agg(F.struct(F.min("ts").alias("first"), F.max("ts").alias("last"))).scalar()
+    second = period_no("ts", 1)
     stored = (
-        ticks.where(F.col("ts").between(span["first"], span["last"]))
+        narrowed(ticks, second, records.select(second))
         .groupBy(*WIRE_FIELDS)
         .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
     )

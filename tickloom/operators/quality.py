@@ -9,7 +9,6 @@ from tickloom.functions.wire import is_regular_order_id
 from tickloom.operators.candles import Order, candle_key, ohlcv
 from tickloom.operators.filters import exclude_cancels, is_side, is_type, positive
 from tickloom.plans.median import middle_values
-from tickloom.plans.rows import names_that_hold
 from tickloom.schemas import (
     BUY,
     CANCEL,
@@ -66,7 +65,8 @@ def audit_candles(candles: DataFrame) -> DataFrame:
         "no_ticks": F.col("tick_count") < 1,
         "volume_too_small": F.col("volume") < F.col("tick_count"),
     }
-    return candles.select(*CANDLE_KEY, F.explode(names_that_hold(faults)).alias("fault"))
+    names = F.array(*[F.when(found, name) for name, found in faults.items()])
+    return candles.select(*CANDLE_KEY, F.explode(names).alias("fault")).dropna(subset="fault")
 
 
 def reconcile_candles(ticks: DataFrame, candles: DataFrame) -> DataFrame:

@@ -1,16 +1,22 @@
 """Each symbol's usual order size, found by stripping outliers until none is left."""
 
 import itertools
+import math
+from collections import deque
 from fractions import Fraction
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.stats import Sample, exact, scatter, squared
+from tickloom.functions.stats import Sample
+from tickloom.session import send_code_with_tasks
 from tickloom.sources.files import materialize
 
 MAX_SIZES_PER_TASK = 100_000
 
+_KEPT = Sample("kept_ticks")
+
 
 def robust_baseline(
     ticks: DataFrame, max_deviations: float, max_sizes_per_task: int = MAX_SIZES_PER_TASK
@@ -21,6 +27,8 @@ def robust_baseline(
     distinct sizes is stripped by distributed passes until it is stable or small enough; a smaller
     histogram is finished in one step.
     """
+    if max_deviations < 1:
+        raise ValueError("a limit below one deviation can drop every size")
     sizes = materialize(ticks.groupBy("symbol", "size").count(), "sizes")
     bounds = sizes.groupBy("symbol").agg(
         *_extent(), F.lit(0).alias("rounds"), F.sum("count").alias("all_ticks")
@@ -47,8 +55,8 @@ def robust_baseline(
         "kept_ticks",
         (F.col("all_ticks") - F.col("kept_ticks")).alias("dropped_ticks"),
         "rounds",
-        _sample().mean().alias("mean_size"),
-        _sample().stddev().alias("stddev_size"),
+        _KEPT.mean().alias("mean_size"),
+        _KEPT.stddev().alias("stddev_size"),
         "max_size",
     )
 
@@ -56,7 +64,7 @@ def robust_baseline(
 def _strip_once(sizes: DataFrame, bounds: DataFrame, limit: float) -> DataFrame:
     """One distributed pass. ``needs_pass`` is left true where it dropped something."""
     kept, size = _kept(sizes, bounds), F.col("size")
-    excess = _sample().excess(size, _sample().zscore(size), limit)
+    excess = _KEPT.excess(size, _KEPT.zscore(size), limit)
     dropped = F.col("distinct_sizes") < F.col("before")
     return (
         kept.join(kept.groupBy("symbol").agg(*_moments()), "symbol")
@@ -70,32 +78,33 @@ def _strip_once(sizes: DataFrame, bounds: DataFrame, limit: float) -> DataFrame:
 
 def _strip_fully(limit: float):
     """A function from a sorted histogram to the range of sizes that survives all passes."""
-    if limit < 1:
-        raise ValueError("a limit below one deviation can drop every size")
+    send_code_with_tasks()
     bound = Fraction(str(limit)) ** 2
 
-    @F.udf("min_size int, max_size int, passes int", useArrow=True)
-    def strip(sizes, counts):
-        kept = list(zip(map(int, sizes), map(int, counts), strict=True))
-        n, total, squares = (sum(c * size**power for size, c in kept) for power in range(3))
-        first, last = 0, len(kept) - 1
-        for passes in itertools.count():
-            allowed = bound * n * (n * squares - total**2)
-            dropped = []
-            while (n * kept[first][0] - total) ** 2 * (n - 1) > allowed:
-                dropped.append(kept[first])
-                first += 1
-            while (n * kept[last][0] - total) ** 2 * (n - 1) > allowed:
-                dropped.append(kept[last])
-                last -= 1
-            if not dropped:
-                return kept[first][0], kept[last][0], passes
-            for size, count in dropped:
-                n, total, squares = n - count, total - count * size, squares - count * size**2
+    @F.pandas_udf("min_size int, max_size int, passes int")
+    def strip(sizes: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        ends = [_surviving(s.tolist(), c.tolist(), bound) for s, c in zip(sizes, counts, strict=True)]
+        return pd.DataFrame(ends, columns=["min_size", "max_size", "passes"])
 
     return strip
 
 
+def _surviving(sizes: list[int], counts: list[int], bound: Fraction) -> tuple[int, int, int]:
+    """Outliers lie at the ends of the histogram, so each pass only looks at those."""
+    kept = deque(zip(sizes, counts, strict=True))
+    n, total, squares = (sum(count * size**power for size, count in kept) for power in range(3))
+    for passes in itertools.count():
+        allowed = math.floor(bound * n * (n * squares - total**2))
+        dropped = []
+        for end, take in ((0, kept.popleft), (-1, kept.pop)):
+            while (n * kept[end][0] - total) ** 2 * (n - 1) > allowed:
+                dropped.append(take())
+        if not dropped:
+            return kept[0][0], kept[-1][0], passes
+        for size, count in dropped:
+            n, total, squares = n - count, total - count * size, squares - count * size**2
+
+
 def _kept(sizes: DataFrame, bounds: DataFrame) -> DataFrame:
     inside = F.col("size").between(F.col("min_size"), F.col("max_size"))
     return sizes.join(bounds, "symbol").where(inside)
@@ -110,14 +119,5 @@ def _extent() -> list[Column]:
 
 
 def _moments() -> list[Column]:
-    count, size = F.col("count"), F.col("size")
-    total, squares = F.sum(exact(size) * count), F.sum(squared(size) * count)
-    return [
-        F.sum(count).alias("kept_ticks"),
-        total.alias("total"),
-        scatter(F.sum(count), total, squares).alias("scatter"),
-    ]
-
-
-def _sample() -> Sample:
-    return Sample(F.col("kept_ticks"), F.col("total"), F.col("scatter"))
+    terms = _KEPT.terms(F.col("size"))
+    return [F.sum(term * F.col("count")).alias(name) for name, term in terms.items()]

@@ -11,6 +11,7 @@ from tickloom.plans.running import with_running
 from tickloom.plans.sessions import Sessions
 from tickloom.plans.sliding import SlidingBlocks
 from tickloom.schemas import BUY, CANCEL, LARGE_SIZE, LIMIT, MARKET, SELL
+from tickloom.sources.files import materialize
 
 _ORDER_TERMS = ["symbol", "side", "price", "size"]
 
@@ -21,20 +22,18 @@ def match_cancels(ticks: DataFrame, max_rest_sec: int) -> DataFrame:
     Most LIMITs are never cancelled and drop out in a semi-join. For the rest, the latest LIMIT is
     carried forward in order, so no pairs of candidates are formed.
     """
-    orders = with_even_blocks(
-        ticks.where(is_type(LIMIT, CANCEL)), "block", F.unix_micros("ts"), F.col("id")
-    ).select(*_ORDER_TERMS, "ts", "id", "block", is_type(LIMIT).alias("is_limit"))
     slot = period_no("ts", max_rest_sec)
-    cancels = orders.where(~F.col("is_limit"))
-    sought = cancels.select(*_ORDER_TERMS, F.explode(F.array(slot - 1, slot)).alias("slot"))
-    limits = (
-        orders.where("is_limit")
-        .withColumn("slot", slot)
-        .join(sought.distinct(), [*_ORDER_TERMS, "slot"], "left_semi")
-        .drop("slot")
+    orders = ticks.where(is_type(LIMIT, CANCEL)).select(
+        *_ORDER_TERMS, "ts", "id", is_type(LIMIT).alias("is_limit")
     )
+    cancels = orders.where(~F.col("is_limit"))
+    # Hashes keep the sought keys small. A collision only lets an idle LIMIT through.
+    keys = [F.xxhash64(*_ORDER_TERMS, slot - back) for back in (0, 1)]
+    sought = cancels.select(F.explode(F.array(*keys)).alias("sought")).distinct()
+    limits = orders.where("is_limit").join(sought, keys[0] == F.col("sought"), "left_semi")
+    involved = materialize(cancels.unionByName(limits), "orders")
     matched = with_running(
-        cancels.unionByName(limits),
+        with_even_blocks(involved, "block", F.unix_micros("ts"), F.col("id")),
         _ORDER_TERMS,
         ["ts", "id"],
         F.col("block"),

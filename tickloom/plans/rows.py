@@ -1,11 +1,23 @@
-"""Small helpers for turning columns and parameters into rows."""
+"""Small helpers that select, repeat and narrow rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached within a block. Parts on a lost executor are simply computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema``, in its order and with its types."""
@@ -31,9 +43,16 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], count: int, *order: Column
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def names_that_hold(conditions: Mapping[str, Column]) -> Column:
-    """The names of the conditions that a row meets, as an array."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+def narrowed(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """Drop, before any shuffle, the rows whose integer ``key`` is not in the one-column ``wanted``.
+
+    This needs a broadcast, so it is done only for a counted number of keys. With more, all rows
+    stay; the caller's own join or aggregation must not depend on the narrowing.
+    """
+    keys = wanted.toDF("_wanted").distinct()
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(keys), key == F.col("_wanted"), "left_semi")
 
 
 def evaluated_once(**columns: Column) -> Column:

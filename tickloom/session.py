@@ -1,4 +1,4 @@
-"""Spark session settings that the library's results depend on."""
+"""Spark session settings that the library depends on."""
 
 import sys
 from collections.abc import Mapping
@@ -13,6 +13,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default INT96, this encoding has the statistics that let time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets a small cached batch be one task instead of one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 STARTUP_SETTINGS = {

@@ -50,7 +50,7 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create_text(self, text: str) -> "OwnPath":
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         draft = self._target.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
@@ -60,6 +60,7 @@ class Location:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._target):
             raise FileExistsError(self.path)
+        return OwnPath(self.spark, self.path)
 
     def stamp(self, millis: int) -> None:
         """Set the modification time, by which a file stream orders its input."""
@@ -67,9 +68,9 @@ class Location:
         if self._fs.getFileStatus(self._target).getModificationTime() != millis:
             raise OSError(f"the file system of {self.path} cannot set modification times")
 
-    def new_folder(self, label: str) -> "OwnFolder":
+    def new_folder(self, label: str) -> "OwnPath":
         """An unused folder name below this path."""
-        return OwnFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)
+        return OwnPath(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)
 
     def _matches(self, pattern: str):
         return self._fs.globStatus((self / pattern)._target) or []
@@ -83,8 +84,8 @@ class Location:
         return self._target.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-class OwnFolder(Location):
-    """A folder that this run named and filled. Nothing else is ever removed."""
+class OwnPath(Location):
+    """A file or folder that this run made. Nothing else is ever removed."""
 
     def remove(self) -> None:
         self._fs.delete(self._target, True)
@@ -93,7 +94,7 @@ class OwnFolder(Location):
         self._fs.deleteOnExit(self._target)
 
 
-def work_folder(spark: SparkSession, label: str) -> OwnFolder:
+def work_folder(spark: SparkSession, label: str) -> OwnPath:
     """A new folder in the cluster's shared checkpoint folder."""
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:

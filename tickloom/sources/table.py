@@ -21,12 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.times import HOUR, floor_div, period_no
-from tickloom.plans.rows import conform
+from tickloom.plans.rows import cached, conform
 from tickloom.schemas import TIME
-from tickloom.sources.files import Location, OwnFolder
+from tickloom.sources.files import Location, OwnPath
 
 PERIOD = "_period"
+APPENDS_PER_PACK = 100
+
 _FOLDER_PREFIX = f"{PERIOD}="
+_APPENDED = "appended"
+_PERIODS_PER_TASK = 12
+# The least number of tasks that a period is spread over. Spark adds more for a large one.
+_TASKS_PER_PERIOD = 4
 
 Folders = dict[int, list[str]]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -75,6 +81,11 @@ class Version(NamedTuple):
     folders: Folders
     loads: dict[str, int]
 
+    def names(self, periods: Collection[int] | None = None) -> list[str]:
+        """The folders of ``periods``, or of the whole table."""
+        periods = self.folders if periods is None else periods
+        return [name for period in periods for name in self.folders.get(period, [])]
+
 
 class Table:
     """A table in the folder ``root``, which is created if it is absent.
@@ -87,8 +98,8 @@ class Table:
         self.root = root
         self.layout = layout
         self._retention_sec = retention_sec
-        self._written: dict[str, OwnFolder] = {}
-        self._superseded: deque[tuple[float, OwnFolder]] = deque()
+        self._written: dict[str, OwnPath] = {}
+        self._superseded: deque[tuple[float, OwnPath]] = deque()
         found = _latest_version(root)
         if found is None:
             self._record(Version(0, layout.describe(), {}, {}))
@@ -120,10 +131,7 @@ class Table:
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current rows; only the files of ``periods`` are opened if those are given."""
-        folders = self.version().folders
-        if periods is not None:
-            folders = {period: folders[period] for period in periods if period in folders}
-        return self.read_folders(folders)
+        return self.read_folders(self.version().names(periods))
 
     def read_since(self, start: datetime) -> DataFrame:
         """The rows at or after ``start``, without opening earlier periods."""
@@ -131,8 +139,9 @@ class Table:
         recent = [period for period in self.version().folders if period >= first]
         return self.read(recent).where(F.col(self.layout.split_on) >= F.lit(start))
 
-    def read_folders(self, folders: Folders) -> DataFrame:
-        paths = [(self.root / name).path for names in folders.values() for name in names]
+    def read_folders(self, names: Collection[str]) -> DataFrame:
+        """The rows in these folders, whether committed or only staged."""
+        paths = [(self.root / name).path for name in names]
         if paths:
             return self.root.spark.read.schema(self.layout.schema).parquet(*paths)
         columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.layout.schema]
@@ -143,9 +152,15 @@ class Table:
         return dict(rows.groupBy(self.layout.period().alias(PERIOD)).count().collect())
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add ``rows`` without shuffling them."""
-        if not self.has(load):
-            self.commit(self.stage(rows), replacing=(), load=load)
+        """Add ``rows`` without shuffling them. Now and then, earlier appends are packed together."""
+        if self.has(load):
+            return
+        staged = self.stage(rows, _APPENDED)
+        folders = self.commit(staged, load=load).folders
+        for period in staged:
+            small = [name for name in folders[period] if name.startswith(_APPENDED)]
+            if len(small) >= APPENDS_PER_PACK:
+                self.commit(self.stage(self.read_folders(small), "packed"), small)
 
     def replace(
         self, rows: DataFrame, load: Load | None = None, periods: Collection[int] | None = None
@@ -153,11 +168,12 @@ class Table:
         """Make ``rows`` the whole contents of ``periods``, or else of the table."""
         if self.has(load):
             return
-        if self.layout.split_on:
-            # Gathers each period into few files, and splits a large one over many tasks.
-            rows = rows.withColumn(PERIOD, self.layout.period()).hint("rebalance", PERIOD)
-        replacing = self.version().folders if periods is None else periods
-        self.commit(self.stage(rows), replacing, load)
+        if self.layout.split_on and (periods is None or len(periods) > _PERIODS_PER_TASK):
+            # Otherwise every task would write a small file into every period.
+            lane = F.pmod(F.hash(*self.layout.schema.names), F.lit(_TASKS_PER_PERIOD))
+            spread = {PERIOD: self.layout.period(), "_lane": lane}
+            rows = rows.withColumns(spread).hint("rebalance", *spread)
+        self.commit(self.stage(rows), self.version().names(periods), load)
 
     def merge(self, rows: DataFrame, combine: Combine, load: Load | None = None) -> int:
         """Rewrite the periods that ``rows`` touch as ``combine(stored, rows)``.
@@ -166,17 +182,14 @@ class Table:
         """
         if self.has(load):
             return 0
-        rows.persist()
-        try:
+        with cached(rows):
             touched = self.count_by_period(rows)
             if touched:
                 self.replace(combine(self.read(touched), rows), load, touched)
-            return sum(touched.values())
-        finally:
-            rows.unpersist()
+        return sum(touched.values())
 
-    def stage(self, rows: DataFrame, label: str = "load") -> Folders:
-        """Write ``rows`` where no reader sees them until :meth:`commit`."""
+    def stage(self, rows: DataFrame, label: str = "written") -> dict[int, str]:
+        """Write a folder per period of ``rows``, which no reader sees until :meth:`commit`."""
         folder = self.root.new_folder(label)
         (
             conform(rows, self.layout.schema)
@@ -188,31 +201,38 @@ class Table:
         staged = {}
         for entry in folder.names(f"{_FOLDER_PREFIX}*"):
             name = f"{folder.name}/{entry}"
-            staged[int(entry.removeprefix(_FOLDER_PREFIX))] = [name]
+            staged[int(entry.removeprefix(_FOLDER_PREFIX))] = name
             self._written[name] = folder / entry
         return staged
 
-    def commit(self, staged: Folders, replacing: Collection[int], load: Load | None = None) -> None:
-        """In one step, add the staged folders and retire the earlier ones of ``replacing``."""
-        before = self.version()
-        retired = [name for period in replacing for name in before.folders.get(period, [])]
+    def commit(
+        self, staged: dict[int, str], retired: Collection[str] = (), load: Load | None = None
+    ) -> Version:
+        """In one step, add the ``staged`` folders to the table and take the ``retired`` out."""
+        before, retired = self.version(), set(retired)
         if not staged and not retired:
-            return
-        folders = {p: names for p, names in before.folders.items() if p not in replacing}
-        for period, names in staged.items():
-            folders[period] = [*folders.get(period, []), *names]
+            return before
+        folders = {}
+        for period in before.folders.keys() | staged.keys():
+            names = [name for name in before.names([period]) if name not in retired]
+            if period in staged:
+                names.append(staged[period])
+            if names:
+                folders[period] = names
         loads = {**before.loads, load.writer: load.number} if load else before.loads
-        self._record(Version(before.number + 1, before.layout, folders, loads))
-        self._expire(retired)
+        after = Version(before.number + 1, before.layout, folders, loads)
+        self._record(after)
+        self._expire([*retired, _version_file(before.number)])
+        return after
 
     def _record(self, version: Version) -> None:
-        file = self.root / f"_versions/{version.number:012d}.json"
-        file.create_text(json.dumps(version._asdict()))
+        name = _version_file(version.number)
+        self._written[name] = (self.root / name).create_text(json.dumps(version._asdict()))
 
-    def _expire(self, retired: list[str]) -> None:
+    def _expire(self, superseded: list[str]) -> None:
         now = time.monotonic()
-        own = [self._written.pop(name) for name in retired if name in self._written]
-        self._superseded.extend((now + self._retention_sec, folder) for folder in own)
+        own = [self._written.pop(name) for name in superseded if name in self._written]
+        self._superseded.extend((now + self._retention_sec, path) for path in own)
         while self._superseded and self._superseded[0][0] <= now:
             self._superseded.popleft()[1].remove()
 
@@ -239,6 +259,10 @@ def summed_by(*key: str) -> Combine:
     return combine
 
 
+def _version_file(number: int) -> str:
+    return f"_versions/{number:012d}.json"
+
+
 def _latest_version(root: Location) -> Version | None:
     folder = root / "_versions"
     name = folder.last_name("*.json")

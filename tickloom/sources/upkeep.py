@@ -36,18 +36,18 @@ def compact(table: Table, periods_per_step: int = 30) -> Compaction:
     Each step takes over only after its row counts match. The old files stay readable throughout,
     and a run that was stopped is continued by the next.
     """
-    folders = table.version().folders
-    due = sorted(p for p, names in folders.items() if not names[-1].startswith(_COMPACTED))
+    version = table.version()
+    due = sorted(p for p, names in version.folders.items() if not names[-1].startswith(_COMPACTED))
     files_before = files_after = 0
     for start in range(0, len(due), periods_per_step):
         periods = due[start : start + periods_per_step]
-        old = table.read(periods)
+        old = table.read_folders(version.names(periods))
         ranged = old.repartitionByRange(table.layout.period(), *table.layout.sort_by)
         staged = table.stage(ranged, _COMPACTED)
-        new = table.read_folders(staged)
+        new = table.read_folders(staged.values())
         if table.count_by_period(new) != table.count_by_period(old):
             raise RuntimeError(f"compacting {table.root.path} changed row counts; nothing replaced")
-        table.commit(staged, periods)
+        table.commit(staged, version.names(periods))
         files_before += len(old.inputFiles())
         files_after += len(new.inputFiles())
     log.info("compacted %d periods from %d files to %d", len(due), files_before, files_after)

@@ -29,6 +29,7 @@ class Consumer(Service):
     """
 
     name = "consumer"
+    rereads_batch = True
 
     def __init__(
         self,
@@ -70,6 +71,7 @@ class PollMetrics(Service):
     """Counts messages, rejects and candles per poll, however the polls fall into batches."""
 
     name = "poll_metrics"
+    rereads_batch = True
 
     def __init__(self, root: Location):
         super().__init__(root)

@@ -61,8 +61,8 @@ class LiveDashboard:
             stamp = {"as_of": F.lit(view.as_of)}
             series = self.series.stage(view.shown(candles, "ts_bucket").withColumns(stamp))
             statistics = self.statistics.stage(overview(ticks, candles, view).withColumns(stamp))
-            self.series.commit(series, self.series.version().folders)
-            outdated = statistics if self.keep_history else self.statistics.version().folders
+            self.series.commit(series, self.series.version().names())
+            outdated = self.statistics.version().names(statistics if self.keep_history else None)
             self.statistics.commit(statistics, outdated)
         except Exception:
             log.exception("the refresh as of %s failed; the next one will try again", view.as_of)
@@ -92,6 +92,7 @@ class TickRecorder(Service):
     """Fills a store from a stream of typed ticks, and calls ``after_batch`` after each batch."""
 
     name = "tick_recorder"
+    rereads_batch = True
 
     def __init__(self, store: FolderStore, after_batch: Callable[[], object]):
         super().__init__(store.root)

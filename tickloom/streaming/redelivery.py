@@ -19,6 +19,7 @@ class FirstDeliveries(Service):
     """
 
     name = "first_deliveries"
+    rereads_batch = True
 
     def __init__(self, root: Location):
         super().__init__(root)

@@ -1,10 +1,12 @@
 """What all streaming services share: batches, recorded progress and restarts."""
 
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.plans.rows import cached
 from tickloom.sources.files import Location
 from tickloom.sources.table import Layout, Load, Table
 
@@ -21,6 +23,7 @@ class Service(ABC):
 
     name: str
     output_mode = "append"
+    rereads_batch = False
 
     def __init__(self, root: Location):
         self.root = root
@@ -65,8 +68,5 @@ class Service(ABC):
         return self._tables[-1]
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch) if self.rereads_batch else nullcontext():
             self.write(batch, Load(self.name, number))
-        finally:
-            batch.unpersist()

@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.stats import Sample, scatter, squared
+from tickloom.functions.stats import Sample
 from tickloom.functions.times import HOUR, floor_div, period_no
 from tickloom.operators.alerts import DEFAULT_RULES, Rules, alerts
 from tickloom.operators.decode import validate_ticks
 from tickloom.operators.spoofing import trades_and_large_cancels, trades_before_cancels
 from tickloom.plans.blocks import with_even_blocks
-from tickloom.plans.rows import top_per_key
+from tickloom.plans.rows import evaluated_once, top_per_key
 from tickloom.plans.running import with_row_number
 from tickloom.plans.sliding import SlidingBlocks
 from tickloom.schemas import DOUBLE, INT, LONG, TEXT, TIME, record
@@ -72,6 +72,7 @@ class SpoofingAlerts(Service):
     """From raw messages to an alerts table in which late ticks revise or withdraw alerts."""
 
     name = "spoofing_alerts"
+    rereads_batch = True
 
     def __init__(self, root: Location, rules: Rules = DEFAULT_RULES):
         super().__init__(root)
@@ -99,6 +100,7 @@ class PayoffTrades(Service):
     """MARKET orders that large opposite CANCELs follow, whichever of the two arrives first."""
 
     name = "payoff_trades"
+    rereads_batch = True
 
     def __init__(self, root: Location, within_sec: int = 5):
         super().__init__(root)
@@ -128,6 +130,7 @@ class SizeAlerts(Service):
     """
 
     name = "size_alerts"
+    rereads_batch = True
 
     def __init__(
         self, root: Location, baseline: int = 100, min_baseline: int = 30, min_zscore: float = 3.0
@@ -156,14 +159,13 @@ class SizeAlerts(Service):
         blocks = SlidingBlocks(["symbol"], "row_no", width, self.baseline)
         orders = with_even_blocks(orders, "block", F.col("id"))
         orders = with_row_number(orders, ["symbol"], ["id"], F.col("block"), "row_no")
-        size, count, total = F.col("size"), F.col("baseline_ticks"), F.col("total")
-        sums = {"baseline_ticks": F.lit(1), "total": size, "squares": squared(size)}
-        sample = Sample(count, total, F.col("scatter"))
+        size, sample = F.col("size"), Sample("baseline_ticks")
+        sums = {name: blocks.sum(v, -self.baseline, -1) for name, v in sample.terms(size).items()}
         return (
             blocks.spread(orders)
-            .withColumns({name: blocks.sum(v, -self.baseline, -1) for name, v in sums.items()})
-            .where(blocks.is_own() & F.col("is_new") & (count >= self.min_baseline))
-            .withColumn("scatter", scatter(count, total, F.col("squares")))
-            .withColumn("score", sample.zscore(size))
+            .withColumns(sums)
+            .where(blocks.is_own() & F.col("is_new"))
+            .where(F.col("baseline_ticks") >= self.min_baseline)
+            .select("*", evaluated_once(score=sample.zscore(size)))
             .where(sample.excess(size, F.col("score"), self.min_zscore) >= 0)
         )
