@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", settings)
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
-        session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import candles
+from tickloom.operators import candles, feed_health
+from tickloom.operators.decode import decode_ticks
 from tickloom.sources.datasets import scan_table
 from tickloom.sources.files import target_folder
 from tickloom.sources.table import publish
@@ -25,6 +26,21 @@ def candle_revisions(spark: SparkSession, source: str) -> DataFrame:
     return candles.candle_revisions(scan_table(spark, source, "ticks"))
 
 
+def late_candle_corrections(
+    spark: SparkSession, source: str, *, allowance_sec: int = 10
+) -> DataFrame:
+    """The corrected candles to put in place of those that a lateness limit may have cut short."""
+    return feed_health.late_revisions(scan_table(spark, source, "ticks"), allowance_sec)
+
+
+def apply_late_ticks(spark: SparkSession, source: str) -> DataFrame:
+    """A dry run of the consumer: the stored candles that the queued messages would revise."""
+    stored = candles.as_inherited(scan_table(spark, source, "stored_candles"))
+    queued = decode_ticks(scan_table(spark, source, "tick_messages"))
+    merged = candles.apply_late_ticks(stored, queued, candles.Order.BATCH_EVENT_TIME)
+    return candles.plain_candles(merged.where(candles.merge_action() == "updated"))
+
+
 def candle_order_disagreements(spark: SparkSession, source: str) -> DataFrame:
     """The candles whose open or close depends on how their ticks are ordered."""
     return candles.order_disagreements(scan_table(spark, source, "ticks"))

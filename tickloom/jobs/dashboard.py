@@ -30,6 +30,18 @@ def tick_stats(
     return dashboard.stats_grid(scan_table(spark, source, "ticks"), symbols, lookbacks_min, as_of)
 
 
+def cancel_ratio(
+    spark: SparkSession,
+    source: str,
+    *,
+    lookback_min: int = DEFAULT_LOOKBACK,
+    as_of: datetime = SESSION_END,
+) -> DataFrame:
+    """The order statistics of every active symbol, with the most cancel-heavy first."""
+    stats = dashboard.tick_stats(scan_table(spark, source, "ticks"), View(as_of, lookback_min))
+    return stats.orderBy(F.desc("cancel_ratio"), "symbol")
+
+
 def metric_tiles(
     spark: SparkSession,
     source: str,

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.stats import quantiles, ratio_or_zero, sum_if
 from tickloom.functions.times import HOUR, MICROS, MINUTE, micros_between, period_no, time_bucket
 from tickloom.functions.wire import is_regular_order_id, order_counter
-from tickloom.operators.candles import candle_key
-from tickloom.operators.filters import as_utc, is_type
+from tickloom.operators.candles import Order, candle_key, ohlcv
+from tickloom.operators.filters import as_utc, exclude_cancels, is_type
 from tickloom.plans.blocks import with_even_blocks
 from tickloom.plans.rows import each_of, parameter_grid
 from tickloom.plans.running import with_previous, with_running
@@ -43,13 +43,24 @@ def latency_quantiles(ticks: DataFrame) -> DataFrame:
     )
 
 
-def lateness_report(ticks: DataFrame, allowances_sec: Sequence[int]) -> DataFrame:
-    """For each allowance, the ticks that arrived further than that behind the newest time seen."""
-    arrivals = with_even_blocks(ticks, "block", F.col("id")).select(
-        "id", "block", "ts", "symbol", "size", (~is_type(CANCEL)).alias("priced")
-    )
+def with_lateness(ticks: DataFrame) -> DataFrame:
+    """Add ``lateness_us``: how far a tick trails the newest time, of any symbol, seen so far."""
+    arrivals = with_even_blocks(ticks, "block", F.col("id"))
     arrivals = with_running(arrivals, [], ["id"], F.col("block"), maxima={"newest": F.col("ts")})
-    lateness = micros_between("ts", "newest")
+    return arrivals.select(*ticks.columns, micros_between("ts", "newest").alias("lateness_us"))
+
+
+def late_revisions(ticks: DataFrame, allowance_sec: int) -> DataFrame:
+    """The whole candles of those seconds in which a live job may have dropped late ticks."""
+    late = F.count_if(F.col("lateness_us") > allowance_sec * MICROS).alias("late_ticks")
+    candles = exclude_cancels(with_lateness(ticks)).groupBy(*candle_key())
+    return candles.agg(*ohlcv(Order.EVENT_TIME.position()), late).where(F.col("late_ticks") > 0)
+
+
+def lateness_report(ticks: DataFrame, allowances_sec: Sequence[int]) -> DataFrame:
+    """For each allowance, the ticks that were later than that and the candles they belong to."""
+    lateness = F.col("lateness_us")
+    arrivals = with_lateness(ticks.withColumn("priced", ~is_type(CANCEL)))
     late = (
         arrivals.where(lateness > min(allowances_sec) * MICROS)
         .withColumn("allowance_sec", each_of(allowances_sec))

@@ -26,7 +26,7 @@ SETTINGS_PREFIX = "spark.tickloom.jdbc."
 URL_SETTING = f"{SETTINGS_PREFIX}url"
 
 _WRITE_ATTEMPTS = 3
-_ROWS_PER_ROUND_TRIP = "5000"
+_ROWS_PER_REQUEST = "5000"
 
 _INCOMING, _LOADS = "incoming_candles", "applied_loads"
 
@@ -88,6 +88,10 @@ class Database:
         connections = spark.conf.get(f"{SETTINGS_PREFIX}connections", str(cls.connections))
         return cls(spark, url, {k: v for k, v in login.items() if v is not None}, int(connections))
 
+    @property
+    def is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     @contextmanager
     def transaction(self) -> Iterator:
         """A JDBC connection that commits at the end of the block, or rolls back on an error."""
@@ -105,9 +109,14 @@ class Database:
             connection.close()
 
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
-        """A table, read in parallel ranges of ``split_on``. Filters are sent to the database."""
+        """A table, read in parallel ranges of ``split_on``."""
         reader = self.spark.read.format("jdbc").options(
-            url=self.url, dbtable=table, fetchsize=_ROWS_PER_ROUND_TRIP, **self.properties
+            url=self.url,
+            dbtable=table,
+            fetchsize=_ROWS_PER_REQUEST,
+            # Derby ignores trailing spaces when it compares text, so Spark has to filter for it.
+            pushDownPredicate=not self.is_derby,
+            **self.properties,
         )
         if split_on:
             ends = [f'(SELECT {end}("{split_on}") FROM {table})' for end in ("MIN", "MAX")]
@@ -131,7 +140,7 @@ class Database:
         pending = rows
         for attempts_left in reversed(range(_WRITE_ATTEMPTS)):
             writer = pending.write.options(
-                batchsize=_ROWS_PER_ROUND_TRIP, numPartitions=self.connections
+                batchsize=_ROWS_PER_REQUEST, numPartitions=self.connections
             )
             try:
                 return writer.jdbc(self.url, table, "append", dict(self.properties))
@@ -153,7 +162,7 @@ class DatabaseStore:
 
     def __init__(self, database: Database):
         self.database = database
-        types = _DERBY_TYPES if database.url.startswith("jdbc:derby:") else _OTHER_TYPES
+        types = _DERBY_TYPES if database.is_derby else _OTHER_TYPES
         with database.transaction() as connection:
             for table, (columns, key) in _TABLES.items():
                 if not _table_exists(connection, table):

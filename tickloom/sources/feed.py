@@ -21,7 +21,7 @@ _KAFKA_PARTITIONS = 2**16
 _MIN_FILE_BYTES, _MAX_FILE_BYTES = 2**19, 2**27
 
 
-def read_feed(spark: SparkSession, source: str, batch_cap: int | None = None) -> DataFrame:
+def read_tick_stream(spark: SparkSession, source: str, batch_cap: int | None = None) -> DataFrame:
     """A stream of messages from a feed folder or from ``kafka://servers/topic``.
 
     ``batch_cap`` limits a batch to that many files of a folder, or messages of a topic.

@@ -77,7 +77,7 @@ class Location:
 
     @cached_property
     def _target(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _fs(self):
@@ -101,7 +101,7 @@ def work_folder(spark: SparkSession, label: str) -> OwnPath:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tickloom-")
-        spark.conf.set(SHARED_FOLDER_SETTING, root)
+        spark.sparkContext.setCheckpointDir(root)
     return Location(spark, root).new_folder(label)
 
 

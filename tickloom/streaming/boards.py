@@ -1,5 +1,7 @@
 """Live tables of prices and activity, each kept current from a stream of ticks."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ from tickloom.sources.files import Location
 from tickloom.sources.table import Layout, Load, newest_by, summed_by
 from tickloom.streaming.service import Service
 
+# Spark's watermark starts in 1970 and would drop anything earlier as late. It is therefore kept on
+# a clock that runs exactly 2,000 years ahead.
+_CLOCK_LEAD = timedelta(days=730_485)
+
 
 class BoundedCandles(Service):
     """Candles that appear at once and are revised until they are ``lateness_sec`` old.
@@ -42,10 +48,11 @@ class BoundedCandles(Service):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             exclude_cancels(stream)
-            .withWatermark("ts", f"{self.lateness_sec} seconds")
-            .groupBy(F.window("ts", "1 second"), "symbol")
+            .withColumn("clock", F.col("ts") + _CLOCK_LEAD)
+            .withWatermark("clock", f"{self.lateness_sec} seconds")
+            .groupBy(F.window("clock", "1 second"), "symbol")
             .agg(*ohlcv(Order.EVENT_TIME.position()))
-            .withColumn("ts_bucket", F.col("window.start"))
+            .withColumn("ts_bucket", F.col("window.start") - _CLOCK_LEAD)
             .select(*CANDLE.names)
         )
 
