@@ -125,7 +125,7 @@ def _candles(rng: random.Random, count: int) -> list[dict]:
     rows = {}
     for _ in range(count):
         second = _second(rng) if rng.random() < 0.1 else round(_second(rng))
-        prices = {name: _pick(rng, _PRICES, _WILD_PRICES) for name in ("open", "high", "low", "close")}
+        prices = {n: _pick(rng, _PRICES, _WILD_PRICES) for n in ("open", "high", "low", "close")}
         volume, ticks_in = rng.choice([0, 3, 500, 2**40]), rng.choice([0, 1, 4, 2**31 - 1])
         row = candle(second, symbol=_symbol(rng), volume=volume, tick_count=ticks_in, **prices)
         rows[row["ts_bucket"], row["symbol"]] = row

@@ -38,17 +38,15 @@ def tick(number, seconds, value=100, size=10, kind="LIMIT", side="BUY", symbol="
 
 def candle(seconds, close, symbol="AAA", volume=10, tick_count=1, **prices):
     ohlc = {name: price(prices.get(name, close)) for name in ("open", "high", "low", "close")}
-    return {"ts_bucket": at(seconds), "symbol": symbol, **ohlc} | {
-        "volume": volume,
-        "tick_count": tick_count,
-    }
+    return dict(ohlc, ts_bucket=at(seconds), symbol=symbol, volume=volume, tick_count=tick_count)
 
 
 def body(row: dict, **raw: str | None) -> bytes:
     """A tick as publishers write it. ``raw`` replaces members by JSON text, or drops them."""
     members = {name: json.dumps(row[name], ensure_ascii=False, default=str) for name in WIRE_FIELDS}
     members |= {"ts": f'"{row["ts"]:%Y-%m-%dT%H:%M:%S.%f}0Z"', "price": str(row["price"])} | raw
-    return ("{" + ",".join(f'"{k}":{v}' for k, v in members.items() if v is not None) + "}").encode()
+    text = ",".join(f'"{name}":{value}' for name, value in members.items() if value is not None)
+    return f"{{{text}}}".encode()
 
 
 def message(row: dict) -> dict:

@@ -15,7 +15,13 @@ from tickloom.operators.candles import (
     candles_by_event_time,
     plain_candles,
 )
-from tickloom.operators.dashboard import View, cancel_ratio, candle_series, format_metrics, tick_stats
+from tickloom.operators.dashboard import (
+    View,
+    cancel_ratio,
+    candle_series,
+    format_metrics,
+    tick_stats,
+)
 from tickloom.schemas import LONG, TEXT, record
 
 # Two polls with a late tick, a tie, a bucket edge, an outlying CANCEL and a CANCEL-only second.

@@ -42,7 +42,8 @@ def test_from_the_outbox_to_the_dashboard(spark, awkward_tables, root, in_databa
         view = ["--symbol", "QVORNX", "--as-of", "2024-03-05T00:10", "--lookback-min", "30"]
         main(["dashboard_snapshot", store, "--target", folder, "--output", output, *view])
 
-        ticks, candles = open_store(spark, store).read_ticks(), open_store(spark, store).read_candles()
+        filled = open_store(spark, store)
+        ticks, candles = filled.read_ticks(), filled.read_candles()
         assert ticks.count() == spark.read.parquet(feed).count()
         assert tuples(candles) == tuples(candles_by_arrival(ticks))
 
@@ -56,5 +57,6 @@ def test_from_the_outbox_to_the_dashboard(spark, awkward_tables, root, in_databa
 
 def test_watching_a_feed_of_messages(spark, awkward_tables, root):
     main(["publish_tick_feed", awkward_tables, "--target", root.path])
-    main(["watch", (root / "feed").path, "--target", root.path, "--service", "price_board", "--once"])
+    feed = (root / "feed").path
+    main(["watch", feed, "--target", root.path, "--service", "price_board", "--once"])
     assert not Table.open(root / "price_board").is_empty()

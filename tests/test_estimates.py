@@ -1,6 +1,5 @@
 """Sketches and models against exact answers or held-out data."""
 
-import random
 from collections import defaultdict
 
 import numpy as np
@@ -98,10 +97,10 @@ def test_comoving_symbols(spark, source):
     assert neighbour_recall(tuples(research.comoving_symbols(spark, source)), directions) >= 0.9
 
 
-def test_comoving_symbols_among_many_with_weak_sectors_and_a_crowd_of_twins(spark):
-    rng = np.random.default_rng(3)
-    sectors = rng.normal(size=(25, 120))
-    moves = np.sign(0.4 * sectors[rng.integers(25, size=1500)] + rng.normal(size=(1500, 120)))
+def test_comoving_symbols_among_many_thin_ones_with_weak_sectors_and_a_crowd_of_twins(spark):
+    rng, shape = np.random.default_rng(3), (1500, 120)
+    sectors = rng.normal(size=(25, shape[1]))[rng.integers(25, size=shape[0])]
+    moves = np.sign(0.2 * sectors + rng.normal(size=shape)) * (rng.random(shape) < 0.4)
     moves[:200] = moves[0]
     prices = 500 + np.pad(moves, ((0, 0), (1, 0))).cumsum(axis=1)
     rows = [tick(0, 60 * m, p, symbol=f"S{s}") for (s, m), p in np.ndenumerate(prices)]

@@ -46,7 +46,7 @@ def test_sliding_windows_cross_block_edges(ticks):
     back, ahead = 30 * MICROS, 5 * MICROS
     blocks = SlidingBlocks(["symbol"], "at", 20 * MICROS, back, ahead)
     columns = {"a": blocks.sum("size", -back, ahead), "b": blocks.trailing_max(F.col("price"))}
-    result = blocks.spread(ticks).withColumns(columns).where(blocks.is_own())
+    result = blocks.apply(ticks, columns)
     whole = Window.partitionBy("symbol").orderBy("at")
     expected = ticks.select(
         "id",
@@ -64,7 +64,7 @@ def test_even_blocks_follow_the_order_and_split_a_flood_of_equal_times(ticks):
 
 
 @pytest.mark.parametrize("name", ["cancel_to_fill", "size_zscore", "spoofing_alerts"])
-def test_the_plan_for_crowded_blocks_gives_the_same_scores(spark, awkward_tables, monkeypatch, name):
+def test_crowded_blocks_get_the_same_scores(spark, awkward_tables, monkeypatch, name):
     monkeypatch.setattr(trailing, "MAX_CROWD", 100)
     result = all_jobs()[name](spark, awkward_tables)
     assert_matches_sql(result, awkward_tables, sql.statement(name))

@@ -146,15 +146,15 @@ def test_the_order_book_equals_a_replay_tick_by_tick(spark):
     first_id, seen = {}, defaultdict(list)
     for row in rows:
         alike = tuple(row[name] for name in ("symbol", "ts", "side", "order_type", "price"))
-        known = row["side"] in ("BUY", "SELL") and row["order_type"] in ("LIMIT", "MARKET", "CANCEL")
-        if known and min(row["price"], row["size"]) > 0:
+        known = row["order_type"] in ("LIMIT", "MARKET", "CANCEL")
+        if known and row["side"] in ("BUY", "SELL") and min(row["price"], row["size"]) > 0:
             start = row["ts"].replace(second=row["ts"].second // 10 * 10, microsecond=0)
             for step in range(1, 7):
                 place = (row["ts"], first_id.setdefault(alike, row["id"]), row["id"])
                 seen[row["symbol"], start + timedelta(seconds=10 * step)].append((place, row))
 
     books = tuples(order_book(frame(spark, rows), step_sec=10, lifetime_sec=60))
-    assert books == [(*k, *replayed_book([row for _, row in sorted(seen[k])])) for k in sorted(seen)]
+    assert books == [(*k, *replayed_book([r for _, r in sorted(seen[k])])) for k in sorted(seen)]
     assert all(spread is None or spread > 0 for *_, spread in books)
 
 
@@ -204,4 +204,5 @@ def test_walk_forward_never_sees_the_period_it_trades(spark):
     one, other = run(), run()
     assert one[:3] == other[:3]
     assert one[3]["period_return"] != other[3]["period_return"]
-    assert all(one[3][name] == other[3][name] for name in ("following", "fading", "training_return"))
+    for chosen_before in ("following", "fading", "training_return"):
+        assert one[3][chosen_before] == other[3][chosen_before]

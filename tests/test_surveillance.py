@@ -40,7 +40,7 @@ def test_a_huge_size_leaves_no_trace_once_it_is_out_of_the_baseline(spark):
 
 
 def test_thresholds_can_be_set(spark):
-    rows = frame(spark, [tick(1, 0, size=1, kind="CANCEL"), tick(2, 9, size=3), tick(3, 10, size=4)])
+    rows = frame(spark, [tick(1, 0, size=1, kind="CANCEL"), tick(2, 8, size=3), tick(3, 9, size=4)])
     assert alerts(rows).isEmpty()
     fired = tuples(alerts(rows, Rules(min_cancels=1, min_zscore=1.41421)), "id", "rule")
     assert fired == [(1, "cancel_to_fill"), (3, "size_zscore")]

@@ -49,7 +49,7 @@ ACCEPTED = [
     (body(TICK, ts='"1500-02-28T01:00:00Z"'), {"ts": datetime(1500, 2, 28, 1, tzinfo=UTC)}),
 ]
 REJECTED = {
-    "bad_utf8": [b"\xff\xfe", PLAIN.replace(b"AAA", b"A\xe9"), PLAIN.replace(b"A", b"\xed\xa0\x80")],
+    "bad_utf8": [b"\xff\xfe", PLAIN.replace(b"A", b"\xe9"), PLAIN.replace(b"A", b"\xed\xa0\x80")],
     "bad_json": [
         None,
         b"",
@@ -63,7 +63,7 @@ REJECTED = {
         PLAIN + b",0]",
         PLAIN.replace(b'"', b"'"),
         PLAIN.replace(b"AAA", b"A\tA"),
-        "﻿".encode() + PLAIN,
+        b"\xef\xbb\xbf" + PLAIN,
         body(TICK, price="NaN"),
         body(TICK, price="1."),
         body(TICK, size="010"),
@@ -186,8 +186,8 @@ def test_archive_has_a_folder_per_date_and_refuses_a_damaged_line(spark, root):
 
 def test_kafka_positions_are_unique_and_keep_each_partitions_order(spark):
     rows = [(offset, partition, at(0), PLAIN) for partition in (0, 1) for offset in (5, 6)]
-    kafka = spark.createDataFrame(rows, "offset long, partition int, timestamp timestamp, value binary")
-    messages = from_kafka(kafka)
+    schema = "offset long, partition int, timestamp timestamp, value binary"
+    messages = from_kafka(spark.createDataFrame(rows, schema))
     first, second, third, fourth = [row["seq"] for row in records(messages)]
     assert messages.schema.simpleString() == MESSAGE.simpleString()
     assert first < third < second < fourth

@@ -6,7 +6,7 @@ import logging
 import time
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from enum import Enum
 
@@ -62,7 +62,8 @@ def consume(
     of a folder or messages of a topic. With --once, the consumer stops when it has caught up.
     """
     consumer = Consumer(Location(spark, target), order, open_store(spark, database or target))
-    return consumer.start(read_tick_stream(spark, source, batch_cap), None if once else interval_sec)
+    feed = read_tick_stream(spark, source, batch_cap)
+    return consumer.start(feed, None if once else interval_sec)
 
 
 def watch(

@@ -94,11 +94,12 @@ def dashboard_snapshot(
     view, root = View(as_of, lookback_min, symbol), target_folder(spark, target, "snapshot")
 
     def write(name: str, rows: DataFrame, *order: str) -> DataFrame:
+        rows = rows.repartitionByRange(*order) if order else rows
         stamped = rows.withColumn("as_of", F.lit(view.as_of))
-        return publish(stamped, root / name, sort_by=("symbol", *order)).drop("as_of")
+        return publish(stamped, root / name, sort_by=order).drop("as_of")
 
-    series = write("candle_series", dashboard.candle_series(candles, view), "point_no")
-    write("volume_series", dashboard.volume_series(series), "point_no")
+    series = write("candle_series", dashboard.candle_series(candles, view), "symbol", "point_no")
+    write("volume_series", dashboard.volume_series(series), "symbol", "point_no")
     overview = write("overview", dashboard.overview(ticks, candles, view))
     write("metric_tiles", dashboard.format_metrics(overview))
     return overview

@@ -21,8 +21,8 @@ _TAILS_SEC = (5, 15, 30)
 _SPANS_MIN = (3, 10, 30)
 _INPUTS = (
     "total_ticks",
-    *[f"last_{seconds}s" for seconds in _TAILS_SEC],
-    *[f"{kind}_{minutes}m" for kind in ("mean", "scaled") for minutes in _SPANS_MIN],
+    *[f"last_{seconds}" for seconds in _TAILS_SEC],
+    *[f"{kind}_{minutes}" for kind in ("mean", "scaled") for minutes in _SPANS_MIN],
     "constant",
 )
 _MINUTES_PER_BLOCK = 720
@@ -33,31 +33,16 @@ _REFITS = 5
 def activity_features(ticks: DataFrame) -> DataFrame:
     """The model's inputs and ``next_ticks`` for each symbol and epoch ``minute`` with ticks."""
     second = F.pmod(period_no("ts", 1), F.lit(MINUTE))
-    minutes = materialize(
-        ticks.groupBy("symbol", period_no("ts", MINUTE).alias("minute")).agg(
-            F.count("*").alias("total_ticks"),
-            *[(F.count_if(second >= MINUTE - n) * MINUTE / n).alias(f"last_{n}s") for n in _TAILS_SEC],
-        ),
-        "minutes",
-    )
+    tails = [(F.count_if(second >= MINUTE - n) * MINUTE / n).alias(f"last_{n}") for n in _TAILS_SEC]
+    minutes = ticks.groupBy("symbol", period_no("ts", MINUTE).alias("minute"))
+    minutes = materialize(minutes.agg(F.count("*").alias("total_ticks"), *tails), "minutes")
 
-    def with_means(rows: DataFrame, blocks: SlidingBlocks, name: str, **more: Column) -> DataFrame:
-        means = {f"{name}_{n}m": blocks.sum("total_ticks", 1 - n) / n for n in _SPANS_MIN}
-        return blocks.spread(rows).withColumns(means | more).where(blocks.is_own())
-
-    reach = max(_SPANS_MIN)
-    own = SlidingBlocks(["symbol"], "minute", _MINUTES_PER_BLOCK, reach, ahead=1)
-    market = with_means(
-        minutes.groupBy("minute").agg(F.sum("total_ticks").alias("total_ticks")),
-        SlidingBlocks([], "minute", _MINUTES_PER_BLOCK, reach),
-        "market",
-    ).select(
-        "minute", *[(F.col("total_ticks") / F.col(f"market_{n}m")).alias(f"up_{n}") for n in _SPANS_MIN]
-    )
-    scaled = {f"scaled_{n}m": F.col(f"mean_{n}m") * F.col(f"up_{n}") for n in _SPANS_MIN}
+    market = _with_history(minutes.groupBy("minute").agg(F.sum("total_ticks").alias("total_ticks")))
+    surges = [(F.col("total_ticks") / F.col(f"mean_{n}")).alias(f"surge_{n}") for n in _SPANS_MIN]
+    scaled = {f"scaled_{n}": F.col(f"mean_{n}") * F.col(f"surge_{n}") for n in _SPANS_MIN}
     return (
-        with_means(minutes, own, "mean", next_ticks=own.sum("total_ticks", 1, 1))
-        .join(market, "minute")
+        _with_history(minutes, "symbol")
+        .join(market.select("minute", *surges), "minute")
         .withColumns(scaled | {"constant": F.lit(1.0)})
         .select("symbol", "minute", "next_ticks", *_INPUTS)
     )
@@ -79,8 +64,16 @@ def forecast_activity(ticks: DataFrame, split: datetime, until: datetime) -> Dat
 
 def forecast_errors(forecasts: DataFrame) -> tuple[float | None, float | None]:
     """Mean absolute error of the forecast, and of just repeating the current minute's count."""
-    errors = [F.avg(F.abs(F.col(name) - F.col("next_ticks"))) for name in ("forecast", "total_ticks")]
-    return tuple(forecasts.agg(*errors).first())
+    errors = [F.abs(F.col(name) - F.col("next_ticks")) for name in ("forecast", "total_ticks")]
+    return tuple(forecasts.agg(*map(F.avg, errors)).first())
+
+
+def _with_history(minutes: DataFrame, *keys: str) -> DataFrame:
+    """Add the trailing means of ``total_ticks`` and its value in the next minute."""
+    blocks = SlidingBlocks(keys, "minute", _MINUTES_PER_BLOCK, max(_SPANS_MIN), ahead=1)
+    columns = {f"mean_{n}": blocks.sum("total_ticks", 1 - n) / n for n in _SPANS_MIN}
+    columns["next_ticks"] = blocks.sum("total_ticks", 1, 1)
+    return blocks.apply(minutes, columns)
 
 
 def _fit(examples: DataFrame) -> Column:
@@ -90,7 +83,7 @@ def _fit(examples: DataFrame) -> Column:
         return forecast
     examples = examples.withColumn("features", array_to_vector(F.array(*_INPUTS)))
     regression = LinearRegression(
-        labelCol="next_ticks", weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal"
+        labelCol="next_ticks", weightCol="weight", fitIntercept=False, regParam=1e-3
     )
     residual = F.sqrt("total_ticks")
     for _ in range(_REFITS):

@@ -2,10 +2,12 @@
 
 Symbols are sorted by several random-hyperplane signatures, and each is compared with the few next
 to it (Charikar, 2002). That first graph is then improved by trying the neighbours of neighbours
-until it settles (Dong et al., 2011). Each step does a bounded amount of work per symbol, and every
-similarity that is reported is exact.
+(Dong et al., 2011), until it is good enough on a few probe symbols whose true neighbours are known.
+Each step does a bounded amount of work per symbol, and every similarity that is reported is exact.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,15 @@ from tickloom.plans.rows import each_of, top_per_key
 from tickloom.plans.running import with_row_number
 from tickloom.sources.files import materialize
 
+log = logging.getLogger(__name__)
+
 _WORD_BITS = 64
 _SORT_ORDERS = 16
 _SIGNATURE_BITS = 16
-_SORT_REACH = 3
-_GRAPH_DEGREE = 16
-_SETTLED_SHARE = 0.03
+_FIRST_DEGREE = 20
+_LINKS_PER_PLACE = 4
+_PROBES = 64
+_MIN_PROGRESS = 0.03
 
 
 def direction_vectors(ticks: DataFrame, min_moves: int) -> DataFrame:
@@ -43,25 +48,48 @@ def direction_vectors(ticks: DataFrame, min_moves: int) -> DataFrame:
     return words.join(active, "symbol")
 
 
-def nearest_symbols(vectors: DataFrame, neighbours: int) -> DataFrame:
-    """Approximately the most similar ``neighbours`` of each symbol, by cosine of direction."""
-    vectors = materialize(vectors, "directions")
-    degree = max(_GRAPH_DEGREE, 2 * neighbours)
-
-    def best(links: DataFrame) -> DataFrame:
-        kept = top_per_key(links, ["symbol"], degree, F.desc("similarity"), "is_new", _shuffled())
-        return materialize(kept, "graph")
+def nearest_symbols(vectors: DataFrame, neighbours: int, min_recall: float = 0.93) -> DataFrame:
+    """Approximately the most similar ``neighbours`` of each symbol, by cosine of direction.
 
-    pairs = _adjacent_pairs(vectors, max(_SORT_REACH, neighbours))
-    graph = best(_similarities(pairs, vectors).withColumn("is_new", F.lit(True)))
+    The search ends once ``min_recall`` of the probes' rows are as good as their true neighbours.
+    Whenever it stalls short of that, it goes on with twice as many links per symbol.
+    """
+    vectors = materialize(vectors, "directions")
+    bars = materialize(_bars_of_probes(vectors, neighbours), "bars")
+    degree, recall = max(_FIRST_DEGREE, _LINKS_PER_PLACE * neighbours), 0.0
+    graph, pairs = None, _adjacent_pairs(vectors, degree // _LINKS_PER_PLACE)
     while True:
-        tried = _two_steps(graph, degree).subtract(graph.select("symbol", "neighbour"))
-        found = _similarities(tried, vectors).withColumn("is_new", F.lit(True))
-        graph = best(graph.drop("place").withColumn("is_new", F.lit(False)).unionByName(found))
+        graph = _improved(graph, pairs, vectors, degree)
         answer = graph.where(F.col("place") <= neighbours)
-        changed = answer.agg(F.avg(F.col("is_new").cast("double"))).first()[0]
-        if not changed or changed < _SETTLED_SHARE:
+        reaches_bar = (F.col("similarity") >= F.col("bar")).cast("double")
+        before, (recall,) = recall, answer.join(bars, "symbol").agg(F.avg(reaches_bar)).first()
+        if recall is None or recall >= min_recall:
+            log.info("recall on the probe symbols: %s, with %d links per symbol", recall, degree)
             return answer.select("symbol", "neighbour", "similarity")
+        pairs = _two_steps(graph, degree)
+        if recall - before < _MIN_PROGRESS:
+            degree *= 2
+            pairs = pairs.union(_adjacent_pairs(vectors, degree // _LINKS_PER_PLACE))
+
+
+def _improved(graph: DataFrame | None, pairs: DataFrame, vectors: DataFrame, degree: int):
+    """Each symbol's best links among those of ``graph`` and the proposed ``pairs``."""
+    pairs = pairs.subtract(graph.select("symbol", "neighbour")) if graph else pairs.distinct()
+    words = pairs.join(vectors, "symbol").join(_as_theirs(vectors), ["neighbour", "word"], "left")
+    links = _cosines(words).withColumn("is_new", F.lit(True))
+    if graph:
+        links = links.unionByName(graph.drop("place").withColumn("is_new", F.lit(False)))
+    best = top_per_key(links, ["symbol"], degree, F.desc("similarity"), "is_new", _shuffled())
+    return materialize(best, "graph")
+
+
+def _bars_of_probes(vectors: DataFrame, neighbours: int) -> DataFrame:
+    """For a fixed number of symbols, the exact similarity of the last of their true neighbours."""
+    probes = vectors.select("symbol").distinct().orderBy(F.xxhash64("symbol")).limit(_PROBES)
+    words = vectors.join(probes, "symbol").join(_as_theirs(vectors), "word")
+    cosines = _cosines(words.where(F.col("symbol") != F.col("neighbour")))
+    nearest = top_per_key(cosines, ["symbol"], neighbours, F.desc("similarity"))
+    return nearest.groupBy("symbol").agg(F.min("similarity").alias("bar"))
 
 
 def _adjacent_pairs(vectors: DataFrame, reach: int) -> DataFrame:
@@ -86,7 +114,7 @@ def _adjacent_pairs(vectors: DataFrame, reach: int) -> DataFrame:
         (F.col("place") + F.col("step")).alias("place"),
         F.col("symbol").alias("neighbour"),
     )
-    return places.join(beside, ["sort_order", "place"]).select("symbol", "neighbour").distinct()
+    return places.join(beside, ["sort_order", "place"]).select("symbol", "neighbour")
 
 
 def _two_steps(graph: DataFrame, degree: int) -> DataFrame:
@@ -105,20 +133,15 @@ def _two_steps(graph: DataFrame, degree: int) -> DataFrame:
     )
 
 
-def _similarities(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    theirs = vectors.select(
-        F.col("symbol").alias("neighbour"),
-        "word",
-        *[F.col(name).alias(f"their_{name}") for name in ("up", "down", "moves")],
-    )
+def _as_theirs(vectors: DataFrame) -> DataFrame:
+    names = {name: f"their_{name}" for name in ("up", "down", "moves")}
+    return vectors.withColumnsRenamed({"symbol": "neighbour", **names})
+
+
+def _cosines(words: DataFrame) -> DataFrame:
     dot = F.sum(_dot(F.col("up"), F.col("down"), F.col("their_up"), F.col("their_down")))
-    cosine = dot / F.sqrt(F.max("moves") * F.max("their_moves"))
-    return (
-        pairs.join(vectors, "symbol")
-        .join(theirs, ["neighbour", "word"], "left")
-        .groupBy("symbol", "neighbour")
-        .agg(F.coalesce(cosine, F.lit(0.0)).alias("similarity"))
-    )
+    cosine = F.coalesce(dot / F.sqrt(F.max("moves") * F.max("their_moves")), F.lit(0.0))
+    return words.groupBy("symbol", "neighbour").agg(cosine.alias("similarity"))
 
 
 def _dot(up: Column, down: Column, other_up: Column, other_down: Column) -> Column:
@@ -128,5 +151,5 @@ def _dot(up: Column, down: Column, other_up: Column, other_down: Column) -> Colu
 
 
 def _shuffled() -> Column:
-    """Breaks ties differently for each symbol, so that equal symbols don't all pick the same few."""
+    """Breaks ties differently for each symbol, so equal symbols don't all pick the same few."""
     return F.xxhash64("symbol", "neighbour")

@@ -45,7 +45,7 @@ def tick_features(ticks: DataFrame, wanted: DataFrame) -> DataFrame:
     counted = ["ticks", "cancels", *[f"{kind}_{side}" for kind, side in _LARGE_ORDERS]]
     sums = {f"{n}_{span}": blocks.sum(n, *ends) for n in counted for span, ends in _SPANS.items()}
     sums |= {f"{n}_wide": blocks.sum(n, -_REACH_SEC, _REACH_SEC) for n in ("ticks", "log_sizes")}
-    context = blocks.spread(seconds).withColumns(sums).where(blocks.is_own())
+    context = blocks.apply(seconds, sums)
 
     def large_orders(kind: str, span: str, own_side: bool) -> Column:
         buys, sells = (F.col(f"{kind}_{side}_{span}") for side in (BUY, SELL))

@@ -1,9 +1,11 @@
 """Unusual windows of order flow, found without labels."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.stats import QUANTILE_ACCURACY, sum_if
+from tickloom.functions.stats import quantiles, ratio_or_zero, sum_if
 from tickloom.functions.times import time_bucket
 from tickloom.operators.filters import is_type, side_sign
 from tickloom.plans.blocks import with_even_blocks
@@ -16,13 +18,12 @@ PRIOR_WINDOWS = 20
 
 _USUAL, _HIGH = 0.5, 0.95
 _MIN_SPREAD = 0.5
-_SCORE_UNITS = 10**6
+_SCORE_DIGITS = 6
 
 
 def _traits() -> dict[str, Column]:
     """Aggregates that describe a window. All are compared on a logarithmic scale."""
     size = F.greatest("size", F.lit(0))
-    price = F.when(~is_type(CANCEL) & (F.col("price") > 0), F.col("price").cast("double"))
     return {
         "activity": F.count("*"),
         "cancels": F.count_if(is_type(CANCEL)),
@@ -30,7 +31,6 @@ def _traits() -> dict[str, Column]:
         "largest_order": F.max(size) / 100,
         "cancelled_size": sum_if(is_type(CANCEL), size) / 100,
         "one_sidedness": F.abs(F.coalesce(F.sum(side_sign() * size), F.lit(0))) / 100,
-        "price_range": F.coalesce((F.max(price) / F.min(price) - 1) * 1000, F.lit(0.0)),
     }
 
 
@@ -43,49 +43,44 @@ def unusual_windows(ticks: DataFrame, window_sec: int) -> DataFrame:
     largest part, and ``rank`` is 1 for the most unusual window of all.
     """
     traits = _traits()
-    windows = materialize(
-        ticks.groupBy("symbol", time_bucket("ts", window_sec).alias("window_start")).agg(
-            F.count("*").alias("total_ticks"),
-            *[F.log1p(value).alias(name) for name, value in traits.items()],
-        ),
-        "windows",
-    )
-    profile = F.struct(
-        *[F.percentile_approx(t, [_USUAL, _HIGH], QUANTILE_ACCURACY).alias(t) for t in traits]
+    windows = ticks.groupBy("symbol", time_bucket("ts", window_sec).alias("window_start")).agg(
+        F.count("*").alias("total_ticks"),
+        *[F.log1p(value).alias(name) for name, value in traits.items()],
     )
-    profiles = materialize(
-        windows.groupBy("symbol").agg(F.count("*").alias("windows"), profile.alias("own")), "profiles"
+    largest = F.greatest(*[F.struct(F.col(t).alias("by"), F.lit(t).alias("trait")) for t in traits])
+    scored = _excesses(materialize(windows, "windows"), list(traits)).select(
+        "symbol",
+        "window_start",
+        "total_ticks",
+        F.round(F.sqrt(sum(F.col(t) * F.col(t) for t in traits)), _SCORE_DIGITS).alias("score"),
+        F.when(largest["by"] > 0, largest["trait"]).alias("main_trait"),
     )
-    seen = F.col("windows")
-    market = profiles.agg(
-        *[
-            F.array(*[F.sum(F.col("own")[t][q] * seen) / F.sum(seen) for q in (0, 1)]).alias(t)
-            for t in traits
-        ]
-    ).first()
+    return _ranked(materialize(scored, "scores"))
+
+
+def _excesses(windows: DataFrame, traits: list[str]) -> DataFrame:
+    """Replace each trait by its distance above the symbol's median, in the symbol's own unit."""
+    seen, marks = F.col("windows"), {"usual": _USUAL, "high": _HIGH}
+    levels = [quantiles(F.col(t), **{f"{t}_{m}": q for m, q in marks.items()}) for t in traits]
+    profiles = windows.groupBy("symbol").agg(F.count("*").alias("windows"), *chain(*levels))
+    profiles = materialize(profiles, "profiles")
+    names = profiles.drop("symbol", "windows").columns
+    means = [ratio_or_zero(F.sum(F.col(name) * seen), F.sum(seen)).alias(name) for name in names]
+    market = profiles.agg(*means).first()
+
+    def blended(name: str) -> Column:
+        return (F.col(name) * seen + market[name] * PRIOR_WINDOWS) / (seen + PRIOR_WINDOWS)
 
     def excess(trait: str) -> Column:
-        usual, high = (
-            (F.col("own")[trait][q] * seen + (prior or 0.0) * PRIOR_WINDOWS) / (seen + PRIOR_WINDOWS)
-            for q, prior in enumerate(market[trait])
-        )
+        usual, high = blended(f"{trait}_usual"), blended(f"{trait}_high")
         unit = F.greatest(high - usual, F.lit(_MIN_SPREAD))
         return F.greatest((F.col(trait) - usual) / unit, F.lit(0.0))
 
-    largest = F.greatest(*[F.struct(F.col(t).alias("by"), F.lit(t).alias("trait")) for t in traits])
-    scored = (
-        windows.join(profiles, "symbol")
-        .withColumns({trait: excess(trait) for trait in traits})
-        .select(
-            "symbol",
-            "window_start",
-            "total_ticks",
-            F.sqrt(sum(F.col(t) * F.col(t) for t in traits)).alias("score"),
-            F.when(largest["by"] > 0, largest["trait"]).alias("main_trait"),
-        )
-        .withColumn("calm", -(F.col("score") * _SCORE_UNITS).cast("long"))
-    )
-    scored = materialize(scored, "scores")
+    return windows.join(profiles, "symbol").withColumns({trait: excess(trait) for trait in traits})
+
+
+def _ranked(scored: DataFrame) -> DataFrame:
+    scored = scored.withColumn("calm", -F.rint(F.col("score") * 10**_SCORE_DIGITS).cast("long"))
     scored = with_even_blocks(scored, "block", F.col("calm"), F.unix_micros("window_start"))
     ranked = with_row_number(scored, [], ["calm", "window_start", "symbol"], F.col("block"), "rank")
-    return ranked.withColumn("score", -F.col("calm") / _SCORE_UNITS).drop("calm", "block")
+    return ranked.drop("calm", "block")

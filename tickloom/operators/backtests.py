@@ -47,7 +47,7 @@ def crossover(ticks: DataFrame, lengths: Sequence[tuple[int, int]]) -> DataFrame
             F.max(F.col(f"peak_{no}") - gained).alias("fall"),
         ]
 
-    closes = second_closes(ticks).select("symbol", "second", to_units(F.col("close")).alias("units"))
+    closes = second_closes(ticks).withColumn("units", to_units(F.col("close")))
     step = F.coalesce(F.col("units") - F.lag("units").over(rows), F.lit(0))
     summaries = [
         F.struct(F.lit(fast).alias("fast_n"), F.lit(slow).alias("slow_n"), *block_summary(no))
@@ -69,7 +69,8 @@ def crossover(ticks: DataFrame, lengths: Sequence[tuple[int, int]]) -> DataFrame
 
 def _combine_blocks(summaries: DataFrame) -> DataFrame:
     strategy = ["symbol", "fast_n", "slow_n"]
-    earlier = Window.partitionBy(*strategy).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*strategy).orderBy(BLOCK)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("start")
     deepest = F.greatest("fall", F.col("peak") - start - F.col("bottom"))
     return (

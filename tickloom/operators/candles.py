@@ -124,7 +124,7 @@ def merge_candles(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def merge_action() -> Column:
-    """Whether ticks ``inserted`` a mergeable candle, ``updated`` an inherited one or ``kept`` it."""
+    """Whether ticks ``inserted`` a candle, ``updated`` an inherited one, or ``kept`` it."""
     return (
         F.when(F.col("close_key.micros") == _BEFORE_ALL, "kept")
         .when(F.col("open_key.micros") == _BEFORE_ALL, "updated")
@@ -192,10 +192,9 @@ def fill_gaps(candles: DataFrame, max_age_sec: int) -> DataFrame:
     blocks = SlidingBlocks(["symbol"], "second", 10 * MINUTE, back=0, ahead=max_age_sec)
     whole = candles.where(F.col("ts_bucket") == time_bucket("ts_bucket"))
     gap = F.lead("second").over(blocks.window()) - F.col("second") - 1
+    carried = F.least(gap, F.lit(max_age_sec)).cast("int")
     return (
-        blocks.spread(whole.withColumn("second", period_no("ts_bucket", 1)))
-        .withColumn("carried", F.least(gap, F.lit(max_age_sec)).cast("int"))
-        .where(blocks.is_own())
+        blocks.apply(whole.withColumn("second", period_no("ts_bucket", 1)), {"carried": carried})
         .withColumn("age_sec", F.explode(F.sequence(F.lit(0), "carried")))
         .select(
             "symbol",

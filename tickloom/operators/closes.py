@@ -36,9 +36,8 @@ def minute_steps(ticks: DataFrame) -> DataFrame:
     closes = ticks.groupBy("symbol", period_no("ts", MINUTE).alias("minute")).agg(_last_price())
     follows = F.lag("minute").over(blocks.window()) == F.col("minute") - 1
     return (
-        blocks.spread(closes)
-        .withColumn("previous", F.when(follows, F.lag("close").over(blocks.window())))
-        .where(blocks.is_own() & F.col("previous").isNotNull())
+        blocks.apply(closes, {"previous": F.when(follows, F.lag("close").over(blocks.window()))})
+        .where(F.col("previous").isNotNull())
         .select("symbol", "minute", "previous", "close")
     )
 

@@ -10,6 +10,7 @@ from tickloom.functions.prices import UNITS_PER_PRICE, to_units
 from tickloom.functions.times import floor_div, period_no
 from tickloom.operators.closes import SERIES_BLOCK_SEC, second_closes, series_block
 from tickloom.operators.filters import positive
+from tickloom.plans.rows import with_summary
 from tickloom.plans.running import with_running
 from tickloom.plans.sequential import points_where_rule_acts
 from tickloom.plans.sliding import SlidingBlocks
@@ -40,7 +41,7 @@ def max_drawdown(candles: DataFrame) -> DataFrame:
     deepest = deepest.select("symbol", "trough.*").drop("earliness")
     recovered = (F.col("ts_bucket") > F.col("trough_ts")) & (F.col("close") >= F.col("peak_close"))
     return (
-        closes.join(deepest, "symbol")
+        with_summary(closes, deepest, ["symbol"])
         .groupBy(*deepest.columns)
         .agg(F.min(F.when(recovered, F.col("ts_bucket"))).alias("recovered_ts"))
     )
@@ -52,12 +53,7 @@ def plunge_episodes(ticks: DataFrame, window_sec: int, min_fall_pct: int) -> Dat
     peak = to_units(F.col("peak"))
     drop = peak - to_units(F.col("close"))
     plunging = drop * 100 >= peak * min_fall_pct
-    closes = (
-        blocks.spread(second_closes(ticks))
-        .withColumn("peak", blocks.trailing_max(F.col("close")))
-        .where(blocks.is_own())
-        .select("symbol", "second", "close", "peak")
-    )
+    closes = blocks.apply(second_closes(ticks), {"peak": blocks.trailing_max(F.col("close"))})
     # The closes of one episode are those with the same number of calm closes before them.
     calm = {"episode": (~plunging).cast("long")}
     return (
@@ -116,20 +112,13 @@ def circuit_breaker_halts(
     blocks = SlidingBlocks(["symbol"], "second", 6 * window_sec, window_sec)
     units, count, total = to_units(F.col("close")), F.col("count"), F.col("total")
     before = {"count": F.lit(1), "total": units}
-    closes = materialize(
-        blocks.spread(second_closes(ticks))
-        .withColumns({name: blocks.sum(value, -window_sec, -1) for name, value in before.items()})
-        .where(blocks.is_own())
-        .select(
-            "symbol",
-            "second",
-            "close",
-            "volume",
-            F.try_divide(total, count * UNITS_PER_PRICE).alias("reference_price"),
-            ((count > 0) & (F.abs(units * count - total) * 100 >= total * band_pct)).alias("breach"),
-        ),
-        "breaches",
+    before = {name: blocks.sum(value, -window_sec, -1) for name, value in before.items()}
+    breach = (count > 0) & (F.abs(units * count - total) * 100 >= total * band_pct)
+    mean = F.try_divide(total, count * UNITS_PER_PRICE)
+    closes = blocks.apply(second_closes(ticks), before).select(
+        "symbol", "second", "close", "volume", mean.alias("reference_price"), breach.alias("breach")
     )
+    closes = materialize(closes, "closes")
 
     breaches = closes.where("breach").select("symbol", "second", F.col("second").alias("value"))
     slot = floor_div(F.col("second"), halt_sec)

@@ -19,7 +19,6 @@ MIN_LOOKBACK, DEFAULT_LOOKBACK, MAX_LOOKBACK = 1, 5, 30
 
 TYPE_COUNTS = {"cancels": CANCEL, "limits": LIMIT, "markets": MARKET}
 COUNTS = ("total_ticks", *TYPE_COUNTS)
-TOTALS = (*COUNTS, "price_sum")
 
 
 @dataclass(frozen=True)

@@ -35,11 +35,10 @@ def price_bands(candles: DataFrame, length: int, deviations: int) -> DataFrame:
     )
     scale = length * UNITS_PER_PRICE
     columns = {"mean_close": total / scale, "stddev_close": F.sqrt(spread) / scale, "band": band}
-    sums = {"total": units, "squares": squared(units)}
+    terms = {"total": units, "squares": squared(units)}
+    sums = {name: blocks.sum(value, 1 - length) for name, value in terms.items()}
     return (
-        blocks.spread(_numbered(candles))
-        .withColumns({name: blocks.sum(value, 1 - length) for name, value in sums.items()})
-        .where(blocks.is_own())
+        blocks.apply(_numbered(candles), sums)
         .withColumns({name: F.when(F.col("row_no") >= length, c) for name, c in columns.items()})
         .select("symbol", "ts_bucket", "close", *columns)
     )
@@ -62,10 +61,9 @@ def smoothed_indicators(
     series["gain"] = _Smoothing(F.greatest(step, F.lit(0.0)), 1 / rsi_length, first_row=2)
     series["loss"] = _Smoothing(F.greatest(-step, F.lit(0.0)), 1 / rsi_length, first_row=2)
 
+    steps = {"step": F.col("close") - F.lag("close").over(blocks.window())}
     local = materialize(
-        blocks.spread(_numbered(positive(candles, "close")))
-        .withColumn("step", F.col("close") - F.lag("close").over(blocks.window()))
-        .where(blocks.is_own())
+        blocks.apply(_numbered(positive(candles, "close")), steps)
         .withColumns({name: s.within(blocks) for name, s in series.items()})
         .drop("close", "step"),
         "smoothed",

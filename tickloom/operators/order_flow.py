@@ -7,9 +7,11 @@ from tickloom.functions.prices import to_units
 from tickloom.functions.stats import quantiles, ratio_or_zero, sum_if
 from tickloom.functions.times import HOUR, MICROS, MINUTE, period_no, time_bucket, utc_date
 from tickloom.operators.filters import exclude_cancels, is_side, is_type, positive, side_sign
+from tickloom.plans.rows import with_summary
 from tickloom.plans.running import with_running
 from tickloom.plans.sliding import SlidingBlocks
 from tickloom.schemas import BUY, CANCEL, LIMIT, MARKET, PRICE, PRICE_CHANGE, SELL
+from tickloom.sources.files import materialize
 
 # 2**14 registers keep a distinct-count sketch near 16 KB, with a standard error below 1%.
 SKETCH_BITS = 14
@@ -51,7 +53,9 @@ def hourly_sketches(ticks: DataFrame) -> DataFrame:
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """Estimates per hour and for ``all`` of a symbol's history, from the sketches alone."""
     periods = F.array(F.date_format("hour", "yyyy-MM-dd'T'HH"), F.lit("all"))
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in ("order_ids", "prices")]
+    estimates = [
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("order_ids", "prices")
+    ]
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("symbol", "period")
@@ -95,14 +99,15 @@ def weighted_prices(ticks: DataFrame) -> DataFrame:
 def volume_profile(ticks: DataFrame) -> DataFrame:
     """Each symbol's volume per whole cent of price, with the busiest level marked."""
     level = F.col("price_level")
-    levels = (
+    levels = materialize(
         _sized(ticks)
         .groupBy("symbol", F.floor("price", 2).cast(PRICE).alias("price_level"))
         .agg(
             F.sum("size").alias("volume"),
             sum_if(is_side(BUY), "size").alias("buy_volume"),
             sum_if(is_side(SELL), "size").alias("sell_volume"),
-        )
+        ),
+        "levels",
     )
     symbols = levels.groupBy("symbol").agg(
         F.sum("volume").alias("whole"), F.max_by(level, F.struct("volume", -level)).alias("peak")
@@ -111,7 +116,7 @@ def volume_profile(ticks: DataFrame) -> DataFrame:
         levels, ["symbol"], ["price_level"], F.floor(level), sums={"so_far": F.col("volume")}
     )
     return (
-        levels.join(symbols, "symbol")
+        with_summary(levels, symbols, ["symbol"])
         .withColumn("cumulative_share", F.col("so_far") / F.col("whole"))
         .withColumn("is_peak", level == F.col("peak"))
         .drop("so_far", "whole", "peak")
@@ -177,7 +182,7 @@ def market_order_costs(ticks: DataFrame, horizon_sec: int) -> DataFrame:
     )
     around = {name: latest(name, -reach, -1) for name in ("bid", "ask")}
     around["later_price"] = latest("later_price", 1, reach)
-    context = blocks.spread(instants).withColumns(around).where(blocks.is_own() & F.col("has_trade"))
+    context = blocks.apply(instants, around).where("has_trade")
 
     quote = F.when(is_side(BUY), F.col("ask")).otherwise(F.col("bid"))
     trades = ticks.where(is_trade).join(context, ["symbol", "at"])

@@ -9,6 +9,7 @@ from tickloom.functions.wire import is_regular_order_id
 from tickloom.operators.candles import Order, candle_key, ohlcv
 from tickloom.operators.filters import exclude_cancels, is_side, is_type, positive
 from tickloom.plans.median import middle_values
+from tickloom.plans.rows import with_summary
 from tickloom.schemas import (
     BUY,
     CANCEL,
@@ -105,7 +106,7 @@ def bad_prints(ticks: DataFrame, max_deviation_pct: int) -> DataFrame:
         F.abs(price - median) * 100 > median * max_deviation_pct, "far_from_median"
     )
     return (
-        prints.join(medians, ["symbol", "minute"], "left")
+        with_summary(prints, medians, ["symbol", "minute"], "left")
         .withColumnRenamed("lower_middle", "median_price")
         .select("id", "ts", "symbol", "price", "median_price", reason.alias("reason"))
         .where(F.col("reason").isNotNull())

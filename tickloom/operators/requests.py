@@ -12,10 +12,11 @@ from tickloom.operators.dashboard import (
     DEFAULT_LOOKBACK,
     MAX_LOOKBACK,
     MIN_LOOKBACK,
-    TOTALS,
+    TYPE_COUNTS,
     finish_stats,
-    order_totals,
 )
+from tickloom.operators.filters import is_type
+from tickloom.plans.blocks import with_even_blocks
 from tickloom.plans.running import with_running
 
 _MINUTE_US = MINUTE * MICROS
@@ -23,30 +24,31 @@ _REQUEST = ("request_id", "lookback_min")
 
 
 def answer_stats(requests: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Order statistics per request: running totals at its end minus those before its start."""
-    edges = _edges(_ranges(requests), start=F.col("start") - 1)
-    instants = (
-        ticks.select("symbol", F.unix_micros("ts").alias("at"), "order_type", "price")
-        .withColumn("asked", F.lit(False))
-        .unionByName(edges.select("symbol", "at", F.lit(True).alias("asked")), True)
-        .groupBy("symbol", "at")
-        .agg(*order_totals(~F.col("asked")), F.some("asked").alias("asked"))
+    """Order statistics per request: running totals at its end minus those at its start.
+
+    Both ends are sorted in among the ticks: a start before those of its instant, an end after.
+    """
+    terms = {name: is_type(kind).cast("int") for name, kind in TYPE_COUNTS.items()}
+    terms = {"total_ticks": F.col("price").isNotNull().cast("int"), **terms}
+    terms["price_sum"] = F.coalesce("price", F.lit(0))
+    edges = _edges(_ranges(requests)).withColumnRenamed("request_id", "id")
+    events = ticks.withColumns({"at": F.unix_micros("ts"), "edge": F.lit(0)})
+    events = events.unionByName(edges, allowMissingColumns=True)
+
+    order = ["at", "edge", "id"]
+    events = with_even_blocks(events, "block", *map(F.col, order))
+    return finish_stats(
+        with_running(events, ["symbol"], order, F.col("block"), sums=terms)
+        .where(F.col("edge") != 0)
+        .groupBy(F.col("id").alias("request_id"), "lookback_min")
+        .agg(*[F.sum(F.when(_is_end(), F.col(n)).otherwise(-F.col(n))).alias(n) for n in terms])
     )
-    totals = with_running(
-        instants, ["symbol"], ["at"], _minute("at"), sums={name: F.col(name) for name in TOTALS}
-    ).where("asked")
-
-    def difference(name: str) -> Column:
-        return F.sum(F.when(F.col("is_end"), F.col(name)).otherwise(-F.col(name))).alias(name)
-
-    answers = edges.join(totals, ["symbol", "at"], "left").groupBy(*_REQUEST)
-    return finish_stats(answers.agg(*map(difference, TOTALS)))
 
 
 def answer_charts(requests: DataFrame, candles: DataFrame) -> DataFrame:
     """A chart summary per request, from its two partial minutes and the whole ones between."""
     ranges = _ranges(requests)
-    edges = _edges(ranges, start=F.col("start"))
+    edges = _edges(ranges)
     candles = candles.select(
         "symbol", F.unix_micros("ts_bucket").alias("at"), "open", "high", "low", "close", "volume"
     ).withColumn("candles", F.lit(1))
@@ -57,7 +59,7 @@ def answer_charts(requests: DataFrame, candles: DataFrame) -> DataFrame:
         "symbol",
         F.explode(F.sequence(_minute("start") + 1, _minute("end") - 1)).alias("minute"),
     )
-    part = F.when(F.col("is_end"), F.col("until")).otherwise(F.col("since"))
+    part = F.when(_is_end(), F.col("until")).otherwise(F.col("since"))
     outer_parts = (
         edges.join(_partial_minutes(edges, candles), ["symbol", "at"], "left")
         .withColumn("part", part)
@@ -123,9 +125,14 @@ def _ranges(requests: DataFrame) -> DataFrame:
     )
 
 
-def _edges(ranges: DataFrame, start: Column) -> DataFrame:
-    both = F.stack(F.lit(2), F.lit(False), start, F.lit(True), F.col("end"))
-    return ranges.select(*_REQUEST, "symbol", both.alias("is_end", "at"))
+def _edges(ranges: DataFrame) -> DataFrame:
+    """Two rows per request: ``edge`` is -1 at its start and 1 at its end."""
+    both = F.stack(F.lit(2), F.lit(-1), "start", F.lit(1), "end")
+    return ranges.select(*_REQUEST, "symbol", both.alias("edge", "at"))
+
+
+def _is_end() -> Column:
+    return F.col("edge") > 0
 
 
 def _minute(micros: str) -> Column:

@@ -83,7 +83,8 @@ def _strip_fully(limit: float):
 
     @F.pandas_udf("min_size int, max_size int, passes int")
     def strip(sizes: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        ends = [_surviving(s.tolist(), c.tolist(), bound) for s, c in zip(sizes, counts, strict=True)]
+        histograms = zip(sizes, counts, strict=True)
+        ends = [_surviving(size.tolist(), count.tolist(), bound) for size, count in histograms]
         return pd.DataFrame(ends, columns=["min_size", "max_size", "passes"])
 
     return strip

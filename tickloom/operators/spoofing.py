@@ -1,4 +1,4 @@
-"""The traces that spoofing leaves: withdrawn orders, bursts, and trades just before a withdrawal."""
+"""Traces of spoofing: withdrawn orders, bursts, and trades just before a withdrawal."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,10 +92,7 @@ def trades_before_cancels(ticks: DataFrame, within_sec: int) -> DataFrame:
         "cancelled_size": blocks.sum("cancelled_size", -reach, -1),
         "first_cancel_ts": blocks.last(F.when(F.col("cancels") > 0, F.col("ts")), -1),
     }
-    followed = (
-        blocks.spread(instants.withColumn("at", -F.unix_micros("ts")))
-        .withColumns(following)
-        .where(blocks.is_own() & (F.col("cancels") > 0))
-    )
+    instants = instants.withColumn("at", -F.unix_micros("ts"))
+    followed = blocks.apply(instants, following).where(F.col("cancels") > 0)
     trades = ticks.where(~cancel).join(followed, ["symbol", "direction", "ts"])
     return trades.select("id", "ts", "symbol", "side", *following)

@@ -59,9 +59,7 @@ def strategy_periods(ticks: DataFrame, plan: Plan) -> DataFrame:
 
     gross = F.col("style") * F.col("trend") * F.col("change")
     return (
-        blocks.spread(minutes)
-        .withColumn("signals", F.array(*map(signal, sorted(set(plan.lookbacks_min)))))
-        .where(blocks.is_own())
+        blocks.apply(minutes, {"signals": F.array(*map(signal, set(plan.lookbacks_min)))})
         .select("symbol", "minute", "change", F.inline("signals"))
         .withColumn("style", F.explode(F.lit([FOLLOW, FADE])))
         .withColumn("period", floor_div(F.col("minute"), plan.period_min))
@@ -90,10 +88,11 @@ def chosen_strategies(results: DataFrame, plan: Plan) -> DataFrame:
         .agg(
             F.sum(F.when(ahead > 0, F.col("net"))).alias("trained"),
             *map(traded, ("net", "turnover", "passive")),
+            F.some(ahead == 0).alias("is_open"),
         )
         .where(F.col("trained").isNotNull())
     )
-    best = F.struct("trained", "lookback_min", "style", "net", "turnover", "passive")
+    best = F.struct("trained", "lookback_min", "style", "net", "turnover", "passive", "is_open")
     return (
         candidates.groupBy("symbol", "period")
         .agg(F.max(best).alias("best"))
@@ -118,7 +117,10 @@ def portfolio(ticks: DataFrame, plan: Plan) -> DataFrame:
             (invested("trained").cast("double") / F.count("*")).alias("training_return"),
             (invested("net").cast("double") / F.count("*")).alias("period_return"),
             (F.sum("passive").cast("double") / F.count("*")).alias("holding_return"),
+            F.some("is_open").alias("is_open"),
         )
+        .where("is_open")
+        .drop("is_open")
     )
     block = floor_div(F.col("period"), _PERIODS_PER_BLOCK)
     earned = {"equity": F.col("period_return"), "holding_equity": F.col("holding_return")}

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.session import SHUFFLE_PARTITIONS
+
 MIN_RANGES = 32
 MAX_RANGES = 16_384
 
@@ -14,7 +16,7 @@ def with_even_blocks(rows: DataFrame, name: str, *order: Column) -> DataFrame:
     ranges. A value frequent enough to overfill a range is itself a quantile, and its rows are cut
     further by the next column, so even a flood of ticks with one timestamp is spread out.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     depth = (min(max(tasks, MIN_RANGES), MAX_RANGES) - 1).bit_length()
     ranges = 2**depth
     fractions = _array([step / ranges for step in range(ranges)], "D")

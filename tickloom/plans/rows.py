@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.sources.files import materialize
+
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -37,12 +39,25 @@ def each_of(values: Sequence) -> Column:
     return F.explode(F.lit(list(dict.fromkeys(values))))
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], count: int, *order: Column | str) -> DataFrame:
-    """Each key's first ``count`` rows, with their ``place``. Spark trims them before the shuffle."""
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], count: int, *order: Column | str
+) -> DataFrame:
+    """Each key's first ``count`` rows, with their ``place``, trimmed before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def with_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a ``summary`` with one row per key back to the many ``rows`` of that key.
+
+    Spark can neither size nor split a join with a fresh aggregate. Once the summary is written
+    out, it is broadcast if it proves small, and otherwise a hot key is spread over many tasks.
+    """
+    return rows.join(materialize(summary, "summary"), list(keys), how)
+
+
 def narrowed(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """Drop, before any shuffle, the rows whose integer ``key`` is not in the one-column ``wanted``.
 

@@ -75,11 +75,11 @@ def _scan(
     block: Column,
     scans: Mapping[str, _Scan],
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys and name not in scans]
+    others = [n for n, kind in rows.dtypes if n not in {*keys, *scans} and kind != "string"]
     rows = rows.withColumns({_BLOCK: block, **{name: scan.value for name, scan in scans.items()}})
 
-    # Summaries keep a placeholder for every other column. Both sides of the union then read the
-    # same columns, which lets Spark run a shuffle behind ``rows`` once and use it twice.
+    # Summaries keep a placeholder for every other measure. Both sides of the union then read the
+    # same columns, which lets Spark run an aggregation behind ``rows`` once and use it twice.
     summaries = rows.groupBy(*keys, _BLOCK).agg(
         *[scan.summarise(name).alias(name) for name, scan in scans.items()],
         *[F.first(name).alias(name) for name in others],
@@ -92,7 +92,7 @@ def _scan(
     within = Window.partitionBy(*keys, _BLOCK).orderBy(_IS_ROW, *order)
     return (
         rows.withColumn(_IS_ROW, F.lit(True))
-        .unionByName(inherited.withColumn(_IS_ROW, F.lit(False)))
+        .unionByName(inherited.withColumn(_IS_ROW, F.lit(False)), allowMissingColumns=True)
         .withColumns({name: scan.finish(name, within) for name, scan in scans.items()})
         .where(F.col(_IS_ROW))
         .drop(_BLOCK, _IS_ROW)

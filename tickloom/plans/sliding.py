@@ -20,7 +20,8 @@ BLOCK = "_block"
 class SlidingBlocks:
     """Blocks ``width`` wide that can see ``back`` positions behind and ``ahead`` in front.
 
-    Call :meth:`spread`, add the window columns, then keep the rows where :meth:`is_own` holds.
+    :meth:`apply` adds window columns. For windows that build on each other, call :meth:`spread`,
+    add them one after the other, then keep the rows where :meth:`is_own` holds.
     """
 
     keys: Sequence[str]
@@ -29,6 +30,10 @@ class SlidingBlocks:
     back: int
     ahead: int = 0
 
+    def apply(self, rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+        """``rows`` with ``columns``, which are built from this object's window functions."""
+        return self.spread(rows).withColumns(columns).where(self.is_own())
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """One copy of each row for every block that can see it."""
         at = F.col(self.position)

@@ -41,8 +41,8 @@ def with_trailing_sums(
     rows = rows.withColumn(_AT, F.unix_micros("ts"))
     if _is_crowded(rows, blocks):
         return rows.join(_sums_per_instant(rows, keys, sums), [*keys, _AT]).drop(_AT)
-    summed = blocks.spread(rows).withColumns({n: blocks.sum(*window) for n, window in sums.items()})
-    return summed.where(blocks.is_own()).drop(_AT, BLOCK)
+    columns = {name: blocks.sum(*window) for name, window in sums.items()}
+    return blocks.apply(rows, columns).drop(_AT, BLOCK)
 
 
 def _is_crowded(rows: DataFrame, blocks: SlidingBlocks) -> bool:

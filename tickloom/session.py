@@ -1,11 +1,14 @@
 """Spark session settings that the library depends on."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 REQUIRED_SETTINGS = {
     # Dates, hours and wire timestamps are all defined in UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -15,6 +18,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a small cached batch be one task instead of one per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Splits a join's hot key over many tasks even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 STARTUP_SETTINGS = {
@@ -49,6 +54,22 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def one_partition_per_local_core(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, lower the number of shuffle partitions to its cores for a block.
+
+    A stream keeps one state store per partition for good, and Spark never merges those.
+    """
+    configured = spark.conf.get(SHUFFLE_PARTITIONS)
+    cores = spark.sparkContext.defaultParallelism
+    if runs_in_one_process(spark):
+        spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), cores))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+
+
 def send_code_with_tasks() -> None:
     """Embed this package's Python helpers in their tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])

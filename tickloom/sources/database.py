@@ -14,7 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.plans.rows import conform
+from tickloom.plans.rows import cached, conform
 from tickloom.schemas import CANDLE, TICK
 from tickloom.session import runs_in_one_process
 from tickloom.sources.store import CANDLES, TICKS
@@ -59,6 +59,13 @@ _TABLES = {
 _DERBY_TYPES = {"time": "TIMESTAMP", "text": "VARCHAR(32672)"}
 _OTHER_TYPES = {"time": "TIMESTAMP WITH TIME ZONE", "text": "TEXT"}
 
+# For the embedded database: no log file in the working directory, and room for bulk loads.
+_EMBEDDED_SETTINGS = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageCacheSize": "16000",
+    "derby.storage.checkpointInterval": "128000000",
+}
+
 _MERGE = f"""
     MERGE INTO {CANDLES} kept USING {_INCOMING} sent
     ON {" AND ".join(f'kept."{name}" = sent."{name}"' for name in _CANDLE_KEY)}
@@ -83,7 +90,7 @@ class Database:
 
     @classmethod
     def at(cls, spark: SparkSession, url: str) -> "Database":
-        """The database at ``url``, with ``user``, ``password`` and ``connections`` from settings."""
+        """The database at ``url``, with the login and connection limit from the settings."""
         login = {key: spark.conf.get(SETTINGS_PREFIX + key, None) for key in ("user", "password")}
         connections = spark.conf.get(f"{SETTINGS_PREFIX}connections", str(cls.connections))
         return cls(spark, url, {k: v for k, v in login.items() if v is not None}, int(connections))
@@ -121,7 +128,7 @@ class Database:
         if split_on:
             ends = [f'(SELECT {end}("{split_on}") FROM {table})' for end in ("MIN", "MAX")]
             bounds = self.read(f"(VALUES ({', '.join(ends)})) bounds (low, high)")
-            low, high = bounds.select([bounds[name].cast("string") for name in bounds.columns]).first()
+            low, high = bounds.select([F.col(end).cast("string") for end in bounds.columns]).first()
             if low is not None:
                 reader = reader.options(
                     partitionColumn=split_on,
@@ -181,15 +188,18 @@ class DatabaseStore:
         applied = self.last_load(load.writer)
         if applied is not None and applied >= load.number:
             return 0
+        with cached(candles):
+            count = candles.count()
+            if not count:
+                return 0
+            with self.database.transaction() as connection:
+                _run(connection, f"TRUNCATE TABLE {_INCOMING}")
+            self.database.insert(_keyed(candles), _INCOMING, _CANDLE_KEY)
         with self.database.transaction() as connection:
-            _run(connection, f"TRUNCATE TABLE {_INCOMING}")
-        self.database.insert(_keyed(candles), _INCOMING, _CANDLE_KEY)
-        with self.database.transaction() as connection:
-            merged = _run(connection, _MERGE).getUpdateCount()
-            if merged:
-                _run(connection, f'DELETE FROM {_LOADS} WHERE "writer" = ?', load.writer)
-                _run(connection, f"INSERT INTO {_LOADS} VALUES (?, ?)", *load)
-            return merged
+            _run(connection, _MERGE)
+            _run(connection, f'DELETE FROM {_LOADS} WHERE "writer" = ?', load.writer)
+            _run(connection, f"INSERT INTO {_LOADS} VALUES (?, ?)", *load)
+        return count
 
     def last_load(self, writer: str) -> int | None:
         with self.database.transaction() as connection:
@@ -217,12 +227,12 @@ def configured_database(spark: SparkSession, url: str | None = None) -> Iterator
     if not runs_in_one_process(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     jvm = spark._jvm
-    # Keeps Derby from leaving a log file in the working directory.
-    jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    for name, value in _EMBEDDED_SETTINGS.items():
+        jvm.System.getProperties().putIfAbsent(name, value)
     url = f"jdbc:derby:memory:tickloom{uuid.uuid4().hex}"
     jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(spark, url)
+        yield Database(spark, url, connections=2)
     finally:
         # Derby reports a successful drop by raising an error.
         with suppress(Py4JJavaError):

@@ -43,6 +43,11 @@ def scan_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, source, name).path)
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job or service wrote."""
+    return Table.open(Location(configure(spark), path)).read()
+
+
 def open_store(spark: SparkSession, target: str) -> Store:
     """The store in a folder or at a JDBC URL. Its tables are created if absent."""
     configure(spark)

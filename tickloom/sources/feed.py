@@ -30,10 +30,10 @@ def read_tick_stream(spark: SparkSession, source: str, batch_cap: int | None = N
     if not source.startswith(KAFKA_SCHEME):
         return stream_folder(spark, source, MESSAGE, batch_cap)
     servers, _, topic = source.removeprefix(KAFKA_SCHEME).partition("/")
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
     if batch_cap:
-        options["maxOffsetsPerTrigger"] = batch_cap
-    return from_kafka(spark.readStream.format("kafka").options(**options).load())
+        reader = reader.option("maxOffsetsPerTrigger", batch_cap)
+    return from_kafka(reader.load(subscribe=topic, startingOffsets="earliest"))
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -152,7 +152,7 @@ class Table:
         return dict(rows.groupBy(self.layout.period().alias(PERIOD)).count().collect())
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add ``rows`` without shuffling them. Now and then, earlier appends are packed together."""
+        """Add ``rows`` without shuffling them. Every so often, past appends are packed."""
         if self.has(load):
             return
         staged = self.stage(rows, _APPENDED)

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.prices import relative_change
 from tickloom.functions.times import DAY, MINUTE, time_bucket, utc_date
@@ -21,6 +22,7 @@ from tickloom.schemas import (
     TIME,
     record,
 )
+from tickloom.session import one_partition_per_local_core
 from tickloom.sources.files import Location
 from tickloom.sources.table import Layout, Load, newest_by, summed_by
 from tickloom.streaming.service import Service
@@ -45,6 +47,10 @@ class BoundedCandles(Service):
         self.lateness_sec = lateness_sec
         self.candles = self.table("live_candles", Layout(CANDLE, "ts_bucket"))
 
+    def start(self, stream: DataFrame, interval_sec: float | None = None) -> StreamingQuery:
+        with one_partition_per_local_core(stream.sparkSession):
+            return super().start(stream, interval_sec)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             exclude_cancels(stream)

@@ -57,7 +57,9 @@ class LiveDashboard:
         """Publish one snapshot. A failure is reported and leaves the last snapshot in place."""
         view = View(as_of, self.view.lookback_min, self.view.symbol)
         try:
-            ticks, candles = self.store.read_ticks(view.cutoff), self.store.read_candles(view.cutoff)
+            # Candles are written after their ticks, so reading them first never runs ahead.
+            candles = self.store.read_candles(view.cutoff)
+            ticks = self.store.read_ticks(view.cutoff)
             stamp = {"as_of": F.lit(view.as_of)}
             series = self.series.stage(view.shown(candles, "ts_bucket").withColumns(stamp))
             statistics = self.statistics.stage(overview(ticks, candles, view).withColumns(stamp))

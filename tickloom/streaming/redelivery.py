@@ -1,8 +1,10 @@
 """Passing each tick on once, although the queue delivers some messages again."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.operators.decode import validate_ticks
+from tickloom.plans.rows import narrowed
 from tickloom.schemas import WIRE_FIELDS, WIRE_TICK
 from tickloom.sources.files import Location
 from tickloom.sources.store import REJECT_LAYOUT
@@ -32,8 +34,12 @@ class FirstDeliveries(Service):
     def write(self, batch: DataFrame, load: Load) -> None:
         ticks, rejects = validate_ticks(batch)
         self.rejects.append(rejects, load)
-        seen = self.passed.read(self.passed.count_by_period(ticks))
-        self.passed.append(ticks.select(*WIRE_FIELDS).distinct().subtract(seen), load)
+        fresh = ticks.select(*WIRE_FIELDS).distinct()
+        if not self.passed.is_empty():
+            seen = self.passed.read(self.passed.count_by_period(ticks))
+            seen = narrowed(seen, F.unix_micros("ts"), ticks.select(F.unix_micros("ts")))
+            fresh = fresh.join(seen, list(WIRE_FIELDS), "left_anti")
+        self.passed.append(fresh, load)
 
     def result(self) -> DataFrame:
         return self.passed.read()

@@ -162,10 +162,8 @@ class SizeAlerts(Service):
         size, sample = F.col("size"), Sample("baseline_ticks")
         sums = {name: blocks.sum(v, -self.baseline, -1) for name, v in sample.terms(size).items()}
         return (
-            blocks.spread(orders)
-            .withColumns(sums)
-            .where(blocks.is_own() & F.col("is_new"))
-            .where(F.col("baseline_ticks") >= self.min_baseline)
+            blocks.apply(orders, sums)
+            .where(F.col("is_new") & (F.col("baseline_ticks") >= self.min_baseline))
             .select("*", evaluated_once(score=sample.zscore(size)))
             .where(sample.excess(size, F.col("score"), self.min_zscore) >= 0)
         )
