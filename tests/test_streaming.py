@@ -22,7 +22,7 @@ from tickloom.sources.table import Load, Table
 from tickloom.streaming.boards import ActivitySessions, BoundedCandles, HeavySymbols, PriceBoard
 from tickloom.streaming.consumer import Consumer
 from tickloom.streaming.live_dashboard import LiveDashboard
-from tickloom.streaming.surveillance import PayoffTrades, SpoofingAlerts
+from tickloom.streaming.surveillance import PayoffTrades, SizeAlerts, SpoofingAlerts
 
 
 @pytest.fixture
@@ -181,6 +181,14 @@ def test_late_ticks_revise_and_then_withdraw_an_alert(root, deliver):
     assert service.result().isEmpty()
 
 
+def test_a_repeated_batch_is_not_judged_against_its_own_sizes(spark, root):
+    service = SizeAlerts(root, baseline=10, min_baseline=4)
+    batch = frame(spark, [tick(n, n, size=size) for n, size in enumerate([10, 11, 12, 900])])
+    for _ in range(2):
+        service.write(batch, Load(service.name))
+    assert service.result().isEmpty()
+
+
 @pytest.mark.parametrize("step", [1, -1])
 def test_a_payoff_is_found_whichever_tick_arrives_first(root, deliver, step):
     service = PayoffTrades(root)

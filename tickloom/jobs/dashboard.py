@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.jobs.defaults import LEAD_SYMBOL, SESSION_END, WATCH_LIST
 from tickloom.operators import dashboard, requests
 from tickloom.operators.dashboard import DEFAULT_LOOKBACK, MAX_LOOKBACK, MIN_LOOKBACK, View
-from tickloom.operators.filters import as_utc
+from tickloom.operators.filters import as_utc, cutoff
 from tickloom.sources.datasets import scan_table
 from tickloom.sources.feed import REPLAY_BATCHES, replay
 from tickloom.sources.files import target_folder
@@ -27,7 +27,8 @@ def tick_stats(
     as_of: datetime = SESSION_END,
 ) -> DataFrame:
     """Order counts, mean price and cancel ratio per symbol and lookback; zeros without ticks."""
-    return dashboard.stats_grid(scan_table(spark, source, "ticks"), symbols, lookbacks_min, as_of)
+    ticks = scan_table(spark, source, "ticks", cutoff(max(lookbacks_min), as_of))
+    return dashboard.stats_grid(ticks, symbols, lookbacks_min, as_of)
 
 
 def cancel_ratio(
@@ -38,7 +39,8 @@ def cancel_ratio(
     as_of: datetime = SESSION_END,
 ) -> DataFrame:
     """The order statistics of every active symbol, with the most cancel-heavy first."""
-    stats = dashboard.tick_stats(scan_table(spark, source, "ticks"), View(as_of, lookback_min))
+    view = View(as_of, lookback_min)
+    stats = dashboard.tick_stats(scan_table(spark, source, "ticks", view.cutoff), view)
     return stats.orderBy(F.desc("cancel_ratio"), "symbol")
 
 
@@ -63,7 +65,8 @@ def candle_series(
     as_of: datetime = SESSION_END,
 ) -> DataFrame:
     """One symbol's recent candles, oldest first, as the candlestick chart reads them."""
-    candles, view = scan_table(spark, source, "stored_candles"), View(as_of, lookback_min, symbol)
+    view = View(as_of, lookback_min, symbol)
+    candles = scan_table(spark, source, "stored_candles", view.cutoff)
     return dashboard.candle_series(candles, view).drop("symbol").orderBy("ts_bucket")
 
 
@@ -76,7 +79,8 @@ def volume_series(
     as_of: datetime = SESSION_END,
 ) -> DataFrame:
     """The numbered points of the volume chart, for one symbol or for all."""
-    candles, view = scan_table(spark, source, "stored_candles"), View(as_of, lookback_min, symbol)
+    view = View(as_of, lookback_min, symbol)
+    candles = scan_table(spark, source, "stored_candles", view.cutoff)
     return dashboard.volume_series(dashboard.candle_series(candles, view))
 
 
@@ -90,8 +94,9 @@ def dashboard_snapshot(
     as_of: datetime = SESSION_END,
 ) -> DataFrame:
     """One whole refresh: write both chart series and the tiles, and return an overview."""
-    ticks, candles = scan_table(spark, source, "ticks"), scan_table(spark, source, "stored_candles")
     view, root = View(as_of, lookback_min, symbol), target_folder(spark, target, "snapshot")
+    ticks = scan_table(spark, source, "ticks", view.cutoff)
+    candles = scan_table(spark, source, "stored_candles", view.cutoff)
 
     def write(name: str, rows: DataFrame, *order: str) -> DataFrame:
         rows = rows.repartitionByRange(*order) if order else rows

@@ -58,12 +58,14 @@ def resume_ingest_after_stop(
     tables, so that a lost or doubled batch would show.
     """
     root = target_folder(spark, target, "store")
-    feed = replay(spark, source, "tick_messages", root, batches)
-    stops = [TICKS, CANDLES]
+    feed = replay(spark, source, "tick_messages", root, batches, in_order=True)
+    # The stops come in the last two batches, when there is recorded progress to resume from.
+    stops = {TICKS: batches - 2, CANDLES: batches - 1}
 
     def stop_if_due(table: str, load: Load) -> None:
-        if stops and stops[0] == table:
-            raise InterruptedError(f"drill: stop after the {stops.pop(0)} of batch {load.number}")
+        if table in stops and load.number >= stops[table]:
+            del stops[table]
+            raise InterruptedError(f"drill: stopping after the {table} of batch {load.number}")
 
     while True:
         due = len(stops)

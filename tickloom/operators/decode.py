@@ -26,6 +26,7 @@ _PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_NUMBERS = {"price": r"-?(0|[1-9]\d{0,6})(\.\d{1,12})?", "size": r"-?(0|[1-9]\d{0,8})"}
 _USUAL_MEMBERS = ",".join(f'"{n}":{_PLAIN_NUMBERS.get(n, _PLAIN_TEXT)}' for n in WIRE_FIELDS)
 _USUAL_LAYOUT = rf"\A\{{{_USUAL_MEMBERS}\}}\z"
+# Where each value then lies among the pieces.
 _PIECE = dict(zip(WIRE_FIELDS, (3, 7, 11, 14, 16, 19, 23), strict=True))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.session import SHUFFLE_PARTITIONS
 
-MIN_RANGES = 32
+MIN_RANGES = 64
 MAX_RANGES = 16_384
 
 

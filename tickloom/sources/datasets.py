@@ -1,13 +1,14 @@
 """The input tables, read with their declared schemas."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.plans.rows import conform
 from tickloom.session import configure
 from tickloom.sources.database import Database, DatabaseStore
 from tickloom.sources.files import Location
-from tickloom.sources.store import CANDLES, TICKS, FolderStore, Store
+from tickloom.sources.store import TICKS, FolderStore, Store
 from tickloom.sources.table import Table
 
 SCHEMAS = {
@@ -19,27 +20,23 @@ SCHEMAS = {
     "spoof_labels": schemas.SPOOF_LABEL,
 }
 
-# The inputs that a store can supply: its table, the column to split reads on, and the schema.
-_IN_A_STORE = {
-    "ticks": (TICKS, "id", schemas.TICK),
-    "stored_candles": (CANDLES, "ts_bucket", schemas.CANDLE),
-}
-
 
 def table_location(spark: SparkSession, source: str, name: str) -> Location:
     """Where the folder ``source`` keeps the Parquet file or folder of an input table."""
     return Location(spark, source) / f"{name}.parquet"
 
 
-def scan_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """An input table from ``source``: a folder of Parquet tables, a store, or a JDBC URL."""
+def scan_table(
+    spark: SparkSession, source: str, name: str, since: datetime | None = None
+) -> DataFrame:
+    """An input table from ``source``: a folder of Parquet tables, a store, or a JDBC URL.
+
+    ``since`` tells a store that earlier rows are not needed, so that it need not list their files.
+    """
     configure(spark)
-    if name in _IN_A_STORE:
-        table, split_on, schema = _IN_A_STORE[name]
-        if is_database(source):
-            return conform(Database.at(spark, source).read(table, split_on), schema)
-        if Table.exists(Location(spark, source) / table):
-            return conform(Table.open(Location(spark, source) / table).read(), schema)
+    if name in ("ticks", "stored_candles") and is_store(spark, source):
+        store = open_store(spark, source)
+        return store.read_ticks(since) if name == "ticks" else store.read_candles(since)
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, source, name).path)
 
 
@@ -51,10 +48,14 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def open_store(spark: SparkSession, target: str) -> Store:
     """The store in a folder or at a JDBC URL. Its tables are created if absent."""
     configure(spark)
-    if is_database(target):
+    if _is_database(target):
         return DatabaseStore(Database.at(spark, target))
     return FolderStore(Location(spark, target))
 
 
-def is_database(place: str) -> bool:
+def is_store(spark: SparkSession, source: str) -> bool:
+    return _is_database(source) or Table.exists(Location(spark, source) / TICKS)
+
+
+def _is_database(place: str) -> bool:
     return place.startswith("jdbc:")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tickloom.plans.rows import conform
 from tickloom.schemas import MESSAGE
 from tickloom.session import configure
-from tickloom.sources.datasets import is_database, scan_table, table_location
+from tickloom.sources.datasets import is_store, scan_table, table_location
 from tickloom.sources.files import Location
 
 KAFKA_SCHEME = "kafka://"
@@ -81,9 +81,8 @@ def replay(
     """
     rows = scan_table(spark, source, name)
     files_per_batch = spark.sparkContext.defaultParallelism
-    table = table_location(spark, source, name)
-    if not is_database(source) and table.exists():
-        files = len(rows.inputFiles())
+    if not (name == "ticks" and is_store(spark, source)):
+        table, files = table_location(spark, source, name), len(rows.inputFiles())
         if not in_order and files >= max(batches, 2):
             return stream_folder(spark, table.path, rows.schema, math.ceil(files / batches))
         batch_bytes = table.size() // batches

@@ -146,8 +146,11 @@ class SizeAlerts(Service):
         return stream.select(*self.latest.layout.schema.names)
 
     def write(self, batch: DataFrame, load: Load) -> None:
-        orders = batch.withColumn("is_new", F.lit(True)).unionByName(self.latest.read(), True)
-        # The state goes second, so that a repeated batch still finds the sizes from before it.
+        # The state is written last. Until then, a repeated batch finds the sizes from before it.
+        if self.latest.has(load):
+            return
+        arrived = batch.withColumn("is_new", F.lit(True))
+        orders = arrived.unionByName(self.latest.read(), allowMissingColumns=True)
         self.alerts.append(self._flagged(orders), load)
         self.latest.replace(top_per_key(orders, ["symbol"], self.baseline, F.desc("id")), load)
 
