@@ -1,15 +1,14 @@
 """The command line, from the outbox to the dashboard."""
 
-from datetime import datetime
-
 import pytest
 
-from tests.builders import records, tuples
+from tests.builders import at, records, tuples
+from tests.comparison import assert_matches_sql
 from tickloom.cli import build_parser, main
+from tickloom.jobs import sql
 from tickloom.operators.candles import Order, candles_by_arrival
 from tickloom.sources.database import configured_database
-from tickloom.sources.datasets import open_store
-from tickloom.sources.table import Table
+from tickloom.sources.datasets import open_store, read_table
 
 
 def parse(line: str):
@@ -18,7 +17,8 @@ def parse(line: str):
 
 def test_options_follow_the_jobs_parameters():
     assert parse("backtest_crossover in --lengths 2,8 3,9").lengths == [(2, 8), (3, 9)]
-    assert parse("tick_stats in --as-of 2024-01-02T03:04").as_of == datetime(2024, 1, 2, 3, 4)
+    assert parse("tick_stats in --as-of 2024-03-05T00:04").as_of == at(240)
+    assert parse("tick_stats in --as-of now").as_of > at(240)
     assert parse("spoofing_alerts in --min-zscore 2.5").min_zscore == 2.5
     assert parse("ingest_feed in --order arrival").order is Order.ARRIVAL
     consumer = parse("consume in --target out")
@@ -48,15 +48,21 @@ def test_from_the_outbox_to_the_dashboard(spark, awkward_tables, root, in_databa
         assert tuples(candles) == tuples(candles_by_arrival(ticks))
 
     (overview,) = records(spark.read.parquet(output))
-    (tiles,) = records(Table.open(root / "metric_tiles").read())
-    volumes = records(Table.open(root / "volume_series").read())
+    (tiles,) = records(read_table(spark, f"{folder}/metric_tiles"))
+    volumes = records(read_table(spark, f"{folder}/volume_series"))
     assert tiles["ticks_text"] == str(overview["total_ticks"])
     assert [point["point_no"] for point in volumes] == list(range(1, overview["candles"] + 1))
     assert sum(point["volume"] for point in volumes) == overview["volume"]
 
 
+def test_consuming_a_single_file_of_messages(spark, awkward_tables, root):
+    main(["consume", f"{awkward_tables}/tick_messages.parquet", "--target", root.path, "--once"])
+    candles = open_store(spark, root.path).read_candles()
+    assert_matches_sql(candles, awkward_tables, sql.statement("ingest_feed"))
+
+
 def test_watching_a_feed_of_messages(spark, awkward_tables, root):
     main(["publish_tick_feed", awkward_tables, "--target", root.path])
     feed = (root / "feed").path
     main(["watch", feed, "--target", root.path, "--service", "price_board", "--once"])
-    assert not Table.open(root / "price_board").is_empty()
+    assert not read_table(spark, f"{root.path}/price_board").isEmpty()

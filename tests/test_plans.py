@@ -17,7 +17,7 @@ from tickloom.plans import trailing
 from tickloom.plans.blocks import MIN_RANGES, with_even_blocks
 from tickloom.plans.components import smallest_connected
 from tickloom.plans.median import middle_values
-from tickloom.plans.running import with_previous, with_running
+from tickloom.plans.running import with_latest, with_previous, with_running
 from tickloom.plans.sliding import SlidingBlocks
 from tickloom.schemas import LONG, record
 
@@ -36,8 +36,9 @@ def test_running_values_cross_block_edges(ticks, keys):
     rare = F.when(size == 300, F.col("price"))
     result = with_running(ticks, keys, ORDER, block, sums={"a": size}, maxima={"b": rare})
     result = with_previous(result, keys, ORDER, block, c=rare)
+    result = with_latest(result, keys, ORDER, block, d=rare)
     whole = Window.partitionBy(*keys).orderBy(*ORDER)
-    plain = {"a": F.sum(size), "b": F.max(rare), "c": F.lag(rare)}
+    plain = {"a": F.sum(size), "b": F.max(rare), "c": F.lag(rare), "d": F.last(rare, True)}
     expected = ticks.withColumns({name: column.over(whole) for name, column in plain.items()})
     assert tuples(result, "id", *plain) == tuples(expected, "id", *plain)
 

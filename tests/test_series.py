@@ -143,18 +143,16 @@ def replayed_book(ticks: list[dict]) -> tuple:
 
 def test_the_order_book_equals_a_replay_tick_by_tick(spark):
     rows = awkward.ticks(random.Random(4), 1200)
-    first_id, seen = {}, defaultdict(list)
-    for row in rows:
-        alike = tuple(row[name] for name in ("symbol", "ts", "side", "order_type", "price"))
+    seen = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row["ts"], row["id"])):
         known = row["order_type"] in ("LIMIT", "MARKET", "CANCEL")
         if known and row["side"] in ("BUY", "SELL") and min(row["price"], row["size"]) > 0:
             start = row["ts"].replace(second=row["ts"].second // 10 * 10, microsecond=0)
             for step in range(1, 7):
-                place = (row["ts"], first_id.setdefault(alike, row["id"]), row["id"])
-                seen[row["symbol"], start + timedelta(seconds=10 * step)].append((place, row))
+                seen[row["symbol"], start + timedelta(seconds=10 * step)].append(row)
 
     books = tuples(order_book(frame(spark, rows), step_sec=10, lifetime_sec=60))
-    assert books == [(*k, *replayed_book([r for _, r in sorted(seen[k])])) for k in sorted(seen)]
+    assert books == [(*snapshot, *replayed_book(seen[snapshot])) for snapshot in sorted(seen)]
     assert all(spread is None or spread > 0 for *_, spread in books)
 
 

@@ -62,8 +62,16 @@ def test_a_consumer_without_its_progress_refuses_a_used_store(root, deliver):
         deliver(Consumer(root / "second", store=first.store), [], MESSAGE)
 
 
-def test_the_recovery_drill_stores_each_message_exactly_once(spark, awkward_tables, root):
+def test_the_recovery_drill_stores_each_message_once(spark, awkward_tables, root, monkeypatch):
+    write, attempts = Consumer.write, []
+
+    def noted_write(consumer, batch, load):
+        attempts.append(load.number)
+        write(consumer, batch, load)
+
+    monkeypatch.setattr(Consumer, "write", noted_write)
     all_jobs()["resume_ingest_after_stop"](spark, awkward_tables, target=root.path)
+    assert attempts == [0, 1, 1, 1, 2]
     consumer = Consumer(root)
     stored = consumer.store.read_ticks().select("id").union(consumer.rejects.read().select("seq"))
     assert tuples(stored) == tuples(scan_table(spark, awkward_tables, "tick_messages"), "seq")
@@ -120,6 +128,12 @@ def test_an_ordered_replay_delivers_consecutive_ranges(spark, awkward_tables, ro
     assert sum(batches, []) == tuples(scan_table(spark, awkward_tables, "ticks"), "id")
 
 
+def test_a_replay_is_not_mistaken_for_another(spark, awkward_tables, empty_tables, root):
+    replay(spark, awkward_tables, "ticks", root)
+    with pytest.raises(ValueError, match="another source"):
+        replay(spark, empty_tables, "ticks", root)
+
+
 def test_bounded_candles_appear_at_once_are_revised_and_then_forgotten(root, deliver):
     service = BoundedCandles(root)
     deliver(service, [tick(1, 0.5, size=10)])

@@ -158,4 +158,8 @@ def _conversion(kind) -> dict:
         return {"action": "store_true"}
     if issubclass(kind, Enum):
         return {"type": kind, "choices": list(kind)}
-    return {"type": datetime.fromisoformat if kind is datetime else kind}
+    return {"type": _moment, "metavar": "ISO_TIME|now"} if kind is datetime else {"type": kind}
+
+
+def _moment(text: str) -> datetime:
+    return as_utc(None if text == "now" else datetime.fromisoformat(text))

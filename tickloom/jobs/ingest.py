@@ -58,13 +58,13 @@ def resume_ingest_after_stop(
     tables, so that a lost or doubled batch would show.
     """
     root = target_folder(spark, target, "store")
-    feed = replay(spark, source, "tick_messages", root, batches, in_order=True)
-    # The stops come in the last two batches, when there is recorded progress to resume from.
-    stops = {TICKS: batches - 2, CANDLES: batches - 1}
+    feed = replay(spark, source, "tick_messages", root, batches)
+    stops = [TICKS, CANDLES]
 
     def stop_if_due(table: str, load: Load) -> None:
-        if table in stops and load.number >= stops[table]:
-            del stops[table]
+        """Spares the first of several batches, so that there is progress to resume from."""
+        if table in stops and (load.number > 0 or batches == 1):
+            stops.remove(table)
             raise InterruptedError(f"drill: stopping after the {table} of batch {load.number}")
 
     while True:

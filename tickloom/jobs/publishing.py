@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.operators import outbox
 from tickloom.sources.archive import export_ticks, read_archive
 from tickloom.sources.datasets import scan_table
-from tickloom.sources.feed import append_to_feed
+from tickloom.sources.feed import append_to_feed, send_to_kafka
 from tickloom.sources.files import materialize, target_folder
 from tickloom.sources.table import publish
 
@@ -23,21 +23,24 @@ def conform_outbox_ticks(
     return records
 
 
-def publish_tick_feed(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+def publish_tick_feed(
+    spark: SparkSession, source: str, *, target: str | None = None, topic: str | None = None
+) -> DataFrame:
     """Turn the usable outbox records into messages in ``target/feed``, ready for the consumer.
 
     A record's id is its position in the feed, and a record that is already there is not sent again.
+    With a ``topic`` like ``kafka://servers/ticks``, all usable records are sent there instead.
     """
     root = target_folder(spark, target, "publisher")
     records = materialize(outbox.conform_records(scan_table(spark, source, "outbox_ticks")))
     usable, unusable = outbox.split_usable(records)
     publish(unusable, root / "unusable_records")
-    messages = outbox.format_wire_fields(usable).select("record_id", "wire_ts", "order_id", "body")
-    append_to_feed(
-        messages.select(F.col("record_id").alias("seq"), F.encode("body", "UTF-8").alias("value")),
-        root / "feed",
-    )
-    return messages
+    messages = outbox.format_wire_fields(usable).withColumn("value", F.encode("body", "UTF-8"))
+    if topic:
+        send_to_kafka(messages, topic)
+    else:
+        append_to_feed(messages.withColumnRenamed("record_id", "seq"), root / "feed")
+    return messages.select("record_id", "wire_ts", "order_id", "body")
 
 
 def reconcile_outbox(spark: SparkSession, source: str) -> DataFrame:

@@ -80,7 +80,7 @@ def _excesses(windows: DataFrame, traits: list[str]) -> DataFrame:
 
 
 def _ranked(scored: DataFrame) -> DataFrame:
-    scored = scored.withColumn("calm", -F.rint(F.col("score") * 10**_SCORE_DIGITS).cast("long"))
+    scored = scored.withColumn("calm", -F.col("score"))
     scored = with_even_blocks(scored, "block", F.col("calm"), F.unix_micros("window_start"))
     ranked = with_row_number(scored, [], ["calm", "window_start", "symbol"], F.col("block"), "rank")
     return ranked.drop("calm", "block")

@@ -7,21 +7,21 @@
 
 Under these rules any stretch of ticks has a simple effect. It clears all bids from one price up
 and all asks up to another, and it turns the size q at a level into ``max(q + net, resting)``.
-Effects can be chained, so ticks are folded into one effect per step, and each snapshot folds the
-steps of one lifetime. No task ever replays a symbol's history.
+Effects can be chained, so ticks are folded in small pieces, and each snapshot folds the pieces
+of one lifetime. No task ever replays a symbol's history.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import from_units, to_units
 from tickloom.functions.stats import sum_if
 from tickloom.functions.times import period_no
 from tickloom.operators.filters import is_side, is_type, positive
+from tickloom.plans.blocks import with_even_blocks
 from tickloom.schemas import BUY, CANCEL, LIMIT, MARKET, PRICE_CHANGE, SELL
 
-_STRETCH = ["symbol", "step"]
-_LEVEL = [*_STRETCH, "is_bid", "price"]
+_SNAPSHOT = ["symbol", "step"]
 
 
 def order_book(ticks: DataFrame, step_sec: int, lifetime_sec: int) -> DataFrame:
@@ -43,7 +43,7 @@ def order_book(ticks: DataFrame, step_sec: int, lifetime_sec: int) -> DataFrame:
         ]
     return (
         book_levels(ticks, step_sec, lifetime_sec)
-        .groupBy(*_STRETCH, "as_of")
+        .groupBy(*_SNAPSHOT, "as_of")
         .agg(*columns)
         .withColumn("spread", (F.col("best_ask") - F.col("best_bid")).cast(PRICE_CHANGE))
         .drop("step")
@@ -55,15 +55,13 @@ def book_levels(ticks: DataFrame, step_sec: int, lifetime_sec: int) -> DataFrame
     steps, rest = divmod(lifetime_sec, step_sec)
     if rest or not steps:
         raise ValueError("the lifetime must be a whole number of steps")
-    stretch, before_row = Window.partitionBy(*_STRETCH), (Window.unboundedPreceding, -1)
-    later_ticks = stretch.orderBy(F.desc("ts"), F.desc("id")).rowsBetween(*before_row)
-    later_steps = stretch.orderBy(F.desc("origin")).rangeBetween(*before_row)
-    effects = _fold(_tick_effects(ticks).withColumn("step", period_no("ts", step_sec)), later_ticks)
-    in_reach = effects.withColumn("origin", F.col("step")).withColumn(
-        "step", F.explode(F.sequence("origin", F.col("origin") + steps - 1))
+    in_step = _fold(_tick_effects(ticks, step_sec), [*_SNAPSHOT, "block"], "ts", "id")
+    # Neither the step nor the block ever falls with time, so their sum orders the pieces.
+    in_reach = in_step.withColumn("origin", F.col("step") + F.col("block")).withColumn(
+        "step", F.explode(F.sequence("step", F.col("step") + steps - 1))
     )
-    return _fold(in_reach, later_steps).select(
-        *_STRETCH,
+    return _fold(in_reach, _SNAPSHOT, "origin").select(
+        *_SNAPSHOT,
         F.timestamp_seconds((F.col("step") + 1) * step_sec).alias("as_of"),
         "is_bid",
         from_units(F.col("price")).alias("price"),
@@ -71,34 +69,37 @@ def book_levels(ticks: DataFrame, step_sec: int, lifetime_sec: int) -> DataFrame
     )
 
 
-def _tick_effects(ticks: DataFrame) -> DataFrame:
-    """Like orders of one instant act as one, which also collapses floods of copies."""
-    price, size = F.col("price"), F.col("size")
+def _tick_effects(ticks: DataFrame, step_sec: int) -> DataFrame:
+    usable = ticks.where(is_side(BUY, SELL) & is_type(LIMIT, MARKET, CANCEL))
+    usable = positive(usable, "price", "size")
+    price, size = to_units(F.col("price")), F.col("size")
     keeps_own_price = is_type(MARKET).cast("int")
     clears = ~is_type(CANCEL)
-    usable = ticks.where(is_side(BUY, SELL) & is_type(LIMIT, MARKET, CANCEL))
-    return (
-        positive(usable, "price", "size")
-        .groupBy("symbol", "ts", "side", "order_type", to_units(price).alias("price"))
-        .agg(F.sum(size).alias("size"), F.min("id").alias("id"))
-        .select(
-            "symbol",
-            "ts",
-            "id",
-            (is_side(BUY) != is_type(MARKET)).alias("is_bid"),
-            price,
-            F.when(is_type(LIMIT), size).otherwise(-size).alias("net"),
-            F.when(is_type(LIMIT), size).otherwise(0).alias("resting"),
-            F.when(clears & is_side(SELL), price + keeps_own_price).alias("no_bids_from"),
-            F.when(clears & is_side(BUY), price - keeps_own_price).alias("no_asks_to"),
-        )
+    return with_even_blocks(usable, "block", F.unix_micros("ts"), F.col("id")).select(
+        "symbol",
+        period_no("ts", step_sec).alias("step"),
+        "block",
+        "ts",
+        "id",
+        (is_side(BUY) != is_type(MARKET)).alias("is_bid"),
+        price.alias("price"),
+        F.when(is_type(LIMIT), size).otherwise(-size).alias("net"),
+        F.when(is_type(LIMIT), size).otherwise(0).alias("resting"),
+        F.when(clears & is_side(SELL), price + keeps_own_price).alias("no_bids_from"),
+        F.when(clears & is_side(BUY), price - keeps_own_price).alias("no_asks_to"),
     )
 
 
-def _fold(effects: DataFrame, later: WindowSpec) -> DataFrame:
-    """Chain the effects of each stretch into one. ``later`` frames those that follow a row."""
-    whole = later.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    later_at_level = later.partitionBy(*_LEVEL)
+def _fold(effects: DataFrame, stretch: list[str], *order: str) -> DataFrame:
+    """Chain the effects of each stretch into one, which has a row per surviving level.
+
+    ``order`` is either unique, or one integer that the rows of an earlier fold share.
+    """
+    level = [*stretch, "is_bid", "price"]
+    newest_first = Window.partitionBy(*stretch).orderBy(*map(F.desc, order))
+    frame = newest_first.rowsBetween if len(order) > 1 else newest_first.rangeBetween
+    later = frame(Window.unboundedPreceding, -1)
+    whole = frame(Window.unboundedPreceding, Window.unboundedFollowing)
     price = F.col("price")
     cleared = F.when(F.col("is_bid"), price >= F.min("no_bids_from").over(later)).otherwise(
         price <= F.max("no_asks_to").over(later)
@@ -107,8 +108,8 @@ def _fold(effects: DataFrame, later: WindowSpec) -> DataFrame:
     return (
         effects.withColumns({"cleared": cleared} | {n: e.over(whole) for n, e in extremes.items()})
         .where(~F.col("cleared").eqNullSafe(True))
-        .withColumn("since", F.coalesce(F.sum("net").over(later_at_level), F.lit(0)))
-        .groupBy(*_LEVEL)
+        .withColumn("since", F.coalesce(F.sum("net").over(later.partitionBy(*level)), F.lit(0)))
+        .groupBy(*level)
         .agg(
             F.sum("net").alias("net"),
             F.max(F.col("resting") + F.col("since")).alias("resting"),

@@ -7,9 +7,9 @@ from tickloom.functions.prices import to_units
 from tickloom.functions.stats import quantiles, ratio_or_zero, sum_if
 from tickloom.functions.times import HOUR, MICROS, MINUTE, period_no, time_bucket, utc_date
 from tickloom.operators.filters import exclude_cancels, is_side, is_type, positive, side_sign
+from tickloom.plans.blocks import with_even_blocks
 from tickloom.plans.rows import with_summary
-from tickloom.plans.running import with_running
-from tickloom.plans.sliding import SlidingBlocks
+from tickloom.plans.running import with_latest, with_running
 from tickloom.schemas import BUY, CANCEL, LIMIT, MARKET, PRICE, PRICE_CHANGE, SELL
 from tickloom.sources.files import materialize
 
@@ -65,27 +65,22 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
 
 def weighted_prices(ticks: DataFrame) -> DataFrame:
     """Size-weighted and time-weighted prices per minute, and the day's size-weighted price."""
-    minute = Window.partitionBy("symbol", "minute_start").orderBy("ts")
+    minute = ["symbol", "minute_start"]
     day = Window.partitionBy("symbol", utc_date("minute_start")).orderBy("minute_start")
+    at = F.unix_micros("ts")
+    stretches = with_even_blocks(_sized(ticks), "block", at, F.col("id")).withColumns(
+        {
+            "minute_start": time_bucket("ts", MINUTE),
+            "start": at,
+            "end": at,
+            "volume": F.col("size"),
+            "value": F.col("price") * F.col("size"),
+            "area": F.lit(0.0),
+        }
+    )
+    stretches = _chained(_chained(stretches, [*minute, "block"], "start", "id"), minute, "block")
     minute_end = F.unix_micros("minute_start") + MINUTE * MICROS
-    held = F.coalesce(F.unix_micros(F.lead("ts").over(minute)), minute_end) - F.unix_micros("ts")
-    minutes = (
-        _sized(ticks)
-        .groupBy("symbol", "ts")
-        .agg(
-            F.max_by("price", "id").alias("price"),
-            F.sum("size").alias("size"),
-            F.sum(F.col("price") * F.col("size")).alias("value"),
-        )
-        .withColumn("minute_start", time_bucket("ts", MINUTE))
-        .withColumn("held", held)
-        .groupBy("symbol", "minute_start")
-        .agg(
-            F.sum("size").alias("volume"),
-            F.sum("value").alias("value"),
-            ratio_or_zero(F.sum(F.col("price") * F.col("held")), F.sum("held")).alias("twap"),
-        )
-    )
+    minutes = stretches.withColumn("twap", _area_until(minute_end) / (minute_end - F.col("start")))
     return minutes.select(
         "symbol",
         "minute_start",
@@ -96,6 +91,28 @@ def weighted_prices(ticks: DataFrame) -> DataFrame:
     )
 
 
+def _chained(stretches: DataFrame, keys: list[str], *order: str) -> DataFrame:
+    """Join each key's consecutive stretches of ticks. A price holds until the next begins."""
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return (
+        stretches.withColumn("next", F.lead("start").over(in_order))
+        .groupBy(*keys)
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.max(F.when(F.col("next").isNull(), F.col("price"))).alias("price"),
+            F.sum("volume").alias("volume"),
+            F.sum("value").alias("value"),
+            F.sum(_area_until(F.coalesce("next", "end"))).alias("area"),
+        )
+    )
+
+
+def _area_until(moment: Column) -> Column:
+    """Price times microseconds over a stretch and on to ``moment``."""
+    return F.col("area") + F.col("price").cast("double") * (moment - F.col("end"))
+
+
 def volume_profile(ticks: DataFrame) -> DataFrame:
     """Each symbol's volume per whole cent of price, with the busiest level marked."""
     level = F.col("price_level")
@@ -160,39 +177,47 @@ def quoted_depth(ticks: DataFrame, levels: int) -> DataFrame:
 def market_order_costs(ticks: DataFrame, horizon_sec: int) -> DataFrame:
     """Each MARKET order against the last opposite quote before it and the last price after it.
 
-    Both as-of lookups are read off one sorted pass over each instant's last prices.
+    Each order sends two probes among the ticks, one just before its own instant (``probe`` -1) and
+    one just after the horizon (1). Both lookups are then read off a single sorted pass.
     """
-    reach = horizon_sec * MICROS
-    blocks = SlidingBlocks(["symbol"], "at", max(MINUTE * MICROS, reach), reach, reach)
+    reach, at, probe = horizon_sec * MICROS, F.col("at"), F.col("probe")
     is_trade = is_type(MARKET) & is_side(BUY, SELL)
-
-    def last_price(where: Column) -> Column:
-        return F.max_by("price", F.when(where, F.col("id")))
-
-    def latest(name: str, start: int, end: int) -> Column:
-        seen = blocks.last(F.when(F.col(name).isNotNull(), F.col("at")), end)
-        return F.when(seen >= F.col("at") + start, blocks.last(name, end))
-
-    ticks = exclude_cancels(ticks).withColumn("at", F.unix_micros("ts"))
-    instants = ticks.groupBy("symbol", "at").agg(
-        last_price(is_type(LIMIT) & is_side(BUY)).alias("bid"),
-        last_price(is_type(LIMIT) & is_side(SELL)).alias("ask"),
-        F.max_by("price", "id").alias("later_price"),
-        F.some(is_trade).alias("has_trade"),
+    events = (
+        exclude_cancels(ticks)
+        .withColumn("probe", F.explode(F.when(is_trade, F.lit([-1, 0, 1])).otherwise(F.lit([0]))))
+        .select(
+            "symbol",
+            (F.unix_micros("ts") + F.when(probe > 0, reach).otherwise(0)).alias("at"),
+            "probe",
+            "id",
+            "price",
+            side_sign().alias("sign"),
+            is_type(LIMIT).alias("is_quote"),
+        )
+    )
+    order, sign, seen = ["at", "probe", "id"], F.col("sign"), F.struct("at", "price")
+    answered = with_latest(
+        with_even_blocks(events, "block", *map(F.col, order)),
+        ["symbol"],
+        order,
+        F.col("block"),
+        bid=F.when(F.col("is_quote") & (sign > 0), seen),
+        ask=F.when(F.col("is_quote") & (sign < 0), seen),
+        last=F.when(probe == 0, seen),
     )
-    around = {name: latest(name, -reach, -1) for name in ("bid", "ask")}
-    around["later_price"] = latest("later_price", 1, reach)
-    context = blocks.apply(instants, around).where("has_trade")
 
-    quote = F.when(is_side(BUY), F.col("ask")).otherwise(F.col("bid"))
-    trades = ticks.where(is_trade).join(context, ["symbol", "at"])
-    return trades.select(
-        "id",
-        "symbol",
-        quote.alias("quote_price"),
-        "later_price",
-        (side_sign() * (F.col("price") - quote)).cast(PRICE_CHANGE).alias("slippage"),
-        (side_sign() * (F.col("later_price") - F.col("price"))).cast(PRICE_CHANGE).alias("markout"),
+    quote, last = F.when(sign > 0, F.col("ask")).otherwise(F.col("bid")), F.col("last")
+    quoted = F.when((probe < 0) & (quote["at"] >= at - reach), quote["price"])
+    later = F.when((probe > 0) & (last["at"] > at - reach), last["price"])
+    return (
+        answered.where(probe != 0)
+        .groupBy("id", "symbol")
+        .agg(
+            F.max(quoted).alias("quote_price"),
+            F.max(later).alias("later_price"),
+            F.max((sign * (F.col("price") - quoted)).cast(PRICE_CHANGE)).alias("slippage"),
+            F.max((sign * (later - F.col("price"))).cast(PRICE_CHANGE)).alias("markout"),
+        )
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.stats import Sample
+from tickloom.plans.rows import with_summary
 from tickloom.session import send_code_with_tasks
 from tickloom.sources.files import materialize
 
@@ -34,7 +35,7 @@ def robust_baseline(
         *_extent(), F.lit(0).alias("rounds"), F.sum("count").alias("all_ticks")
     )
     is_small = F.col("distinct_sizes") <= max_sizes_per_task
-    bounds = bounds.withColumn("needs_pass", ~is_small)
+    bounds = materialize(bounds.withColumn("needs_pass", ~is_small), "bounds")
     while not bounds.where("needs_pass").isEmpty():
         stripped = _strip_once(sizes, bounds.where("needs_pass"), max_deviations)
         stripped = stripped.withColumn("needs_pass", F.col("needs_pass") & ~is_small)
@@ -49,7 +50,8 @@ def robust_baseline(
         .select("symbol", "all_ticks", "rounds", "end.min_size", "end.max_size")
     )
     stable = bounds.where(~is_small).select(*finished.columns)
-    kept = _kept(sizes, finished.unionByName(stable)).groupBy(*finished.columns).agg(*_moments())
+    bounds = materialize(finished.unionByName(stable), "bounds")
+    kept = _kept(sizes, bounds).groupBy(*bounds.columns).agg(*_moments())
     return kept.select(
         "symbol",
         "kept_ticks",
@@ -67,7 +69,7 @@ def _strip_once(sizes: DataFrame, bounds: DataFrame, limit: float) -> DataFrame:
     excess = _KEPT.excess(size, _KEPT.zscore(size), limit)
     dropped = F.col("distinct_sizes") < F.col("before")
     return (
-        kept.join(kept.groupBy("symbol").agg(*_moments()), "symbol")
+        with_summary(kept, kept.groupBy("symbol").agg(*_moments()), ["symbol"])
         .where(F.coalesce(excess <= 0, F.lit(True)))
         .groupBy("symbol", "all_ticks", "rounds", F.col("distinct_sizes").alias("before"))
         .agg(*_extent())

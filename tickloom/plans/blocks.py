@@ -1,5 +1,8 @@
 """Blocks of about equal size along an order, for rows that the calendar does not bound."""
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,46 +11,36 @@ from tickloom.session import SHUFFLE_PARTITIONS
 MIN_RANGES = 64
 MAX_RANGES = 16_384
 
+_EXACT_IN_A_DOUBLE = 2.0**53
+
 
 def with_even_blocks(rows: DataFrame, name: str, *order: Column) -> DataFrame:
-    """Add a block number that never falls as the integer columns ``order`` rise.
+    """Add a block number that never falls as the numeric columns ``order`` rise.
 
     One pass finds quantiles of each column. The first column's quantiles cut the rows into
     ranges. A value frequent enough to overfill a range is itself a quantile, and its rows are cut
     further by the next column, so even a flood of ticks with one timestamp is spread out.
     """
-    tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    depth = (min(max(tasks, MIN_RANGES), MAX_RANGES) - 1).bit_length()
-    ranges = 2**depth
-    fractions = _array([step / ranges for step in range(ranges)], "D")
-    quantiles = rows.agg(*[F.percentile_approx(by, fractions, 4 * ranges) for by in order]).first()
-
-    rows = rows.withColumns({name: F.lit(0).cast("long"), "_tied": F.lit(True)})
-    for value, starts in zip(order, quantiles, strict=True):
-        starts = _array(starts or [0] * ranges, "L")
-        rows = _with_range(rows, value, starts, depth)
-        start = starts[F.col("_range")]
-        # Each range has three places: below its start (first range only), at it and above it.
-        place = F.col("_range") * 3 + (value >= start).cast("int") + (value > start).cast("int")
-        rows = rows.withColumns(
-            {
-                name: F.col(name) * (3 * ranges) + F.when(F.col("_tied"), place).otherwise(0),
-                "_tied": F.col("_tied") & (value == start),
-            }
-        )
-    return rows.drop("_range", "_tied")
-
-
-def _with_range(rows: DataFrame, value: Column, starts: Column, depth: int) -> DataFrame:
-    """Find, by binary search, the last of ``starts`` that is at most ``value``."""
-    rows = rows.withColumn("_range", F.lit(0))
-    for level in reversed(range(depth)):
-        further = F.col("_range") + 2**level
-        rows = rows.withColumn(
-            "_range", F.when(starts[further] <= value, further).otherwise(F.col("_range"))
-        )
-    return rows
-
-
-def _array(numbers: list, suffix: str) -> Column:
-    return F.expr(f"array({', '.join(f'{number}{suffix}' for number in numbers)})")
+    ranges = min(max(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), MIN_RANGES), MAX_RANGES)
+    values = {f"_value_{n}": value.cast("double") for n, value in enumerate(order)}
+    buckets = [f"_bucket_{n}" for n in range(len(order))]
+    rows = rows.withColumns(values)
+    fractions = [step / ranges for step in range(1, ranges)]
+    splits = [_splits(q) for q in rows.approxQuantile(list(values), fractions, 0.25 / ranges)]
+
+    block, tied = F.lit(0), F.lit(True)
+    for value, bucket, edges in zip(values, buckets, splits, strict=True):
+        place = F.col(bucket).cast("long")
+        block = block * len(edges) + F.when(tied, place).otherwise(0)
+        tied &= (place % 2 == 1) & (F.abs(value) < _EXACT_IN_A_DOUBLE)
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=buckets)
+    return bucketizer.transform(rows).withColumn(name, block).drop(*values, *buckets)
+
+
+def _splits(quantiles: list[float]) -> list[float]:
+    """Bucket edges that give each quantile a bucket of its own, at an odd index."""
+    edges = [-math.inf]
+    for quantile in quantiles or [0.0]:
+        if quantile > edges[-1]:
+            edges += [quantile, math.nextafter(quantile, math.inf)]
+    return [*edges, math.inf]

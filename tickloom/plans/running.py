@@ -19,6 +19,8 @@ _IS_ROW = "_running_row"
 
 
 class _Scan(NamedTuple):
+    """How a value is summed up per block, passed between blocks, and scanned within one."""
+
     value: Column
     summarise: Callable[[str], Column]
     inherit: Callable[[str, WindowSpec], Column]
@@ -34,15 +36,8 @@ def with_running(
     maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add the named sums and maxima over each row and all earlier rows of its key."""
-
-    def folded(value: Column, fold: Callable[[str], Column]) -> _Scan:
-        def through(last: int) -> Callable[[str, WindowSpec], Column]:
-            return lambda name, by: fold(name).over(by.rowsBetween(Window.unboundedPreceding, last))
-
-        return _Scan(value, fold, inherit=through(-1), finish=through(Window.currentRow))
-
-    scans = {name: folded(value, F.sum) for name, value in (sums or {}).items()}
-    scans |= {name: folded(value, F.max) for name, value in (maxima or {}).items()}
+    scans = {name: _folded(value, F.sum) for name, value in (sums or {}).items()}
+    scans |= {name: _folded(value, F.max) for name, value in (maxima or {}).items()}
     return _scan(rows, keys, order, block, scans)
 
 
@@ -59,7 +54,7 @@ def with_previous(
     """Add the named values as they were in the key's previous row, however far back that is."""
 
     def last(name: str) -> Column:
-        return F.max_by(name, F.struct(*order) if len(order) > 1 else order[0])
+        return F.max_by(name, _position(order))
 
     def lagged(name: str, by: WindowSpec) -> Column:
         return F.lag(name).over(by)
@@ -68,6 +63,32 @@ def with_previous(
     return _scan(rows, keys, order, block, scans)
 
 
+def with_latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **values: Column
+) -> DataFrame:
+    """Add the last non-null of each named value up to and including the row: an as-of lookup."""
+
+    def last_known(name: str) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), _position(order)))
+
+    def carried(name: str) -> Column:
+        return F.last(name, ignorenulls=True)
+
+    scans = {name: _folded(v, carried)._replace(summarise=last_known) for name, v in values.items()}
+    return _scan(rows, keys, order, block, scans)
+
+
+def _position(order: Sequence[str]) -> Column:
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
+
+
+def _folded(value: Column, fold: Callable[[str], Column]) -> _Scan:
+    def through(last: int) -> Callable[[str, WindowSpec], Column]:
+        return lambda name, by: fold(name).over(by.rowsBetween(Window.unboundedPreceding, last))
+
+    return _Scan(value, fold, inherit=through(-1), finish=through(Window.currentRow))
+
+
 def _scan(
     rows: DataFrame,
     keys: Sequence[str],

@@ -176,6 +176,8 @@ class DatabaseStore:
                     fields = [f'"{name}" {kind} NOT NULL' for name, kind in columns.items()]
                     fields.append('PRIMARY KEY ("' + '", "'.join(key) + '")')
                     _run(connection, f"CREATE TABLE {table} ({', '.join(fields)})".format(**types))
+                    if table == TICKS and not database.is_derby:
+                        _run(connection, f'CREATE INDEX recent_ticks ON {TICKS} ("ts", "symbol")')
 
     def append_ticks(self, ticks: DataFrame, load: Load) -> None:
         self.database.insert(conform(ticks, TICK), TICKS, ["id"])

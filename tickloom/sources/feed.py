@@ -1,6 +1,8 @@
 """Feeds: streams of queue messages, and stored tables played back as streams."""
 
+import hashlib
 import math
+import re
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,18 +20,21 @@ REPLAY_BATCHES = 3
 
 _ARRIVAL_ORDER = {"ticks": "id", "tick_messages": "seq"}
 _KAFKA_PARTITIONS = 2**16
+_MAX_FILES_PER_CORE = 4
 _MIN_FILE_BYTES, _MAX_FILE_BYTES = 2**19, 2**27
 
 
 def read_tick_stream(spark: SparkSession, source: str, batch_cap: int | None = None) -> DataFrame:
-    """A stream of messages from a feed folder or from ``kafka://servers/topic``.
+    """A stream of messages from a feed folder or file, or from ``kafka://servers/topic``.
 
     ``batch_cap`` limits a batch to that many files of a folder, or messages of a topic.
     """
     configure(spark)
     if not source.startswith(KAFKA_SCHEME):
-        return stream_folder(spark, source, MESSAGE, batch_cap)
-    servers, _, topic = source.removeprefix(KAFKA_SCHEME).partition("/")
+        # Spark streams a single file only if it is named by a pattern.
+        path = re.sub(r"\.parquet$", "[.]parquet", source)
+        return stream_folder(spark, path, MESSAGE, batch_cap)
+    servers, topic = _servers_and_topic(source)
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
     if batch_cap:
         reader = reader.option("maxOffsetsPerTrigger", batch_cap)
@@ -66,6 +71,13 @@ def append_to_feed(messages: DataFrame, feed: Location) -> None:
     conform(stamped, MESSAGE).write.mode("append").parquet(feed.path)
 
 
+def send_to_kafka(messages: DataFrame, address: str) -> None:
+    """Send ``(symbol, value)`` messages to ``kafka://servers/topic``, at least once."""
+    servers, topic = _servers_and_topic(address)
+    writer = messages.select(F.col("symbol").alias("key"), "value").write.format("kafka")
+    writer.option("kafka.bootstrap.servers", servers).save(topic=topic)
+
+
 def replay(
     spark: SparkSession,
     source: str,
@@ -76,37 +88,47 @@ def replay(
 ) -> DataFrame:
     """Play a stored table of ticks or messages back as a stream of about ``batches`` batches.
 
-    A table of enough files is streamed where it lies. Otherwise, or if the stream must follow the
-    order of arrival, its rows are first laid out as consecutive files below ``root``.
+    There are more if a batch would exceed what the cluster can cache. A table of enough files is
+    streamed where it lies. Otherwise, or if the stream must follow the order of arrival, its rows
+    are first laid out as consecutive files below ``root``.
     """
-    rows = scan_table(spark, source, name)
-    files_per_batch = spark.sparkContext.defaultParallelism
-    if not (name == "ticks" and is_store(spark, source)):
-        table, files = table_location(spark, source, name), len(rows.inputFiles())
-        if not in_order and files >= max(batches, 2):
-            return stream_folder(spark, table.path, rows.schema, math.ceil(files / batches))
-        batch_bytes = table.size() // batches
-        files_per_batch = min(files_per_batch, batch_bytes // _MIN_FILE_BYTES + 1)
-        files_per_batch = max(files_per_batch, batch_bytes // _MAX_FILE_BYTES + 1)
-    feed = root / f"replayed_{name}"
-    return replay_rows(rows, _ARRIVAL_ORDER[name], feed, batches, files_per_batch)
-
-
-def replay_rows(
-    rows: DataFrame, order: str, feed: Location, batches: int, files_per_batch: int = 1
-) -> DataFrame:
-    """Stream ``rows`` in consecutive ranges of ``order``, through files in the folder ``feed``.
+    rows, cores = scan_table(spark, source, name), spark.sparkContext.defaultParallelism
+    folder, files = table_location(spark, source, name), len(rows.inputFiles())
+    in_store = name == "ticks" and is_store(spark, source)
+    if in_store or in_order or files < max(batches, 2):
+        files = batches * (cores if in_store else _files_for(folder.size() // batches, cores))
+        ranges = rows.repartitionByRange(files, _ARRIVAL_ORDER[name])
+        folder = _written_once(ranges, root / f"replayed_{name}", source)
+        if not _age_in_sequence(folder) and in_order:
+            raise OSError(f"an ordered replay needs to set modification times in {folder.path}")
+    files_per_batch = min(math.ceil(files / batches), cores * _MAX_FILES_PER_CORE)
+    return stream_folder(spark, folder.path, rows.schema, files_per_batch)
 
-    A folder that was laid out before is streamed as it is, so a restarted service meets the same
-    files again and skips those that it has done.
-    """
-    ready = feed / "ready"
+
+def _servers_and_topic(address: str) -> list[str]:
+    return address.removeprefix(KAFKA_SCHEME).split("/", 1)
+
+
+def _files_for(size: int, cores: int) -> int:
+    """Enough files to keep the cores busy, of neither a tiny nor a huge size."""
+    return max(min(cores, size // _MIN_FILE_BYTES + 1), size // _MAX_FILE_BYTES + 1)
+
+
+def _written_once(rows: DataFrame, parent: Location, source: str) -> Location:
+    """A folder of ``rows``. A restarted service meets the same files and skips those done."""
+    ready, fingerprint = parent / "ready", hashlib.sha256(source.encode()).hexdigest()
     if not ready.exists():
-        files = feed.new_folder("files")
-        rows.repartitionByRange(batches * files_per_batch, order).write.parquet(files.path)
-        newest_first = sorted(files.names("part-*"), key=lambda file: -int(file.split("-")[1]))
-        now = int(time.time())
-        for age, file in enumerate(newest_first):
-            (files / file).stamp((now - age) * 1000)
-        ready.create_text(files.name)
-    return stream_folder(feed.spark, (feed / ready.read_text()).path, rows.schema, files_per_batch)
+        folder = parent.new_folder("files")
+        rows.write.parquet(folder.path)
+        ready.create_text(f"{folder.name} {fingerprint}")
+    name, written_from = ready.read_text().split()
+    if written_from != fingerprint:
+        raise ValueError(f"{parent.path} holds the replay of another source")
+    return parent / name
+
+
+def _age_in_sequence(folder: Location) -> bool:
+    """Make each file older than the next, because a file stream reads the oldest first."""
+    newest_first = sorted(folder.names("part-*"), key=lambda file: -int(file.split("-")[1]))
+    now = int(time.time())
+    return all((folder / file).stamp((now - age) * 1000) for age, file in enumerate(newest_first))

@@ -62,11 +62,10 @@ class Location:
             raise FileExistsError(self.path)
         return OwnPath(self.spark, self.path)
 
-    def stamp(self, millis: int) -> None:
-        """Set the modification time, by which a file stream orders its input."""
+    def stamp(self, millis: int) -> bool:
+        """Set the modification time. Returns whether that worked; object stores ignore it."""
         self._fs.setTimes(self._target, millis, -1)
-        if self._fs.getFileStatus(self._target).getModificationTime() != millis:
-            raise OSError(f"the file system of {self.path} cannot set modification times")
+        return self._fs.getFileStatus(self._target).getModificationTime() == millis
 
     def new_folder(self, label: str) -> "OwnPath":
         """An unused folder name below this path."""

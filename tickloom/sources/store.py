@@ -104,4 +104,4 @@ def _insert_checked(table: Table, rows: DataFrame, key: Sequence[str], load: Loa
     if offender:
         problem = "a null" if offender.has_null else "a repeated key"
         raise ConstraintError(f"{table.root.path}: {problem} at {[offender[k] for k in key]}")
-    table.append(rows, load)
+    table.append(table.layout.gathered(rows), load)

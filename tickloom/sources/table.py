@@ -64,6 +64,14 @@ class Layout:
             return period_no(self.split_on, self.split_every)
         return floor_div(F.col(self.split_on), self.split_every)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each period together, lest every task write a small file into every period."""
+        if self.split_on is None:
+            return rows
+        lane = F.pmod(F.hash(*self.schema.names), F.lit(_TASKS_PER_PERIOD))
+        spread = {PERIOD: self.period(), "_lane": lane}
+        return rows.withColumns(spread).hint("rebalance", *spread)
+
     def describe(self) -> dict:
         return {
             "schema": self.schema.simpleString(),
@@ -168,11 +176,8 @@ class Table:
         """Make ``rows`` the whole contents of ``periods``, or else of the table."""
         if self.has(load):
             return
-        if self.layout.split_on and (periods is None or len(periods) > _PERIODS_PER_TASK):
-            # Otherwise every task would write a small file into every period.
-            lane = F.pmod(F.hash(*self.layout.schema.names), F.lit(_TASKS_PER_PERIOD))
-            spread = {PERIOD: self.layout.period(), "_lane": lane}
-            rows = rows.withColumns(spread).hint("rebalance", *spread)
+        if periods is None or len(periods) > _PERIODS_PER_TASK:
+            rows = self.layout.gathered(rows)
         self.commit(self.stage(rows), self.version().names(periods), load)
 
     def merge(self, rows: DataFrame, combine: Combine, load: Load | None = None) -> int:
