@@ -71,6 +71,14 @@ def test_only_files_of_the_same_run_are_ever_removed(spark, root):
     assert ids(Table.open(root)) == [4]
 
 
+def test_only_the_superseded_periods_of_a_write_expire(spark, root):
+    ticks = Table(root, HOURLY, retention_sec=0)
+    ticks.append(frame(spark, [tick(1, 0), tick(2, 3600)]))
+    ticks.merge(frame(spark, [tick(3, 3600)]), newest_by("id"))
+    assert ids(ticks) == [1, 2, 3]
+    assert len(list(Path(root.path).rglob("*.parquet"))) == len(ticks.read().inputFiles())
+
+
 def test_frequent_appends_are_packed_together(spark, root, monkeypatch):
     monkeypatch.setattr(table, "APPENDS_PER_PACK", 3)
     ticks = Table(root, HOURLY)

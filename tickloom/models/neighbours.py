@@ -72,7 +72,9 @@ def nearest_symbols(vectors: DataFrame, neighbours: int, min_recall: float = 0.9
             pairs = pairs.union(_adjacent_pairs(vectors, degree // _LINKS_PER_PLACE))
 
 
-def _improved(graph: DataFrame | None, pairs: DataFrame, vectors: DataFrame, degree: int):
+def _improved(
+    graph: DataFrame | None, pairs: DataFrame, vectors: DataFrame, degree: int
+) -> DataFrame:
     """Each symbol's best links among those of ``graph`` and the proposed ``pairs``."""
     pairs = pairs.subtract(graph.select("symbol", "neighbour")) if graph else pairs.distinct()
     words = pairs.join(vectors, "symbol").join(_as_theirs(vectors), ["neighbour", "word"], "left")

@@ -19,6 +19,7 @@ from tickloom.plans.sliding import BLOCK, SlidingBlocks
 from tickloom.sources.files import materialize
 
 _ROWS_PER_BLOCK = 4096
+# Short enough that dividing by the decay over a whole block cannot overflow.
 _SMOOTHING_ROWS = 512
 
 
@@ -89,6 +90,7 @@ class _Smoothing:
         self._decay = 1 - weight
 
     def within(self, blocks: SlidingBlocks) -> Column:
+        """The result from the block's own rows alone."""
         faded = F.pow(self._decay, _row_in_block())
         return faded * F.sum(self._input / faded).over(blocks.window())
 
@@ -101,6 +103,7 @@ class _Smoothing:
         return F.aggregate(ends, F.lit(0.0), lambda before, end: before * per_block + end)
 
     def completed(self, name: str, before: str) -> Column:
+        """Add what is left of the result at the end of the previous block."""
         faded = F.pow(self._decay, _row_in_block() + 1)
         return F.col(name) + faded * F.coalesce(before, F.lit(0.0))
 

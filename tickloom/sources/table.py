@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.times import HOUR, floor_div, period_no
 from tickloom.plans.rows import cached, conform
-from tickloom.schemas import TIME
+from tickloom.schemas import BYTES, DOUBLE, TIME
 from tickloom.sources.files import Location, OwnPath
 
 PERIOD = "_period"
@@ -68,7 +68,9 @@ class Layout:
         """Bring each period together, lest every task write a small file into every period."""
         if self.split_on is None:
             return rows
-        lane = F.pmod(F.hash(*self.schema.names), F.lit(_TASKS_PER_PERIOD))
+        # Doubles and sketches can differ when a lost task is repeated, so they must not route rows.
+        stable = [field.name for field in self.schema if field.dataType not in (DOUBLE, BYTES)]
+        lane = F.pmod(F.hash(*stable), F.lit(_TASKS_PER_PERIOD))
         spread = {PERIOD: self.period(), "_lane": lane}
         return rows.withColumns(spread).hint("rebalance", *spread)
 
@@ -203,11 +205,15 @@ class Table:
             .write.partitionBy(PERIOD)
             .parquet(folder.path)
         )
-        staged = {}
-        for entry in folder.names(f"{_FOLDER_PREFIX}*"):
-            name = f"{folder.name}/{entry}"
-            staged[int(entry.removeprefix(_FOLDER_PREFIX))] = name
-            self._written[name] = folder / entry
+        staged = {
+            int(entry.removeprefix(_FOLDER_PREFIX)): f"{folder.name}/{entry}"
+            for entry in folder.names(f"{_FOLDER_PREFIX}*")
+        }
+        if staged:
+            self._written[folder.name] = folder
+            self._written |= {name: folder / name.partition("/")[2] for name in staged.values()}
+        else:
+            folder.remove()
         return staged
 
     def commit(
@@ -227,14 +233,15 @@ class Table:
         loads = {**before.loads, load.writer: load.number} if load else before.loads
         after = Version(before.number + 1, before.layout, folders, loads)
         self._record(after)
-        self._expire([*retired, _version_file(before.number)])
+        emptied = set(map(_write_of, retired)) - set(map(_write_of, after.names()))
+        self._expire({*retired, *emptied, _version_file(before.number)})
         return after
 
     def _record(self, version: Version) -> None:
         name = _version_file(version.number)
         self._written[name] = (self.root / name).create_text(json.dumps(version._asdict()))
 
-    def _expire(self, superseded: list[str]) -> None:
+    def _expire(self, superseded: set[str]) -> None:
         now = time.monotonic()
         own = [self._written.pop(name) for name in superseded if name in self._written]
         self._superseded.extend((now + self._retention_sec, path) for path in own)
@@ -264,6 +271,11 @@ def summed_by(*key: str) -> Combine:
     return combine
 
 
+def _write_of(folder: str) -> str:
+    """The folder of the whole write that a period's folder is part of."""
+    return folder.partition("/")[0]
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:012d}.json"
 

@@ -46,6 +46,7 @@ class Revision:
 
     def apply(self, ticks: DataFrame, load: Load) -> None:
         self.seen.append(ticks, load)
+        # With slots as wide as the reach, a finding depends on at most one slot to either side.
         width = max(self.back_sec, self.ahead_sec)
         back, ahead = min(self.back_sec, 1), min(self.ahead_sec, 1)
         slot = period_no("ts", width)
