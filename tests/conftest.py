@@ -8,17 +8,24 @@ from tickloom import build_session
 from tickloom.sources.datasets import SCHEMAS
 from tickloom.sources.files import SHARED_FOLDER_SETTING, Location
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.log.level": "OFF",
+    # The jobs here are too short for the JVM's optimising compiler to pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    # Without Hadoop's native library, each checksum file and each rename starts a process.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        # The jobs here are too short for the JVM's optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.log.level": "OFF",
-    }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SETTINGS)
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session

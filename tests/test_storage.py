@@ -198,7 +198,7 @@ def test_backfill_adds_lost_ticks_under_unused_ids_once(spark, root):
     rebuilt = (at(0), "AAA", *map(price, (10, 12, 10, 12)), 30, 3)
     assert tuples(upkeep.backfill(store, outbox)) == [(*rebuilt, 2)]
     assert upkeep.backfill(store, outbox).isEmpty()
-    assert ids(store.ticks) == [50, 51, 52, 53]
+    assert ids(store.ticks) == [50, *(upkeep.FIRST_RESTORED_ID + n for n in range(3))]
     assert tuples(store.read_candles()) == [rebuilt]
 
 

@@ -64,6 +64,7 @@ _EMBEDDED_SETTINGS = {
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
     "derby.storage.pageCacheSize": "16000",
     "derby.storage.checkpointInterval": "128000000",
+    "derby.storage.logSwitchInterval": "128000000",
 }
 
 _MERGE = f"""
@@ -234,7 +235,7 @@ def configured_database(spark: SparkSession, url: str | None = None) -> Iterator
     url = f"jdbc:derby:memory:tickloom{uuid.uuid4().hex}"
     jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(spark, url, connections=2)
+        yield Database(spark, url)
     finally:
         # Derby reports a successful drop by raising an error.
         with suppress(Py4JJavaError):

@@ -13,7 +13,7 @@ from tickloom.plans.rows import conform
 from tickloom.schemas import MESSAGE
 from tickloom.session import configure
 from tickloom.sources.datasets import is_store, scan_table, table_location
-from tickloom.sources.files import Location
+from tickloom.sources.files import Location, files_for
 
 KAFKA_SCHEME = "kafka://"
 REPLAY_BATCHES = 3
@@ -21,7 +21,6 @@ REPLAY_BATCHES = 3
 _ARRIVAL_ORDER = {"ticks": "id", "tick_messages": "seq"}
 _KAFKA_PARTITIONS = 2**16
 _MAX_FILES_PER_CORE = 4
-_MIN_FILE_BYTES, _MAX_FILE_BYTES = 2**19, 2**27
 
 
 def read_tick_stream(spark: SparkSession, source: str, batch_cap: int | None = None) -> DataFrame:
@@ -96,7 +95,7 @@ def replay(
     folder, files = table_location(spark, source, name), len(rows.inputFiles())
     in_store = name == "ticks" and is_store(spark, source)
     if in_store or in_order or files < max(batches, 2):
-        files = batches * (cores if in_store else _files_for(folder.size() // batches, cores))
+        files = batches * (cores if in_store else files_for(spark, folder.size() // batches))
         ranges = rows.repartitionByRange(files, _ARRIVAL_ORDER[name])
         folder = _written_once(ranges, root / f"replayed_{name}", source)
         if not _age_in_sequence(folder) and in_order:
@@ -109,11 +108,6 @@ def _servers_and_topic(address: str) -> list[str]:
     return address.removeprefix(KAFKA_SCHEME).split("/", 1)
 
 
-def _files_for(size: int, cores: int) -> int:
-    """Enough files to keep the cores busy, of neither a tiny nor a huge size."""
-    return max(min(cores, size // _MIN_FILE_BYTES + 1), size // _MAX_FILE_BYTES + 1)
-
-
 def _written_once(rows: DataFrame, parent: Location, source: str) -> Location:
     """A folder of ``rows``. A restarted service meets the same files and skips those done."""
     ready, fingerprint = parent / "ready", hashlib.sha256(source.encode()).hexdigest()

@@ -12,6 +12,8 @@ from tickloom.session import runs_in_one_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MIN_FILE_BYTES, _MAX_FILE_BYTES = 2**19, 2**27
+
 
 @dataclass(frozen=True)
 class Location:
@@ -109,6 +111,12 @@ def target_folder(spark: SparkSession, target: str | None, label: str) -> Locati
     return Location(spark, target or work_folder(spark, label).path)
 
 
+def files_for(spark: SparkSession, size: int) -> int:
+    """How many files ``size`` bytes should fill: enough to use all cores, and none tiny or huge."""
+    busy = min(spark.sparkContext.defaultParallelism, size // _MIN_FILE_BYTES + 1)
+    return max(busy, size // _MAX_FILE_BYTES + 1)
+
+
 def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the loss of an executor can't reach."""
     folder = work_folder(rows.sparkSession, label)

@@ -13,12 +13,15 @@ from tickloom.operators.quality import candles_without_copies
 from tickloom.plans.blocks import with_even_blocks
 from tickloom.plans.running import with_row_number
 from tickloom.schemas import CANDLE_KEY, MERGEABLE_CANDLE, TICK
-from tickloom.sources.files import materialize
+from tickloom.sources.files import files_for, materialize
 from tickloom.sources.store import FolderStore
 from tickloom.sources.table import Table, newest_by
 
 log = logging.getLogger(__name__)
 
+# Restored ticks get ids beyond any queue position, so a consumer can go on using the store.
+FIRST_RESTORED_ID = 2**62
+
 _COMPACTED = "compacted"
 
 
@@ -40,14 +43,16 @@ def compact(table: Table, periods_per_step: int = 30) -> Compaction:
     due = sorted(p for p, names in version.folders.items() if not names[-1].startswith(_COMPACTED))
     files_before = files_after = 0
     for start in range(0, len(due), periods_per_step):
-        periods = due[start : start + periods_per_step]
-        old = table.read_folders(version.names(periods))
-        ranged = old.repartitionByRange(table.layout.period(), *table.layout.sort_by)
+        folders = version.names(due[start : start + periods_per_step])
+        old = table.read_folders(folders)
+        size = sum((table.root / name).size() for name in folders)
+        files = files_for(table.root.spark, size)
+        ranged = old.repartitionByRange(files, table.layout.period(), *table.layout.sort_by)
         staged = table.stage(ranged, _COMPACTED)
         new = table.read_folders(staged.values())
         if table.count_by_period(new) != table.count_by_period(old):
             raise RuntimeError(f"compacting {table.root.path} changed row counts; nothing replaced")
-        table.commit(staged, version.names(periods))
+        table.commit(staged, folders)
         files_before += len(old.inputFiles())
         files_after += len(new.inputFiles())
     log.info("compacted %d periods from %d files to %d", len(due), files_before, files_after)
@@ -92,12 +97,12 @@ def backfill(store: FolderStore, records: DataFrame) -> DataFrame:
 
 
 def _as_new_ticks(records: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Number the records on from the last stored id, as one further batch."""
+    """Number the records in their own order, after all stored ticks, as one further batch."""
     last_id, last_batch = ticks.agg(F.max("id"), F.max("batch_id")).first()
     records = with_even_blocks(records, "block", F.col("record_id"))
     return (
         with_row_number(records, [], ["record_id"], F.col("block"), "id")
-        .withColumn("id", F.col("id") + (last_id or 0))
+        .withColumn("id", F.col("id") + max(last_id or 0, FIRST_RESTORED_ID - 1))
         .withColumn("batch_id", F.lit((last_batch or 0) + 1).cast("long"))
         .select(*TICK.names)
     )
