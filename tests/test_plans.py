@@ -64,9 +64,12 @@ def test_even_blocks_follow_the_order_and_split_a_flood_of_equal_times(ticks):
     assert max(map(blocks.count, set(blocks))) < 2 * len(ROWS) / MIN_RANGES
 
 
-@pytest.mark.parametrize("name", ["cancel_to_fill", "size_zscore", "spoofing_alerts"])
-def test_crowded_blocks_get_the_same_scores(spark, awkward_tables, monkeypatch, name):
-    monkeypatch.setattr(trailing, "MAX_CROWD", 100)
+@pytest.mark.parametrize(
+    ("name", "listed_keys"), [("cancel_to_fill", 10), ("size_zscore", 10), ("spoofing_alerts", 0)]
+)
+def test_crowded_blocks_get_the_same_scores(spark, awkward_tables, monkeypatch, name, listed_keys):
+    monkeypatch.setattr(trailing, "MAX_CROWD", 50)
+    monkeypatch.setattr(trailing, "MAX_LISTED_KEYS", listed_keys)
     result = all_jobs()[name](spark, awkward_tables)
     assert_matches_sql(result, awkward_tables, sql.statement(name))
 

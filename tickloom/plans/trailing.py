@@ -13,7 +13,9 @@ from tickloom.plans.sliding import BLOCK, SlidingBlocks
 from tickloom.sources.files import materialize
 
 # A block is crowded if it holds more than one core's share of the rows, within these bounds.
-MIN_CROWD, MAX_CROWD = 20_000, 5_000_000
+MIN_CROWD, MAX_CROWD = 100_000, 5_000_000
+# With more crowded keys than this, all keys take the slower route.
+MAX_LISTED_KEYS = 1_000
 
 _AT = "_at"
 _MIN_BLOCK = 30 * MICROS
@@ -33,23 +35,36 @@ def with_trailing_sums(
     """Add the named sums around each row's ``ts``, over the rows with the same ``keys``.
 
     Normally this takes one shuffle into short blocks of time. A count of the blocks comes first,
-    and if one is crowded, by a flood of copies or a dense burst, a slower plan is used that never
-    brings a block's rows together.
+    and the keys with a crowded one, from a flood of copies or a dense burst, take a slower route
+    that never brings a block's rows together.
     """
     reach = -min(window.start for window in sums.values())
     blocks = SlidingBlocks(keys, _AT, max(3 * reach, _MIN_BLOCK), reach)
-    rows = rows.withColumn(_AT, F.unix_micros("ts"))
-    if _is_crowded(rows, blocks):
-        return rows.join(_sums_per_instant(rows, keys, sums), [*keys, _AT]).drop(_AT)
     columns = {name: blocks.sum(*window) for name, window in sums.items()}
-    return blocks.apply(rows, columns).drop(_AT, BLOCK)
+    rows = rows.withColumn(_AT, F.unix_micros("ts"))
+    is_crowded = _crowded_keys(rows, blocks)
+    if is_crowded is None:
+        return blocks.apply(rows, columns).drop(_AT, BLOCK)
+    crowded = rows.where(is_crowded)
+    return (
+        blocks.apply(rows.where(~is_crowded), columns)
+        .drop(BLOCK)
+        .unionByName(crowded.join(_sums_per_instant(crowded, keys, sums), [*keys, _AT]))
+        .drop(_AT)
+    )
 
 
-def _is_crowded(rows: DataFrame, blocks: SlidingBlocks) -> bool:
+def _crowded_keys(rows: DataFrame, blocks: SlidingBlocks) -> Column | None:
+    """A condition that holds at least for the keys with a crowded block; None if there is none."""
     sizes = rows.groupBy(*blocks.keys, floor_div(F.col(_AT), blocks.width)).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
     share = total / rows.sparkSession.sparkContext.defaultParallelism
-    return largest > min(max(share, MIN_CROWD), MAX_CROWD)
+    limit = min(max(share, MIN_CROWD), MAX_CROWD)
+    if largest <= limit:
+        return None
+    key = F.xxhash64(*blocks.keys)
+    found = sizes.where(F.col("count") > limit).select(key).distinct().take(MAX_LISTED_KEYS + 1)
+    return key.isin([row[0] for row in found]) if len(found) <= MAX_LISTED_KEYS else F.lit(True)
 
 
 def _sums_per_instant(
