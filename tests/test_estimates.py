@@ -1,5 +1,6 @@
 """Sketches and models against exact answers or held-out data."""
 
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests import awkward
 from tests.builders import at, frame, records, tick, tuples
 from tests.comparison import duckdb_over
 from tickloom.jobs import live, monitoring, order_flow, research, sql, surveillance
@@ -16,6 +18,7 @@ from tickloom.models.neighbours import direction_vectors, nearest_symbols
 from tickloom.models.regimes import flow_regimes
 from tickloom.models.spoof import held_out_auc, spoof_scores
 from tickloom.models.unusual import unusual_windows
+from tickloom.schemas import SPOOF_LABEL
 from tickloom.sources.datasets import scan_table
 
 
@@ -121,6 +124,41 @@ def test_the_classifier_beats_size_and_never_sees_later_labels(spark, sample_tab
     assert tuples(blind, "id", "score") == tuples(scores, "id", "score")
 
 
+def test_the_classifier_tells_withdrawn_bursts_from_honest_ones_of_larger_size(spark):
+    rng = random.Random(6)
+    rows, labels = awkward.ticks(rng, 100), [{"tick_id": 5, "spoof": None}]
+    for burst in range(-60, 60):
+        spoof, side = burst % 2, rng.choice(["BUY", "SELL"])
+        for step, kind in enumerate(["LIMIT"] * 3 + ["CANCEL"] * 3 * spoof):
+            size = rng.randint(500, 900) + 200 * (1 - spoof)
+            rows.append(tick(10**7 + len(rows), burst * 40 + step, 100, size, kind, side))
+            labels.append({"tick_id": rows[-1]["id"], "spoof": spoof})
+    scores = spoof_scores(frame(spark, rows), frame(spark, labels, SPOOF_LABEL), HOLDOUT_START)
+    assert held_out_auc(scores, "size") < 0.5
+    assert held_out_auc(scores) > 0.99
+
+
+def test_without_both_classes_the_classifier_ranks_by_size(spark):
+    rows = [tick(n, n - 1, size=size) for n, size in enumerate([10, -5, 100, 2**31 - 1])]
+    labels = frame(spark, [{"tick_id": 0, "spoof": 1}], SPOOF_LABEL)
+    scores = spoof_scores(frame(spark, rows), labels, HOLDOUT_START)
+    low, middle, high = [score for _, score in tuples(scores, "id", "score")]
+    assert 0 <= low < middle < high <= 1
+    assert held_out_auc(scores) is None
+
+
+def test_the_forecast_finds_each_symbols_level_despite_noise_and_bursts(spark):
+    rng, rows = np.random.default_rng(2), awkward.ticks(random.Random(2), 100)
+    for level in range(2, 14):
+        counts = rng.poisson(level, 120) + 60 * (rng.random(120) < 0.02)
+        for minute, count in enumerate(counts, start=-90):
+            rows += [tick(0, 60 * (minute + rng.random()), symbol=str(level)) for _ in range(count)]
+    forecasts = forecast_activity(frame(spark, rows), HOLDOUT_START, at(28 * 60))
+    error, persistence = forecast_errors(forecasts)
+    assert error < 0.8 * persistence
+    assert forecasts.where("NOT forecast BETWEEN 0 AND 1000").isEmpty()
+
+
 def test_the_forecast_beats_persistence_and_never_sees_later_ticks(spark, sample_tables):
     counts = """
         WITH minutes AS (

@@ -1,9 +1,10 @@
 """Path-dependent results against plain loops, on histories that span many blocks."""
 
+import math
 import random
 from collections import defaultdict
 from datetime import timedelta
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, product
 
 import pytest
 from hypothesis import given, settings
@@ -16,7 +17,7 @@ from tickloom.jobs import all_jobs, research, sql
 from tickloom.operators.backtests import TrailingStop
 from tickloom.operators.crashes import Halts
 from tickloom.operators.order_book import order_book
-from tickloom.operators.walk_forward import Plan, portfolio
+from tickloom.operators.walk_forward import Plan, portfolio, strategy_periods
 from tickloom.sources.datasets import scan_table
 
 
@@ -189,6 +190,27 @@ def test_walk_forward_follows_a_trend_fades_a_zigzag_and_pays_costs(spark):
     assert second["equity"] == pytest.approx(1 + 2 * earned)
 
 
+def test_strategy_earnings_equal_trading_minute_by_minute(spark, awkward_tables):
+    plan, returns = Plan(), defaultdict(dict)
+    minutes = duckdb_over(awkward_tables).sql(sql.statement("minute_returns"))
+    for symbol, start, change in minutes.fetchall():
+        returns[symbol][int(start.timestamp()) // 60] = change
+
+    expected = defaultdict(float)
+    for symbol, lookback, style in product(returns, plan.lookbacks_min, (1, -1)):
+        held = {}
+        for minute, change in sorted(returns[symbol].items()):
+            past = [returns[symbol].get(minute - back, 0) for back in range(1, lookback + 1)]
+            trend = round(math.prod(1 + earlier for earlier in past) - 1, 8)
+            held[minute] = style * ((trend > 0) - (trend < 0))
+            cost = abs(held[minute] - held.get(minute - 1, 0)) * plan.cost_bps / 1e4
+            earned = held[minute] * min(max(change, -plan.max_move), plan.max_move)
+            expected[symbol, minute // plan.period_min, lookback, style] += earned - cost
+
+    results = strategy_periods(scan_table(spark, awkward_tables, "ticks"), plan)
+    assert {row[:4]: float(row[4]) for row in tuples(results)} == pytest.approx(expected, abs=1e-9)
+
+
 def test_walk_forward_never_sees_the_period_it_trades(spark):
     rng = random.Random(8)
     past = {symbol: [rng.gauss(0, 0.01) for _ in range(40)] for symbol in "ABCDEFGH"}

@@ -67,7 +67,8 @@ def append_to_feed(messages: DataFrame, feed: Location) -> None:
         sent = feed.spark.read.schema(MESSAGE).parquet(feed.path)
         messages = messages.join(sent, "seq", "left_anti")
     stamped = messages.select("seq", "value", F.current_timestamp().alias("enqueued_at"))
-    conform(stamped, MESSAGE).write.mode("append").parquet(feed.path)
+    by_position = conform(stamped, MESSAGE).repartitionByRange("seq").sortWithinPartitions("seq")
+    by_position.write.mode("append").parquet(feed.path)
 
 
 def send_to_kafka(messages: DataFrame, address: str) -> None:
