@@ -12,7 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from tests import awkward
 from tests.builders import at, body, frame, price, records, tick, tuples
 from tickloom.jobs.publishing import publish_tick_feed
-from tickloom.operators.decode import decode_messages, decode_ticks
+from tickloom.operators.decode import decode_messages, decode_ticks, field_census
 from tickloom.operators.outbox import conform_records, split_usable
 from tickloom.schemas import MESSAGE, OUTBOX_RECORD, WIRE_FIELDS
 from tickloom.sources.archive import export_ticks, read_archive
@@ -22,6 +22,7 @@ from tickloom.sources.table import Table
 
 TICK = tick(1, 0.25, 100.0123)
 PLAIN = body(TICK)
+DEEP = '{"a":' * 990 + "1" + "}" * 990
 
 ACCEPTED = [
     (PLAIN, {}),
@@ -40,6 +41,7 @@ ACCEPTED = [
     (body(TICK, price="1.0000005E2"), {"price": price(100.0001)}),
     (body(TICK, price="1.00004" + "9" * 50), {"price": price(1)}),
     (body(TICK, price="1e-999999999"), {"price": price(0)}),
+    (b'{"price":1e99999999,' + body(TICK, price="1e2")[1:], {"price": price(100)}),
     (body(TICK, price="99999999.99994"), {"price": price("99999999.9999")}),
     (body(TICK, ts='"2024-03-05T00:00:00.9999999Z"'), {"ts": at(0.999999)}),
     (body(TICK, ts='"2024-03-05T00:00:00.' + "9" * 40 + '"'), {"ts": at(0.999999)}),
@@ -81,6 +83,7 @@ REJECTED = {
         body(TICK, price="true"),
         body(TICK, price="99999999.99995"),
         body(TICK, price="1e999999999"),
+        PLAIN[:-1] + b',"price":1e9}',
         body(TICK, symbol="4071"),
         body(TICK, ts="1709595079746"),
     ],
@@ -133,6 +136,13 @@ def test_rejected_message(decoded, value, reason):
     assert decoded[value]["reason"] == reason
 
 
+def test_deep_nesting_cannot_bring_the_job_down(spark):
+    values = [body(TICK, extra=DEEP), body(TICK, symbol=DEEP), body(TICK, extra="[" * 100_000)]
+    assert [row["reason"] for row in decode_all(spark, values)] == [None, "bad_type", "bad_json"]
+    census = field_census(frame(spark, [{"seq": 1, "value": values[0]}], MESSAGE))
+    assert tuples(census.where("NOT expected"), "field_name", "json_type") == [("extra", "object")]
+
+
 def test_shortcut_for_the_usual_layout_agrees_with_the_parser_on_mutated_bodies(spark):
     rng = random.Random(1)
     values = []
@@ -152,6 +162,36 @@ def test_shortcut_for_the_usual_layout_agrees_with_the_parser_on_mutated_bodies(
             assert quick["reason"] not in ("bad_utf8", "bad_json"), value
 
 
+def test_shuffled_repeated_and_nested_members_are_read_like_python_reads_them(spark):
+    rng = random.Random(4)
+    keys = [*WIRE_FIELDS, "", "TS", "ts ", "\uffff", "\U0001f4c8", *map(str, range(60))]
+
+    def anything(depth: int) -> str:
+        if depth and rng.random() < 0.3:
+            return rng.choice(["{%s}", "[{%s}]"]) % ",".join(members(rng.randint(0, 3), depth - 1))
+        return rng.choice(["null", "true", "7", "-1.25", '"x"', json.dumps("é" * 300)])
+
+    def members(count: int, depth: int) -> list[str]:
+        return [f"{json.dumps(key)} : {anything(depth)}" for key in rng.choices(keys, k=count)]
+
+    values = []
+    for _ in range(2000):
+        mixed = PLAIN.decode()[1:-1].split(",") + members(rng.choice([1, 5, 70]), depth=3)
+        values.append(("{" + ",".join(rng.sample(mixed, len(mixed))) + "}").encode())
+
+    kinds = dict.fromkeys(WIRE_FIELDS, [str]) | {"price": [int, Decimal], "size": [int]}
+    for value, row in zip(values, decode_all(spark, values), strict=True):
+        sent = {f: v for f, v in json.loads(value, parse_float=Decimal).items() if f in kinds}
+        if any(v is not None and type(v) not in kinds[f] for f, v in sent.items()):
+            assert row["reason"] == "bad_type"
+        elif None in sent.values():
+            assert row["reason"] == "missing_field"
+        elif not sent["ts"].endswith("Z"):
+            assert row["reason"] == "bad_timestamp"
+        else:
+            assert row == row | sent | {"ts": TICK["ts"], "reason": None}
+
+
 def test_outbox_prices_round_from_their_shortest_decimal_form(spark):
     rng = random.Random(2)
     ties = [(2 * rng.randrange(10 ** rng.randint(1, 11)) + 1) / 20000 for _ in range(3000)]

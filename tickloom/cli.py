@@ -120,6 +120,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command: wait for a service, or write or print a job's result."""
     options = vars(build_parser().parse_args(arguments))
     function, output = options.pop("function"), options.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -72,13 +72,22 @@ def unseal(sealed: Column, text: Column) -> Column:
     return F.when(intact, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
+def variant_type(value: Column) -> Column:
+    """Spark's name for a variant's outermost type.
+
+    ``schema_of_variant`` only sees plain values: on a deeply nested one it overflows the stack.
+    """
+    return (
+        F.when(F.try_variant_get(value, "$", "map<string,variant>").isNotNull(), "OBJECT")
+        .when(F.try_variant_get(value, "$", "array<variant>").isNotNull(), "ARRAY")
+        .otherwise(F.schema_of_variant(value))
+    )
+
+
 def json_type(spark_type: Column) -> Column:
-    """The JSON name for a type that ``schema_of_variant`` reports."""
+    """The JSON name for a :func:`variant_type`."""
     return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
+        F.when(spark_type.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(spark_type))
         .when(spark_type == "VOID", "null")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
         .when(spark_type.isNotNull(), "number")
     )

@@ -2,7 +2,8 @@ WITH RECURSIVE closes AS MATERIALIZED (
     SELECT *, sum(close) OVER before AS total, count(*) OVER before AS earlier,
            abs(close * earlier - total) * 20 >= total AS breach
     FROM {{second_closes}}
-    WINDOW before AS (PARTITION BY symbol ORDER BY epoch(t) RANGE BETWEEN 300 PRECEDING AND 1 PRECEDING)
+    WINDOW before AS (PARTITION BY symbol ORDER BY epoch(t)
+                      RANGE BETWEEN 300 PRECEDING AND 1 PRECEDING)
 ), halts AS (
     SELECT symbol, min(t) AS halt_start FROM closes WHERE breach GROUP BY symbol
     UNION ALL

@@ -1,5 +1,6 @@
 WITH falls AS (
-    SELECT symbol, ts_bucket, close, max(close) OVER (PARTITION BY symbol ORDER BY ts_bucket) AS peak,
+    SELECT symbol, ts_bucket, close,
+           max(close) OVER (PARTITION BY symbol ORDER BY ts_bucket) AS peak,
            ((peak - close) * 10000)::BIGINT / (peak * 10000)::BIGINT AS drawdown
     FROM stored_candles
     WHERE close > 0

@@ -6,7 +6,8 @@ WITH sums AS (
     FROM stored_candles
     WINDOW latest AS (PARTITION BY symbol ORDER BY ts_bucket ROWS 19 PRECEDING)
 )
-SELECT symbol, ts_bucket, close, total / 200000 AS mean_close, sqrt(scatter) / 200000 AS stddev_close,
+SELECT symbol, ts_bucket, close,
+       total / 200000 AS mean_close, sqrt(scatter) / 200000 AS stddev_close,
        CASE WHEN lead * lead <= 4 * scatter THEN 'inside'
             WHEN lead > 0 THEN 'above'
             WHEN lead < 0 THEN 'below'

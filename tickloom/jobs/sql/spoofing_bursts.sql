@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, ts - lag(ts) OVER (PARTITION BY symbol, side ORDER BY ts, id) > INTERVAL 5 SECOND AS opens
+    SELECT *, ts - lag(ts) OVER (PARTITION BY symbol, side ORDER BY ts, id) > INTERVAL 5 SECOND
+                  AS opens
     FROM ticks
     WHERE order_type IN ('LIMIT', 'CANCEL') AND size >= 500
 ), numbered AS (

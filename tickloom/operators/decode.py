@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.wire import json_type, parse_sealed, parse_ts, unseal
+from tickloom.functions.wire import json_type, parse_sealed, parse_ts, unseal, variant_type
 from tickloom.plans.rows import evaluated_once
 from tickloom.schemas import PRICE, REJECT, WIRE_FIELDS, WIRE_TICK, record
 
@@ -41,7 +41,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .withColumn("pieces", F.when(text.rlike(_USUAL_LAYOUT), F.split(text, '"')))
         .transform(_with_body, F.when(F.col("pieces").isNull(), text))
         .withColumns({n: F.try_variant_get("body", f"$.{n}", "variant") for n in WIRE_FIELDS})
-        .withColumns({f"{n}_type": F.schema_of_variant(n) for n in WIRE_FIELDS})
+        .withColumns({f"{n}_type": variant_type(F.col(n)) for n in WIRE_FIELDS})
         .withColumns({n: F.coalesce(_from_pieces(n), _from_body(n)) for n in WIRE_FIELDS})
         .withColumn("instant", parse_ts(F.col("ts")))
     )
@@ -83,7 +83,7 @@ def field_census(messages: DataFrame) -> DataFrame:
         messages.withColumn("text", _text())
         .transform(_with_body, F.col("text"))
         .select("seq", F.explode(members).alias("field_name", "member"))
-        .withColumn("member", F.schema_of_variant("member"))
+        .withColumn("member", variant_type(F.col("member")))
         .groupBy("field_name", json_type(F.col("member")).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),
@@ -130,9 +130,11 @@ def _from_body(name: str) -> Column:
 
     rounded = F.try_variant_get(name, "$", PRICE.simpleString())
     # A variant holds exponents and very long fractions as doubles, which can sit on the wrong side
-    # of a tie. Those rare prices are read again as decimals, unless they are far out of range.
-    magnitude = F.abs(F.try_variant_get(name, "$", "double"))
-    reread = F.when(magnitude.between(1e-5, 1e8), F.from_json("text", record(price=PRICE))[name])
+    # of a tie. Those rare prices are read again as decimals, unless a huge exponent is in sight,
+    # which would expand into millions of digits.
+    in_range = F.abs(F.try_variant_get(name, "$", "double")) < 10 ** (PRICE.precision - PRICE.scale)
+    is_safe = in_range & ~F.col("text").rlike(r"\d[eE][+-]?\d{4}")
+    reread = F.when(is_safe, F.from_json("text", record(price=PRICE))[name])
     return F.when(spark_type == "DOUBLE", F.coalesce(reread, rounded)).when(
         json_type(spark_type) == "number", rounded
     )

@@ -64,7 +64,11 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
 
 
 def weighted_prices(ticks: DataFrame) -> DataFrame:
-    """Size-weighted and time-weighted prices per minute, and the day's size-weighted price."""
+    """Size-weighted and time-weighted prices per minute, and the day's size-weighted price.
+
+    Every tick starts as a stretch of no length. Stretches are chained within each block, and the
+    blocks within each minute, so that even the busiest minute is spread over many tasks.
+    """
     minute = ["symbol", "minute_start"]
     day = Window.partitionBy("symbol", utc_date("minute_start")).orderBy("minute_start")
     at = F.unix_micros("ts")

@@ -3,7 +3,6 @@
 from pyspark.sql.types import (
     BinaryType,
     DataType,
-    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -24,7 +23,6 @@ MIN_SIZE, MAX_SIZE = 1, 499
 LARGE_SIZE = MAX_SIZE + 1
 
 BYTES = BinaryType()
-DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()
 LONG = LongType()

@@ -54,6 +54,7 @@ def open_store(spark: SparkSession, target: str) -> Store:
 
 
 def is_store(spark: SparkSession, source: str) -> bool:
+    """Whether ``source`` is a store rather than a folder of plain Parquet tables."""
     return _is_database(source) or Table.exists(Location(spark, source) / TICKS)
 
 
