@@ -18,7 +18,7 @@ MISSING_FIELD = "missing_field"
 BAD_TIMESTAMP = "bad_timestamp"
 
 NUMBER_FIELDS = ("price", "size")
-TEXT_FIELDS = tuple(name for name in WIRE_FIELDS if name not in NUMBER_FIELDS)
+JSON_TYPES = {name: "number" if name in NUMBER_FIELDS else "string" for name in WIRE_FIELDS}
 
 # Nearly all messages are laid out exactly as publishers write them: keys in order, no white space
 # and no escapes. Cutting those at their quotes is several times faster than parsing them.
@@ -78,23 +78,21 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
 def field_census(messages: DataFrame) -> DataFrame:
     """Count the top-level keys of all JSON objects by the JSON type of their value."""
     members = F.when(_holds_object(), F.try_variant_get("body", "$", "map<string,variant>"))
-    name, kind = F.col("field_name"), F.col("json_type")
+    parsed = F.transform_values(members, lambda key, member: json_type(variant_type(member)))
+    usual = F.map_from_arrays(F.lit(list(JSON_TYPES)), F.lit(list(JSON_TYPES.values())))
+    types = F.when(F.col("is_usual"), usual).otherwise(parsed)
     return (
         messages.withColumn("text", _text())
-        .transform(_with_body, F.col("text"))
-        .select("seq", F.explode(members).alias("field_name", "member"))
-        .withColumn("member", variant_type(F.col("member")))
-        .groupBy("field_name", json_type(F.col("member")).alias("json_type"))
+        .withColumn("is_usual", F.col("text").rlike(_USUAL_LAYOUT))
+        .transform(_with_body, F.when(~F.col("is_usual"), F.col("text")))
+        .select("seq", F.explode(types).alias("field_name", "json_type"))
+        .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("messages"),
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
         )
-        .withColumn(
-            "expected",
-            (name.isin(*NUMBER_FIELDS) & (kind == "number"))
-            | (name.isin(*TEXT_FIELDS) & (kind == "string")),
-        )
+        .withColumn("expected", usual[F.col("field_name")].eqNullSafe(F.col("json_type")))
     )
 
 
