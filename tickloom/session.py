@@ -29,6 +29,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A streaming batch runs more distinct stages than the default cache of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Ticks compress so well that the default of 1 MB leaves most cores idle on a small batch.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

@@ -2,7 +2,6 @@
 
 import hashlib
 import math
-import re
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,7 @@ def read_tick_stream(spark: SparkSession, source: str, batch_cap: int | None = N
     configure(spark)
     if not source.startswith(KAFKA_SCHEME):
         # Spark streams a single file only if it is named by a pattern.
-        path = re.sub(r"\.parquet$", "[.]parquet", source)
+        path = f"{source[:-1]}[{source[-1]}]" if Location(spark, source).is_file() else source
         return stream_folder(spark, path, MESSAGE, batch_cap)
     servers, topic = _servers_and_topic(source)
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)

@@ -32,6 +32,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._target)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._target)
+
     def size(self) -> int:
         """Bytes in all files at or below this path."""
         return self._fs.getContentSummary(self._target).getLength()
