@@ -112,6 +112,17 @@ def test_comoving_symbols_among_many_thin_ones_with_weak_sectors_and_a_crowd_of_
     assert neighbour_recall(tuples(found), directions) >= 0.85
 
 
+def test_symbols_that_never_trade_on_the_same_day_are_neighbours_of_similarity_zero(spark):
+    rows = [
+        tick(0, 86400 * (s // 3) + 60 * minute, 100 + minute, symbol=f"S{s}")
+        for s in range(6)
+        for minute in range(16)
+    ]
+    found = tuples(nearest_symbols(direction_vectors(frame(spark, rows), 10), 5))
+    pairs = [(a, b) for a in range(6) for b in range(6) if a != b]
+    assert found == [(f"S{a}", f"S{b}", float(a // 3 == b // 3)) for a, b in pairs]
+
+
 def test_the_classifier_beats_size_and_never_sees_later_labels(spark, sample_tables):
     ticks, labels = (scan_table(spark, sample_tables, name) for name in ("ticks", "spoof_labels"))
     later = ticks.where(F.col("ts") >= HOLDOUT_START).select(F.col("id").alias("tick_id"))
@@ -159,6 +170,17 @@ def test_the_forecast_finds_each_symbols_level_despite_noise_and_bursts(spark):
     assert forecasts.where("NOT forecast BETWEEN 0 AND 1000").isEmpty()
 
 
+def test_the_forecast_learns_from_few_minutes_and_warns_without_any(spark, caplog):
+    rows = [tick(0, 60 * minute) for minute in range(-30, 10) for _ in range(2 + minute % 2 * 30)]
+    error, persistence = forecast_errors(forecast_activity(frame(spark, rows), at(0), at(8 * 60)))
+    assert error < 0.5 * persistence
+    assert not caplog.records
+
+    untrained = forecast_activity(frame(spark, rows), at(-30 * 60), at(0))
+    assert untrained.where("forecast <> total_ticks").isEmpty()
+    assert "no minutes to learn from" in caplog.text
+
+
 def test_the_forecast_beats_persistence_and_never_sees_later_ticks(spark, sample_tables):
     counts = """
         WITH minutes AS (

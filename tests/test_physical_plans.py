@@ -45,6 +45,7 @@ def test_no_cross_join_and_no_row_by_row_python(plan, name):
         ("size_zscore", 1),
         ("fill_candle_gaps", 1),
         ("metric_tiles", 1),
+        ("volume_series", 1),
         ("tick_domain_audit", 1),
     ],
 )
@@ -68,5 +69,21 @@ def test_filters_and_columns_reach_every_scan(plan, name, filters):
     assert "order_id" not in text
 
 
+@pytest.mark.parametrize("name", ["candle_series", "volume_series"])
+def test_a_chart_series_reads_the_candles_once(plan, name):
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan(name), re.MULTILINE)) == 1
+
+
+def test_candles_in_arrival_order_need_no_sort(plan):
+    text = plan("candles_by_arrival")
+    assert "HashAggregate" in text and "Sort" not in text
+
+
+def test_the_span_of_the_requests_reaches_every_tick_scan(plan):
+    scans = re.findall(r"ticks.parquet\]\nPushedFilters: (.*)", plan("answer_stats_requests"))
+    assert scans
+    assert all("GreaterThanOrEqual(ts," in s and "LessThanOrEqual(ts," in s for s in scans)
+
+
 def test_a_filter_on_validity_does_not_parse_the_body_again(plan):
     assert plan("decode_ticks").count("parseJson") == 1

@@ -1,5 +1,6 @@
 """Path-dependent results against plain loops, on histories that span many blocks."""
 
+import logging
 import math
 import random
 from collections import defaultdict
@@ -15,9 +16,10 @@ from tests.builders import candle, frame, price, records, tick, tuples
 from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_over
 from tickloom.jobs import all_jobs, research, sql
 from tickloom.operators.backtests import TrailingStop
+from tickloom.operators.closes import minute_closes, priced
 from tickloom.operators.crashes import Halts
 from tickloom.operators.order_book import order_book
-from tickloom.operators.walk_forward import Plan, portfolio, strategy_periods
+from tickloom.operators.walk_forward import Plan, close_to_close, portfolio, strategy_periods
 from tickloom.sources.datasets import scan_table
 
 
@@ -142,21 +144,42 @@ def replayed_book(ticks: list[dict]) -> tuple:
     return *top, top[0] and top[4] and top[4] - top[0]
 
 
-def test_the_order_book_equals_a_replay_tick_by_tick(spark):
-    rows = awkward.ticks(random.Random(4), 1200)
-    seen = defaultdict(list)
+def booked(rows: list[dict]):
+    """The ticks that reach the book, in order, each with the start of its ten seconds."""
     for row in sorted(rows, key=lambda row: (row["ts"], row["id"])):
         known = row["order_type"] in ("LIMIT", "MARKET", "CANCEL")
         if known and row["side"] in ("BUY", "SELL") and min(row["price"], row["size"]) > 0:
-            start = row["ts"].replace(second=row["ts"].second // 10 * 10, microsecond=0)
-            for step in range(1, 7):
-                seen[row["symbol"], start + timedelta(seconds=10 * step)].append(row)
+            yield row, row["ts"].replace(second=row["ts"].second // 10 * 10, microsecond=0)
+
+
+def test_the_order_book_equals_a_replay_tick_by_tick(spark):
+    rows = awkward.ticks(random.Random(4), 1200)
+    seen = defaultdict(list)
+    for (row, start), step in product(booked(rows), range(1, 7)):
+        seen[row["symbol"], start + timedelta(seconds=10 * step)].append(row)
 
     books = tuples(order_book(frame(spark, rows), step_sec=10, lifetime_sec=60))
     assert books == [(*snapshot, *replayed_book(seen[snapshot])) for snapshot in sorted(seen)]
     assert all(spread is None or spread > 0 for *_, spread in books)
 
 
+@pytest.mark.parametrize("rows_per_leg", [5, 10**6])
+def test_without_a_lifetime_the_book_equals_a_replay_of_the_whole_history(spark, rows_per_leg):
+    rows, history, seen = awkward.ticks(random.Random(4), 1200), defaultdict(list), {}
+    for row, start in booked(rows):
+        history[row["symbol"]].append(row)
+        seen[row["symbol"], start + timedelta(seconds=10)] = list(history[row["symbol"]])
+    books = tuples(order_book(frame(spark, rows), step_sec=10, rows_per_leg=rows_per_leg))
+    assert books == [(*snapshot, *replayed_book(seen[snapshot])) for snapshot in sorted(seen)]
+
+
+def test_untouched_orders_still_rest_hours_later(spark, tmp_path):
+    rows = [tick(1, 0, 99), tick(2, 1, 101, side="SELL"), tick(3, 5 * 3600, 90)]
+    source = awkward.write_tables(tmp_path, {"ticks": rows})
+    books = all_jobs()["rebuild_order_book"](spark, source)
+    assert tuples(books, "bid_depth", "best_bid", "best_ask") == [(10, 99, 101), (20, 99, 101)]
+
+
 def test_orders_rest_are_cancelled_are_taken_and_expire(spark):
     rows = [
         tick(1, 0, 99, 10),
@@ -179,36 +202,64 @@ def minute_ticks(symbol: str, changes: list[float]) -> list[dict]:
     return [tick(n, (n - 1) * 60, value, symbol=symbol) for n, value in enumerate(prices)]
 
 
+def traded_periods(spark, rows: list[dict], plan: Plan) -> list[dict]:
+    return records(portfolio(minute_closes(frame(spark, rows)), plan).orderBy("period_start"))
+
+
 def test_walk_forward_follows_a_trend_fades_a_zigzag_and_pays_costs(spark):
     rows = minute_ticks("TREND", [0.01] * 30) + minute_ticks("ZIGZAG", [0.02, -0.02] * 15)
     rows += minute_ticks("FLAT", [0.0] * 30)
     plan = Plan(lookbacks_min=[1], training_periods=1, cost_bps=10)
-    first, second, *_ = records(portfolio(frame(spark, rows), plan).orderBy("period_start"))
-    earned = (10 * 0.01 + 10 * (0.02 - 2 * 0.001)) / 3
+    first, second = traded_periods(spark, rows, plan)
+
+    def equity(minutes: int) -> float:
+        """Both pay one unit to enter, and the zigzag two more at every turn."""
+        return (1.009 * 1.01 ** (minutes - 1) + 1.019 * 1.018 ** (minutes - 1) + 1) / 3
+
     assert (first["symbols"], first["following"], first["fading"]) == (3, 1, 1)
-    assert first["period_return"] == pytest.approx(earned)
-    assert second["equity"] == pytest.approx(1 + 2 * earned)
+    assert first["period_return"] == pytest.approx(equity(10) - 1)
+    assert second["period_return"] == pytest.approx(equity(20) / equity(10) - 1)
+    assert second["equity"] == pytest.approx(equity(20))
+    assert second["holding_equity"] == pytest.approx((1.01**20 + (1.02 * 0.98) ** 10 + 1) / 3)
 
 
-def test_strategy_earnings_equal_trading_minute_by_minute(spark, awkward_tables):
-    plan, returns = Plan(), defaultdict(dict)
-    minutes = duckdb_over(awkward_tables).sql(sql.statement("minute_returns"))
-    for symbol, start, change in minutes.fetchall():
-        returns[symbol][int(start.timestamp()) // 60] = change
+def test_going_to_cash_pays_for_closing_the_position(spark):
+    rows = minute_ticks("AAA", [0.01] * 3 + [0.001, -0.001, 0.001] + [0.05] * 3)
+    plan = Plan(lookbacks_min=[1], period_min=3, training_periods=1, cost_bps=10)
+    following, in_cash = traded_periods(spark, rows, plan)
+    assert (following["following"], following["turnover"]) == (1, 3)
+    assert (in_cash["following"], in_cash["fading"], in_cash["turnover"]) == (0, 0, 1)
+    assert in_cash["period_return"] == pytest.approx(-0.001)
+
+
+def test_a_crash_counts_in_full_across_a_silence_but_a_typing_error_does_not(
+    spark, tmp_path, caplog
+):
+    caplog.set_level(logging.INFO, "tickloom")
+    closes = dict.fromkeys(range(25), 100) | {19: 1000} | dict.fromkeys(range(300, 305), 50)
+    rows = [tick(minute, 60 * minute, close) for minute, close in closes.items()]
+    periods = research.backtest_walk_forward(spark, awkward.write_tables(tmp_path, {"ticks": rows}))
+    held = [equity for _, equity in tuples(periods, "period_start", "holding_equity")]
+    assert held == pytest.approx([1, 1, 0.5])
+    assert "skipping 1 mistyped closes" in caplog.text
 
+
+def test_strategy_earnings_equal_trading_minute_by_minute(spark, awkward_tables):
+    plan, closes = Plan(), minute_closes(priced(scan_table(spark, awkward_tables, "ticks")))
     expected = defaultdict(float)
-    for symbol, lookback, style in product(returns, plan.lookbacks_min, (1, -1)):
-        held = {}
-        for minute, change in sorted(returns[symbol].items()):
-            past = [returns[symbol].get(minute - back, 0) for back in range(1, lookback + 1)]
-            trend = round(math.prod(1 + earlier for earlier in past) - 1, 8)
-            held[minute] = style * ((trend > 0) - (trend < 0))
-            cost = abs(held[minute] - held.get(minute - 1, 0)) * plan.cost_bps / 1e4
-            earned = held[minute] * min(max(change, -plan.max_move), plan.max_move)
-            expected[symbol, minute // plan.period_min, lookback, style] += earned - cost
+    for symbol, rows in groupby(tuples(closes), lambda row: row[0]):
+        _, minutes, prices = zip(*rows, strict=True)
+        for lookback, style in product(plan.lookbacks_min, (1, -1)):
+            held = 0
+            for now in range(1, len(prices)):
+                trend = prices[now - 1] - prices[now - 1 - lookback] if now > lookback else 0
+                before, held = held, style * math.copysign(bool(trend), trend)
+                earned = held * float(prices[now] / prices[now - 1] - 1)
+                cost = abs(held - before) * plan.cost_bps / 1e4
+                expected[symbol, minutes[now] // plan.period_min, lookback, style] += earned - cost
 
-    results = strategy_periods(scan_table(spark, awkward_tables, "ticks"), plan)
-    assert {row[:4]: float(row[4]) for row in tuples(results)} == pytest.approx(expected, abs=1e-9)
+    results = tuples(strategy_periods(close_to_close(closes, plan), plan))
+    assert {row[:4]: float(row[4]) for row in results} == pytest.approx(expected, 1e-12, 1e-9)
 
 
 def test_walk_forward_never_sees_the_period_it_trades(spark):
@@ -219,7 +270,7 @@ def test_walk_forward_never_sees_the_period_it_trades(spark):
         rows = []
         for symbol, changes in past.items():
             rows += minute_ticks(symbol, changes + [rng.gauss(0, 0.03) for _ in range(10)])
-        return records(portfolio(frame(spark, rows), Plan()).orderBy("period_start"))
+        return traded_periods(spark, rows, Plan())
 
     one, other = run(), run()
     assert one[:3] == other[:3]

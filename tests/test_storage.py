@@ -8,18 +8,20 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tests import awkward
 from tests.builders import at, candle, frame, price, records, tick, tuples
 from tickloom.jobs import storage
 from tickloom.jobs.candles import candles_by_event_time, rollup_candles
+from tickloom.jobs.publishing import feed_file_round_trip
 from tickloom.jobs.surveillance import spoofing_alerts
 from tickloom.operators.candles import Order, build_candles, plain_candles
 from tickloom.operators.quality import first_copies
-from tickloom.schemas import STORED_CANDLE, TICK
+from tickloom.schemas import LONG, STORED_CANDLE, TICK, TIME, record
 from tickloom.sources import files, table, upkeep
 from tickloom.sources.database import DatabaseStore, configured_database
-from tickloom.sources.datasets import scan_table
+from tickloom.sources.datasets import read_table, scan_table
 from tickloom.sources.store import CANDLE_LAYOUT, ConstraintError, FolderStore, table_counts
-from tickloom.sources.table import Layout, Load, Table, newest_by
+from tickloom.sources.table import Fold, Layout, Load, Table, newest_by
 
 HOURLY = Layout(TICK, "ts")
 
@@ -88,6 +90,28 @@ def test_frequent_appends_are_packed_together(spark, root, monkeypatch):
     assert len(ticks.version().names()) == 3
 
 
+def test_a_fold_combines_appends_when_read_packed_and_compacted(spark, root, monkeypatch):
+    monkeypatch.setattr(table, "APPENDS_PER_PACK", 2)
+    layout = Layout(record(ts=TIME, n=LONG), "ts", fold=Fold({"n": "sum(n)"}, keep="n <> 0"))
+    counters = Table(root, layout)
+    for changes in [{0: 5, 1: 1, 3600: 9}, {0: 2}, {1: -1}, {0: 1}, {2: 4}]:
+        rows = [{"ts": at(second), "n": n} for second, n in changes.items()]
+        counters.append(frame(spark, rows, layout.schema))
+    expected = [(at(0), 8), (at(2), 4), (at(3600), 9)]
+    assert tuples(read_table(spark, root.path)) == expected
+    upkeep.compact(counters)
+    assert tuples(counters.read_folders(counters.version().names())) == expected
+
+
+def test_reading_around_rows_pushes_their_times_into_the_scan(spark, root, capsys):
+    ticks = Table(root, HOURLY)
+    ticks.append(frame(spark, [tick(s, s) for s in (-6, -3, 2, 8, 900, 7200, 86400)]))
+    near = ticks.read_around(frame(spark, [tick(0, 2), tick(0, 86405)]), reach_sec=5)
+    assert tuples(near, "id") == [(-3,), (2,), (86400,)]
+    near.explain("formatted")
+    assert "GreaterThanOrEqual(ts," in capsys.readouterr().out
+
+
 def test_a_folder_with_another_table_is_refused(root):
     Table(root, HOURLY)
     with pytest.raises(ValueError, match="different table"):
@@ -130,6 +154,13 @@ def test_a_half_written_database_load_is_completed(spark, database):
     assert records(scan_table(spark, database.url, "ticks").orderBy("id")) == rows
 
 
+def test_the_database_refuses_another_tick_under_a_taken_id(spark, database):
+    store = DatabaseStore(database)
+    store.append_ticks(frame(spark, [tick(1, 0, 10)]), Load("first"))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        store.append_ticks(frame(spark, [tick(1, 0, 20)]), Load("second"))
+
+
 def test_the_database_refuses_nulls(spark, database):
     with pytest.raises(Py4JJavaError, match="NULL"):
         DatabaseStore(database).append_ticks(frame(spark, [tick(1, 0, size=None)]), Load("feed"))
@@ -147,7 +178,7 @@ def test_an_import_is_refused_whole(spark, root, rows, problem):
     store = FolderStore(root)
     store.import_ticks(frame(spark, [tick(1, 0)]))
     with pytest.raises(ConstraintError, match=problem):
-        store.import_ticks(frame(spark, rows), Load("second"))
+        store.import_ticks(frame(spark, rows))
     assert ids(store.ticks) == [1]
 
 
@@ -171,6 +202,57 @@ def test_running_a_job_again_changes_nothing(spark, awkward_tables, root, job):
     assert tuples(job(spark, awkward_tables, target=root.path)) == first
 
 
+@pytest.fixture
+def two_loads(tmp_path_factory) -> list[str]:
+    """The second load's tick in the shared second is the earlier one by batch, time and id."""
+    loads = [tick(8, 0.9, 10, batch=5), tick(9, 1, 11, batch=5)], [tick(1, 0.1, 20), tick(2, 2, 21)]
+    contents = [{"ticks": ticks, "stored_candles": [candle(-1, 7)]} for ticks in loads]
+    return [awkward.write_tables(tmp_path_factory.mktemp("load"), tables) for tables in contents]
+
+
+def test_a_second_load_counts_once_and_as_the_later_one(spark, root, two_loads, caplog):
+    for source in (*two_loads, two_loads[1]):
+        merged = storage.upsert_candles(spark, source, target=root.path)
+    assert tuples(merged, "ts_bucket", "open", "close", "volume", "action") == [
+        (at(-1), price(7), price(7), 10, "kept"),
+        (at(0), price(10), price(20), 20, "updated"),
+        (at(1), price(11), price(11), 10, "kept"),
+        (at(2), price(21), price(21), 10, "inserted"),
+    ]
+    assert "already has load 0 of bulk-2-" in caplog.text
+
+    store, polled = FolderStore(root), frame(spark, [tick(0, 0, 30, batch=-1)])
+    store.upsert_candles(build_candles(polled, Order.BATCH_EVENT_TIME), Load("feed"))
+    assert tuples(store.read_candles(), "ts_bucket", "open", "close")[1][1:] == (10, 30)
+
+
+def test_the_health_check_takes_a_second_load_once(spark, root, two_loads):
+    for source in (*two_loads, two_loads[1]):
+        counts = storage.store_health_check(spark, source, target=root.path)
+    assert tuples(counts) == [("candles_1s", 1), ("ticks", 4)]
+
+
+def test_both_database_tables_take_a_second_load_once(spark, database, two_loads):
+    for source in (*two_loads, two_loads[1]):
+        summary = storage.load_database_tables(spark, source, target=database.url)
+    assert tuples(summary) == [("AAA", 4, 4, 50, price(21))]
+
+
+def test_alerts_are_replaced_only_on_the_ticks_that_were_scored(spark, root, tmp_path_factory):
+    days = []
+    for day in (0, 1):
+        cancels = [tick(3 * day + n, 86400 * day, kind="CANCEL") for n in range(3)]
+        days.append(awkward.write_tables(tmp_path_factory.mktemp("day"), {"ticks": cancels}))
+    assert [spoofing_alerts(spark, day, target=root.path).count() for day in days] == [3, 6]
+    stricter = spoofing_alerts(spark, days[1], target=root.path, min_cancels=4)
+    assert tuples(stricter, "id") == [(0,), (1,), (2,)]
+
+
+def test_a_target_can_take_several_archives(spark, root, two_loads):
+    archives = [feed_file_round_trip(spark, source, target=root.path) for source in two_loads]
+    assert [tuples(archive, "price") for archive in archives] == [[(10,), (11,)], [(20,), (21,)]]
+
+
 def test_each_width_of_bars_can_be_read_alone(spark, awkward_tables, root):
     bars = rollup_candles(spark, awkward_tables, target=root.path)
     assert tuples(Table.open(root / "bars").read([60])) == tuples(bars.where("width_sec = 60"))

@@ -9,19 +9,28 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import arrow_table, at, frame, message, price, records, tick, tuples
 from tests.comparison import assert_matches_sql, duckdb_over
 from tickloom.jobs import all_jobs, live, sql
-from tickloom.operators.candles import build_candles
+from tickloom.operators.candles import Order, build_candles
 from tickloom.schemas import MESSAGE, TICK
+from tickloom.sources import table
+from tickloom.sources.database import DatabaseStore, configured_database
 from tickloom.sources.datasets import scan_table
 from tickloom.sources.feed import replay, stream_folder
 from tickloom.sources.store import FolderStore
 from tickloom.sources.table import Load, Table
-from tickloom.streaming.boards import ActivitySessions, BoundedCandles, HeavySymbols, PriceBoard
+from tickloom.streaming.boards import (
+    ActivitySessions,
+    BoundedCandles,
+    CancelRatios,
+    HeavySymbols,
+    PriceBoard,
+)
 from tickloom.streaming.consumer import Consumer
-from tickloom.streaming.live_dashboard import LiveDashboard
+from tickloom.streaming.live_dashboard import LiveDashboard, Snapshot
 from tickloom.streaming.surveillance import PayoffTrades, SizeAlerts, SpoofingAlerts
 
 
@@ -62,6 +71,59 @@ def test_a_consumer_without_its_progress_refuses_a_used_store(root, deliver):
         deliver(Consumer(root / "second", store=first.store), [], MESSAGE)
 
 
+def test_a_consumer_refuses_an_order_that_its_store_is_not_in(spark, root, deliver):
+    deliver(Consumer(root, Order.ARRIVAL), [message(tick(1, 0))], MESSAGE)
+    with pytest.raises(ValueError, match="in arrival order, not event_time"):
+        deliver(Consumer(root, Order.EVENT_TIME), [], MESSAGE)
+    with configured_database(spark) as database, pytest.raises(ValueError, match="can't keep"):
+        Consumer(root, Order.EVENT_TIME, DatabaseStore(database))
+
+
+def test_a_large_file_is_cut_into_capped_batches_that_survive_a_new_cap(root, deliver):
+    def stop_in_second_batch(written: str, load: Load) -> None:
+        if load.number == 1:
+            raise InterruptedError
+
+    waiting = [message(tick(7 * n, 0, n + 1, batch=None)) for n in range(11)]
+    with pytest.raises(StreamingQueryException):
+        deliver(Consumer(root, batch_cap=3, after_write=stop_in_second_batch), waiting[:8], MESSAGE)
+    consumer = Consumer(root, batch_cap=2)
+    deliver(consumer, waiting[8:], MESSAGE)
+
+    polls = [poll for _, poll in tuples(consumer.store.read_ticks(), "id", "batch_id")]
+    assert polls == [0, 0, 0, 1, 1, 1, 2, 2, 3, 3, 4]
+    assert tuples(consumer.store.read_candles(), "open", "close", "tick_count") == [(1, 11, 11)]
+
+
+def rows_on_disk(written: Table) -> int:
+    files = Path(written.root.path).rglob("*.parquet")
+    return sum(pq.ParquetFile(file).metadata.num_rows for file in files)
+
+
+def test_a_batch_writes_its_own_candles_however_full_the_hour_is(spark, root, monkeypatch):
+    monkeypatch.setattr(table, "APPENDS_PER_PACK", 10)
+    store, totals = FolderStore(root), [0]
+    for number in range(30):
+        ticks = frame(spark, [tick(2 * number, 0), tick(2 * number + 1, number + 1)])
+        store.upsert_candles(build_candles(ticks), Load("feed", number))
+        totals.append(rows_on_disk(store.candles))
+    written = [after - before for before, after in itertools.pairwise(totals)]
+    assert written == ([2] * 9 + [2 + 11]) * 3
+    assert tuples(store.read_candles(), "tick_count") == [(1,)] * 30 + [(30,)]
+
+
+def test_a_batch_writes_only_the_windows_and_findings_that_it_changes(spark, root):
+    ratios, payoffs = CancelRatios(root), PayoffTrades(root)
+    for number in range(4):
+        trade = tick(2 * number, 7 * number, kind="MARKET")
+        batch = frame(spark, [trade, tick(2 * number + 1, 7 * number, 100, 500, "CANCEL", "SELL")])
+        batch = batch.withColumn("ts", F.col("ts") + F.make_dt_interval(secs=F.col("id") % 2))
+        for service in (ratios, payoffs):
+            service.write(service.prepare(batch), Load(service.name, number))
+    assert rows_on_disk(ratios.windows) == ratios.result().count() == 4 * 6
+    assert rows_on_disk(payoffs.revision.findings) == payoffs.result().count() == 4
+
+
 def test_the_recovery_drill_stores_each_message_once(spark, awkward_tables, root, monkeypatch):
     write, attempts = Consumer.write, []
 
@@ -92,10 +154,10 @@ def test_a_crash_after_each_write_of_a_batch_changes_nothing(
 ):
     commit, crashes = Table.commit, []
 
-    def commit_and_crash(table, staged, retired=(), load=None):
-        version = commit(table, staged, retired, load)
+    def commit_and_crash(written, staged, retired=(), load=None):
+        version = commit(written, staged, retired, load)
         if staged and load.number == 1:
-            crashes.append(table.root.name)
+            crashes.append(written.root.name)
             raise InterruptedError
         return version
 
@@ -125,6 +187,7 @@ def test_an_ordered_replay_delivers_consecutive_ranges(spark, awkward_tables, ro
     progress = (root / "progress").path
     stream.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()
     assert len(batches) == 7
+    assert len(set(map(len, batches[:-1]))) == 1
     assert sum(batches, []) == tuples(scan_table(spark, awkward_tables, "ticks"), "id")
 
 
@@ -134,7 +197,7 @@ def test_a_replay_is_not_mistaken_for_another(spark, awkward_tables, empty_table
         replay(spark, empty_tables, "ticks", root)
 
 
-def test_bounded_candles_appear_at_once_are_revised_and_then_forgotten(root, deliver):
+def test_bounded_candles_appear_at_once_are_revised_and_then_forgotten(root, deliver, caplog):
     service = BoundedCandles(root)
     deliver(service, [tick(1, 0.5, size=10)])
     assert tuples(service.result(), "ts_bucket", "volume") == [(at(0), 10)]
@@ -144,6 +207,8 @@ def test_bounded_candles_appear_at_once_are_revised_and_then_forgotten(root, del
     expected = [(at(0), 40), (at(10), 20), (at(60), 40)]
     assert tuples(service.result(), "ts_bucket", "volume") == expected
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    service.report_drops()
+    assert "late ticks of 1 candles dropped" in caplog.text
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
@@ -203,6 +268,14 @@ def test_a_repeated_batch_is_not_judged_against_its_own_sizes(spark, root):
     assert service.result().isEmpty()
 
 
+def test_size_alerts_refuse_a_batch_that_goes_back_in_a_symbols_ids(spark, root):
+    service = SizeAlerts(root)
+    for number, row in enumerate([tick(5, 0), tick(4, 0, symbol="BBB")]):
+        service.write(frame(spark, [row]), Load(service.name, number))
+    with pytest.raises(ValueError, match="id 3 of 'AAA' arrived after id 5"):
+        service.write(frame(spark, [tick(3, 0)]), Load(service.name, 2))
+
+
 @pytest.mark.parametrize("step", [1, -1])
 def test_a_payoff_is_found_whichever_tick_arrives_first(root, deliver, step):
     service = PayoffTrades(root)
@@ -251,12 +324,24 @@ def test_the_timer_moves_the_lookback_without_ticks_and_outlives_a_failure(
     timer.stop()
 
     assert "the store is unreachable" in caplog.text
-    assert tuples(dashboard.statistics.read(), "as_of", "total_ticks") == [(at(61), 1)]
-    assert tuples(dashboard.series.read(), "as_of", "ts_bucket") == [(at(61), at(30))]
+    shown = Snapshot.of(dashboard.published.read())
+    assert tuples(shown.statistics, "as_of", "total_ticks") == [(at(61), 1)]
+    assert tuples(shown.tiles) == [(at(61), "AAA", "1", "1", "0", "0", "0.0%")]
+    assert tuples(shown.series, "as_of", "ts_bucket") == [(at(61), at(30))]
+
+
+def test_a_refresh_that_fails_at_the_last_moment_leaves_all_parts_at_one_time(
+    dashboard, monkeypatch
+):
+    assert dashboard.refresh(at(60))
+    monkeypatch.setattr(dashboard.published, "commit", None)
+    assert not dashboard.refresh(at(61))
+    shown = Snapshot.of(dashboard.published.read())
+    assert [set(tuples(part, "as_of")) for part in shown] == [{(at(60),)}] * 3
 
 
 def test_the_dashboard_empties_once_all_ticks_have_left_the_lookback(dashboard):
     assert dashboard.refresh(at(60)) and dashboard.refresh(at(91))
-    assert dashboard.statistics.is_empty() and dashboard.series.is_empty()
+    assert dashboard.published.is_empty()
     with pytest.raises(ValueError, match="1 to 10"):
         dashboard.start(refresh_sec=11)

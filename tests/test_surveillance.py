@@ -9,6 +9,7 @@ from tests.builders import frame, tick, tuples
 from tests.comparison import assert_matches_sql
 from tickloom.jobs import sql
 from tickloom.jobs.surveillance import coordinated_symbol_groups
+from tickloom.operators import coordination
 from tickloom.operators.alerts import Rules, alerts, cancel_to_fill, size_zscore
 from tickloom.operators.size_baseline import robust_baseline
 from tickloom.sources.datasets import scan_table
@@ -52,11 +53,15 @@ def test_distributed_passes_strip_the_same_outliers(spark, awkward_tables, sizes
     assert_matches_sql(result, awkward_tables, sql.statement("robust_size_baseline"))
 
 
-def test_groups_of_chains_twins_and_bystanders_of_market_wide_waves(spark, tmp_path):
+def test_groups_of_chains_twins_and_bystanders_of_market_wide_waves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(coordination, "PATTERNS_PER_TILE", 4)
     rng = random.Random(9)
     windows = {f"chain{rng.random()}": range(3 * n, 3 * n + 6) for n in range(40)}
     windows |= {f"twin{n}": range(200, 204) for n in range(5)}
     windows |= {f"pair{n}": range(300, 302) for n in range(2)}
+    for number, common in enumerate([range(200, 204)] * 3 + [range(310, 313)] * 3):
+        private = range(1000 + 10 * number, 1008 + 10 * number)
+        windows[f"unlinked_twin{number}"] = [*common, *private]
     for number in range(150):
         own = rng.sample(range(400, 460), rng.randint(0, 14))
         windows[f"bystander{number}"] = [*own, 500, 501]
@@ -66,4 +71,20 @@ def test_groups_of_chains_twins_and_bystanders_of_market_wide_waves(spark, tmp_p
 
     groups = coordinated_symbol_groups(spark, source)
     assert_matches_sql(groups, source, sql.statement("coordinated_symbol_groups"))
-    assert {(1,), (5,), (40,)} <= set(tuples(groups, "group_size"))
+    assert {(1,), (8,), (40,)} <= set(tuples(groups, "group_size"))
+
+
+def test_a_crowd_that_differs_only_in_private_windows_is_grouped_without_pairs(spark, monkeypatch):
+    connect, edges = coordination.smallest_connected, []
+
+    def counted(links):
+        edges.append(links.count())
+        return connect(links)
+
+    monkeypatch.setattr(coordination, "smallest_connected", counted)
+    marks = [(f"S{n:05}", window) for n in range(20_000) for window in (0, 1, 2, n + 3)]
+    rows = [tick(0, 5 * window, size=500, kind="CANCEL", symbol=s) for s, window in marks]
+    groups = coordination.coordinated_groups(frame(spark, rows), 5, 3, 25)
+    alike = groups.groupBy(*groups.columns[1:]).count()
+    assert tuples(alike) == [(4, 19_999, "S00000", 20_000, 20_000)]
+    assert edges == [0]

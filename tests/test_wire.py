@@ -40,6 +40,10 @@ ACCEPTED = [
     (body(TICK, price="-100.00005"), {"price": price(-100.0001)}),
     (body(TICK, price="1.0000005E2"), {"price": price(100.0001)}),
     (body(TICK, price="1.00004" + "9" * 50), {"price": price(1)}),
+    (
+        body(TICK, symbol='"1e1234"', price="100.00004" + "9" * 40, order_id='"\\u1e12345"'),
+        {"symbol": "1e1234", "price": price(100), "order_id": "\u1e12345"},
+    ),
     (body(TICK, price="1e-999999999"), {"price": price(0)}),
     (b'{"price":1e99999999,' + body(TICK, price="1e2")[1:], {"price": price(100)}),
     (body(TICK, price="99999999.99994"), {"price": price("99999999.9999")}),

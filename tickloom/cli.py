@@ -27,7 +27,7 @@ from tickloom.streaming.consumer import Consumer, PollMetrics
 from tickloom.streaming.live_dashboard import DEFAULT_REFRESH, LiveDashboard
 from tickloom.streaming.redelivery import FirstDeliveries
 
-# By default a service takes up to this many files or messages, every so many seconds.
+# By default a batch has up to this many messages, every so many seconds.
 BATCH_CAP = 1000
 BATCH_INTERVAL_SEC = 2.0
 
@@ -58,10 +58,12 @@ def consume(
     """Store the ticks of a live feed and keep their candles current.
 
     The source is a feed folder or kafka://servers/topic. Progress and rejects go to the target
-    folder, and so do ticks and candles unless a JDBC database is given. The batch cap counts files
-    of a folder or messages of a topic. With --once, the consumer stops when it has caught up.
+    folder, and so do ticks and candles unless a JDBC database is given. No batch has more messages
+    than the cap, however large the feed's files. With --once, the consumer stops when it has
+    caught up.
     """
-    consumer = Consumer(Location(spark, target), order, open_store(spark, database or target))
+    store = open_store(spark, database or target)
+    consumer = Consumer(Location(spark, target), order, store, batch_cap)
     feed = read_tick_stream(spark, source, batch_cap)
     return consumer.start(feed, None if once else interval_sec)
 
@@ -76,7 +78,10 @@ def watch(
     interval_sec: float = BATCH_INTERVAL_SEC,
     once: bool = False,
 ) -> StreamingQuery:
-    """Run one of the other live services on a feed folder or kafka://servers/topic."""
+    """Run one of the other live services on a feed folder or kafka://servers/topic.
+
+    Here the batch cap counts the files of a folder, or the messages of a topic.
+    """
     kind, feed = _SERVICES[service], read_tick_stream(spark, source, batch_cap)
     stream = feed if kind in _MESSAGE_SERVICES else decode_ticks(feed)
     return kind(Location(spark, target)).start(stream, None if once else interval_sec)

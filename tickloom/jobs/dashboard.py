@@ -15,7 +15,7 @@ from tickloom.sources.feed import REPLAY_BATCHES, replay
 from tickloom.sources.files import target_folder
 from tickloom.sources.store import FolderStore
 from tickloom.sources.table import publish
-from tickloom.streaming.live_dashboard import DEFAULT_REFRESH, LiveDashboard, TickRecorder
+from tickloom.streaming.live_dashboard import DEFAULT_REFRESH, LiveDashboard, Snapshot, TickRecorder
 
 
 def tick_stats(
@@ -124,17 +124,15 @@ def live_dashboard_refresh(
     """Play the ticks back under the live dashboard, and return its snapshots after the feed ends.
 
     The clock is the recording's, not the wall's: it stands one refresh before ``feed_end`` while
-    the ticks stream in, and then moves on by ``refresh_sec`` at a time.
+    the ticks stream in, and then moves on by ``refresh_sec`` with each beat of the timer.
     """
     store = FolderStore(target_folder(spark, target, "live"))
     board = LiveDashboard(store, store.root, lookback_min, keep_history=True)
     feed_end, step = as_utc(feed_end), timedelta(seconds=refresh_sec)
     recorder = TickRecorder(store, after_batch=lambda: board.refresh(feed_end - step))
     recorder.catch_up(replay(spark, source, "ticks", store.root, batches))
-    for beat in range(silent_refreshes):
-        if not board.refresh(feed_end + beat * step):
-            raise RuntimeError("a refresh after the end of the feed failed; see the log")
-    return board.statistics.read_since(feed_end)
+    board.play(feed_end + beat * step for beat in range(silent_refreshes))
+    return Snapshot.of(board.published.read_since(feed_end)).statistics
 
 
 def answer_stats_requests(spark: SparkSession, source: str) -> DataFrame:

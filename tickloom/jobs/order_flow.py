@@ -57,9 +57,12 @@ def quoted_depth(spark: SparkSession, source: str, *, levels: int = 5) -> DataFr
 
 
 def rebuild_order_book(
-    spark: SparkSession, source: str, *, step_sec: int = 10, lifetime_sec: int = 60
+    spark: SparkSession, source: str, *, step_sec: int = 10, lifetime_sec: int | None = None
 ) -> DataFrame:
-    """Snapshots of each symbol's resting orders: best bid, best ask, spread and depth."""
+    """Snapshots of each symbol's resting orders: best bid, best ask, spread and depth.
+
+    Orders rest until they are cancelled, taken or crossed, or at most for ``lifetime_sec``.
+    """
     return order_book.order_book(scan_table(spark, source, "ticks"), step_sec, lifetime_sec)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import outbox
+from tickloom.operators.filters import as_utc
 from tickloom.sources.archive import export_ticks, read_archive
 from tickloom.sources.datasets import scan_table
 from tickloom.sources.feed import append_to_feed, send_to_kafka
@@ -53,7 +54,10 @@ def reconcile_outbox(spark: SparkSession, source: str) -> DataFrame:
 def feed_file_round_trip(
     spark: SparkSession, source: str, *, target: str | None = None
 ) -> DataFrame:
-    """Archive the stored ticks as JSON lines, and return what the archive gives back."""
-    archive = target_folder(spark, target, "archive") / "archive"
+    """Archive the stored ticks as JSON lines, and return what the archive gives back.
+
+    Every run writes a new archive below ``target`` and leaves earlier ones as they are.
+    """
+    archive = target_folder(spark, target, "archive").new_folder(f"archive-{as_utc(None):%Y%m%d}")
     export_ticks(scan_table(spark, source, "ticks"), archive)
     return read_archive(archive)

@@ -1,13 +1,18 @@
 """Jobs on price history: indicators, sudden falls, the market as a whole, and backtests."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models.neighbours import direction_vectors, nearest_symbols
 from tickloom.operators import backtests, crashes, indicators, market, walk_forward
+from tickloom.operators.closes import minute_closes, priced, with_spikes
 from tickloom.operators.walk_forward import Plan
 from tickloom.sources.datasets import scan_table
+from tickloom.sources.files import materialize
+
+log = logging.getLogger(__name__)
 
 
 def volume_bars(spark: SparkSession, source: str, *, bar_volume: int = 10_000) -> DataFrame:
@@ -114,7 +119,17 @@ def backtest_walk_forward(
     period_min: int = Plan.period_min,
     training_periods: int = Plan.training_periods,
     cost_bps: float = Plan.cost_bps,
+    spike_factor: float = 5.0,
 ) -> DataFrame:
-    """Backtest a portfolio whose strategies are chosen on a rolling past and traded unseen."""
+    """Backtest a portfolio whose strategies are chosen on a rolling past and traded unseen.
+
+    Closes that are ``spike_factor`` times off those around them are taken for typing errors, and
+    their number is logged. They are skipped, so the move across them still counts. 0 keeps all.
+    """
+    closes = materialize(minute_closes(priced(scan_table(spark, source, "ticks"))), "closes")
+    if spike_factor:
+        closes = materialize(with_spikes(closes, spike_factor), "closes")
+        log.info("skipping %d mistyped closes", closes.where("is_spike").count())
+        closes = closes.where("NOT is_spike")
     plan = Plan(lookbacks_min, period_min, training_periods, cost_bps)
-    return walk_forward.portfolio(scan_table(spark, source, "ticks"), plan)
+    return walk_forward.portfolio(closes, plan)

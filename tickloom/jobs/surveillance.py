@@ -41,10 +41,18 @@ def spoofing_alerts(
     min_cancels: int = Rules.min_cancels,
     min_zscore: float = Rules.min_zscore,
 ) -> DataFrame:
-    """Write the ticks that either rule flags to the alerts table, in place of an earlier run's."""
+    """Write the ticks that either rule flags to the alerts table, and return that table.
+
+    Earlier alerts on the same ticks are replaced. Those on other ticks stay.
+    """
     table = Table(target_folder(spark, target, "alerts") / "alerts", ALERT_LAYOUT)
-    rules = Rules(min_ratio, min_cancels, min_zscore)
-    table.replace(alerts.alerts(scan_table(spark, source, "ticks"), rules))
+    ticks = scan_table(spark, source, "ticks")
+    found, hours = alerts.alerts(ticks, Rules(min_ratio, min_cancels, min_zscore)), None
+    if not table.is_empty():
+        hours = table.count_by_period(ticks)
+        others = table.read(hours).join(ticks, ["id", "ts", "symbol"], "left_anti")
+        found = found.unionByName(others)
+    table.replace(found, periods=hours)
     return table.read()
 
 

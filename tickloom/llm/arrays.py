@@ -77,6 +77,10 @@ class Lists(NamedTuple):
         """The place of each value in its own list."""
         return ranges(0, self.sizes())
 
+    def heads(self, sizes: np.ndarray) -> "Lists":
+        """The first ``sizes[i]`` values of each list."""
+        return Lists(self.values[ranges(self.bounds[:-1], sizes)], bounds_of(sizes))
+
     def where(self, kept: np.ndarray) -> "Lists":
         return Lists(self.values[kept], bounds_of(self.total(kept)))
 
@@ -107,20 +111,25 @@ class Lists(NamedTuple):
         return np.bincount(codes)[codes]
 
     def shingles(self, width: int, keep_short: bool = False) -> "Lists":
-        """A hash for every ``width`` consecutive hashes of a list, in order.
+        """A hash for every ``width`` consecutive hashes of a list, in order."""
+        sums = self.window_sums(width, keep_short, _GOLDEN)
+        return Lists(mix(sums.values), sums.bounds)
+
+    def window_sums(self, width: int, keep_short: bool = False, base: int = 1) -> "Lists":
+        """Every ``width`` consecutive values of a list, added up as digits to that ``base``.
 
-        With ``keep_short``, a shorter list that is not empty has one shingle: all of itself.
+        With ``keep_short``, a shorter list that is not empty has one window: all of itself.
         """
         sizes = self.sizes()
         counts = np.maximum(sizes - width + 1, (sizes > 0) & keep_short)
         spaced = self.bounds + np.arange(len(self.bounds)) * width
         padded = np.zeros(spaced[-1] + width, np.uint64)
         padded[ranges(spaced[:-1], sizes)] = self.values
-        hashes = padded[:-width].copy()
+        sums = padded[:-width].copy()
         for step in range(1, width):
-            hashes *= _GOLDEN
-            hashes += padded[step : step - width]
-        return Lists(mix(hashes[ranges(spaced[:-1], counts)]), bounds_of(counts))
+            sums *= base
+            sums += padded[step : step - width]
+        return Lists(sums, spaced).heads(counts)
 
 
 class Texts:

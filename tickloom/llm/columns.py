@@ -37,12 +37,13 @@ def row_key(row_id: Column | str, *content: Column | str) -> Column:
     return F.struct(row_id.alias("id"), F.xxhash64(*map(or_empty, content)).alias("content"))
 
 
-def chunks(batch: pa.RecordBatch, column: str, size: int = CHUNK_BYTES) -> Batches:
+def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Batches:
     """Slices of whole rows with about ``size`` bytes in a string column that has no nulls."""
-    ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
-    for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
-        yield batch.slice(start, end - start)
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // size)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+            yield batch.slice(start, end - start)
 
 
 def text_function(
@@ -55,7 +56,7 @@ def text_function(
 
     def by_chunk(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(columns), names=list(map(str, range(len(columns)))))
-        return pa.concat_arrays([function(*chunk.columns) for chunk in chunks(batch, "0", size)])
+        return pa.concat_arrays([function(*chunk.columns) for chunk in chunks([batch], "0", size)])
 
     send_code_with_tasks()
     udf = F.arrow_udf(by_chunk, result_type)

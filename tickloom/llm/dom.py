@@ -10,10 +10,9 @@ MAX_DEPTH = 100
 
 # HTML elements, by the part that they play.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE = HEADINGS | frozenset(
-    "address blockquote caption dd dl dt figcaption figure li ol p pre summary table tbody td "
-    "tfoot th thead tr ul".split()
-)
+_TABLE = frozenset("caption table tbody td tfoot th thead tr".split())
+_TEXT = frozenset("address blockquote dd dl dt figcaption figure li ol p pre summary ul".split())
+PROSE = HEADINGS | _TABLE | _TEXT
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _BLOCKS = PROSE | _FURNITURE | frozenset("article center details div fieldset main section".split())
 _UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
@@ -49,10 +48,10 @@ _WORD = re.compile("[a-z]+")
 
 
 class Block(NamedTuple):
-    """A stretch of text between block boundaries, and how much of it is in links."""
+    """A stretch of text between block boundaries, and its number of characters outside links."""
 
     text: str
-    linked: int
+    unlinked: int
 
 
 class Element:
@@ -65,12 +64,14 @@ class Element:
         self.children: list[Element | Block] = []
         self.furniture = tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(names)
 
+    def inner(self) -> list["Element"]:
+        return [child for child in self.children if type(child) is Element]
+
     def elements(self) -> Iterator["Element"]:
         """This element and all below it, in page order."""
         yield self
-        for child in self.children:
-            if type(child) is Element:
-                yield from child.elements()
+        for child in self.inner():
+            yield from child.elements()
 
     def blocks(self) -> Iterator[Block]:
         for child in self.children:
@@ -80,11 +81,17 @@ class Element:
                 yield child
 
     def unlinked_chars(self) -> int:
-        return sum(len(block.text) - block.linked for block in self.blocks())
+        return sum(block.unlinked for block in self.blocks())
 
     def holds(self, *tags: str) -> bool:
         return any(element.tag in tags for element in self.elements())
 
+    def is_paragraph(self) -> bool:
+        """Whether this is a piece of text, such as a list or a data table, rather than a box."""
+        if self.tag in _TABLE:
+            return not self.holds("h1", "p", "div", "article")
+        return self.tag in PROSE or not self.inner()
+
 
 def parse(html: str) -> Element:
     """The visible blocks of a page, with references decoded and white space collapsed."""
@@ -98,7 +105,7 @@ def parse(html: str) -> Element:
             unseen_depth += (tag == unseen) * (-1 if closing else 1)
             if unseen_depth and not (closing and tag in ("article", "main", "form")):
                 continue
-            unseen, tag = "", tag if unseen_depth else ""
+            unseen, tag = "", tag if unseen_depth else "br" * (tag in _BLOCKS)
         names, hidden = _traits(attributes) if attributes and not closing else ((), False)
         is_block = tag in _BLOCKS
         if tag in _UNSEEN or hidden or not (is_block or _FURNITURE_WORDS.isdisjoint(names)):
@@ -133,7 +140,7 @@ def _traits(attributes: str) -> tuple[tuple[str, ...], bool]:
 
 def _add_block(element: Element, pieces: list[str], linked: int) -> None:
     if text := " ".join("".join(map(unescape, pieces)).split()):
-        element.children.append(Block(text, min(linked, len(text))))
+        element.children.append(Block(text, max(len(text) - linked, 0)))
 
 
 def _open(path: list[Element], element: Element) -> None:

@@ -1,38 +1,33 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-1. Documents with equal shingle sets form a class, for which one representative goes on.
+1. Documents with equal texts form a class, for which one representative goes on.
 2. One count-vector R-tree can't span a corpus, so the representatives are dealt into blocks that
-   lose no link. Similar sets share one of their rarest shingles (the prefix principle), and all
-   sets with such a shingle join the block of their anchor, the least key among them.
-3. A large block is cut into tiles of bounded weight. In each tile the R-tree finds candidate
-   pairs, which are verified. Only link counts and a spanning forest leave the task.
+   lose no link, and a large block is cut into tiles of bounded weight.
+3. In each tile the R-tree finds candidate pairs, which are verified. Only link counts and a
+   spanning forest leave the task.
 4. Connected components of the forests are the groups.
 
+A crowded block is first compared with a small hub of its members. That connects most of a
+group of near copies in linear time, and what is connected needs no comparing among itself.
+
 Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import Lists, Texts, begins_run, bounds_of, mix
-from tickloom.llm.columns import (
-    Batches,
-    chunks,
-    map_batches,
-    or_empty,
-    row_key,
-    struct_array,
-    text_function,
-)
+from tickloom.functions.stats import sum_if
+from tickloom.llm.arrays import Lists
+from tickloom.llm.columns import or_empty, struct_array, text_function
 from tickloom.llm.count_tree import CountTree, Overlaps, reaches
+from tickloom.llm.prefix_blocks import lower_words, prefix_blocks, text_key
 from tickloom.plans.components import smallest_connected
-from tickloom.plans.rows import with_summary
+from tickloom.plans.rows import broadcast_if_few, narrowed, with_summary
 from tickloom.sources.files import materialize
 
 THRESHOLD, SHINGLE_WORDS = 0.75, 5
@@ -40,281 +35,185 @@ THRESHOLD, SHINGLE_WORDS = 0.75, 5
 # A tile side holds about this many shingles, counting _SET_WEIGHT more for every set.
 TILE_WEIGHT = 2**18
 _SET_WEIGHT = 256
-
-_COUNTER_BITS, _COUNTER_SLICES = 20, 16
-_POSTINGS_AT_ONCE = 2**19
+_HUBS_PER_TILE = 4
 
 
 def similar_groups(
     docs: DataFrame,
     threshold: float = THRESHOLD,
     width: int = SHINGLE_WORDS,
+    count_links: bool = False,
     tile_weight: int = TILE_WEIGHT,
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles are at least ``threshold`` alike.
 
     Words are split at ASCII white space, with A to Z lower-cased. A text of fewer words is one
-    shingle. Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links
-    lead to) and ``n_links`` (the other rows that it is linked with).
+    shingle. Returns per row ``doc_id``, ``n_shingles`` and ``component_id``, the least id that
+    links lead to. ``count_links`` adds ``n_links``, the other rows that a row is linked with; that
+    takes time in the square of the different texts in a group.
 
-    A null or wordless text links with nothing, and so does a row with a null id. Repeated rows
-    are copies of each other, and linked rows with one id are in one component. Other columns are
-    ignored, and no rows give no rows.
+    A null or wordless text links with nothing, and so does a row with a null id. A similarity of
+    exactly ``threshold`` links. Repeated rows are copies of each other, and rows with words and
+    one id are in one component. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(10_000)
-    doc_id = F.col("doc_id").cast("long")
-    texts = docs.select(row_key(doc_id, "text").alias("row"), or_empty().alias("text"))
-    summary = _summary(F.col("text"), width)
-    sets = materialize(texts.select("row", summary.alias("set")).select("row", "set.*"), "sets")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), or_empty().alias("text"))
+    texts = texts.withColumn("key", text_key())
+    join = _Join(texts, Fraction(threshold).limit_denominator(10_000), width, tile_weight)
+    sets = texts.select("id", "key", _summary(width).alias("set")).select("id", "key", "set.*")
+    sets = materialize(sets, "sets")
 
-    linkable = F.col("row.id").isNotNull() & (F.col("n_shingles") > 0)
+    linkable = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
     identity = ["key", "check", "n_shingles"]
     classes = sets.where(linkable).groupBy(*identity)
-    classes = materialize(classes.agg(F.min("row").alias("first"), F.count("*").alias("copies")))
-
-    tiles = _tiles(texts, classes, _blocks(texts, sets, ratio, width), tile_weight)
-    forests = materialize(_join_tiles(tiles, ratio, width), "forests")
-    links = forests.groupBy("first").agg(F.sum("links").alias("links"))
-    roots = smallest_connected(forests.select("first.id", "root"))
-    groups = (
-        classes.join(links, "first", "left")
-        .join(roots, F.col("first.id") == F.col("node"), "left")
-        .select(
-            *identity,
-            F.coalesce("root", "first.id").alias("component_id"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-    )
-    return with_summary(sets, groups, identity, "left").select(
-        F.col("row.id").alias("doc_id"),
+    classes = materialize(classes.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    members = prefix_blocks(texts, join.threshold, width).join(classes, "key")
+    weight = (F.col("n_shingles") + _SET_WEIGHT).alias("weight")
+    members = materialize(members.select("anchor", "id", "key", "copies", weight), "members")
+
+    forests = join.of_all_pairs(members) if count_links else join.of_enough_pairs(members)
+    links = forests.groupBy("id", "key").agg(F.sum("links").alias("links"))
+    groups = _with_component(classes, forests).join(links, ["id", "key"], "left")
+    groups = with_summary(sets, groups.drop("id"), identity, "left")
+    n_links = F.when(linkable, F.zeroifnull("links") + F.col("copies") - 1).otherwise(0)
+    return groups.select(
+        F.col("id").alias("doc_id"),
         "n_shingles",
-        F.when(linkable, F.col("component_id")).otherwise(F.col("row.id")).alias("component_id"),
-        F.when(linkable, F.col("n_links")).otherwise(0).alias("n_links"),
+        F.when(linkable, F.col("component")).otherwise(F.col("id")).alias("component_id"),
+        *([n_links.alias("n_links")] if count_links else []),
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Keep, with all columns, the rows that have the least id of their :func:`similar_groups`."""
-    groups = similar_groups(docs, threshold, width)
-    later = groups.where(F.col("doc_id") > F.col("component_id")).select("doc_id")
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
-
-
-def _shingles(texts: pa.Array, width: int) -> Lists:
-    return Texts(texts, lower=True).words().shingles(width, keep_short=True)
-
-
-def _keys(sets: Lists) -> np.ndarray:
-    """An even number that stands for each set."""
-    return sets.reduce(np.add, sets.values).view(np.int64) & ~1
-
-
-def _summary(text: Column, width: int) -> Column:
-    def summarise(texts: pa.Array) -> pa.Array:
-        sets = _shingles(texts, width).sets()
-        check = sets.reduce(np.add, mix(sets.values)).view(np.int64)
-        return struct_array(key=_keys(sets), check=check, n_shingles=sets.sizes())
-
-    return text_function(summarise, "key long, check long, n_shingles long")(text)
-
-
-def _counter(shingles: np.ndarray) -> np.ndarray:
-    return (shingles & (2**_COUNTER_BITS - 1)).view(np.int64)
+    """Keep, with all columns, one row of each of the :func:`similar_groups`: that of the least id.
 
-
-def _rarity(texts: DataFrame, width: int) -> Broadcast:
-    """Count all shingles in a fixed number of hashed counters, and rank those from rare to common.
-
-    Any order of shingles gives the same links. This one keeps boilerplate out of the prefixes.
-    """
-
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros(2**_COUNTER_BITS, np.int64)
-        for batch in batches:
-            for chunk in chunks(batch, "text"):
-                np.add.at(counts, _counter(_shingles(chunk["text"], width).sets().values), 1)
-        slices = np.split(counts.astype(np.uint32), _COUNTER_SLICES)
-        yield pa.record_batch({"slice": range(len(slices)), "counts": list(map(bytes, slices))})
-
-    def add(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        total = np.zeros(2**_COUNTER_BITS // _COUNTER_SLICES, np.int64)
-        for batch in batches:
-            for counts in batch["counts"]:
-                total += np.frombuffer(counts.as_py(), np.uint32)
-        yield pa.record_batch({"slice": list(key), "counts": [bytes(total)]})
-
-    schema = "slice long, counts binary"
-    sums = map_batches(texts, count, schema).groupBy("slice").applyInArrow(add, schema)
-    totals = np.zeros((_COUNTER_SLICES, 2**_COUNTER_BITS // _COUNTER_SLICES), np.int64)
-    for number, counts in sums.collect():
-        totals[number] = np.frombuffer(counts, np.int64)
-    ranks = np.argsort(np.argsort(totals.ravel(), kind="stable")).astype(np.uint32)
-    return texts.sparkSession.sparkContext.broadcast(ranks)
-
-
-def _blocks(texts: DataFrame, sets: DataFrame, ratio: Fraction, width: int) -> DataFrame:
-    """Rows of ``anchor`` and ``key``, such that any two similar sets have an anchor in common.
-
-    A task sends each prefix shingle on only once. If several of its sets hold it, they are sent as
-    one team, named by their least key plus one, so a hot shingle does not crowd any task.
+    Of several rows with that id, the one with the longest text stays. Rows without an id all stay.
     """
-    texts = texts.select("text")
-    rarity = _rarity(texts, width)
-    prefixes = F.sum(F.col("n_shingles") * float(1 - ratio) + 1)
-    buckets = int(sets.agg(prefixes).first()[0] or 0) // _POSTINGS_AT_ONCE + 1
-
-    def post(batches: Batches) -> Batches:
-        for tokens, keys in _prefixes(batches, rarity.value, ratio, width):
-            postings, teams = _form_teams(tokens, keys)
-            yield _by_bucket(*postings, buckets, is_team=False)
-            yield _by_bucket(*teams, buckets, is_team=True)
-
-    def meet(bucket: pa.Table) -> pa.Table:
-        is_team = bucket["is_team"].to_numpy()
-        tokens, holders = _unpacked(bucket.filter(~is_team))
-        keys, teams = _unpacked(bucket.filter(is_team))
-        _, holders, least, several = _holders_by_token(tokens, holders)
-        shared = several | (holders & 1 == 1)
-        anchors, holders = _distinct(least[shared] & ~1, holders[shared])
-        return pa.table({"head": np.append(anchors, teams), "member": np.append(holders, keys)})
-
-    schema = "bucket long, is_team boolean, routed array<long>, carried array<long>"
-    met = map_batches(texts, post, schema).groupBy("bucket")
-    met = materialize(met.applyInArrow(meet, "head long, member long").distinct(), "blocks")
-    is_team = F.col("head") % 2 != 0
-    return (
-        met.where(~is_team)
-        .join(met.where(is_team).toDF("member", "key"), "member", "left")
-        .select(F.col("head").alias("anchor"), F.coalesce("key", "member").alias("key"))
-        .distinct()
-    )
+    groups = similar_groups(docs, threshold, width).dropna(subset="doc_id").groupBy("doc_id")
+    leads = F.every(F.col("doc_id") == F.col("component_id")).alias("leads")
+    ids = groups.agg(leads, F.count("*").alias("rows"))
+    contested = materialize(ids.where(~F.col("leads") | (F.col("rows") > 1)), "contested")
+    rows = docs.select("doc_id", F.struct("*").alias("doc"))
+    kept = rows.join(broadcast_if_few(contested), "doc_id", "left_anti")
+    if not (repeated := contested.where("leads")).isEmpty():
+        longest = F.max_by("doc", F.struct(F.length("doc.text"), F.xxhash64("doc.text")))
+        kept = kept.union(rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(longest))
+    return kept.select("doc.*")
+
+
+@dataclass(frozen=True)
+class _Join:
+    """Makes forests from the members of blocks: per tile and class, its ``root`` and ``links``."""
+
+    texts: DataFrame
+    threshold: Fraction
+    width: int
+    tile_weight: int
+
+    def of_all_pairs(self, members: DataFrame) -> DataFrame:
+        return self._forests(members.withColumn("passive", F.lit(False)))
+
+    def of_enough_pairs(self, members: DataFrame) -> DataFrame:
+        """Forests with the same components, without the pairs that are known to be connected."""
+        blocks = members.groupBy("anchor").agg(self._parts(F.lit(True)).alias("parts"))
+        crowded = materialize(blocks.where(F.col("parts") > 1), "crowded")
+        if crowded.isEmpty():
+            return self.of_all_pairs(members)
+        largest = F.max(F.struct("parts", "anchor")).alias("block")
+        once = members.join(crowded, "anchor").groupBy("id", "key", "copies", "weight").agg(largest)
+        drawn = F.pmod(F.xxhash64("key"), F.col("parts") * _HUBS_PER_TILE) == 0
+        in_hub = drawn | (F.col("key") == F.col("anchor"))
+        early = self._forests(once.select("*", "block.*").withColumn("passive", ~in_hub))
+
+        members = materialize(_with_component(members, early), "members")
+        weights = members.groupBy("anchor", "component").agg(F.sum("weight").alias("weight"))
+        heaviest = F.max(F.struct("weight", "component")).alias("heaviest")
+        members = with_summary(members, weights.groupBy("anchor").agg(heaviest), ["anchor"])
+        connected = F.col("component") == F.col("heaviest.component")
+        return early.union(self._forests(members.withColumn("passive", connected)))
+
+    def _parts(self, counted: Column) -> Column:
+        return F.ceil(sum_if(counted, "weight") / self.tile_weight)
+
+    def _tiles(self, members: DataFrame) -> DataFrame:
+        """Cut each block into parts, and pair them all, except two of ``passive`` members."""
+        passive, active, lot = F.col("passive"), F.col("active_parts"), F.xxhash64("id", "key")
+        blocks = members.groupBy("anchor").agg(
+            self._parts(~passive).alias("active_parts"),
+            self._parts(passive).alias("passive_parts"),
+            F.count("*").alias("sets"),
+        )
+        part = F.when(passive, active + F.pmod(lot, "passive_parts")).otherwise(F.pmod(lot, active))
+        partners = active + F.when(passive, 0).otherwise(F.col("passive_parts"))
+        place = F.struct("anchor", part.alias("part"), partners.alias("partners"))
+        placed = materialize(
+            with_summary(members, blocks.where((F.col("sets") > 1) & (active > 0)), ["anchor"])
+            .groupBy("id", "key", "copies")
+            .agg(F.collect_list(place).alias("places")),
+            "placed",
+        )
+        return (
+            narrowed(self.texts, F.col("id"), placed.select("id"))
+            .dropDuplicates(["id", "key"])
+            .join(placed, ["id", "key"])
+            .select("*", F.col("places.anchor").alias("anchors"), F.inline("places"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+            .select(
+                "anchor",
+                F.least("part", "other").alias("low"),
+                F.greatest("part", "other").alias("high"),
+                (F.col("part") <= F.col("other")).alias("indexed"),
+                (F.col("part") >= F.col("other")).alias("asking"),
+                F.filter("anchors", lambda anchor: anchor < F.col("anchor")).alias("earlier"),
+                "id",
+                "key",
+                "copies",
+                "text",
+            )
+        )
 
+    def _forests(self, members: DataFrame) -> DataFrame:
+        threshold, width = self.threshold, self.width
 
-def _prefixes(
-    batches: Batches, ranks: np.ndarray, ratio: Fraction, width: int
-) -> Iterator[np.ndarray]:
-    """In bounded portions, the rarest shingles of each set and the key of that set."""
-    held = []
-    for chunk in (chunk for batch in batches for chunk in chunks(batch, "text")):
-        sets = _shingles(chunk["text"], width).sets()
-        rank = ranks[_counter(sets.values)].astype(np.uint64)
-        tokens = rank << (64 - _COUNTER_BITS) | sets.values >> _COUNTER_BITS
-        ordered, sizes = Lists(tokens, sets.bounds).sets(), sets.sizes()
-        may_differ = sizes * (ratio.denominator - ratio.numerator) // ratio.denominator
-        prefix = ordered.where(ordered.places() <= np.repeat(may_differ, sizes))
-        held.append([prefix.values.view(np.int64), np.repeat(_keys(sets), prefix.sizes())])
-        if sum(len(part[0]) for part in held) >= _POSTINGS_AT_ONCE:
-            yield np.hstack(held)
-            held = []
-    if held:
-        yield np.hstack(held)
-
-
-def _holders_by_token(tokens: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Postings in token order, each with its token's least holder and whether it has several."""
-    order = np.argsort(tokens)
-    tokens, holders = tokens[order], holders[order]
-    runs = Lists(holders, np.append(np.flatnonzero(begins_run(tokens)), len(tokens)))
-    least, most = runs.reduce(np.minimum, holders), runs.reduce(np.maximum, holders)
-    return tokens, holders, np.repeat(least, runs.sizes()), np.repeat(least < most, runs.sizes())
-
-
-def _form_teams(tokens: np.ndarray, keys: np.ndarray) -> tuple[tuple, tuple]:
-    """One ``(token, holder)`` posting per token, and the ``(key, team)`` memberships."""
-    tokens, keys, least, several = _holders_by_token(tokens, keys)
-    first = begins_run(tokens)
-    return (tokens[first], (least + several)[first]), _distinct(keys[several], least[several] + 1)
-
-
-def _distinct(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((right, left))
-    left, right = left[order], right[order]
-    first = begins_run(left) | begins_run(right)
-    return left[first], right[first]
-
-
-def _by_bucket(
-    routed: np.ndarray, carried: np.ndarray, buckets: int, is_team: bool
-) -> pa.RecordBatch:
-    """Pairs of numbers as one row of two lists per bucket, which shuffles far more cheaply."""
-    bucket = (routed >> 1) % buckets
-    order = np.argsort(bucket * 2**20 + (carried & (2**20 - 1)))
-    filled, sizes = np.unique(bucket, return_counts=True)
-    bounds = bounds_of(sizes).astype(np.int32)
-    return pa.record_batch(
-        {
-            "bucket": filled,
-            "is_team": np.full(len(filled), is_team),
-            "routed": pa.ListArray.from_arrays(bounds, routed[order]),
-            "carried": pa.ListArray.from_arrays(bounds, carried[order]),
-        }
-    )
+        def join(rows: pa.Table) -> pa.Table:
+            (tile,) = rows.sort_by("id").combine_chunks().to_batches()
+            left, right = _links(tile, threshold, width)
+            copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+            np.add.at(links, left, copies[right])
+            np.add.at(links, right, copies[left])
+            roots = tile["id"].take(_trees(left, right, len(tile)))
+            forest = pa.table({"id": tile["id"], "key": tile["key"], "root": roots, "links": links})
+            return forest.filter(links > 0)
 
+        tiles = self._tiles(members).groupBy("anchor", "low", "high")
+        return materialize(tiles.applyInArrow(join, "id long, key long, root long, links long"))
 
-def _unpacked(rows: pa.Table) -> list[np.ndarray]:
-    return [rows[name].combine_chunks().flatten().to_numpy() for name in ("routed", "carried")]
 
+def _with_component(rows: DataFrame, forests: DataFrame) -> DataFrame:
+    roots = smallest_connected(forests.select("id", "root")).toDF("id", "component")
+    return rows.join(roots, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
-def _tiles(texts: DataFrame, classes: DataFrame, blocks: DataFrame, tile_weight: int) -> DataFrame:
-    """Cut each block into parts, and send every text to the tiles that pair its part with one."""
-    members = materialize(blocks.join(classes, "key").drop("key", "check"), "members")
-    weight = F.sum(F.col("n_shingles") + _SET_WEIGHT)
-    parts = (
-        members.groupBy("anchor")
-        .agg(F.ceil(weight / tile_weight).alias("parts"), F.count("*").alias("sets"))
-        .where(F.col("sets") > 1)
-    )
-    placed = (
-        with_summary(members, parts, ["anchor"])
-        .groupBy("first", "copies")
-        .agg(F.collect_list(F.struct("anchor", "parts")).alias("blocks"))
-    )
-    part = F.pmod(F.xxhash64("first"), F.col("parts"))
-    return (
-        texts.join(placed, F.col("row") == F.col("first"))
-        .select("first", "copies", "text", F.col("blocks.anchor").alias("all"), F.inline("blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(
-            "anchor",
-            F.least(part, "other").alias("low"),
-            F.greatest(part, "other").alias("high"),
-            (part <= F.col("other")).alias("indexed"),
-            (part >= F.col("other")).alias("asking"),
-            F.filter("all", lambda anchor: anchor < F.col("anchor")).alias("earlier"),
-            "first",
-            "copies",
-            "text",
-        )
-    )
 
+def _sets(texts: pa.Array, width: int) -> Lists:
+    return lower_words(texts).shingles(width, keep_short=True).sets()
 
-def _join_tiles(tiles: DataFrame, ratio: Fraction, width: int) -> DataFrame:
-    """Per tile and linked class: the documents that it links with, and its tree's ``root``."""
 
-    def join(tile: pa.Table) -> pa.Table:
-        row = tile["first"].combine_chunks()
-        ids, contents = (field.to_numpy() for field in row.flatten())
-        once = np.unique(mix(ids.view(np.uint64)) ^ contents.view(np.uint64), return_index=True)[1]
-        tile = tile.take(once).combine_chunks().to_batches()[0]
-        left, right = _links(tile, ratio, width)
-        copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        roots = ids[once][_trees(left, right, len(tile))]
-        return pa.table({"first": tile["first"], "root": roots, "links": links}).filter(links > 0)
+def _summary(width: int) -> Column:
+    def summarise(texts: pa.Array) -> pa.Array:
+        sets = _sets(texts, width)
+        check = sets.reduce(np.add, sets.values).view(np.int64)
+        return struct_array(check=check, n_shingles=sets.sizes())
 
-    schema = "first struct<id: long, content: long>, root long, links long"
-    return tiles.groupBy("anchor", "low", "high").applyInArrow(join, schema)
+    return text_function(summarise, "check long, n_shingles long")("text")
 
 
 def _links(tile: pa.RecordBatch, ratio: Fraction, width: int) -> np.ndarray:
     """The similar pairs of a tile. Sets that meet in several blocks count only in the first."""
     indexed, asking = (tile[name].to_numpy(zero_copy_only=False) for name in ("indexed", "asking"))
-    sets = _shingles(tile["text"], width).sets()
+    sets = _sets(tile["text"], width)
     tree, found = CountTree(sets, np.flatnonzero(indexed)), [np.empty((2, 0), np.int64)]
     for left, right in tree.candidates(np.flatnonzero(asking), ratio):
         found.append(np.stack([left, right])[:, (left < right) | ~indexed[left]])

@@ -163,7 +163,7 @@ def _counts(docs: DataFrame, order: int) -> DataFrame:
     """Occurrences of the longest n-grams; of shorter ones, how many symbols can precede them."""
 
     def chunk_counts(batches: Batches) -> Iterator[pa.Table]:
-        for chunk in (chunk for batch in batches for chunk in chunks(batch, "text")):
+        for chunk in chunks(batches, "text"):
             for language, _, grams in _grams_by_language(chunk["text"], chunk["language"], order):
                 distinct, counts = np.unique(grams.values.view(np.int64), return_counts=True)
                 languages = np.full(len(distinct), language)

@@ -50,11 +50,10 @@ def cut_into_pieces(
     encoder = shared_encoder(docs.sparkSession, vocabulary)
 
     def cut(batches: Batches) -> Batches:
-        for batch in batches:
-            for chunk in chunks(batch, "text", ENCODING_CHUNK_BYTES):
-                tokens = encoder().encode(chunk["text"])
-                ids = np.insert(tokens.values, tokens.bounds[1:], end_id).astype("<u4", copy=False)
-                yield _pieces(chunk["doc_id"], ids, tokens.sizes() + 1, capacity)
+        for chunk in chunks(batches, "text", ENCODING_CHUNK_BYTES):
+            tokens = encoder().encode(chunk["text"])
+            ids = np.insert(tokens.values, tokens.bounds[1:], end_id).astype("<u4", copy=False)
+            yield _pieces(chunk["doc_id"], ids, tokens.sizes() + 1, capacity)
 
     texts = docs.select("doc_id", or_empty().alias("text"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECE_FIELDS)])

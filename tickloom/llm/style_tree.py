@@ -6,7 +6,7 @@ names are one node. What a site repeats is decoration, and what varies is conten
 importance is the entropy of its texts and of its children's layout across the pages.
 
 Rotating adverts and reader comments vary too. So text counts for nothing where the markup itself
-declares furniture, and neither does link text outside an article.
+declares furniture, and neither does link text, except in a title.
 
 A node is a hash of its host and path, and the merge is a sum by node. No task ever holds a site.
 """
@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tickloom.llm.article import article_text
 from tickloom.llm.columns import Batches, chunks, map_batches, or_empty, row_key, text_function
-from tickloom.llm.dom import PROSE, Element, parse
+from tickloom.llm.dom import HEADINGS, PROSE, Block, Element, parse
 from tickloom.llm.urls import url_host
 from tickloom.plans.rows import with_summary
 from tickloom.sources.files import materialize
@@ -36,9 +37,10 @@ MAX_BROADCAST_NODES = 2_000_000
 _UNSEEN_PAGES = 1
 # The weight of a node's content against its own layout falls by this factor with each layout.
 _ATTENUATION, _LEAST_CONTENT_WEIGHT = 0.9, 0.8
-_DOMINANT_SHARE = 0.7
+# A branch with this share of all that varies on its site stays, however much decoration it holds.
+_ESSENTIAL_SHARE = 0.5
 # Siblings with these tags are one node. Others are told apart by their order.
-_REPEATING = PROSE - {"ul", "ol", "table", "td"} | {"article"}
+_REPEATING = PROSE - {"ul", "ol", "table", "tr", "td"} | {"article"}
 
 
 def extract_main_text(
@@ -49,7 +51,7 @@ def extract_main_text(
     """Per row ``page_id``, ``url`` and the main ``text`` of its ``html``, one block per line.
 
     Branches with less than ``min_importance`` of their site's importance are removed. Of the rest,
-    the declared article is taken, or else the branch that holds most of the text.
+    the declared article is taken, or else the run of paragraphs that follows the title.
 
     A null or empty page gives an empty text. Pages without a host form one site. A site of one
     page, or of copies only, has nothing to compare and loses only declared furniture and links.
@@ -58,7 +60,7 @@ def extract_main_text(
     pages = pages.select("page_id", "url", "html")
     tree = site_style_tree(pages)
     low = F.col("importance") <= min_importance * F.col("site_importance")
-    noise = materialize(tree.where(low).select("node"), "noise")
+    noise = materialize(tree.where(low & ~F.col("essential")).select("node"), "noise")
     if noise.count() <= max_broadcast_nodes:
         nodes = pages.sparkSession.sparkContext.broadcast(np.sort(noise.toArrow()["node"]))
 
@@ -74,7 +76,8 @@ def extract_main_text(
 
 
 def site_style_tree(pages: DataFrame) -> DataFrame:
-    """Every ``node`` with text below it: its ``site``, ``importance`` and ``site_importance``."""
+    """Every ``node`` with text below it, with its ``site``, ``importance`` from 0 to 1, the
+    ``site_importance``, and whether it is ``essential``."""
     schema = "lineage array<long>, is_layout boolean, form long, uses long, chars long, own long"
     sums = [F.sum(name).alias(name) for name in ("uses", "chars", "own")]
     forms = (
@@ -102,20 +105,23 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     weight = F.pow(_ATTENUATION, F.max(F.when(itself, F.col("layouts"))))
     weight = F.greatest(weight, F.lit(_LEAST_CONTENT_WEIGHT))
     presentation = F.max(F.when(itself, F.col("presentation"))) * F.sum("own")
+    importance = F.try_divide(weight * content + (1 - weight) * presentation, F.sum("chars"))
     branches = materialize(
         nodes.withColumn("node", F.explode("lineage"))
         .groupBy(F.col("lineage")[0].alias("site"), "node")
-        .agg(
-            F.try_divide(weight * content + (1 - weight) * presentation, F.sum("chars")).alias(
-                "importance"
-            ),
-            F.coalesce(F.try_divide(content, F.sum("own")), F.lit(0.0)).alias("site_importance"),
-        )
+        .agg(importance.alias("importance"), content.alias("content"), F.sum("own").alias("own"))
         .dropna(subset="importance"),
         "style_tree",
     )
-    sites = branches.where(F.col("node") == F.col("site")).select("site", "site_importance")
-    return branches.drop("site_importance").join(sites, "site")
+    sites = branches.where(F.col("node") == F.col("site")).select(
+        "site",
+        F.col("content").alias("site_content"),
+        F.zeroifnull(F.try_divide("content", "own")).alias("site_importance"),
+    )
+    essential = F.col("content") > _ESSENTIAL_SHARE * F.col("site_content")
+    return branches.join(sites, "site").select(
+        "site", "node", "importance", "site_importance", essential.alias("essential")
+    )
 
 
 class _Place(NamedTuple):
@@ -123,8 +129,62 @@ class _Place(NamedTuple):
 
     element: Element
     lineage: tuple[int, ...]
-    in_furniture: bool
-    in_article: bool
+    in_furniture: bool = False
+    in_article: bool = False
+
+
+class _Page:
+    """A parsed page, whose elements find their nodes in the tree of their site."""
+
+    def __init__(self, html: str, host: str):
+        self.root = _Place(parse(html), (_hash(host),))
+
+    def places(self) -> Iterator[_Place]:
+        waiting = [self.root]
+        while waiting:
+            yield (place := waiting.pop())
+            waiting += self.children(place)
+
+    def children(self, place: _Place) -> Iterator[_Place]:
+        """Plain paragraphs, and all parts of furniture, belong to the node of their parent."""
+        seen = Counter()
+        for child in place.element.inner():
+            if place.in_furniture or _is_plain_prose(child):
+                yield _Place(child, *place[1:])
+                continue
+            # HTML keeps articles within an article for comments and related pieces.
+            marked = child.furniture or place.in_article and child.tag == "article"
+            furniture = marked and not self._frames_content(child, place)
+            label = (child.tag, child.names, furniture)
+            seen[label] += child.tag not in _REPEATING
+            lineage = (*place.lineage, _hash(f"{label}{seen[label]}", place.lineage[-1]))
+            yield _Place(child, lineage, furniture, place.in_article or child.tag == "article")
+
+    def prune(self, place: _Place, noisy: Container[int]) -> None:
+        """Empty the noisy branches, and those of which only a subheading would be left."""
+        lost = False
+        for child in list(self.children(place)):
+            if child.lineage is place.lineage:
+                continue
+            if child.lineage[-1] in noisy:
+                child.element.children = []
+            else:
+                self.prune(child, noisy)
+            lost |= not child.element.children
+        left = [c for c in place.element.children if type(c) is Block or c.children]
+        orphaned = lost and all(type(c) is Element and c.tag in HEADINGS - {"h1"} for c in left)
+        place.element.children = [] if orphaned else left
+
+    def _frames_content(self, element: Element, parent: _Place) -> bool:
+        """Whether what is marked like furniture is an article's title or a wrapper of the whole."""
+        if element.tag in ("nav", "aside", "footer") or not element.holds("h1", "main"):
+            return False
+        page = self.root.element
+        if element.holds("main") or 2 * element.unlinked_chars() > page.unlinked_chars():
+            return True
+        *_, last_title = (part for part in page.elements() if part.tag == "h1")
+        is_site_header = parent is self.root or element.holds("nav")
+        return last_title in element.elements() and (parent.in_article or not is_site_header)
 
 
 class _Sorted(NamedTuple):
@@ -139,46 +199,20 @@ def _hash(text: str, seed: int = 0) -> int:
     return xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
-def _children(place: _Place, page: Element) -> Iterator[_Place]:
-    """The child elements that are nodes. An article's plain prose belongs to the article's node."""
-    seen = {}
-    for child in place.element.children:
-        if type(child) is not Element:
-            continue
-        if place.in_furniture or place.in_article and child.tag in PROSE and not child.names:
-            yield place._replace(element=child)
-            continue
-        furniture = child.furniture and not _frames_content(child, place.in_article, page)
-        label = (child.tag, child.names, furniture)
-        seen[label] = 0 if child.tag in _REPEATING else seen.get(label, 0) + 1
-        lineage = (*place.lineage, _hash(f"{label}{seen[label]}", place.lineage[-1]))
-        yield _Place(child, lineage, furniture, place.in_article or child.tag == "article")
-
-
-def _frames_content(element: Element, in_article: bool, page: Element) -> bool:
-    """Whether what is marked like furniture is an article's title or a wrapper of the whole."""
-    if element.tag in ("nav", "aside", "footer") or not element.holds("h1", "main"):
+def _is_plain_prose(element: Element) -> bool:
+    """Whether an element is an unnamed paragraph, and no list of bare links."""
+    if element.names or element.tag not in PROSE or not element.is_paragraph():
         return False
-    titled = in_article or element.tag == "article" or element.holds("main")
-    return titled or element.tag != "header" and 2 * element.unlinked_chars() > page.unlinked_chars()
-
-
-def _places(html: str, host: str) -> Iterator[_Place]:
-    page = parse(html)
-    waiting = [_Place(page, (_hash(host),), False, False)]
-    while waiting:
-        place = waiting.pop()
-        yield place
-        waiting += _children(place, page)
+    return element.tag not in ("ul", "ol", "table") or element.unlinked_chars() > 0
 
 
 def _forms(batches: Batches) -> Batches:
     """Each layout and text of each node, with its uses, its characters and those that count."""
-    for chunk in (chunk for batch in batches for chunk in chunks(batch, "html")):
+    for chunk in chunks(batches, "html"):
         uses, chars, own = Counter(), Counter(), Counter()
-        for html, host in zip(*(column.to_pylist() for column in chunk.columns)):
+        for html, host in zip(*(column.to_pylist() for column in chunk.columns), strict=True):
             laid_out = set()
-            for element, lineage, in_furniture, in_article in _places(html, host):
+            for element, lineage, in_furniture, _ in _Page(html, host).places():
                 layout = []
                 for child in element.children:
                     if type(child) is Element:
@@ -188,48 +222,19 @@ def _forms(batches: Batches) -> Batches:
                     uses[form] += 1
                     chars[form] += len(child.text)
                     if not in_furniture:
-                        own[form] += len(child.text) - (0 if in_article else child.linked)
+                        own[form] += len(child.text) if element.tag == "h1" else child.unlinked
                 if lineage not in laid_out:
                     laid_out.add(lineage)
                     uses[lineage, True, _hash(" ".join(layout))] += 1
-        columns = [*zip(*uses), *([total[form] for form in uses] for total in (uses, chars, own))]
+        totals = ([total[form] for form in uses] for total in (uses, chars, own))
         names = ["lineage", "is_layout", "form", "uses", "chars", "own"]
-        yield pa.record_batch(list(map(pa.array, columns)), names)
+        yield pa.record_batch(list(map(pa.array, [*zip(*uses, strict=True), *totals])), names)
 
 
 def _main_text(html: str, host: str, noisy: Container[int]) -> str:
-    page = parse(html)
-    waiting = [_Place(page, (_hash(host),), False, False)]
-    removed = []
-    while waiting:
-        place = waiting.pop()
-        for child in _children(place, page):
-            if child.lineage is not place.lineage and child.lineage[-1] in noisy:
-                removed.append(child.element)
-            else:
-                waiting.append(child)
-    for element in removed:
-        element.tag, element.children = "", []
-    return "\n".join(block.text for part in _main_parts(page) for block in part.blocks())
-
-
-def _main_parts(element: Element) -> list[Element]:
-    """Narrow a cleaned page down to its article, keeping a title that stands just outside it."""
-    inner = [child for child in element.children if type(child) is Element and child.children]
-    if element.tag == "article" or not inner:
-        return [element]
-    declared = [child for child in inner if child.holds("article", "main") and any(child.blocks())]
-    if declared:
-        chosen = [child for child in declared if child.holds("h1", "main")] or declared
-    else:
-        chosen = [max(inner, key=Element.unlinked_chars)]
-        dominates = chosen[0].unlinked_chars() >= _DOMINANT_SHARE * element.unlinked_chars()
-        if not dominates or any(child.tag in PROSE or child.tag == "section" for child in inner):
-            return [element]
-    titled = any(child.holds("h1") for child in chosen)
-    before = inner[: inner.index(chosen[0])]
-    titles = [] if titled else [e for child in before for e in child.elements() if e.tag == "h1"]
-    return titles + [part for child in chosen for part in _main_parts(child)]
+    page = _Page(html, host)
+    page.prune(page.root, noisy)
+    return article_text(page.root.element)
 
 
 def _with_own_noise(pages: DataFrame, noise: DataFrame) -> DataFrame:
@@ -237,7 +242,7 @@ def _with_own_noise(pages: DataFrame, noise: DataFrame) -> DataFrame:
 
     def nodes(htmls: pa.Array, hosts: pa.Array) -> pa.Array:
         pairs = zip(htmls.to_pylist(), hosts.to_pylist())
-        own = [list({place.lineage[-1] for place in _places(*pair)}) for pair in pairs]
+        own = [list({place.lineage[-1] for place in _Page(*pair).places()}) for pair in pairs]
         return pa.array(own, pa.list_(pa.int64()))
 
     pages = pages.withColumn("row", row_key("page_id", "url", "html"))
@@ -249,4 +254,5 @@ def _with_own_noise(pages: DataFrame, noise: DataFrame) -> DataFrame:
 
 def _clean_each(htmls: pa.Array, hosts: pa.Array, noisy: pa.Array) -> pa.Array:
     rows = zip(htmls.to_pylist(), hosts.to_pylist(), noisy.to_pylist())
-    return pa.array([_main_text(html, host, set(own or ())) for html, host, own in rows], pa.string())
+    texts = [_main_text(html, host, set(own or ())) for html, host, own in rows]
+    return pa.array(texts, pa.string())

@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import ascii_lower, or_empty
@@ -97,18 +97,18 @@ def host_reputation(
     key = ["host", "verdict"]
     edges = materialize(forward.union(backward).toDF("host", "next", "verdict"), "links")
     shares = edges.groupBy(*key).agg((damping / F.count("*")).alias("share"))
-    shares = materialize(shares, "shares")
+    edges = materialize(with_summary(edges, shares, key), "links")
 
     steps = [materialize(seeds.select(*key).dropna().distinct().withColumn("mass", F.lit(1.0)))]
     seeded = steps[0].count()
     for _ in range(math.ceil(math.log(tolerance, damping))):
-        handed = steps[-1].join(shares, key).withColumn("mass", F.col("mass") * F.col("share"))
-        received = edges.join(handed, key).groupBy(F.col("next").alias("host"), "verdict")
+        handed = edges.join(steps[-1], key).withColumn("mass", F.col("mass") * F.col("share"))
+        received = handed.groupBy(F.col("next").alias("host"), "verdict")
         steps.append(materialize(received.agg(F.sum("mass").alias("mass")), "rank"))
         if (steps[-1].agg(F.sum("mass")).first()[0] or 0) <= tolerance * seeded:
             break
 
-    def total(verdict: str):
+    def total(verdict: str) -> Column:
         return F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0))
 
     by_host = reduce(DataFrame.union, steps).groupBy("host")
@@ -147,10 +147,10 @@ def _apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _default_seeds(ruled: DataFrame, suspect_words: Sequence[str]) -> DataFrame:
-    def mostly(verdict: str):
+    def mostly(verdict: str) -> Column:
         return F.when(2 * F.count_if(F.col("verdict") == verdict) > F.count("*"), verdict)
 
     words = F.lit(list(suspect_words)).cast("array<string>")
     suspect = F.when(F.arrays_overlap(F.split("host", "[^a-z]+"), words), BLOCK)
     verdict = F.coalesce(suspect, mostly(BLOCK), mostly(ALLOW))
-    return ruled.groupBy("host").agg(verdict.alias("verdict"))
+    return ruled.where(F.col("host") != "").groupBy("host").agg(verdict.alias("verdict"))

@@ -113,7 +113,7 @@ def fit_quality_classifier(docs: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     labels = fit_label_model(votes, np.array([count for _, count in patterns]))
 
     def label(batches: Batches) -> Batches:
-        for chunk in (chunk for batch in batches for chunk in chunks(batch, "text")):
+        for chunk in chunks(batches, "text"):
             profile = _Profile(chunk["text"])
             good = labels.posterior(profile.votes())
             yield pa.record_batch({"shares": list(map(bytes, profile.shares())), "good": good})

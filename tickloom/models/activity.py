@@ -3,12 +3,14 @@
 One linear model serves all symbols. Its inputs are rates in ticks per minute: the end of the
 current minute, longer averages, and those averages scaled by how the whole market has picked up
 since. Bursts make the errors heavy-tailed, so the fit minimises absolute rather than squared error.
+A ridge pulls it towards repeating the current minute, which matters only with little history.
 """
 
+import logging
 from datetime import datetime
+from operator import mul
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tickloom.operators.filters import as_utc
 from tickloom.plans.sliding import SlidingBlocks
 from tickloom.sources.files import materialize
 
+log = logging.getLogger(__name__)
+
 _TAILS_SEC = (5, 15, 30)
 _SPANS_MIN = (3, 10, 30)
 _INPUTS = (
@@ -26,7 +30,7 @@ _INPUTS = (
     "constant",
 )
 _MINUTES_PER_BLOCK = 720
-_MIN_EXAMPLES = 10 * len(_INPUTS)
+_RIDGE = 1.0
 _REFITS = 5
 
 
@@ -78,17 +82,19 @@ def _with_history(minutes: DataFrame, *keys: str) -> DataFrame:
 
 def _fit(examples: DataFrame) -> Column:
     """Least absolute deviations, by least squares that is reweighted with its own residuals."""
-    forecast = F.col("total_ticks").cast("double")
-    if examples.count() < _MIN_EXAMPLES:
-        return forecast
-    examples = examples.withColumn("features", array_to_vector(F.array(*_INPUTS)))
-    regression = LinearRegression(
-        labelCol="next_ticks", weightCol="weight", fitIntercept=False, regParam=1e-3
-    )
-    residual = F.sqrt("total_ticks")
+    if examples.isEmpty():
+        log.warning("there are no minutes to learn from, so the forecast repeats the current one")
+    current = F.col("total_ticks").cast("double")
+    terms = [*map(F.col, _INPUTS), F.col("next_ticks") - current]
+    by_input = examples.select("*", F.posexplode(F.array(*_INPUTS)).alias("input", "value"))
+    residual = F.sqrt(current)
     for _ in range(_REFITS):
-        model = regression.fit(examples.withColumn("weight", 1 / F.greatest(residual, F.lit(0.5))))
-        terms = zip(_INPUTS, model.coefficients.toArray().tolist(), strict=True)
-        forecast = sum(F.col(name) * weight for name, weight in terms)
+        weighted = by_input.withColumn("value", F.col("value") / F.greatest(residual, F.lit(0.5)))
+        products = weighted.groupBy("input").agg(*[F.sum(F.col("value") * term) for term in terms])
+        sums = np.zeros((len(_INPUTS), len(terms)))
+        for place, *row in products.collect():
+            sums[place] = row
+        slopes = np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(_INPUTS)), sums[:, -1])
+        forecast = sum(map(mul, terms, slopes.tolist()), current)
         residual = F.abs(forecast - F.col("next_ticks"))
     return forecast

@@ -2,7 +2,7 @@
 
 Symbols are sorted by several random-hyperplane signatures, and each is compared with the few next
 to it (Charikar, 2002). That first graph is then improved by trying the neighbours of neighbours
-(Dong et al., 2011), until it is good enough on a few probe symbols whose true neighbours are known.
+(Dong et al., 2011), until the answers of all symbols together have all but stopped improving.
 Each step does a bounded amount of work per symbol, and every similarity that is reported is exact.
 """
 
@@ -24,10 +24,8 @@ log = logging.getLogger(__name__)
 _WORD_BITS = 64
 _SORT_ORDERS = 16
 _SIGNATURE_BITS = 16
-_FIRST_DEGREE = 20
-_LINKS_PER_PLACE = 4
-_PROBES = 64
-_MIN_PROGRESS = 0.03
+_SPARE_LINKS = 25
+_MIN_REACH = 5
 
 
 def direction_vectors(ticks: DataFrame, min_moves: int) -> DataFrame:
@@ -48,28 +46,22 @@ def direction_vectors(ticks: DataFrame, min_moves: int) -> DataFrame:
     return words.join(active, "symbol")
 
 
-def nearest_symbols(vectors: DataFrame, neighbours: int, min_recall: float = 0.93) -> DataFrame:
+def nearest_symbols(vectors: DataFrame, neighbours: int, min_progress: float = 0.01) -> DataFrame:
     """Approximately the most similar ``neighbours`` of each symbol, by cosine of direction.
 
-    The search ends once ``min_recall`` of the probes' rows are as good as their true neighbours.
-    Whenever it stalls short of that, it goes on with twice as many links per symbol.
+    The search ends once a step replaces no more than ``min_progress`` of the answers. An answer
+    gives way only to a better one, so that always happens.
     """
-    vectors = materialize(vectors, "directions")
-    bars = materialize(_bars_of_probes(vectors, neighbours), "bars")
-    degree, recall = max(_FIRST_DEGREE, _LINKS_PER_PLACE * neighbours), 0.0
-    graph, pairs = None, _adjacent_pairs(vectors, degree // _LINKS_PER_PLACE)
+    vectors, degree = materialize(vectors, "directions"), neighbours + _SPARE_LINKS
+    graph, pairs = None, _adjacent_pairs(vectors, max(neighbours, _MIN_REACH))
     while True:
         graph = _improved(graph, pairs, vectors, degree)
-        answer = graph.where(F.col("place") <= neighbours)
-        reaches_bar = (F.col("similarity") >= F.col("bar")).cast("double")
-        before, (recall,) = recall, answer.join(bars, "symbol").agg(F.avg(reaches_bar)).first()
-        if recall is None or recall >= min_recall:
-            log.info("recall on the probe symbols: %s, with %d links per symbol", recall, degree)
-            return answer.select("symbol", "neighbour", "similarity")
+        answers = graph.where(F.col("place") <= neighbours)
+        improved, total = answers.agg(F.count_if("is_new"), F.count("*")).first()
+        log.info("%d of %d neighbours are new", improved, total)
+        if improved <= min_progress * total:
+            return answers.select("symbol", "neighbour", "similarity")
         pairs = _two_steps(graph, degree)
-        if recall - before < _MIN_PROGRESS:
-            degree *= 2
-            pairs = pairs.union(_adjacent_pairs(vectors, degree // _LINKS_PER_PLACE))
 
 
 def _improved(
@@ -85,15 +77,6 @@ def _improved(
     return materialize(best, "graph")
 
 
-def _bars_of_probes(vectors: DataFrame, neighbours: int) -> DataFrame:
-    """For a fixed number of symbols, the exact similarity of the last of their true neighbours."""
-    probes = vectors.select("symbol").distinct().orderBy(F.xxhash64("symbol")).limit(_PROBES)
-    words = vectors.join(probes, "symbol").join(_as_theirs(vectors), "word")
-    cosines = _cosines(words.where(F.col("symbol") != F.col("neighbour")))
-    nearest = top_per_key(cosines, ["symbol"], neighbours, F.desc("similarity"))
-    return nearest.groupBy("symbol").agg(F.min("similarity").alias("bar"))
-
-
 def _adjacent_pairs(vectors: DataFrame, reach: int) -> DataFrame:
     """The symbols within ``reach`` places of each other in any of the sort orders."""
 

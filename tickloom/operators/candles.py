@@ -14,9 +14,23 @@ from tickloom.functions.times import MICROS, MINUTE, period_no, time_bucket
 from tickloom.operators.filters import exclude_cancels
 from tickloom.plans.rows import conform, each_of
 from tickloom.plans.sliding import SlidingBlocks
-from tickloom.schemas import CANDLE, CANDLE_KEY
+from tickloom.schemas import CANDLE, CANDLE_KEY, TICK_POSITION
+from tickloom.sources.table import Fold
 
-_BEFORE_ALL = -(2**63)
+CANDLE_FOLD = Fold(
+    {
+        "open": "min_by(open, open_key)",
+        "high": "max(high)",
+        "low": "min(low)",
+        "close": "max_by(close, close_key)",
+        "volume": "sum(volume)",
+        "tick_count": "sum(tick_count)",
+        "open_key": "min(open_key)",
+        "close_key": "max(close_key)",
+    }
+)
+
+_BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
 
 
 class Order(StrEnum):
@@ -32,11 +46,17 @@ class Order(StrEnum):
     """By ``batch_id``, ``ts``, ``id``. A later poll keeps the open and replaces the close."""
 
     def position(self) -> Column:
-        """A tick's place in this order."""
-        zero = F.lit(0).cast("long")
-        batch = F.col("batch_id") if self is Order.BATCH_EVENT_TIME else zero
-        micros = zero if self is Order.ARRIVAL else F.unix_micros("ts")
-        return _position(batch, micros, F.col("id"))
+        """A tick's place in this order. A plain number lets Spark aggregate without sorting."""
+        if self is Order.ARRIVAL:
+            return F.col("id")
+        batch = ["batch_id"] if self is Order.BATCH_EVENT_TIME else []
+        return F.struct(*batch, "ts", "id")
+
+    def stored_position(self) -> Column:
+        """The same order in the one form that mergeable candles keep."""
+        batch = F.col("batch_id") if self is Order.BATCH_EVENT_TIME else F.lit(0)
+        micros = F.lit(_AFTER_ALL) if self is Order.ARRIVAL else F.unix_micros("ts")
+        return F.struct(F.lit(0), batch, micros, "id").cast(TICK_POSITION)
 
 
 def ohlcv(position: Column, counted: Column | None = None) -> list[Column]:
@@ -56,13 +76,13 @@ def ohlcv(position: Column, counted: Column | None = None) -> list[Column]:
     ]
 
 
-def combined_ohlcv(opened: str, closed: str) -> list[Column]:
-    """The six candle aggregates over candles, whose opens and closes these columns order."""
+def combined_ohlcv() -> list[Column]:
+    """The six candle aggregates over consecutive candles."""
     return [
-        F.min_by("open", opened).alias("open"),
+        F.min_by("open", "ts_bucket").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", closed).alias("close"),
+        F.max_by("close", "ts_bucket").alias("close"),
         F.sum("volume").alias("volume"),
         F.sum("tick_count").alias("tick_count"),
     ]
@@ -75,7 +95,7 @@ def candle_key(seconds: int = 1) -> list[Column]:
 
 def build_candles(ticks: DataFrame, order: Order = Order.EVENT_TIME, seconds: int = 1) -> DataFrame:
     """Mergeable candles of the non-CANCEL ticks. Periods without such a tick have no row."""
-    position = order.position()
+    position = order.stored_position()
     return (
         exclude_cancels(ticks)
         .groupBy(*candle_key(seconds))
@@ -102,32 +122,31 @@ def candles_by_arrival(ticks: DataFrame, seconds: int = 1) -> DataFrame:
 
 def as_inherited(candles: DataFrame) -> DataFrame:
     """Make candles from earlier runs mergeable. They count as older than any tick."""
-    before_all = _position(*[F.lit(_BEFORE_ALL)] * 3)
+    before_all = F.struct(*[F.lit(_BEFORE_ALL).alias(name) for name in TICK_POSITION.names])
     return plain_candles(candles).withColumns({"open_key": before_all, "close_key": before_all})
 
 
+def in_turn(candles: DataFrame, turn: int) -> DataFrame:
+    """Make mergeable candles count as later than all of an earlier turn, whatever their ticks."""
+    ends = ("open_key", "close_key")
+    number = F.lit(turn).cast("long")
+    return candles.withColumns({end: F.col(end).withField("turn", number) for end in ends})
+
+
 def merge_candles(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """One mergeable candle per key on either side.
 
     A shared key keeps the earlier open, takes the later close, widens high and low, and adds
     volume and tick count. The result does not depend on how ticks were split between the sides.
     """
-    return (
-        existing.unionByName(incoming)
-        .groupBy(*CANDLE_KEY)
-        .agg(
-            *combined_ohlcv("open_key", "close_key"),
-            F.min("open_key").alias("open_key"),
-            F.max("close_key").alias("close_key"),
-        )
-    )
+    return CANDLE_FOLD(existing.unionByName(incoming))
 
 
-def merge_action() -> Column:
-    """Whether ticks ``inserted`` a candle, ``updated`` an inherited one, or ``kept`` it."""
+def merge_action(turn: int = 0) -> Column:
+    """Whether the ticks of ``turn`` ``inserted`` a candle, ``updated`` it or ``kept`` it."""
     return (
-        F.when(F.col("close_key.micros") == _BEFORE_ALL, "kept")
-        .when(F.col("open_key.micros") == _BEFORE_ALL, "updated")
+        F.when(F.col("close_key.turn") != turn, "kept")
+        .when(F.col("open_key.turn") != turn, "updated")
         .otherwise("inserted")
     )
 
@@ -183,7 +202,7 @@ def roll_up(candles: DataFrame, widths_sec: Sequence[int]) -> DataFrame:
     return (
         candles.withColumn("width_sec", each_of(widths_sec))
         .groupBy("width_sec", "symbol", F.timestamp_micros(bar_start).alias("bar_start"))
-        .agg(*combined_ohlcv("ts_bucket", "ts_bucket"), F.count("*").alias("candles"))
+        .agg(*combined_ohlcv(), F.count("*").alias("candles"))
     )
 
 
@@ -204,7 +223,3 @@ def fill_gaps(candles: DataFrame, max_age_sec: int) -> DataFrame:
             "age_sec",
         )
     )
-
-
-def _position(batch: Column, micros: Column, tick_id: Column) -> Column:
-    return F.struct(batch.alias("batch"), micros.alias("micros"), tick_id.alias("id"))

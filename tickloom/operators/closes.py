@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from tickloom.functions.prices import relative_change
 from tickloom.functions.times import MINUTE, floor_div, period_no
 from tickloom.operators.filters import exclude_cancels, positive
+from tickloom.plans.running import with_row_number
 from tickloom.plans.sliding import SlidingBlocks
 
 SERIES_BLOCK_SEC = 10 * MINUTE
 
+_MINUTES_PER_BLOCK = 240
+
 
 def priced(ticks: DataFrame) -> DataFrame:
     """The non-CANCEL ticks with a positive price."""
@@ -30,10 +33,30 @@ def series_block() -> Column:
     return floor_div(F.col("second"), SERIES_BLOCK_SEC)
 
 
+def minute_closes(ticks: DataFrame) -> DataFrame:
+    """The last price per symbol and epoch ``minute``."""
+    return ticks.groupBy("symbol", period_no("ts", MINUTE).alias("minute")).agg(_last_price())
+
+
+def with_spikes(closes: DataFrame, factor: float) -> DataFrame:
+    """Mark the :func:`minute_closes` that are ``factor`` times off the median of the five around.
+
+    A mistyped price is gone a close or two later. A real move stays, so the median follows it.
+    """
+    block = floor_div(F.col("minute"), _MINUTES_PER_BLOCK)
+    closes = with_row_number(closes, ["symbol"], ["minute"], block, "close_no")
+    blocks = SlidingBlocks(["symbol"], "close_no", _MINUTES_PER_BLOCK, back=2, ahead=2)
+    around = F.sort_array(F.collect_list("close").over(blocks.window().rowsBetween(-2, 2)))
+    lower, upper = (F.get("around", F.shiftright(F.size("around") - less, 1)) for less in (1, 0))
+    is_spike = (F.col("close") * factor <= lower) | (F.col("close") >= upper * factor)
+    closes = blocks.apply(closes, {"around": around})
+    return closes.select("symbol", "minute", "close", is_spike.alias("is_spike"))
+
+
 def minute_steps(ticks: DataFrame) -> DataFrame:
     """``close`` and ``previous`` for each epoch ``minute`` that directly follows another."""
-    blocks = SlidingBlocks(["symbol"], "minute", width=240, back=1)
-    closes = ticks.groupBy("symbol", period_no("ts", MINUTE).alias("minute")).agg(_last_price())
+    blocks = SlidingBlocks(["symbol"], "minute", _MINUTES_PER_BLOCK, back=1)
+    closes = minute_closes(ticks)
     follows = F.lag("minute").over(blocks.window()) == F.col("minute") - 1
     return (
         blocks.apply(closes, {"previous": F.when(follows, F.lag("close").over(blocks.window()))})

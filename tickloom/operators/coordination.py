@@ -3,18 +3,26 @@
 Links are found by an exact set-similarity join with prefix, length and position filters (Xiao et
 al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Two linked symbols must
 share one of their rarer windows, so a market-wide wave of cancellations pairs nobody up.
+Symbols that differ only in windows that no other symbol has are compared as one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, floor_div, period_no
 from tickloom.operators.filters import is_type
 from tickloom.plans.components import smallest_connected
+from tickloom.plans.rows import with_summary
 from tickloom.plans.running import with_row_number
 from tickloom.schemas import CANCEL, LARGE_SIZE
+from tickloom.session import SHUFFLE_PARTITIONS
 from tickloom.sources.files import materialize
 
+# A window with more patterns than this is compared in tiles, which different tasks take.
+PATTERNS_PER_TILE = 1000
+
 _WORD_BITS = 64
 
 
@@ -26,78 +34,87 @@ def coordinated_groups(
     Two symbols are linked if they share ``min_shared`` marked windows, and these make up
     ``min_shared_pct`` percent of the windows marked for either.
     """
+
+    def enough(shared: Column, partner_size: Column) -> Column:
+        either = F.col("marked_windows") + partner_size - shared
+        return (shared >= min_shared) & (shared * 100 >= either * min_shared_pct)
+
     large_cancels = ticks.where(is_type(CANCEL) & (F.col("size") >= LARGE_SIZE))
     marks = large_cancels.select("symbol", period_no("ts", window_sec).alias("window")).distinct()
     marks = materialize(marks, "marks")
-    symbols = materialize(_with_patterns(marks, min_shared), "patterns")
+    crowds = marks.groupBy("window").agg(F.count("*").alias("crowd"))
+    marks = with_summary(marks, crowds, ["window"])
+    symbols = materialize(_with_patterns(marks), "patterns")
 
-    stands_in = (F.col("symbol") == F.col("pattern")) & (F.col("marked_windows") >= min_shared)
-    pattern_marks = marks.join(symbols.where(stands_in), "symbol").drop("symbol")
-    links = materialize(_links(pattern_marks, min_shared, min_shared_pct), "links")
+    stand_ins = symbols.where(F.col("symbol") == F.col("pattern"))
+    pattern_marks = marks.where(F.col("crowd") > 1).join(stand_ins, "symbol").drop("symbol")
+    links = materialize(_links(pattern_marks, enough), "links")
 
     ends = F.stack(F.lit(2), "pattern", "other_twins", "other", "twins").alias("pattern", "linked")
     outside = links.select(ends).groupBy("pattern").agg(F.sum("linked").alias("linked"))
-    roots = smallest_connected(links.select("pattern", "other"))
-    members = (
-        symbols.join(outside, "pattern", "left")
-        .join(roots.withColumnRenamed("node", "pattern"), "pattern", "left")
-        .select(
-            "symbol",
-            "marked_windows",
-            (F.coalesce("linked", F.lit(0)) + F.col("twins") - 1).alias("links"),
-            F.coalesce("root", "pattern").alias("group_symbol"),
-        )
+    roots = smallest_connected(links.select("pattern", "other")).toDF("pattern", "root")
+    inside = F.when(enough(F.col("common_windows"), F.col("marked_windows")), F.col("twins") - 1)
+    linked = F.zeroifnull("linked") + F.zeroifnull(inside)
+    group = F.when(linked > 0, F.coalesce("root", "pattern")).otherwise(F.col("symbol"))
+    members = with_summary(symbols, outside.join(roots, "pattern", "left"), ["pattern"], "left")
+    members = members.select(
+        "symbol", "marked_windows", linked.alias("links"), group.alias("group_symbol")
     )
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_symbol").select(*members.columns, "group_size")
+    return with_summary(members, sizes, ["group_symbol"]).select(*members.columns, "group_size")
 
 
-def _with_patterns(marks: DataFrame, min_shared: int) -> DataFrame:
-    """Let the least symbol, ``pattern``, stand in for all ``twins`` with the same windows.
+def _with_patterns(marks: DataFrame) -> DataFrame:
+    """Let the least symbol, ``pattern``, stand in for all its ``twins``.
 
-    Twins are all linked to each other, so they need no pairs. Symbols with too few windows for any
-    link stay apart. Equal sets are recognised by their size and a 192-bit fingerprint.
+    Twins have equally many windows, and the same ones among the ``common_windows``, those marked
+    for several symbols. They therefore have the same links and need no pairs among themselves.
+    Equal sets are recognised by their size and a 192-bit fingerprint.
     """
-    hashes = [F.bit_xor(F.xxhash64(F.lit(salt), "window")) for salt in range(3)]
-    apart = F.when(F.count("*") < min_shared, F.col("symbol")).otherwise("")
+    common = F.col("crowd") > 1
+    hashes = [F.when(common, F.xxhash64(F.lit(salt), "window")).otherwise(0) for salt in range(3)]
     symbols = marks.groupBy("symbol").agg(
-        F.count("*").alias("marked_windows"), F.struct(*hashes, apart).alias("fingerprint")
+        F.count("*").alias("marked_windows"),
+        F.count_if(common).alias("common_windows"),
+        F.struct(*map(F.bit_xor, hashes)).alias("fingerprint"),
     )
-    same = ["marked_windows", "fingerprint"]
+    same = ["marked_windows", "common_windows", "fingerprint"]
     patterns = symbols.groupBy(*same).agg(
         F.min("symbol").alias("pattern"), F.count("*").alias("twins")
     )
-    return symbols.join(patterns, same).drop("fingerprint")
+    return with_summary(symbols, patterns, same).drop("fingerprint")
 
 
-def _links(marks: DataFrame, min_shared: int, min_pct: int) -> DataFrame:
+def _links(marks: DataFrame, enough: Callable[[Column, Column], Column]) -> DataFrame:
     """The linked pairs of patterns, each once."""
     size, other_size = F.col("marked_windows"), F.col("other_windows")
 
-    def enough(shared: Column, partner_size: Column) -> Column:
-        return (shared >= min_shared) & (shared * 100 >= (size + partner_size - shared) * min_pct)
-
     # With each pattern's windows ordered from the rarest, ``rest`` counts a window and those after
     # it: the most that a pair can share if this is the first window that it shares.
-    crowds = marks.groupBy("window").agg(F.count("*").alias("crowd"))
     block = F.struct("crowd", floor_div(F.col("window"), DAY))
-    ranked = with_row_number(
-        marks.join(crowds, "window"), ["pattern"], ["crowd", "window"], block, "rank"
-    ).withColumn("rest", size - F.col("rank") + 1)
+    ranked = with_row_number(marks, ["pattern"], ["crowd", "window"], block, "rank")
+    ranked = ranked.withColumn("rest", F.col("common_windows") - F.col("rank") + 1)
     rest = F.col("rest")
-    as_larger = materialize(ranked.where(enough(rest, rest)).drop("crowd", "rank"), "prefixes")
-    as_smaller = as_larger.where(enough(rest, size)).withColumnsRenamed(
-        {
-            "pattern": "other",
-            "marked_windows": "other_windows",
-            "twins": "other_twins",
-            "rest": "other_rest",
-        }
-    )
+    own = ["window", "pattern", "marked_windows", "twins", "rest"]
+    prefixes = materialize(ranked.where(enough(rest, rest)).select(*own), "prefixes")
+    parts = prefixes.groupBy("window").agg(F.ceil(F.count("*") / PATTERNS_PER_TILE).alias("parts"))
+    prefixes = with_summary(prefixes, parts, ["window"])
+
+    tile = ["window", "larger_part", "smaller_part"]
+    tasks = int(marks.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+    def tiled(rows: DataFrame, own_part: str, other_part: str) -> DataFrame:
+        rows = rows.withColumn(own_part, F.pmod(F.xxhash64("pattern"), "parts"))
+        rows = rows.withColumn(other_part, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        return rows.select(*tile, *own[1:]).repartition(tasks, *tile)
+
+    as_larger = tiled(prefixes, "larger_part", "smaller_part")
+    as_smaller = tiled(prefixes.where(enough(rest, size)), "smaller_part", "larger_part")
+    as_smaller = as_smaller.toDF(*tile, "other", "other_windows", "other_twins", "other_rest")
     is_larger = (size > other_size) | ((size == other_size) & (F.col("pattern") > F.col("other")))
     pair = ["pattern", "other", "marked_windows", "other_windows", "twins", "other_twins"]
     candidates = (
-        as_larger.join(as_smaller, "window")
+        as_larger.join(as_smaller, tile)
         .where(is_larger & enough(F.least("rest", "other_rest"), other_size))
         .select(*pair)
         .distinct()

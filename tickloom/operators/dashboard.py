@@ -4,14 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.stats import ratio_or_zero
-from tickloom.functions.times import MINUTE, period_no
 from tickloom.operators.filters import as_utc, cutoff, for_symbol, is_type, lookback
 from tickloom.plans.rows import parameter_grid
-from tickloom.plans.running import with_row_number
 from tickloom.schemas import CANCEL, LIMIT, MARKET
 
 # The range and default of the dashboard's lookback control, in minutes.
@@ -19,6 +17,7 @@ MIN_LOOKBACK, DEFAULT_LOOKBACK, MAX_LOOKBACK = 1, 5, 30
 
 TYPE_COUNTS = {"cancels": CANCEL, "limits": LIMIT, "markets": MARKET}
 COUNTS = ("total_ticks", *TYPE_COUNTS)
+TILES = ("ticks_text", "limits_text", "markets_text", "cancels_text", "cancel_pct_text")
 
 
 @dataclass(frozen=True)
@@ -105,23 +104,25 @@ def stats_grid(
     return finish_stats(grid.join(totals, ["symbol", "lookback_min"], "left"))
 
 
-def format_metrics(stats: DataFrame) -> DataFrame:
+def tile_texts() -> list[Column]:
     """The five metric tiles as text. ``format_number`` rounds ties to even in any locale."""
-    tiles = {"ticks": "total_ticks", "limits": "limits", "markets": "markets", "cancels": "cancels"}
+    counts = [F.format_number(name, 0) for name in ("total_ticks", "limits", "markets", "cancels")]
     percent = F.concat(F.format_number(F.col("cancel_ratio") * 100, 1), F.lit("%"))
-    return stats.select(
-        "symbol",
-        *[F.format_number(count, 0).alias(f"{tile}_text") for tile, count in tiles.items()],
-        percent.alias("cancel_pct_text"),
-    )
+    return [text.alias(tile) for tile, text in zip(TILES, [*counts, percent], strict=True)]
+
+
+def format_metrics(stats: DataFrame) -> DataFrame:
+    """Each symbol's :func:`tile_texts`."""
+    return stats.select("symbol", *tile_texts())
 
 
 def candle_series(candles: DataFrame, view: View) -> DataFrame:
-    """The candles in the view, numbered per symbol from the oldest."""
-    block = period_no("ts_bucket", 5 * MINUTE)
-    points = with_row_number(
-        view.shown(candles, "ts_bucket"), ["symbol"], ["ts_bucket"], block, "point_no"
-    )
+    """The candles in the view, numbered per symbol from the oldest.
+
+    However busy a symbol is, it has only about one candle for each second of the view.
+    """
+    point_no = F.row_number().over(Window.partitionBy("symbol").orderBy("ts_bucket"))
+    points = view.shown(candles, "ts_bucket").withColumn("point_no", point_no.cast("long"))
     return points.withColumn("tick_count", F.col("tick_count").cast("long")).select(
         "symbol", "point_no", "ts_bucket", "open", "high", "low", "close", "volume", "tick_count"
     )

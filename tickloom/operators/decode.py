@@ -29,6 +29,8 @@ _USUAL_LAYOUT = rf"\A\{{{_USUAL_MEMBERS}\}}\z"
 # Where each value then lies among the pieces.
 _PIECE = dict(zip(WIRE_FIELDS, (3, 7, 11, 14, 16, 19, 23), strict=True))
 
+_HUGE_EXPONENT = r"(?<=\d[eE][+-]?)0*+\d{5,}"
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the seven typed wire fields and ``reason``, which is null for a valid message.
@@ -128,11 +130,12 @@ def _from_body(name: str) -> Column:
 
     rounded = F.try_variant_get(name, "$", PRICE.simpleString())
     # A variant holds exponents and very long fractions as doubles, which can sit on the wrong side
-    # of a tie. Those rare prices are read again as decimals, unless a huge exponent is in sight,
-    # which would expand into millions of digits.
-    in_range = F.abs(F.try_variant_get(name, "$", "double")) < 10 ** (PRICE.precision - PRICE.scale)
-    is_safe = in_range & ~F.col("text").rlike(r"\d[eE][+-]?\d{4}")
-    reread = F.when(is_safe, F.from_json("text", record(price=PRICE))[name])
+    # of a tie, so those rare prices are read again as decimals. A price in range has no huge
+    # exponent, but an earlier, overridden one may, and would expand into millions of digits.
+    magnitude = F.abs(F.try_variant_get(name, "$", "double"))
+    in_range = (magnitude > 0) & (magnitude < 10 ** (PRICE.precision - PRICE.scale))
+    tamed = F.regexp_replace("text", _HUGE_EXPONENT, "0000")
+    reread = F.when(in_range, F.from_json(tamed, record(price=PRICE))[name])
     return F.when(spark_type == "DOUBLE", F.coalesce(reread, rounded)).when(
         json_type(spark_type) == "number", rounded
     )

@@ -19,7 +19,7 @@ INDEX_BASE = 100
 def top_movers(candles: DataFrame, window_sec: int, places: int) -> DataFrame:
     """The symbols with the greatest relative change, up or down, in each window."""
     bars = candles.groupBy(time_bucket("ts_bucket", window_sec).alias("window_start"), "symbol")
-    moves = positive(bars.agg(*combined_ohlcv("ts_bucket", "ts_bucket")), "open", "close")
+    moves = positive(bars.agg(*combined_ohlcv()), "open", "close")
     moves = moves.withColumn("change_ratio", relative_change(F.col("open"), F.col("close")))
     top = top_per_key(moves, ["window_start"], places, F.abs("change_ratio").desc(), "symbol")
     return top.select("window_start", "place", "symbol", "open", "close", "change_ratio", "volume")

@@ -3,72 +3,211 @@
 * A LIMIT rests at its price. Opposite orders that it locks or crosses must be gone.
 * A CANCEL withdraws its size from its own side and price, newest orders first.
 * A MARKET order has used up all better opposite prices, and takes its size from its own price.
-* The feed never reports expiry, so an order leaves after a fixed lifetime at the latest.
+* Nothing else removes an order, unless the caller sets a lifetime.
 
 Under these rules any stretch of ticks has a simple effect. It clears all bids from one price up
 and all asks up to another, and it turns the size q at a level into ``max(q + net, resting)``.
-Effects can be chained, so ticks are folded in small pieces, and each snapshot folds the pieces
-of one lifetime. No task ever replays a symbol's history.
+Effects can be chained. A long history is therefore cut into legs, the book is passed along the
+legs' effects, and every leg is then run on its own from the book that it opens with.
 """
 
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from heapq import heappop, heappush
+from itertools import groupby, islice
+from operator import attrgetter
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickloom.functions.prices import from_units, to_units
 from tickloom.functions.stats import sum_if
-from tickloom.functions.times import period_no
+from tickloom.functions.times import floor_div, period_no
 from tickloom.operators.filters import is_side, is_type, positive
 from tickloom.plans.blocks import with_even_blocks
-from tickloom.schemas import BUY, CANCEL, LIMIT, MARKET, PRICE_CHANGE, SELL
+from tickloom.plans.rows import with_summary
+from tickloom.schemas import BUY, CANCEL, LIMIT, LONG, MARKET, PRICE_CHANGE, SELL, TEXT, record
+from tickloom.session import send_code_with_tasks
+from tickloom.sources.files import materialize
+
+ROWS_PER_LEG = 1_000_000
 
 _SNAPSHOT = ["symbol", "step"]
+_TOP = [
+    name
+    for side in ("bid", "ask")
+    for name in (f"best_{side}", f"{side}_size", f"{side}_depth", f"{side}_levels")
+]
 
 
-def order_book(ticks: DataFrame, step_sec: int, lifetime_sec: int) -> DataFrame:
-    """The top and depth of each symbol's book every ``step_sec``, from the ticks before ``as_of``.
+def order_book(
+    ticks: DataFrame,
+    step_sec: int,
+    lifetime_sec: int | None = None,
+    rows_per_leg: int = ROWS_PER_LEG,
+) -> DataFrame:
+    """The top and depth of a symbol's book after each ``step_sec`` in which it had a tick.
 
-    A symbol has a row as long as it had a tick within the last ``lifetime_sec``.
+    With ``lifetime_sec``, a snapshot holds only the ticks of that many seconds before ``as_of``,
+    and a symbol has a row as long as there is such a tick.
     """
-    columns = []
-    for side, on_side, best, at_best in (
-        ("bid", F.col("is_bid"), F.max, F.max_by),
-        ("ask", ~F.col("is_bid"), F.min, F.min_by),
-    ):
-        price = F.when(on_side & (F.col("size") > 0), F.col("price"))
-        columns += [
-            best(price).alias(f"best_{side}"),
-            F.coalesce(at_best("size", price), F.lit(0)).alias(f"{side}_size"),
-            sum_if(on_side, "size").alias(f"{side}_depth"),
-            F.count(price).alias(f"{side}_levels"),
-        ]
+    pieces = _fold(_tick_effects(ticks, step_sec), [*_SNAPSHOT, "block"], "ts", "id")
+    # Neither the step nor the block ever falls with time, so their sum orders the pieces.
+    pieces = pieces.withColumn("piece", F.col("step") + F.col("block"))
+    if lifetime_sec is None:
+        tops = _resting_tops(materialize(pieces, "pieces"), rows_per_leg)
+    elif lifetime_sec > 0 and lifetime_sec % step_sec == 0:
+        tops = _expiring_tops(pieces, lifetime_sec // step_sec)
+    else:
+        raise ValueError("the lifetime must be a whole number of steps")
+    as_of = F.timestamp_seconds((F.col("step") + 1) * step_sec)
     return (
-        book_levels(ticks, step_sec, lifetime_sec)
-        .groupBy(*_SNAPSHOT, "as_of")
-        .agg(*columns)
-        .withColumn("spread", (F.col("best_ask") - F.col("best_bid")).cast(PRICE_CHANGE))
-        .drop("step")
+        tops.select("symbol", as_of.alias("as_of"), *_TOP)
+        .withColumn("spread", from_units(F.col("best_ask") - F.col("best_bid"), PRICE_CHANGE))
+        .withColumns({name: from_units(F.col(name)) for name in ("best_bid", "best_ask")})
     )
 
 
-def book_levels(ticks: DataFrame, step_sec: int, lifetime_sec: int) -> DataFrame:
-    """The resting ``size`` at every price level of every snapshot; 0 if it was all withdrawn."""
-    steps, rest = divmod(lifetime_sec, step_sec)
-    if rest or not steps:
-        raise ValueError("the lifetime must be a whole number of steps")
-    in_step = _fold(_tick_effects(ticks, step_sec), [*_SNAPSHOT, "block"], "ts", "id")
-    # Neither the step nor the block ever falls with time, so their sum orders the pieces.
-    in_reach = in_step.withColumn("origin", F.col("step") + F.col("block")).withColumn(
-        "step", F.explode(F.sequence("step", F.col("step") + steps - 1))
-    )
-    return _fold(in_reach, _SNAPSHOT, "origin").select(
-        *_SNAPSHOT,
-        F.timestamp_seconds((F.col("step") + 1) * step_sec).alias("as_of"),
-        "is_bid",
-        from_units(F.col("price")).alias("price"),
-        F.col("resting").alias("size"),
+class _Effect(NamedTuple):
+    """What a piece of a symbol's history does to one price level, and the prices that it clears."""
+
+    symbol: str
+    leg: int
+    piece: int | None
+    step: int | None
+    is_bid: bool
+    price: int
+    net: int
+    resting: int
+    no_bids_from: int | None = None
+    no_asks_to: int | None = None
+
+
+class _Side:
+    """The sizes on one side of a book. ``sign`` times the price is least at the best level."""
+
+    def __init__(self, sign: int):
+        self.sizes: dict[int, int] = {}
+        self._sign, self._heap = sign, []
+        self._depth = self._levels = 0
+
+    def change(self, price: int, net: int, resting: int) -> None:
+        if price not in self.sizes:
+            heappush(self._heap, self._sign * price)
+        before = self.sizes.get(price, 0)
+        after = self.sizes[price] = max(before + net, resting)
+        self._depth += after - before
+        self._levels += (after > 0) - (before > 0)
+
+    def clear_through(self, price: int | None) -> None:
+        while price is not None and self._heap and self._heap[0] <= self._sign * price:
+            size = self.sizes.pop(self._sign * heappop(self._heap))
+            self._depth -= size
+            self._levels -= size > 0
+
+    def top(self) -> tuple[int | None, int, int, int]:
+        """The best price, its size, the size at all prices and the number of prices."""
+        while self._heap:
+            best = self._sign * self._heap[0]
+            if self.sizes[best]:
+                return best, self.sizes[best], self._depth, self._levels
+            self.clear_through(best)
+        return None, 0, 0, 0
+
+
+class _Book:
+    def __init__(self):
+        self.bids, self.asks = _Side(-1), _Side(1)
+
+    def apply(self, piece: Iterable[_Effect]) -> None:
+        for place, effect in enumerate(piece):
+            if place == 0:
+                self.bids.clear_through(effect.no_bids_from)
+                self.asks.clear_through(effect.no_asks_to)
+            side = self.bids if effect.is_bid else self.asks
+            side.change(effect.price, effect.net, effect.resting)
+
+
+def _resting_tops(pieces: DataFrame, rows_per_leg: int) -> DataFrame:
+    symbol = Window.partitionBy("symbol")
+    leg = floor_div(F.sum("count").over(symbol.orderBy("block")) - F.col("count"), rows_per_leg)
+    legs = pieces.groupBy("symbol", "block").count().withColumn("leg", leg)
+    legs = legs.withColumn("leg", F.dense_rank().over(symbol.orderBy("leg")))
+    legs = legs.withColumn("last_leg", F.max("leg").over(symbol))
+    pieces = with_summary(pieces, legs, ["symbol", "block"])
+
+    whole_legs = _fold(pieces.where(F.col("leg") < F.col("last_leg")), ["symbol", "leg"], "piece")
+    unnumbered = dict.fromkeys(("piece", "step"), F.lit(None).cast("long"))
+    pieces = pieces.select(*_Effect._fields)
+    openings = _in_order(whole_legs.withColumns(unnumbered), ["symbol"], _openings, pieces.schema)
+
+    schema = record(symbol=TEXT, step=LONG, piece=LONG, **dict.fromkeys(_TOP, LONG))
+    return (
+        _in_order(pieces.union(openings), ["symbol", "leg"], _tops, schema)
+        .groupBy(*_SNAPSHOT)
+        .agg(*[F.max_by(name, "piece").alias(name) for name in _TOP])
     )
 
 
+def _openings(whole_legs: Iterator[_Effect]) -> Iterator[_Effect]:
+    """The book that each leg leaves, as a piece that goes before all others of the next leg."""
+    for symbol, own in groupby(whole_legs, attrgetter("symbol")):
+        book = _Book()
+        for leg, effects in groupby(own, attrgetter("leg")):
+            book.apply(effects)
+            for is_bid, side in ((True, book.bids), (False, book.asks)):
+                for price, size in side.sizes.items():
+                    if size:
+                        yield _Effect(symbol, leg + 1, None, None, is_bid, price, size, size)
+
+
+def _tops(pieces: Iterator[_Effect]) -> Iterator[tuple]:
+    for (symbol, _), own in groupby(pieces, attrgetter("symbol", "leg")):
+        book = _Book()
+        for (step, piece), effects in groupby(own, attrgetter("step", "piece")):
+            book.apply(effects)
+            if piece is not None:
+                yield symbol, step, piece, *book.bids.top(), *book.asks.top()
+
+
+def _in_order(
+    effects: DataFrame,
+    keys: Sequence[str],
+    walk: Callable[[Iterator[_Effect]], Iterator[tuple]],
+    schema: StructType,
+) -> DataFrame:
+    """Stream the effects of each key through ``walk``, oldest first."""
+    schema = schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = walk(row for batch in batches for row in map(_Effect, *batch.to_pydict().values()))
+        while some := list(islice(rows, 10_000)):
+            yield pa.record_batch(list(zip(*some, strict=True)), schema=arrow_schema)
+
+    send_code_with_tasks()
+    ordered = effects.repartition(*keys).sortWithinPartitions("symbol", "leg", "piece")
+    return ordered.select(*_Effect._fields).mapInArrow(run, schema)
+
+
+def _expiring_tops(pieces: DataFrame, steps: int) -> DataFrame:
+    """Each snapshot folds the pieces of its last ``steps`` steps."""
+    columns = []
+    for on_side, best, at_best in (
+        (F.col("is_bid"), F.max, F.max_by),
+        (~F.col("is_bid"), F.min, F.min_by),
+    ):
+        price = F.when(on_side & (F.col("resting") > 0), F.col("price"))
+        size = F.coalesce(at_best("resting", price), F.lit(0))
+        columns += [best(price), size, sum_if(on_side, "resting"), F.count(price)]
+    in_reach = pieces.withColumn("step", F.explode(F.sequence("step", F.col("step") + steps - 1)))
+    levels = _fold(in_reach, _SNAPSHOT, "piece")
+    return levels.groupBy(*_SNAPSHOT).agg(*columns).toDF(*_SNAPSHOT, *_TOP)
+
+
 def _tick_effects(ticks: DataFrame, step_sec: int) -> DataFrame:
     usable = ticks.where(is_side(BUY, SELL) & is_type(LIMIT, MARKET, CANCEL))
     usable = positive(usable, "price", "size")

@@ -129,7 +129,7 @@ def first_copies(ticks: DataFrame, *also: Column) -> DataFrame:
 
 def candles_without_copies(ticks: DataFrame) -> DataFrame:
     """Mergeable replacements for the candles that counted a tick more than once."""
-    position = Order.BATCH_EVENT_TIME.position()
+    position = Order.BATCH_EVENT_TIME.stored_position()
     extra = F.col("copies") - 1
     return (
         first_copies(exclude_cancels(ticks), F.max(position).alias("last_copy"))

@@ -9,39 +9,54 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import MICROS, MINUTE, floor_div
 from tickloom.operators.dashboard import (
+    COUNTS,
     DEFAULT_LOOKBACK,
     MAX_LOOKBACK,
     MIN_LOOKBACK,
-    TYPE_COUNTS,
     finish_stats,
+    order_totals,
 )
-from tickloom.operators.filters import is_type
-from tickloom.plans.blocks import with_even_blocks
+from tickloom.plans.rows import MAX_BROADCAST_KEYS
 from tickloom.plans.running import with_running
+from tickloom.sources.files import materialize
 
 _MINUTE_US = MINUTE * MICROS
 _REQUEST = ("request_id", "lookback_min")
 
 
 def answer_stats(requests: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Order statistics per request: running totals at its end minus those at its start.
-
-    Both ends are sorted in among the ticks: a start before those of its instant, an end after.
-    """
-    terms = {name: is_type(kind).cast("int") for name, kind in TYPE_COUNTS.items()}
-    terms = {"total_ticks": F.col("price").isNotNull().cast("int"), **terms}
-    terms["price_sum"] = F.coalesce("price", F.lit(0))
-    edges = _edges(_ranges(requests)).withColumnRenamed("request_id", "id")
-    events = ticks.withColumns({"at": F.unix_micros("ts"), "edge": F.lit(0)})
-    events = events.unionByName(edges, allowMissingColumns=True)
-
-    order = ["at", "edge", "id"]
-    events = with_even_blocks(events, "block", *map(F.col, order))
+    """Order statistics per request: running totals at its end minus those just before its start."""
+    edges = _edges(_ranges(requests)).withColumn("at", F.col("at") - (~_is_end()).cast("int"))
+    edges = materialize(edges, "edges")
+    sums = {name: F.col(name) for name in (*COUNTS, "price_sum")}
+    totals = with_running(_sums_between(edges, ticks), ["symbol"], ["at"], _minute("at"), sums)
     return finish_stats(
-        with_running(events, ["symbol"], order, F.col("block"), sums=terms)
-        .where(F.col("edge") != 0)
-        .groupBy(F.col("id").alias("request_id"), "lookback_min")
-        .agg(*[F.sum(F.when(_is_end(), F.col(n)).otherwise(-F.col(n))).alias(n) for n in terms])
+        edges.join(totals.where("is_edge"), ["symbol", "at"], "left")
+        .groupBy(*_REQUEST)
+        .agg(*[F.sum(F.when(_is_end(), F.col(n)).otherwise(-F.col(n))).alias(n) for n in sums])
+    )
+
+
+def _sums_between(edges: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Sums of the ticks that some request covers: per second, or per instant beside an edge."""
+    first, last, count = edges.agg(F.min("at"), F.max("at"), F.count("*")).fillna(0).first()
+    span = [F.timestamp_micros(F.lit(end)) for end in (first, last)]
+    ticks = ticks.where(F.col("ts").between(*span)).withColumn("at", F.unix_micros("ts"))
+    if count <= MAX_BROADCAST_KEYS:
+        second = floor_div(F.col("at"), MICROS) * MICROS
+        symbol, slot = F.xxhash64("symbol"), F.xxhash64("symbol", second)
+        asked, cut = (F.broadcast(edges.select(k.alias("key")).distinct()) for k in (symbol, slot))
+        ticks = (
+            ticks.join(asked, symbol == F.col("key"), "left_semi")
+            .join(cut, slot == F.col("key"), "left")
+            .withColumn("at", F.when(F.col("key").isNull(), second).otherwise(F.col("at")))
+        )
+    marks = edges.select("symbol", "at", F.lit(True).alias("is_edge"))
+    events = ticks.withColumn("is_edge", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+    return (
+        events.groupBy("symbol", "at")
+        .agg(F.some("is_edge").alias("is_edge"), *order_totals(~F.col("is_edge")))
+        .withColumn("price_sum", F.zeroifnull("price_sum"))
     )
 
 

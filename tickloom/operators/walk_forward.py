@@ -1,4 +1,8 @@
-"""A walk-forward backtest: choose each symbol's strategy on the past, then trade it unseen."""
+"""A walk-forward backtest: choose each symbol's strategy on the past, then trade it unseen.
+
+Every symbol gets an equal stake, which compounds on its own. Trades are made at minute closes, and
+a position is held through minutes without ticks, so every move of the price counts.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,137 +12,144 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import relative_change
 from tickloom.functions.times import MINUTE, floor_div
-from tickloom.operators.closes import minute_steps, priced
-from tickloom.plans.running import with_running
+from tickloom.plans.rows import each_of
+from tickloom.plans.running import with_previous, with_row_number, with_running
 from tickloom.plans.sliding import SlidingBlocks
 from tickloom.sources.files import materialize
 
 FOLLOW, FADE = 1, -1
 
-_LOG_UNITS = 10**9
-_PERIODS_PER_BLOCK = 1024
+_BLOCK_WIDTH = 1024
+# The log growth of a stake that a short position has wiped out. Its exponential is 0.
+_RUIN = -1000.0
 
 
 @dataclass(frozen=True)
 class Plan:
     """The strategies to choose from, and how often the choice is made.
 
-    A strategy follows or fades the sign of the last ``lookback`` minutes' return for one minute at
-    a time. It pays ``cost_bps`` on every unit that it buys or sells. A position is closed once it
-    has gained or lost ``max_move`` within its minute, so one stub price can't decide the result.
+    A strategy follows or fades the direction of the last ``lookback`` minutes with ticks, from one
+    close to the next. Every unit that is bought or sold costs ``cost_bps``.
     """
 
     lookbacks_min: Sequence[int] = (1, 3, 10)
     period_min: int = 10
     training_periods: int = 3
     cost_bps: float = 0.5
-    max_move: float = 0.1
 
 
-def strategy_periods(ticks: DataFrame, plan: Plan) -> DataFrame:
-    """What each strategy would have earned, after costs, per symbol and period."""
+def close_to_close(closes: DataFrame, plan: Plan) -> DataFrame:
+    """Each minute's ``change`` since the close before, and the ``trends`` known at that close."""
+    closes = with_row_number(closes, ["symbol"], ["minute"], _block("minute"), "close_no")
     reach = max(plan.lookbacks_min) + 1
-    blocks = SlidingBlocks(["symbol"], "minute", 20 * reach, reach)
-    change = relative_change(F.col("previous"), F.col("close"))
-    minutes = minute_steps(priced(ticks)).select(
-        "symbol",
-        "minute",
-        F.greatest(F.least(change, F.lit(plan.max_move)), F.lit(-plan.max_move)).alias("change"),
-        (_log_units("close") - _log_units("previous")).alias("growth"),
-    )
+    blocks = SlidingBlocks(["symbol"], "close_no", 20 * reach, reach)
+
+    def earlier(count: int) -> Column:
+        return F.lag("close", count).over(blocks.window())
+
+    lookbacks = sorted(set(plan.lookbacks_min))
+    trends = F.array(*[F.signum(earlier(1) - earlier(1 + lookback)) for lookback in lookbacks])
+    columns = {
+        "period": floor_div(F.col("minute"), plan.period_min),
+        "change": relative_change(earlier(1), F.col("close")),
+        "trends": F.map_from_arrays(F.lit(lookbacks), trends),
+    }
+    return blocks.apply(closes, columns).select("symbol", "minute", *columns).dropna()
+
 
-    def signal(lookback: int) -> Column:
-        """Uses earlier minutes only. After a minute without a return, the book starts flat."""
-        now = F.signum(blocks.sum("growth", -lookback, -1))
-        before = F.signum(blocks.sum("growth", -lookback - 1, -2)) * blocks.sum(F.lit(1), -1, -1)
-        return F.struct(
-            F.lit(lookback).alias("lookback_min"),
-            now.alias("trend"),
-            F.abs(now - before).alias("turnover"),
-        )
-
-    gross = F.col("style") * F.col("trend") * F.col("change")
+def strategy_periods(moves: DataFrame, plan: Plan) -> DataFrame:
+    """The sum of returns, after costs, of always running each strategy, per symbol and period."""
+    runs = moves.withColumn("lookback_min", each_of(plan.lookbacks_min))
+    runs = runs.withColumn("style", each_of([FOLLOW, FADE]))
     return (
-        blocks.apply(minutes, {"signals": F.array(*map(signal, set(plan.lookbacks_min)))})
-        .select("symbol", "minute", "change", F.inline("signals"))
-        .withColumn("style", F.explode(F.lit([FOLLOW, FADE])))
-        .withColumn("period", floor_div(F.col("minute"), plan.period_min))
+        _traded(runs, ["symbol", "lookback_min", "style"], plan)
         .groupBy("symbol", "period", "lookback_min", "style")
-        .agg(
-            F.sum(_exactly_summable(gross - F.col("turnover") * plan.cost_bps / 1e4)).alias("net"),
-            F.sum("turnover").cast("long").alias("turnover"),
-            F.sum(_exactly_summable(F.col("change"))).alias("passive"),
-        )
+        # Decimals keep the choice between equally good strategies independent of the order of rows.
+        .agg(F.sum(F.col("net").cast("decimal(26,12)")).alias("net"))
     )
 
 
 def chosen_strategies(results: DataFrame, plan: Plan) -> DataFrame:
-    """Per symbol and period, the strategy that did best before it, and what it then earned.
-
-    The choice uses earlier periods only. A symbol whose best strategy lost money stays in cash.
-    """
-    ahead = F.col("ahead")
-
-    def traded(name: str) -> Column:
-        return F.sum(F.when(ahead == 0, F.col(name)).otherwise(0)).alias(name)
-
-    candidates = (
-        results.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(plan.training_periods))))
-        .groupBy("symbol", (F.col("period") + ahead).alias("period"), "lookback_min", "style")
-        .agg(
-            F.sum(F.when(ahead > 0, F.col("net"))).alias("trained"),
-            *map(traded, ("net", "turnover", "passive")),
-            F.some(ahead == 0).alias("is_open"),
-        )
-        .where(F.col("trained").isNotNull())
-    )
-    best = F.struct("trained", "lookback_min", "style", "net", "turnover", "passive", "is_open")
+    """Per symbol and period, the strategy that did best before it, unless that one lost money."""
+    ahead = F.sequence(F.col("period") + 1, F.col("period") + plan.training_periods)
     return (
-        candidates.groupBy("symbol", "period")
-        .agg(F.max(best).alias("best"))
-        .select("symbol", "period", "best.*", (F.col("best.trained") > 0).alias("invested"))
+        results.withColumn("period", F.explode(ahead))
+        .groupBy("symbol", "period", "lookback_min", "style")
+        .agg(F.sum("net").alias("trained"))
+        .where(F.col("trained") > 0)
+        .groupBy("symbol", "period")
+        .agg(F.max(F.struct("trained", "lookback_min", "style")).alias("best"))
+        .select("symbol", "period", "best.*")
     )
 
 
-def portfolio(ticks: DataFrame, plan: Plan) -> DataFrame:
-    """Period returns and equity of equal stakes in all symbols, next to simply holding them."""
-
-    def invested(name: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("invested"), F.col(name))), F.lit(0))
-
-    periods = (
-        chosen_strategies(strategy_periods(ticks, plan), plan)
-        .groupBy("period")
-        .agg(
-            F.count("*").alias("symbols"),
-            F.count_if(F.col("invested") & (F.col("style") == FOLLOW)).alias("following"),
-            F.count_if(F.col("invested") & (F.col("style") == FADE)).alias("fading"),
-            invested("turnover").alias("turnover"),
-            (invested("trained").cast("double") / F.count("*")).alias("training_return"),
-            (invested("net").cast("double") / F.count("*")).alias("period_return"),
-            (F.sum("passive").cast("double") / F.count("*")).alias("holding_return"),
-            F.some("is_open").alias("is_open"),
-        )
-        .where("is_open")
-        .drop("is_open")
+def portfolio(closes: DataFrame, plan: Plan) -> DataFrame:
+    """Period returns and equity of equal stakes in all symbols, next to buying and holding them.
+
+    ``closes`` has a positive ``close`` per ``symbol`` and epoch ``minute``. Trading and holding
+    begin after a symbol's first period. Switching strategy and going to cash pay costs too.
+    """
+    moves = materialize(close_to_close(closes, plan), "moves")
+    chosen = chosen_strategies(strategy_periods(moves, plan), plan)
+    stakes = _stakes(materialize(moves.join(chosen, ["symbol", "period"], "left")), plan)
+    share = 1 / max(moves.select("symbol").distinct().count(), 1)
+    periods = stakes.groupBy("period").agg(
+        F.count("*").alias("symbols"),
+        F.count_if(F.col("style") == FOLLOW).alias("following"),
+        F.count_if(F.col("style") == FADE).alias("fading"),
+        F.sum("turnover").cast("long").alias("turnover"),
+        (F.sum(F.zeroifnull("trained")).cast("double") * share).alias("training_return"),
+        *[(F.sum(name) * share).alias(name) for name in ("gain", "holding_gain")],
     )
-    block = floor_div(F.col("period"), _PERIODS_PER_BLOCK)
-    earned = {"equity": F.col("period_return"), "holding_equity": F.col("holding_return")}
-    curve = with_running(materialize(periods, "periods"), [], ["period"], block, sums=earned)
-    curve = with_running(curve, [], ["period"], block, maxima={"peak": F.col("equity")})
+    totals = {"equity": F.col("gain"), "holding_equity": F.col("holding_gain")}
+    curve = with_running(materialize(periods), [], ["period"], _block("period"), sums=totals)
+    curve = curve.withColumns({name: 1 + F.col(name) for name in totals})
+    curve = with_running(curve, [], ["period"], _block("period"), maxima={"peak": F.col("equity")})
+
+    def rate(gain: str, equity: str) -> Column:
+        return F.try_divide(gain, F.col(equity) - F.col(gain))
+
     return curve.select(
         F.timestamp_seconds(F.col("period") * plan.period_min * MINUTE).alias("period_start"),
-        *periods.drop("period").columns,
-        *[(1 + F.col(name)).alias(name) for name in earned],
-        (F.greatest("peak", F.lit(0.0)) - F.col("equity")).alias("drawdown"),
+        *periods.drop("period", "gain", "holding_gain").columns,
+        rate("gain", "equity").alias("period_return"),
+        rate("holding_gain", "holding_equity").alias("holding_return"),
+        *totals,
+        (1 - F.col("equity") / F.greatest("peak", F.lit(1.0))).alias("drawdown"),
     )
 
 
-def _log_units(price: str) -> Column:
-    """A whole-number logarithm, so that a price that returns to its start shows no trend."""
-    return F.round(F.log(price) * _LOG_UNITS).cast("long")
+def _traded(moves: DataFrame, account: Sequence[str], plan: Plan) -> DataFrame:
+    """Add the ``turnover`` and ``net`` return of each row's strategy; without one, of cash."""
+    position = F.zeroifnull(F.col("style") * F.try_element_at("trends", "lookback_min"))
+    held = moves.withColumn("position", position).drop("trends")
+    held = with_previous(held, account, ["minute"], _block("minute"), before=F.col("position"))
+    turnover = F.abs(F.col("position") - F.zeroifnull("before"))
+    net = F.col("position") * F.col("change") - turnover * plan.cost_bps / 1e4
+    return held.withColumns({"turnover": turnover, "net": net})
+
+
+def _stakes(moves: DataFrame, plan: Plan) -> DataFrame:
+    """What a stake of 1 in each symbol gains per period, when traded and when merely held."""
+
+    def log_growth(rate: str) -> Column:
+        return F.sum(F.coalesce(F.log1p(rate), F.lit(_RUIN)))
+
+    periods = _traded(moves, ["symbol"], plan).groupBy("symbol", "period")
+    periods = periods.agg(
+        *[F.max(name).alias(name) for name in ("style", "trained")],
+        F.sum("turnover").alias("turnover"),
+        log_growth("net").alias("traded"),
+        log_growth("change").alias("held"),
+    )
+    periods = materialize(periods, "periods")
+    firsts = periods.groupBy("symbol").agg(F.min("period").alias("period"))
+    periods = periods.join(firsts, ["symbol", "period"], "left_anti")
+    growths = {"gain": F.col("traded"), "holding_gain": F.col("held")}
+    so_far = with_running(periods, ["symbol"], ["period"], _block("period"), sums=growths)
+    gains = {name: F.exp(name) - F.exp(F.col(name) - own) for name, own in growths.items()}
+    return so_far.withColumns(gains)
 
 
-def _exactly_summable(value: Column) -> Column:
-    """Keeps the choice between equally good strategies independent of the order of addition."""
-    return value.cast("decimal(16,12)")
+def _block(position: str) -> Column:
+    return floor_div(F.col(position), _BLOCK_WIDTH)

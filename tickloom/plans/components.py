@@ -7,6 +7,7 @@ number of edges never grows, and a chain needs only a logarithmic number of step
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.plans.rows import with_summary
 from tickloom.sources.files import materialize
 
 
@@ -17,17 +18,16 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = edges.where(F.col("high") != F.col("low"))
-    while True:
+    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "components")
+    while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)), "components")
-        if _only_stars(edges):
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its least neighbour."""
     least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    moved = edges.join(least, "low", "left")
+    moved = with_summary(edges, least, ["low"], "left")
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 

@@ -58,6 +58,11 @@ def with_summary(
     return rows.join(materialize(summary, "summary"), list(keys), how)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Ask for a broadcast of written-out, fixed-width rows if a count shows them to be few."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def narrowed(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """Drop, before any shuffle, the rows whose integer ``key`` is not in the one-column ``wanted``.
 

@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.plans.blocks import with_even_blocks
+
 _BLOCK = "_running_block"
 _IS_ROW = "_running_row"
 
@@ -48,6 +50,13 @@ def with_row_number(
     return with_running(rows, keys, order, block, sums={name: F.lit(1).cast("long")})
 
 
+def with_position(rows: DataFrame, order: str, name: str) -> DataFrame:
+    """Number all rows from 0 by a numeric column."""
+    blocked = with_even_blocks(rows, name, F.col(order))
+    numbered = with_row_number(blocked, [], [order], F.col(name), name)
+    return numbered.withColumn(name, F.col(name) - 1)
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **values: Column
 ) -> DataFrame:

@@ -54,7 +54,7 @@ STORED_CANDLE = record(_CANDLE_PRICES, volume=LONG, tick_count=INT)
 CANDLE = record(_CANDLE_PRICES, volume=LONG, tick_count=LONG)
 
 # A candle that remembers where its open and close came from can be merged in any order.
-TICK_POSITION = record(batch=LONG, micros=LONG, id=LONG)
+TICK_POSITION = record(turn=LONG, batch=LONG, micros=LONG, id=LONG)
 MERGEABLE_CANDLE = record(CANDLE, open_key=TICK_POSITION, close_key=TICK_POSITION)
 
 OUTBOX_RECORD = record(

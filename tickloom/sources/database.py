@@ -14,6 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators.candles import Order
 from tickloom.plans.rows import cached, conform
 from tickloom.schemas import CANDLE, TICK
 from tickloom.session import runs_in_one_process
@@ -168,6 +169,8 @@ class DatabaseStore:
     in the order in which their ticks count.
     """
 
+    orders = (Order.ARRIVAL, Order.BATCH_EVENT_TIME)
+
     def __init__(self, database: Database):
         self.database = database
         types = _DERBY_TYPES if database.is_derby else _OTHER_TYPES
@@ -181,7 +184,8 @@ class DatabaseStore:
                         _run(connection, f'CREATE INDEX recent_ticks ON {TICKS} ("ts", "symbol")')
 
     def append_ticks(self, ticks: DataFrame, load: Load) -> None:
-        self.database.insert(conform(ticks, TICK), TICKS, ["id"])
+        # Only an equal tick counts as present, so another one under a taken id fails the load.
+        self.database.insert(conform(ticks, TICK), TICKS, TICK.names)
 
     def import_candles(self, candles: DataFrame) -> None:
         """Add candles of earlier runs. Keys that the table has already are left as they are."""
@@ -190,6 +194,7 @@ class DatabaseStore:
     def upsert_candles(self, candles: DataFrame, load: Load) -> int:
         applied = self.last_load(load.writer)
         if applied is not None and applied >= load.number:
+            log.warning("%s already has load %d of %s", CANDLES, load.number, load.writer)
             return 0
         with cached(candles):
             count = candles.count()

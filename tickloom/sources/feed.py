@@ -4,11 +4,13 @@ import hashlib
 import math
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.functions.times import floor_div
 from tickloom.plans.rows import conform
+from tickloom.plans.running import with_position
 from tickloom.schemas import MESSAGE
 from tickloom.session import configure
 from tickloom.sources.datasets import is_store, scan_table, table_location
@@ -20,6 +22,7 @@ REPLAY_BATCHES = 3
 _ARRIVAL_ORDER = {"ticks": "id", "tick_messages": "seq"}
 _KAFKA_PARTITIONS = 2**16
 _MAX_FILES_PER_CORE = 4
+_ROWS_PER_ORDERED_FILE = 4_000_000
 
 
 def read_tick_stream(spark: SparkSession, source: str, batch_cap: int | None = None) -> DataFrame:
@@ -88,32 +91,49 @@ def replay(
     """Play a stored table of ticks or messages back as a stream of about ``batches`` batches.
 
     There are more if a batch would exceed what the cluster can cache. A table of enough files is
-    streamed where it lies. Otherwise, or if the stream must follow the order of arrival, its rows
-    are first laid out as consecutive files below ``root``.
+    streamed where it lies. Otherwise its rows are first laid out as consecutive files below
+    ``root``. With ``in_order``, batches follow the order of arrival and are cut after equal
+    numbers of rows, so neither the table's files nor the cluster's size can move a cut.
     """
     rows, cores = scan_table(spark, source, name), spark.sparkContext.defaultParallelism
     folder, files = table_location(spark, source, name), len(rows.inputFiles())
+    copy, position = root / f"replayed_{name}", _ARRIVAL_ORDER[name]
+    if in_order:
+        batch_rows = math.ceil(max(rows.count(), 1) / batches)
+        return _replay_in_order(rows, position, batch_rows, copy, source)
     in_store = name == "ticks" and is_store(spark, source)
-    if in_store or in_order or files < max(batches, 2):
+    if in_store or files < max(batches, 2):
         files = batches * (cores if in_store else files_for(spark, folder.size() // batches))
-        ranges = rows.repartitionByRange(files, _ARRIVAL_ORDER[name])
-        folder = _written_once(ranges, root / f"replayed_{name}", source)
-        if not _age_in_sequence(folder) and in_order:
-            raise OSError(f"an ordered replay needs to set modification times in {folder.path}")
+        folder = _written_once(rows.repartitionByRange(files, position).write, copy, source)
+        parts = sorted(folder.names("part-*"), key=lambda file: int(file.split("-")[1]))
+        _age_in_sequence([folder / part for part in parts])
     files_per_batch = min(math.ceil(files / batches), cores * _MAX_FILES_PER_CORE)
     return stream_folder(spark, folder.path, rows.schema, files_per_batch)
 
 
+def _replay_in_order(
+    rows: DataFrame, position: str, batch_rows: int, copy: Location, source: str
+) -> DataFrame:
+    files_per_batch = math.ceil(batch_rows / _ROWS_PER_ORDERED_FILE)
+    number = floor_div(F.col("file") * files_per_batch, batch_rows)
+    dealt = with_position(rows, position, "file").withColumn("file", number).repartition("file")
+    folder = _written_once(dealt.write.partitionBy("file"), copy, source)
+    parts = [folder / f"file={n}" for n in range(len(folder.names("file=*")))]
+    if not _age_in_sequence([part / part.last_name("part-*") for part in parts]):
+        raise OSError(f"an ordered replay needs to set modification times in {folder.path}")
+    return stream_folder(copy.spark, (folder / "*/part-*").path, rows.schema, files_per_batch)
+
+
 def _servers_and_topic(address: str) -> list[str]:
     return address.removeprefix(KAFKA_SCHEME).split("/", 1)
 
 
-def _written_once(rows: DataFrame, parent: Location, source: str) -> Location:
-    """A folder of ``rows``. A restarted service meets the same files and skips those done."""
+def _written_once(writer: DataFrameWriter, parent: Location, source: str) -> Location:
+    """The written folder. A restarted service meets the same files and skips those done."""
     ready, fingerprint = parent / "ready", hashlib.sha256(source.encode()).hexdigest()
     if not ready.exists():
         folder = parent.new_folder("files")
-        rows.write.parquet(folder.path)
+        writer.parquet(folder.path)
         ready.create_text(f"{folder.name} {fingerprint}")
     name, written_from = ready.read_text().split()
     if written_from != fingerprint:
@@ -121,8 +141,7 @@ def _written_once(rows: DataFrame, parent: Location, source: str) -> Location:
     return parent / name
 
 
-def _age_in_sequence(folder: Location) -> bool:
+def _age_in_sequence(files: list[Location]) -> bool:
     """Make each file older than the next, because a file stream reads the oldest first."""
-    newest_first = sorted(folder.names("part-*"), key=lambda file: -int(file.split("-")[1]))
     now = int(time.time())
-    return all((folder / file).stamp((now - age) * 1000) for age, file in enumerate(newest_first))
+    return all(file.stamp((now - age) * 1000) for age, file in enumerate(reversed(files)))

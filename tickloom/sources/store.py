@@ -1,6 +1,6 @@
 """The store: a table of ticks and a table of one-second candles, kept in one folder."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, HOUR
-from tickloom.operators.candles import as_inherited, merge_candles, plain_candles
+from tickloom.operators.candles import CANDLE_FOLD, Order, as_inherited, in_turn, plain_candles
+from tickloom.plans.rows import cached
 from tickloom.schemas import ALERT, CANDLE_KEY, MERGEABLE_CANDLE, REJECT, TICK
 from tickloom.sources.files import Location
 from tickloom.sources.table import Layout, Load, Table
@@ -18,11 +19,12 @@ from tickloom.sources.table import Layout, Load, Table
 TICKS, CANDLES = "ticks", "candles_1s"
 
 TICK_LAYOUT = Layout(TICK, "ts", DAY, sort_by=("symbol", "ts", "id"))
-CANDLE_LAYOUT = Layout(MERGEABLE_CANDLE, "ts_bucket", HOUR, sort_by=("symbol", "ts_bucket"))
+CANDLE_LAYOUT = Layout(MERGEABLE_CANDLE, "ts_bucket", HOUR, ("symbol", "ts_bucket"), CANDLE_FOLD)
 ALERT_LAYOUT = Layout(ALERT, "ts", HOUR, sort_by=("symbol", "ts"))
 REJECT_LAYOUT = Layout(REJECT)
 
-IMPORT = Load("import")
+# The kinds of one-off loads.
+IMPORT, BULK = "import", "bulk"
 
 
 class ConstraintError(ValueError):
@@ -32,6 +34,9 @@ class ConstraintError(ValueError):
 class Store(Protocol):
     """What the consumer and the dashboard need from a store."""
 
+    orders: Collection[Order]
+    """The orders of ticks that the store can keep up from one load to the next."""
+
     def append_ticks(self, ticks: DataFrame, load: Load) -> None:
         """Add ticks. Repeating a load adds nothing."""
 
@@ -49,7 +54,12 @@ class Store(Protocol):
 
 
 class FolderStore:
-    """A :class:`Store` of Parquet tables, which are created if absent."""
+    """A :class:`Store` of Parquet tables, which are created if absent.
+
+    A bulk load counts as later than all that is stored, and as earlier than all that follows.
+    """
+
+    orders = tuple(Order)
 
     def __init__(self, root: Location):
         self.root = root
@@ -60,7 +70,17 @@ class FolderStore:
         self.ticks.append(ticks, load)
 
     def upsert_candles(self, candles: DataFrame, load: Load) -> int:
-        return self.candles.merge(candles, merge_candles, load)
+        if self.candles.skips(load):
+            return 0
+        with cached(candles):
+            self.candles.append(in_turn(candles, self.turn_of(load)), load)
+            return candles.count()
+
+    def turn_of(self, load: Load) -> int:
+        """Bulk loads take the odd turns, and all batches between two of them share an even one."""
+        writers = {**self.candles.version().loads, load.writer: load.number}
+        bulk = [writer for writer in writers if writer.startswith(f"{BULK}-")]
+        return 2 * bulk.index(load.writer) + 1 if load.writer in bulk else 2 * len(bulk)
 
     def last_load(self, writer: str) -> int | None:
         return self.ticks.version().loads.get(writer)
@@ -71,13 +91,13 @@ class FolderStore:
     def read_candles(self, since: datetime | None = None) -> DataFrame:
         return plain_candles(self.candles.read_since(since) if since else self.candles.read())
 
-    def import_ticks(self, ticks: DataFrame, load: Load = IMPORT) -> None:
-        """Add ticks from elsewhere, unless one has a null or an id that is taken."""
-        _insert_checked(self.ticks, ticks, ["id"], load)
+    def import_ticks(self, ticks: DataFrame) -> None:
+        """Add ticks from elsewhere once, unless one has a null or an id that is taken."""
+        _insert_checked(self.ticks, ticks, ["id"])
 
-    def import_candles(self, candles: DataFrame, load: Load = IMPORT) -> None:
-        """Add candles of earlier runs, unless one has a null or a key that is taken."""
-        _insert_checked(self.candles, as_inherited(candles), CANDLE_KEY, load)
+    def import_candles(self, candles: DataFrame) -> None:
+        """Add candles of earlier runs once, unless one has a null or a key that is taken."""
+        _insert_checked(self.candles, as_inherited(candles), CANDLE_KEY)
 
 
 def table_counts(store: Store) -> DataFrame:
@@ -89,8 +109,9 @@ def table_counts(store: Store) -> DataFrame:
     return ticks.unionByName(candles)
 
 
-def _insert_checked(table: Table, rows: DataFrame, key: Sequence[str], load: Load) -> None:
-    if table.has(load):
+def _insert_checked(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+    load = Load.of(IMPORT, rows)
+    if table.skips(load):
         return
     has_null = reduce(or_, [F.col(name).isNull() for name in table.layout.schema.names])
     offender = (

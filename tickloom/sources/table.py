@@ -5,26 +5,34 @@ every write goes to a new folder, and a small version file then names the folder
 the table. Readers never see half a write. The same file records the last load of each writer,
 which makes a repeated load a no-op.
 
+A table that small batches revise has a :class:`Fold`. A batch then only appends its own rows, and
+rows with one key are combined by an aggregation when they are read or packed.
+
 A table has one writer at a time and any number of readers.
 """
 
 import json
+import logging
 import time
 from collections import deque
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from operator import or_
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.times import HOUR, floor_div, period_no
+from tickloom.functions.times import HOUR, MICROS, floor_div, period_no
 from tickloom.plans.rows import cached, conform
 from tickloom.schemas import BYTES, DOUBLE, TIME
 from tickloom.sources.files import Location, OwnPath
 
+log = logging.getLogger(__name__)
+
 PERIOD = "_period"
 APPENDS_PER_PACK = 100
 
@@ -33,6 +41,8 @@ _APPENDED = "appended"
 _PERIODS_PER_TASK = 12
 # The least number of tasks that a period is spread over. Spark adds more for a large one.
 _TASKS_PER_PERIOD = 4
+# A scan is given at most this many time ranges. More are joined into one.
+_MAX_RANGES = 32
 
 Folders = dict[int, list[str]]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -44,6 +54,33 @@ class Load(NamedTuple):
     writer: str
     number: int = 0
 
+    @classmethod
+    def of(cls, kind: str, rows: DataFrame) -> Self:
+        """A one-off load, named after its contents: the same rows are the same load."""
+        checksum = F.sum(F.xxhash64("*").cast("decimal(28,0)"))
+        count, total = rows.agg(F.count("*"), checksum).first()
+        return cls(f"{kind}-{count}-{int(total or 0) % 2**64:016x}")
+
+
+class Fold(NamedTuple):
+    """How rows with one key become one: an SQL aggregate for every column outside the key.
+
+    The aggregates must also be right when applied to their own results. A combined row is left
+    out unless the SQL condition ``keep`` holds.
+    """
+
+    aggregates: Mapping[str, str]
+    keep: str = "true"
+
+    @classmethod
+    def summing(cls, *counters: str) -> Self:
+        return cls({name: f"sum({name})" for name in counters})
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        key = [name for name in rows.columns if name not in self.aggregates]
+        combined = [F.expr(value).alias(name) for name, value in self.aggregates.items()]
+        return rows.groupBy(*key).agg(*combined).where(self.keep).select(*rows.columns)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -56,6 +93,7 @@ class Layout:
     split_on: str | None = None
     split_every: int = HOUR
     sort_by: Sequence[str] = ()
+    fold: Fold | None = None
 
     def period(self) -> Column:
         if self.split_on is None:
@@ -80,6 +118,7 @@ class Layout:
             "split_on": self.split_on,
             "split_every": self.split_every,
             "sort_by": list(self.sort_by),
+            **({"fold": list(self.fold)} if self.fold else {}),
         }
 
 
@@ -110,11 +149,11 @@ class Table:
         self._retention_sec = retention_sec
         self._written: dict[str, OwnPath] = {}
         self._superseded: deque[tuple[float, OwnPath]] = deque()
-        found = _latest_version(root)
-        if found is None:
+        self._version = _latest_version(root)
+        if self._version is None:
             self._record(Version(0, layout.describe(), {}, {}))
-        elif found.layout != layout.describe():
-            raise ValueError(f"{root.path} holds a different table: {found.layout}")
+        elif self._version.layout != layout.describe():
+            raise ValueError(f"{root.path} holds a different table: {self._version.layout}")
 
     @staticmethod
     def exists(root: Location) -> bool:
@@ -127,10 +166,12 @@ class Table:
         if found is None:
             raise FileNotFoundError(f"no table in {root.path}")
         schema = StructType.fromDDL(found.layout["schema"])
-        return cls(root, Layout(**{**found.layout, "schema": schema}))
+        fold = Fold(*found.layout["fold"]) if "fold" in found.layout else None
+        return cls(root, Layout(**{**found.layout, "schema": schema, "fold": fold}))
 
     def version(self) -> Version:
-        return _latest_version(self.root)
+        self._version = _latest_version(self.root, self._version)
+        return self._version
 
     def is_empty(self) -> bool:
         return not self.version().folders
@@ -139,9 +180,21 @@ class Table:
         """Whether ``load`` has been applied already."""
         return load is not None and self.version().loads.get(load.writer, -1) >= load.number
 
+    def skips(self, load: Load | None) -> bool:
+        """Like :meth:`has`, for a caller that then leaves the load out. That is logged."""
+        if repeated := self.has(load):
+            log.warning("%s already has load %d of %s", self.root.path, load.number, load.writer)
+        return repeated
+
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current rows; only the files of ``periods`` are opened if those are given."""
-        return self.read_folders(self.version().names(periods))
+        version = self.version()
+        periods = set(version.folders if periods is None else periods)
+        revised = {period for period in periods if len(version.names([period])) > 1}
+        if not (self.layout.fold and revised):
+            return self.read_folders(version.names(periods))
+        settled = self.read_folders(version.names(periods - revised))
+        return settled.union(self.read_folded(version.names(revised)))
 
     def read_since(self, start: datetime) -> DataFrame:
         """The rows at or after ``start``, without opening earlier periods."""
@@ -149,6 +202,25 @@ class Table:
         recent = [period for period in self.version().folders if period >= first]
         return self.read(recent).where(F.col(self.layout.split_on) >= F.lit(start))
 
+    def read_around(self, rows: DataFrame, reach_sec: int = 0) -> DataFrame:
+        """At least the stored rows within ``reach_sec`` of any of ``rows``, with one range of
+        time per period pushed into the scan."""
+        micros, reach = F.unix_micros(self.layout.split_on), reach_sec * MICROS
+        ends = rows.groupBy(self.layout.period()).agg(F.min(micros), F.max(micros)).collect()
+        spans = sorted((first - reach, last + reach) for _, first, last in ends)
+        width = self.layout.split_every * MICROS
+        periods = {p for first, last in spans for p in range(first // width, last // width + 1)}
+        if len(spans) > _MAX_RANGES:
+            spans = [(spans[0][0], spans[-1][1])]
+        at = F.col(self.layout.split_on)
+        ranges = [at.between(*[F.timestamp_micros(F.lit(end)) for end in span]) for span in spans]
+        return self.read(periods).where(reduce(or_, ranges, F.lit(False)))
+
+    def read_folded(self, names: Collection[str]) -> DataFrame:
+        """The rows in these folders, one per key if the table has a fold."""
+        rows = self.read_folders(names)
+        return self.layout.fold(rows) if self.layout.fold else rows
+
     def read_folders(self, names: Collection[str]) -> DataFrame:
         """The rows in these folders, whether committed or only staged."""
         paths = [(self.root / name).path for name in names]
@@ -162,21 +234,24 @@ class Table:
         return dict(rows.groupBy(self.layout.period().alias(PERIOD)).count().collect())
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add ``rows`` without shuffling them. Every so often, past appends are packed."""
-        if self.has(load):
+        """Add ``rows`` without shuffling them. Every so often, past appends are packed.
+
+        In a table with a fold, ``rows`` must hold each key at most once.
+        """
+        if self.skips(load):
             return
         staged = self.stage(rows, _APPENDED)
         folders = self.commit(staged, load=load).folders
         for period in staged:
             small = [name for name in folders[period] if name.startswith(_APPENDED)]
             if len(small) >= APPENDS_PER_PACK:
-                self.commit(self.stage(self.read_folders(small), "packed"), small)
+                self.commit(self.stage(self.read_folded(small), "packed"), small)
 
     def replace(
         self, rows: DataFrame, load: Load | None = None, periods: Collection[int] | None = None
     ) -> None:
         """Make ``rows`` the whole contents of ``periods``, or else of the table."""
-        if self.has(load):
+        if self.skips(load):
             return
         if periods is None or len(periods) > _PERIODS_PER_TASK:
             rows = self.layout.gathered(rows)
@@ -187,7 +262,7 @@ class Table:
 
         Returns the number of rows merged in.
         """
-        if self.has(load):
+        if self.skips(load):
             return 0
         with cached(rows):
             touched = self.count_by_period(rows)
@@ -240,6 +315,7 @@ class Table:
     def _record(self, version: Version) -> None:
         name = _version_file(version.number)
         self._written[name] = (self.root / name).create_text(json.dumps(version._asdict()))
+        self._version = version
 
     def _expire(self, superseded: set[str]) -> None:
         now = time.monotonic()
@@ -261,16 +337,6 @@ def newest_by(*key: str) -> Combine:
     return lambda stored, rows: stored.join(rows, list(key), "left_anti").unionByName(rows)
 
 
-def summed_by(*key: str) -> Combine:
-    """The ``combine`` of a table of counters: all columns but the key are added up."""
-
-    def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in stored.columns if name not in key]
-        return stored.unionByName(rows).groupBy(*key).agg(*sums)
-
-    return combine
-
-
 def _write_of(folder: str) -> str:
     """The folder of the whole write that a period's folder is part of."""
     return folder.partition("/")[0]
@@ -280,10 +346,12 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:012d}.json"
 
 
-def _latest_version(root: Location) -> Version | None:
+def _latest_version(root: Location, known: Version | None = None) -> Version | None:
     folder = root / "_versions"
     name = folder.last_name("*.json")
     if name is None:
         return None
+    if known and _version_file(known.number).endswith(name):
+        return known
     version = Version(**json.loads((folder / name).read_text()))
     return version._replace(folders={int(p): names for p, names in version.folders.items()})

@@ -10,8 +10,7 @@ from tickloom.operators.candles import Order, build_candles, candle_key, plain_c
 from tickloom.operators.filters import exclude_cancels
 from tickloom.operators.outbox import with_stored_copies
 from tickloom.operators.quality import candles_without_copies
-from tickloom.plans.blocks import with_even_blocks
-from tickloom.plans.running import with_row_number
+from tickloom.plans.running import with_position
 from tickloom.schemas import CANDLE_KEY, MERGEABLE_CANDLE, TICK
 from tickloom.sources.files import files_for, materialize
 from tickloom.sources.store import FolderStore
@@ -44,7 +43,7 @@ def compact(table: Table, periods_per_step: int = 30) -> Compaction:
     files_before = files_after = 0
     for start in range(0, len(due), periods_per_step):
         folders = version.names(due[start : start + periods_per_step])
-        old = table.read_folders(folders)
+        old = table.read_folded(folders)
         size = sum((table.root / name).size() for name in folders)
         files = files_for(table.root.spark, size)
         ranged = old.repartitionByRange(files, table.layout.period(), *table.layout.sort_by)
@@ -99,10 +98,9 @@ def backfill(store: FolderStore, records: DataFrame) -> DataFrame:
 def _as_new_ticks(records: DataFrame, ticks: DataFrame) -> DataFrame:
     """Number the records in their own order, after all stored ticks, as one further batch."""
     last_id, last_batch = ticks.agg(F.max("id"), F.max("batch_id")).first()
-    records = with_even_blocks(records, "block", F.col("record_id"))
     return (
-        with_row_number(records, [], ["record_id"], F.col("block"), "id")
-        .withColumn("id", F.col("id") + max(last_id or 0, FIRST_RESTORED_ID - 1))
+        with_position(records, "record_id", "id")
+        .withColumn("id", F.col("id") + max((last_id or 0) + 1, FIRST_RESTORED_ID))
         .withColumn("batch_id", F.lit((last_batch or 0) + 1).cast("long"))
         .select(*TICK.names)
     )

@@ -1,5 +1,6 @@
 """Live tables of prices and activity, each kept current from a stream of ticks."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.prices import relative_change
 from tickloom.functions.times import DAY, MINUTE, time_bucket, utc_date
-from tickloom.operators.candles import Order, build_candles, merge_candles, ohlcv
+from tickloom.operators.candles import CANDLE_FOLD, Order, build_candles, ohlcv
 from tickloom.operators.filters import exclude_cancels, is_type
 from tickloom.plans.sessions import Sessions
 from tickloom.schemas import (
@@ -24,9 +25,11 @@ from tickloom.schemas import (
 )
 from tickloom.session import one_partition_per_local_core
 from tickloom.sources.files import Location
-from tickloom.sources.table import Layout, Load, newest_by, summed_by
+from tickloom.sources.table import Fold, Layout, Load
 from tickloom.streaming.service import Service
 
+log = logging.getLogger(__name__)
+
 # Spark's watermark starts in 1970 and would drop anything earlier as late. It is therefore kept on
 # a clock that runs exactly 2,000 years ahead.
 _CLOCK_LEAD = timedelta(days=730_485)
@@ -36,7 +39,8 @@ class BoundedCandles(Service):
     """Candles that appear at once and are revised until they are ``lateness_sec`` old.
 
     Spark's state store holds only the open seconds; a tick that comes later than that is dropped.
-    One clock far ahead moves the watermark for all symbols, so check the lateness report first.
+    Every batch's drops are logged. One clock far ahead moves the watermark for all symbols, so
+    check the lateness report first.
     """
 
     name = "bounded_candles"
@@ -45,11 +49,27 @@ class BoundedCandles(Service):
     def __init__(self, root: Location, lateness_sec: int = 10):
         super().__init__(root)
         self.lateness_sec = lateness_sec
-        self.candles = self.table("live_candles", Layout(CANDLE, "ts_bucket"))
+        # Each version of a candle has more ticks than the one before.
+        latest = {n: f"max_by({n}, tick_count)" for n in CANDLE.names if n not in CANDLE_KEY}
+        self.candles = self.table("live_candles", Layout(CANDLE, "ts_bucket", fold=Fold(latest)))
+        self._query, self._reported = None, -1
 
     def start(self, stream: DataFrame, interval_sec: float | None = None) -> StreamingQuery:
         with one_partition_per_local_core(stream.sparkSession):
-            return super().start(stream, interval_sec)
+            self._query = super().start(stream, interval_sec)
+        return self._query
+
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        self.report_drops()
+
+    def report_drops(self) -> None:
+        """Log what the watermark cost the batches that have finished since the last report."""
+        for batch in self._query.recentProgress if self._query else []:
+            dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if dropped and batch.batchId > self._reported:
+                log.warning("batch %d: late ticks of %d candles dropped", batch.batchId, dropped)
+                self._reported = batch.batchId
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -63,7 +83,8 @@ class BoundedCandles(Service):
         )
 
     def write(self, batch: DataFrame, load: Load) -> None:
-        self.candles.merge(batch, newest_by(*CANDLE_KEY), load)
+        self.report_drops()
+        self.candles.append(batch, load)
 
     def result(self) -> DataFrame:
         return self.candles.read()
@@ -76,10 +97,11 @@ class PriceBoard(Service):
 
     def __init__(self, root: Location):
         super().__init__(root)
-        self.days = self.table("price_board", Layout(MERGEABLE_CANDLE, "ts_bucket", DAY))
+        layout = Layout(MERGEABLE_CANDLE, "ts_bucket", DAY, fold=CANDLE_FOLD)
+        self.days = self.table("price_board", layout)
 
     def write(self, batch: DataFrame, load: Load) -> None:
-        self.days.merge(build_candles(batch, Order.EVENT_TIME, DAY), merge_candles, load)
+        self.days.append(build_candles(batch, Order.EVENT_TIME, DAY), load)
 
     def result(self) -> DataFrame:
         change = F.when(F.col("open") > 0, relative_change(F.col("open"), F.col("close")))
@@ -105,7 +127,8 @@ class CancelRatios(Service):
         super().__init__(root)
         self.window_sec = window_sec
         counts = record(symbol=TEXT, window_start=TIME, cancels=LONG, markets=LONG)
-        self.windows = self.table("cancel_ratios", Layout(counts, "window_start"))
+        layout = Layout(counts, "window_start", fold=Fold.summing("cancels", "markets"))
+        self.windows = self.table("cancel_ratios", layout)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_type(CANCEL, MARKET)).select("symbol", "ts", "order_type")
@@ -116,7 +139,7 @@ class CancelRatios(Service):
             F.count_if(is_type(CANCEL)).alias("cancels"),
             F.count_if(is_type(MARKET)).alias("markets"),
         )
-        self.windows.merge(counts, summed_by("symbol", "window_start"), load)
+        self.windows.append(counts, load)
 
     def result(self) -> DataFrame:
         return self.windows.read().withColumn("cancel_to_fill", F.try_divide("cancels", "markets"))
@@ -209,7 +232,7 @@ class HeavySymbols(Service):
         first_out = self.counters + 2
         cut = F.max(F.when(F.col("place") == first_out, ticks).otherwise(0)).over(window)
         return (
-            summed_by("window_start", "symbol")(stored, counts)
+            Fold.summing("ticks")(stored.unionByName(counts))
             .withColumn("place", F.row_number().over(window.orderBy(ticks.desc(), "symbol")))
             .where(F.col("place") <= first_out)
             .withColumn("ticks", F.when(is_total, ticks).otherwise(ticks - cut))

@@ -2,10 +2,11 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.candles import Order, build_candles, candle_key
 from tickloom.operators.decode import decode_messages, validate_ticks
@@ -13,19 +14,22 @@ from tickloom.operators.filters import exclude_cancels
 from tickloom.schemas import LONG, TEXT, TIME, record
 from tickloom.sources.files import Location
 from tickloom.sources.store import CANDLES, REJECT_LAYOUT, TICKS, FolderStore, Store
-from tickloom.sources.table import Layout, Load, summed_by
+from tickloom.sources.table import Fold, Layout, Load
+from tickloom.streaming.polls import Polls
 from tickloom.streaming.service import Service
 
 log = logging.getLogger(__name__)
 
 _POLLS_PER_PERIOD = 1000
+_POLL_TOTALS = Fold.summing("msgs", "rejected", "candles")
 
 
 class Consumer(Service):
     """Stores every valid tick, then merges the batch's candles into the candle table.
 
     No tick is too late. Rejects and progress are kept in ``root``, and so are ticks and candles
-    unless another ``store`` is given. ``after_write`` is told of each finished table write.
+    unless another ``store`` is given. A delivery of more than ``batch_cap`` messages is taken in
+    several batches, by queue position. ``after_write`` is told of each finished table write.
     """
 
     name = "consumer"
@@ -36,14 +40,29 @@ class Consumer(Service):
         root: Location,
         order: Order = Order.BATCH_EVENT_TIME,
         store: Store | None = None,
+        batch_cap: int | None = None,
         after_write: Callable[[str, Load], None] = lambda table, load: None,
     ):
         super().__init__(root)
         self.order = order
         self.store = store or FolderStore(root)
+        if order not in self.store.orders:
+            raise ValueError(f"this store can't keep candles in {order} order across batches")
         self.rejects = self.table("rejects", REJECT_LAYOUT)
+        self._polls = Polls(root / f"_progress/{self.name}_polls", batch_cap)
         self._after_write = after_write
 
+    def start(self, stream: DataFrame, interval_sec: float | None = None) -> StreamingQuery:
+        recorded = self.root / f"_progress/{self.name}_order"
+        if not recorded.exists():
+            recorded.create_text(self.order)
+        if (order := recorded.read_text()) != self.order:
+            raise ValueError(f"the stored candles are in {order} order, not {self.order}")
+        return super().start(stream, interval_sec)
+
+    def loads(self, batch: DataFrame, number: int) -> Iterator[tuple[DataFrame, int]]:
+        return self._polls.of(batch, number)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode_for_batches(stream)
 
@@ -78,7 +97,8 @@ class PollMetrics(Service):
         keys = record(batch_id=LONG, ts_bucket=TIME, symbol=TEXT)
         counts = record(batch_id=LONG, msgs=LONG, rejected=LONG, candles=LONG)
         self.counted = self.table("counted_candles", Layout(keys, "batch_id", _POLLS_PER_PERIOD))
-        self.metrics = self.table("poll_metrics", Layout(counts, "batch_id", _POLLS_PER_PERIOD))
+        layout = Layout(counts, "batch_id", _POLLS_PER_PERIOD, fold=_POLL_TOTALS)
+        self.metrics = self.table("poll_metrics", layout)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode_messages(stream).select("batch_id", "ts", "symbol", "order_type", "reason")
@@ -97,7 +117,7 @@ class PollMetrics(Service):
             F.lit(0).alias("candles"),
         ).union(uncounted.select("batch_id", F.lit(0), F.lit(0), F.lit(1)))
         # The keys go second, so that a repeated batch still finds them uncounted.
-        self.metrics.merge(counts, summed_by("batch_id"), load)
+        self.metrics.append(_POLL_TOTALS(counts), load)
         self.counted.append(uncounted, load)
         log.info("batch %d: metrics updated in %.2f s", load.number, time.monotonic() - began)
 

@@ -1,15 +1,17 @@
 """Dashboard tables that are refreshed on a timer, so the lookback moves on in a silent feed."""
 
 import logging
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.candles import Order, build_candles
-from tickloom.operators.dashboard import COUNTS, DEFAULT_LOOKBACK, View, overview
+from tickloom.operators.dashboard import COUNTS, DEFAULT_LOOKBACK, TILES, View, overview, tile_texts
 from tickloom.schemas import CANDLE, DOUBLE, LONG, TEXT, TIME, record
 from tickloom.sources.files import Location, work_folder
 from tickloom.sources.store import FolderStore, Store
@@ -21,22 +23,43 @@ log = logging.getLogger(__name__)
 # The range and default of the dashboard's refresh control, in seconds.
 MIN_REFRESH, DEFAULT_REFRESH, MAX_REFRESH = 1, 3, 10
 
+_FAILURES_PER_PLAYBACK = 5
+
 _STATISTICS = record(
+    **dict.fromkeys(COUNTS, LONG), avg_price=DOUBLE, cancel_ratio=DOUBLE, candles=LONG, volume=LONG
+)
+_POINT = record(**{field.name: field.dataType for field in CANDLE if field.name != "symbol"})
+# A row holds either a symbol's statistics and tiles, or one candle of its series.
+_SNAPSHOT = record(
     as_of=TIME,
     symbol=TEXT,
-    **dict.fromkeys(COUNTS, LONG),
-    avg_price=DOUBLE,
-    cancel_ratio=DOUBLE,
-    candles=LONG,
-    volume=LONG,
+    statistics=_STATISTICS,
+    tiles=record(**dict.fromkeys(TILES, TEXT)),
+    candle=_POINT,
 )
-_SERIES = record(CANDLE, as_of=TIME)
+
+
+class Snapshot(NamedTuple):
+    """The parts of the dashboard, each with ``as_of`` and ``symbol``."""
+
+    statistics: DataFrame
+    tiles: DataFrame
+    series: DataFrame
+
+    @classmethod
+    def of(cls, published: DataFrame) -> "Snapshot":
+        """Take rows of the table ``live_snapshot`` apart."""
+        return cls._make(
+            published.where(F.col(part).isNotNull()).select("as_of", "symbol", f"{part}.*")
+            for part in ("statistics", "tiles", "candle")
+        )
 
 
 class LiveDashboard:
-    """Publishes a store's statistics and candle series to ``root``, with one ``as_of`` for both.
+    """Publishes a store's statistics, metric tiles and candle series to ``root``.
 
-    With ``keep_history``, earlier statistics stay in their table instead of being replaced.
+    All three go into one table in one write, so no reader can see two values of ``as_of``. With
+    ``keep_history``, earlier snapshots stay in that table instead of being replaced.
     """
 
     def __init__(
@@ -50,22 +73,16 @@ class LiveDashboard:
         self.store = store
         self.view = View(None, lookback_min, symbol)
         self.keep_history = keep_history
-        self.statistics = Table(root / "live_statistics", Layout(_STATISTICS, "as_of", 1))
-        self.series = Table(root / "live_series", Layout(_SERIES, sort_by=("symbol", "ts_bucket")))
+        layout = Layout(_SNAPSHOT, "as_of", 1, sort_by=("symbol", "candle.ts_bucket"))
+        self.published = Table(root / "live_snapshot", layout)
 
     def refresh(self, as_of: datetime) -> bool:
         """Publish one snapshot. A failure is reported and leaves the last snapshot in place."""
         view = View(as_of, self.view.lookback_min, self.view.symbol)
         try:
-            # Candles are written after their ticks, so reading them first never runs ahead.
-            candles = self.store.read_candles(view.cutoff)
-            ticks = self.store.read_ticks(view.cutoff)
-            stamp = {"as_of": F.lit(view.as_of)}
-            series = self.series.stage(view.shown(candles, "ts_bucket").withColumns(stamp))
-            statistics = self.statistics.stage(overview(ticks, candles, view).withColumns(stamp))
-            self.series.commit(series, self.series.version().names())
-            outdated = self.statistics.version().names(statistics if self.keep_history else None)
-            self.statistics.commit(statistics, outdated)
+            staged = self.published.stage(self._snapshot(view))
+            outdated = self.published.version().names(staged if self.keep_history else None)
+            self.published.commit(staged, outdated)
         except Exception:
             log.exception("the refresh as of %s failed; the next one will try again", view.as_of)
             return False
@@ -79,13 +96,48 @@ class LiveDashboard:
         """Refresh every ``refresh_sec`` as of ``clock()``, whether or not ticks arrive."""
         if not MIN_REFRESH <= refresh_sec <= MAX_REFRESH:
             raise ValueError(f"the refresh must be {MIN_REFRESH} to {MAX_REFRESH} seconds")
-        spark = self.series.root.spark
+        return self._timer(refresh_sec, lambda: self.refresh(clock()))
+
+    def play(self, moments: Iterable[datetime]) -> None:
+        """Run the timer at its fastest until a snapshot of each recorded moment is published."""
+        due, failed = deque(moments), []
+
+        def beat() -> None:
+            if due and self.refresh(due[0]):
+                due.popleft()
+            elif due:
+                failed.append(due[0])
+
+        timer = self._timer(MIN_REFRESH, beat)
+        try:
+            while due and len(failed) < _FAILURES_PER_PLAYBACK and timer.isActive:
+                timer.awaitTermination(0.1)
+        finally:
+            timer.stop()
+        if due:
+            raise RuntimeError(f"the refresh as of {due[0]} keeps failing; see the log")
+
+    def _snapshot(self, view: View) -> DataFrame:
+        # Candles are written after their ticks, so reading them first never runs ahead.
+        candles = self.store.read_candles(view.cutoff)
+        figures = overview(self.store.read_ticks(view.cutoff), candles, view).select(
+            "symbol",
+            F.struct(*_STATISTICS.names).alias("statistics"),
+            F.struct(*tile_texts()).alias("tiles"),
+        )
+        series = view.shown(candles, "ts_bucket")
+        series = series.select("symbol", F.struct(*_POINT.names).alias("candle"))
+        both = figures.unionByName(series, allowMissingColumns=True)
+        return both.withColumn("as_of", F.lit(view.as_of))
+
+    def _timer(self, seconds: int, beat: Callable[[], object]) -> StreamingQuery:
+        spark = self.published.root.spark
         timer = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
         return (
             timer.load()
-            .writeStream.foreachBatch(lambda beat, number: self.refresh(clock()))
+            .writeStream.foreachBatch(lambda rows, number: beat())
             .option("checkpointLocation", work_folder(spark, "timer").path)
-            .trigger(processingTime=f"{refresh_sec} seconds")
+            .trigger(processingTime=f"{seconds} seconds")
             .start()
         )
 

@@ -16,8 +16,8 @@ from tickloom.streaming.service import Service
 class FirstDeliveries(Service):
     """Appends each distinct tick to its output when it is first seen.
 
-    Copies share their timestamp, so the output's own hours are the memory: a batch is compared
-    with the hours that it touches, however long ago those were written.
+    Copies share their timestamp, so the output itself is the memory: a batch is compared with
+    the stretches of time that it touches, however long ago those were written.
     """
 
     name = "first_deliveries"
@@ -26,7 +26,7 @@ class FirstDeliveries(Service):
     def __init__(self, root: Location):
         super().__init__(root)
         self.rejects = self.table("rejects", REJECT_LAYOUT)
-        self.passed = self.table("first_deliveries", Layout(WIRE_TICK, "ts"))
+        self.passed = self.table("first_deliveries", Layout(WIRE_TICK, "ts", sort_by=["ts"]))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode_for_batches(stream)
@@ -36,7 +36,7 @@ class FirstDeliveries(Service):
         self.rejects.append(rejects, load)
         fresh = ticks.select(*WIRE_FIELDS).distinct()
         if not self.passed.is_empty():
-            seen = self.passed.read(self.passed.count_by_period(ticks))
+            seen = self.passed.read_around(ticks)
             seen = narrowed(seen, F.unix_micros("ts"), ticks.select(F.unix_micros("ts")))
             fresh = fresh.join(seen, list(WIRE_FIELDS), "left_anti")
         self.passed.append(fresh, load)

@@ -1,6 +1,7 @@
 """What all streaming services share: batches, recorded progress and restarts."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,10 @@ class Service(ABC):
         """The part of the work that is declared on the stream itself."""
         return stream
 
+    def loads(self, batch: DataFrame, number: int) -> Iterator[tuple[DataFrame, int]]:
+        """The numbered parts in which a batch is written. A repeated batch must give the same."""
+        yield batch, number
+
     @abstractmethod
     def write(self, batch: DataFrame, load: Load) -> None:
         """Apply one batch of the prepared stream."""
@@ -69,4 +74,5 @@ class Service(ABC):
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch) if self.rereads_batch else nullcontext():
-            self.write(batch, Load(self.name, number))
+            for rows, load_number in self.loads(batch, number):
+                self.write(rows, Load(self.name, load_number))

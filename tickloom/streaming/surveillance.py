@@ -5,28 +5,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.stats import Sample
-from tickloom.functions.times import HOUR, floor_div, period_no
+from tickloom.functions.times import period_no
 from tickloom.operators.alerts import DEFAULT_RULES, Rules, alerts
 from tickloom.operators.decode import validate_ticks
 from tickloom.operators.spoofing import trades_and_large_cancels, trades_before_cancels
 from tickloom.plans.blocks import with_even_blocks
-from tickloom.plans.rows import evaluated_once, top_per_key
+from tickloom.plans.rows import conform, evaluated_once, top_per_key
 from tickloom.plans.running import with_row_number
 from tickloom.plans.sliding import SlidingBlocks
-from tickloom.schemas import DOUBLE, INT, LONG, TEXT, TIME, record
+from tickloom.schemas import ALERT, DOUBLE, INT, LONG, TEXT, TIME, record
 from tickloom.sources.files import Location
-from tickloom.sources.store import ALERT_LAYOUT, REJECT_LAYOUT
-from tickloom.sources.table import Layout, Load, Table
+from tickloom.sources.store import REJECT_LAYOUT
+from tickloom.sources.table import Fold, Layout, Load, Table
 from tickloom.streaming.consumer import decode_for_batches
 from tickloom.streaming.service import Service
 
 _ROWS_PER_BLOCK = 16_384
 
-_SEEN_LAYOUT = Layout(
-    record(id=LONG, ts=TIME, symbol=TEXT, side=TEXT, size=INT, order_type=TEXT), "ts"
-)
+_SEEN = record(id=LONG, ts=TIME, symbol=TEXT, side=TEXT, size=INT, order_type=TEXT)
+_SEEN_LAYOUT = Layout(_SEEN, "ts", sort_by=["ts"])
+
+# A finding is added with a sign of 1, and withdrawn by adding it again with -1.
+_NET_OF_WITHDRAWALS = Fold({"sign": "sum(sign)"}, keep="sign <> 0")
 
 
 @dataclass(frozen=True)
@@ -34,8 +37,8 @@ class Revision:
     """Keeps ``findings`` equal to ``detect`` over all ``seen`` ticks, however late they come.
 
     A finding at time t may depend on its symbol's ticks from ``t - back_sec`` to ``t + ahead_sec``.
-    Only the slots that a batch can affect are detected again, and their findings are replaced.
-    Both tables must be split by the hour of ``ts``.
+    Only the slots that a batch can affect are detected again, and only the findings that change
+    are written.
     """
 
     seen: Table
@@ -56,17 +59,21 @@ class Revision:
             slots = F.sequence(F.col("slot") - before, F.col("slot") + after)
             return arrived.withColumn("slot", F.explode(slots))
 
-        def within(rows: DataFrame, slots: DataFrame, how: str = "left_semi") -> DataFrame:
-            return rows.withColumn("slot", slot).join(slots, ["symbol", "slot"], how)
+        def within(rows: DataFrame, slots: DataFrame) -> DataFrame:
+            return rows.withColumn("slot", slot).join(slots, ["symbol", "slot"], "left_semi")
+
+        def signed(findings: DataFrame, sign: int) -> DataFrame:
+            affected = within(findings, near(ahead, back)).withColumn("sign", F.lit(sign))
+            return conform(affected, self.findings.layout.schema)
 
-        affected, needed = near(ahead, back), near(ahead + back, ahead + back)
-        start = F.col("slot") * width
-        covered = F.sequence(floor_div(start, HOUR), floor_div(start + width - 1, HOUR))
-        hours = {hour for (hour,) in needed.select(F.explode(covered)).distinct().collect()}
-        if hours:
-            found = within(self.detect(within(self.seen.read(hours), needed)), affected)
-            kept = within(self.findings.read(hours), affected, "left_anti")
-            self.findings.replace(kept.unionByName(found), load, hours)
+        reach = ahead + back
+        needed = within(self.seen.read_around(ticks, (reach + 1) * width), near(reach, reach))
+        before = self.findings.read_around(ticks, 2 * width)
+        changes = _NET_OF_WITHDRAWALS(signed(self.detect(needed), 1).union(signed(before, -1)))
+        self.findings.append(changes, load)
+
+    def result(self) -> DataFrame:
+        return self.findings.read().drop("sign")
 
 
 class SpoofingAlerts(Service):
@@ -80,7 +87,7 @@ class SpoofingAlerts(Service):
         self.rejects = self.table("rejects", REJECT_LAYOUT)
         self.revision = Revision(
             self.table("scored_ticks", _SEEN_LAYOUT),
-            self.table("alerts", ALERT_LAYOUT),
+            self.table("alerts", _findings_layout(ALERT)),
             lambda ticks: alerts(ticks, rules),
             back_sec=rules.reach_sec,
         )
@@ -94,7 +101,7 @@ class SpoofingAlerts(Service):
         self.revision.apply(ticks, load)
 
     def result(self) -> DataFrame:
-        return self.revision.findings.read()
+        return self.revision.result()
 
 
 class PayoffTrades(Service):
@@ -109,25 +116,26 @@ class PayoffTrades(Service):
         finding = record(trade, cancels=LONG, cancelled_size=LONG, first_cancel_ts=TIME)
         self.revision = Revision(
             self.table("trades_and_cancels", _SEEN_LAYOUT),
-            self.table("payoff_trades", Layout(finding, "ts")),
+            self.table("payoff_trades", _findings_layout(finding)),
             lambda ticks: trades_before_cancels(ticks, within_sec),
             ahead_sec=within_sec,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return trades_and_large_cancels(stream).select(*_SEEN_LAYOUT.schema.names)
+        return trades_and_large_cancels(stream).select(*_SEEN.names)
 
     def write(self, batch: DataFrame, load: Load) -> None:
         self.revision.apply(batch, load)
 
     def result(self) -> DataFrame:
-        return self.revision.findings.read()
+        return self.revision.result()
 
 
 class SizeAlerts(Service):
     """Judges each size on arrival against the symbol's latest orders. Alerts are final.
 
-    Batches must follow the order of ids. The only state is each symbol's last ``baseline`` sizes.
+    A batch is refused unless each symbol's ids go on rising. The only state is each symbol's last
+    ``baseline`` sizes.
     """
 
     name = "size_alerts"
@@ -148,10 +156,11 @@ class SizeAlerts(Service):
 
     def write(self, batch: DataFrame, load: Load) -> None:
         # The state is written last. Until then, a repeated batch finds the sizes from before it.
-        if self.latest.has(load):
+        if self.latest.skips(load):
             return
         arrived = batch.withColumn("is_new", F.lit(True))
         orders = arrived.unionByName(self.latest.read(), allowMissingColumns=True)
+        _require_rising_ids(orders)
         self.alerts.append(self._flagged(orders), load)
         self.latest.replace(top_per_key(orders, ["symbol"], self.baseline, F.desc("id")), load)
 
@@ -171,3 +180,15 @@ class SizeAlerts(Service):
             .select("*", evaluated_once(score=sample.zscore(size)))
             .where(sample.excess(size, F.col("score"), self.min_zscore) >= 0)
         )
+
+
+def _findings_layout(finding: StructType) -> Layout:
+    return Layout(record(finding, sign=LONG), "ts", sort_by=["ts"], fold=_NET_OF_WITHDRAWALS)
+
+
+def _require_rising_ids(orders: DataFrame) -> None:
+    is_new = F.col("is_new").isNotNull()
+    first_new, last_seen = F.min(F.when(is_new, F.col("id"))), F.max(F.when(~is_new, F.col("id")))
+    ends = orders.groupBy("symbol").agg(first_new.alias("arrived"), last_seen.alias("seen"))
+    if late := ends.where(F.col("arrived") <= F.col("seen")).first():
+        raise ValueError(f"id {late.arrived} of {late.symbol!r} arrived after id {late.seen}")
