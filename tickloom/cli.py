@@ -6,7 +6,7 @@ import logging
 import time
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from enum import Enum
 
@@ -14,23 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.jobs import all_jobs
+from tickloom.jobs.defaults import BATCH_CAP, BATCH_INTERVAL_SEC
 from tickloom.operators.candles import Order
 from tickloom.operators.dashboard import DEFAULT_LOOKBACK
 from tickloom.operators.decode import decode_ticks
 from tickloom.operators.filters import as_utc
 from tickloom.session import build_session
 from tickloom.sources.datasets import open_store
-from tickloom.sources.feed import read_tick_stream
+from tickloom.sources.feed import KAFKA_SCHEME, read_tick_stream
 from tickloom.sources.files import Location
 from tickloom.streaming import boards, surveillance
 from tickloom.streaming.consumer import Consumer, PollMetrics
 from tickloom.streaming.live_dashboard import DEFAULT_REFRESH, LiveDashboard
 from tickloom.streaming.redelivery import FirstDeliveries
 
-# By default a batch has up to this many messages, every so many seconds.
-BATCH_CAP = 1000
-BATCH_INTERVAL_SEC = 2.0
-
 _MESSAGE_SERVICES = (PollMetrics, FirstDeliveries, surveillance.SpoofingAlerts)
 _TICK_SERVICES = (
     boards.BoundedCandles,
@@ -52,6 +49,7 @@ def consume(
     database: str | None = None,
     order: Order = Order.BATCH_EVENT_TIME,
     batch_cap: int = BATCH_CAP,
+    batches_per_commit: int = 1,
     interval_sec: float = BATCH_INTERVAL_SEC,
     once: bool = False,
 ) -> StreamingQuery:
@@ -59,12 +57,14 @@ def consume(
 
     The source is a feed folder or kafka://servers/topic. Progress and rejects go to the target
     folder, and so do ticks and candles unless a JDBC database is given. No batch has more messages
-    than the cap, however large the feed's files. With --once, the consumer stops when it has
-    caught up.
+    than the cap, however large the feed's files. More batches per commit work off a backlog
+    faster. With --once, the consumer stops when it has caught up.
     """
     store = open_store(spark, database or target)
-    consumer = Consumer(Location(spark, target), order, store, batch_cap)
-    feed = read_tick_stream(spark, source, batch_cap)
+    consumer = Consumer(Location(spark, target), order, store, batch_cap, batches_per_commit)
+    # A folder's files need not follow the queue's order, so all that wait are taken together.
+    delivered = batch_cap * batches_per_commit if source.startswith(KAFKA_SCHEME) else None
+    feed = read_tick_stream(spark, source, delivered)
     return consumer.start(feed, None if once else interval_sec)
 
 
@@ -107,31 +107,40 @@ def refresh(
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The commands of the services and of all tick jobs."""
+    functions = (consume, watch, refresh, *all_jobs().values())
+    return parser_for(functions, "tickloom", "Market tick analytics on Spark.")
+
+
+def parser_for(functions: Iterable[Callable], prog: str, about: str) -> argparse.ArgumentParser:
     """A command for each function, with an option for each of its keyword parameters."""
-    parser = argparse.ArgumentParser(prog="tickloom", description="Market tick analytics on Spark.")
+    parser = argparse.ArgumentParser(prog=prog, description=about)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    services = {service.__name__: service for service in (consume, watch, refresh)}
-    for name, function in (services | all_jobs()).items():
-        text = inspect.getdoc(function).replace("``", "")
+    for function in functions:
+        name, text = function.__name__, inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(name, help=text.partition("\n")[0], description=text)
         command.set_defaults(function=function)
         command.add_argument("source", help="where to read from")
         for parameter in inspect.signature(function).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
-        if name not in services:
+        if inspect.signature(function).return_annotation is DataFrame:
             command.add_argument("--output", help="new Parquet folder; without it, print some rows")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command: wait for a service, or write or print a job's result."""
-    options = vars(build_parser().parse_args(arguments))
+    run_command(build_parser().parse_args(arguments))
+
+
+def run_command(parsed: argparse.Namespace) -> None:
+    """Wait for a service, or write or print a job's result."""
+    options = vars(parsed)
     function, output = options.pop("function"), options.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    result = function(build_session(), **options)
+    result = function(build_session(), options.pop("source"), **options)
     if not isinstance(result, DataFrame):
         result.awaitTermination()
     elif output:

@@ -1,7 +1,7 @@
 """Jobs that produce what the dashboard shows."""
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,14 @@ from tickloom.sources.feed import REPLAY_BATCHES, replay
 from tickloom.sources.files import target_folder
 from tickloom.sources.store import FolderStore
 from tickloom.sources.table import publish
-from tickloom.streaming.live_dashboard import DEFAULT_REFRESH, LiveDashboard, Snapshot, TickRecorder
+from tickloom.streaming.consumer import ListingConsumer
+from tickloom.streaming.live_dashboard import (
+    DEFAULT_REFRESH,
+    LiveDashboard,
+    Snapshot,
+    TickRecorder,
+    refresh_interval,
+)
 
 
 def tick_stats(
@@ -128,11 +135,51 @@ def live_dashboard_refresh(
     """
     store = FolderStore(target_folder(spark, target, "live"))
     board = LiveDashboard(store, store.root, lookback_min, keep_history=True)
-    feed_end, step = as_utc(feed_end), timedelta(seconds=refresh_sec)
+    feed_end, step = as_utc(feed_end), refresh_interval(refresh_sec)
     recorder = TickRecorder(store, after_batch=lambda: board.refresh(feed_end - step))
     recorder.catch_up(replay(spark, source, "ticks", store.root, batches))
     board.play(feed_end + beat * step for beat in range(silent_refreshes))
-    return Snapshot.of(board.published.read_since(feed_end)).statistics
+    return Snapshot.of(board.published.read_since(feed_end)).statistics.drop("last_close")
+
+
+def feed_to_dashboard(
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    lookback_min: int = DEFAULT_LOOKBACK,
+    refresh_sec: int = DEFAULT_REFRESH,
+    feed_end: datetime = SESSION_END,
+    silent_refreshes: int = 2,
+) -> DataFrame:
+    """Run the consumer and the dashboard's timer side by side, and return the last screens shown.
+
+    Every symbol that has ever traded is on the screen. The recording's clock stands one refresh
+    before ``feed_end`` until the last message is stored, and then moves on by ``refresh_sec``.
+    """
+    feed_end, step = as_utc(feed_end), refresh_interval(refresh_sec)
+    root = target_folder(spark, target, "live")
+    consumer = ListingConsumer(root)
+    board = LiveDashboard(
+        FolderStore(root), root, lookback_min, keep_history=True, listed=consumer.symbols
+    )
+    consuming = consumer.start(replay(spark, source, "tick_messages", root, batches))
+
+    def clock() -> Iterator[datetime]:
+        while consuming.isActive:
+            yield feed_end - step
+        if consuming.exception() is None:
+            yield from (feed_end + beat * step for beat in range(silent_refreshes))
+
+    try:
+        board.play(clock())
+        consuming.awaitTermination()
+    finally:
+        consuming.stop()
+    charts = [f"statistics.{name}" for name in ("candles", "volume", "last_close")]
+    screens = board.published.read_since(feed_end).where(F.col("tiles").isNotNull())
+    return screens.select("as_of", "symbol", "tiles.*", *charts)
 
 
 def answer_stats_requests(spark: SparkSession, source: str) -> DataFrame:

@@ -9,3 +9,7 @@ WATCH_LIST = (LEAD_SYMBOL, "QYRRAX", "UNLISTED")
 
 # Models learn from before this time and are judged on what follows.
 HOLDOUT_START = datetime(2024, 3, 5, tzinfo=UTC)
+
+# By default a live batch has up to this many messages, every so many seconds.
+BATCH_CAP = 1000
+BATCH_INTERVAL_SEC = 2.0

@@ -4,11 +4,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.jobs.defaults import BATCH_CAP
 from tickloom.operators import decode
 from tickloom.operators.candles import Order, candle_key
+from tickloom.operators.feed_health import batch_report
 from tickloom.schemas import CANDLE_KEY, WIRE_FIELDS
-from tickloom.sources.datasets import scan_table
-from tickloom.sources.feed import REPLAY_BATCHES, replay
+from tickloom.sources.datasets import scan_table, table_location
+from tickloom.sources.feed import REPLAY_BATCHES, read_tick_stream, replay
 from tickloom.sources.files import target_folder
 from tickloom.sources.store import CANDLES, TICKS, FolderStore
 from tickloom.sources.table import Load, publish
@@ -82,6 +84,26 @@ def resume_ingest_after_stop(
     return stored.join(consumer.store.read_candles(), list(CANDLE_KEY), "left")
 
 
+def drain_waiting_queue(
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    batch_cap: int = BATCH_CAP,
+    batches_per_commit: int = 100_000,
+) -> DataFrame:
+    """Work off a backlog in batches of so many messages, and report each batch from the store.
+
+    Batches follow the queue's order, whatever its files and the polls that were recorded with it.
+    """
+    root = target_folder(spark, target, "store")
+    consumer = Consumer(root, batch_cap=batch_cap, batches_per_commit=batches_per_commit)
+    waiting = read_tick_stream(spark, table_location(spark, source, "tick_messages").path)
+    consumer.catch_up(waiting.withColumn("batch_id", F.lit(None).cast("long")))
+    report = batch_report(consumer.store.read_ticks(), consumer.rejects.read())
+    return report.select((F.col("batch_id") + 1).alias("batch_no"), "*").drop("batch_id")
+
+
 def decode_ticks(spark: SparkSession, source: str) -> DataFrame:
     """The valid messages as typed ticks, with their queue position as id."""
     ticks = decode.decode_ticks(scan_table(spark, source, "tick_messages"))

@@ -133,8 +133,10 @@ def volume_series(series: DataFrame) -> DataFrame:
     return series.select("symbol", "point_no", "ts_bucket", "volume")
 
 
-def overview(ticks: DataFrame, candles: DataFrame, view: View) -> DataFrame:
-    """One row per symbol in the view: its statistics and a summary of its chart."""
+def overview(
+    ticks: DataFrame, candles: DataFrame, view: View, listed: DataFrame | None = None
+) -> DataFrame:
+    """Statistics and a summary of the chart, for each symbol in the view or among ``listed``."""
     charts = (
         view.shown(candles, "ts_bucket")
         .groupBy("symbol")
@@ -145,5 +147,7 @@ def overview(ticks: DataFrame, candles: DataFrame, view: View) -> DataFrame:
             F.max_by("close", "ts_bucket").alias("last_close"),
         )
     )
-    zeros = [*COUNTS, "avg_price", "cancel_ratio", "candles", "volume"]
-    return tick_stats(ticks, view).join(charts, "symbol", "full").fillna(0, zeros)
+    figures = tick_stats(ticks, view).join(charts, "symbol", "full")
+    if listed is not None:
+        figures = figures.join(for_symbol(listed, view.symbol), "symbol", "full")
+    return figures.fillna(0, [*COUNTS, "avg_price", "cancel_ratio", "candles", "volume"])

@@ -65,11 +65,11 @@ def assign_tick_ids(decoded: DataFrame) -> DataFrame:
     return decoded.withColumnRenamed("seq", "id")
 
 
-def validate_ticks(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the result of :func:`decode_messages` into ticks and rejects."""
+def validate_ticks(decoded: DataFrame, *also: str) -> tuple[DataFrame, DataFrame]:
+    """Split decoded messages into ticks and rejects. ``also`` names further columns of rejects."""
     valid = F.col("reason").isNull()
     ticks = assign_tick_ids(decoded.where(valid)).drop("value", "reason")
-    return ticks, decoded.where(~valid).select(*REJECT.names)
+    return ticks, decoded.where(~valid).select(*REJECT.names, *also)
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:

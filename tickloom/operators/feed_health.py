@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.stats import quantiles, ratio_or_zero, sum_if
@@ -14,7 +14,32 @@ from tickloom.operators.filters import as_utc, exclude_cancels, is_type
 from tickloom.plans.blocks import with_even_blocks
 from tickloom.plans.rows import each_of, parameter_grid
 from tickloom.plans.running import with_previous, with_running
-from tickloom.schemas import CANCEL
+from tickloom.schemas import CANCEL, CANDLE_KEY
+
+
+def batch_report(ticks: DataFrame, rejects: DataFrame) -> DataFrame:
+    """What each of a store's batches brought: messages, and the candles it touched or began."""
+    counts = (
+        ticks.select("batch_id", F.col("id").alias("seq"), F.lit(True).alias("valid"))
+        .union(rejects.select("batch_id", "seq", F.lit(False)))
+        .groupBy("batch_id")
+        .agg(
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.count_if("valid").alias("msgs"),
+            F.count_if(~F.col("valid")).alias("rejected"),
+        )
+    )
+    revision = F.row_number().over(Window.partitionBy(*CANDLE_KEY).orderBy("batch_id"))
+    candles = (
+        exclude_cancels(ticks)
+        .select(*candle_key(), "batch_id")
+        .distinct()
+        .withColumn("is_new", revision == 1)
+        .groupBy("batch_id")
+        .agg(F.count("*").alias("candles"), F.count_if("is_new").alias("new_candles"))
+    )
+    return counts.join(candles, "batch_id", "left").fillna(0, ["candles", "new_candles"])
 
 
 def queue_backlog(messages: DataFrame) -> DataFrame:

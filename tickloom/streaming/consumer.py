@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.operators.candles import Order, build_candles, candle_key
 from tickloom.operators.decode import decode_messages, validate_ticks
 from tickloom.operators.filters import exclude_cancels
-from tickloom.schemas import LONG, TEXT, TIME, record
+from tickloom.schemas import LONG, REJECT, TEXT, TIME, record
 from tickloom.sources.files import Location
-from tickloom.sources.store import CANDLES, REJECT_LAYOUT, TICKS, FolderStore, Store
+from tickloom.sources.store import CANDLES, TICKS, FolderStore, Store
 from tickloom.sources.table import Fold, Layout, Load
 from tickloom.streaming.polls import Polls
 from tickloom.streaming.service import Service
@@ -29,7 +29,8 @@ class Consumer(Service):
 
     No tick is too late. Rejects and progress are kept in ``root``, and so are ticks and candles
     unless another ``store`` is given. A delivery of more than ``batch_cap`` messages is taken in
-    several batches, by queue position. ``after_write`` is told of each finished table write.
+    several batches, by queue position, of which ``batches_per_commit`` are written together.
+    ``after_write`` is told of each finished table write.
     """
 
     name = "consumer"
@@ -41,6 +42,7 @@ class Consumer(Service):
         order: Order = Order.BATCH_EVENT_TIME,
         store: Store | None = None,
         batch_cap: int | None = None,
+        batches_per_commit: int = 1,
         after_write: Callable[[str, Load], None] = lambda table, load: None,
     ):
         super().__init__(root)
@@ -48,8 +50,8 @@ class Consumer(Service):
         self.store = store or FolderStore(root)
         if order not in self.store.orders:
             raise ValueError(f"this store can't keep candles in {order} order across batches")
-        self.rejects = self.table("rejects", REJECT_LAYOUT)
-        self._polls = Polls(root / f"_progress/{self.name}_polls", batch_cap)
+        self.rejects = self.table("rejects", Layout(record(REJECT, batch_id=LONG)))
+        self._polls = Polls(root / f"_progress/{self.name}_polls", batch_cap, batches_per_commit)
         self._after_write = after_write
 
     def start(self, stream: DataFrame, interval_sec: float | None = None) -> StreamingQuery:
@@ -68,7 +70,7 @@ class Consumer(Service):
 
     def write(self, batch: DataFrame, load: Load) -> None:
         began = time.monotonic()
-        ticks, rejects = validate_ticks(with_poll(batch, load))
+        ticks, rejects = validate_ticks(batch, "batch_id")
         valid, invalid = count_messages(batch)
         if invalid:
             self.rejects.append(rejects, load)
@@ -86,6 +88,19 @@ class Consumer(Service):
         return super().has_written() or self.store.last_load(self.name) is not None
 
 
+class ListingConsumer(Consumer):
+    """A consumer that also lists its ``symbols``, which spares readers a scan of all ticks."""
+
+    def __init__(self, root: Location):
+        super().__init__(root)
+        self.symbols = self.table("symbols", Layout(record(symbol=TEXT)))
+
+    def write(self, batch: DataFrame, load: Load) -> None:
+        super().write(batch, load)
+        ticks, _ = validate_ticks(batch)
+        self.symbols.append(ticks.select("symbol").subtract(self.symbols.read()), load)
+
+
 class PollMetrics(Service):
     """Counts messages, rejects and candles per poll, however the polls fall into batches."""
 
@@ -105,7 +120,7 @@ class PollMetrics(Service):
 
     def write(self, batch: DataFrame, load: Load) -> None:
         began = time.monotonic()
-        batch = with_poll(batch, load)
+        batch = batch.fillna({"batch_id": load.number})
         valid = F.col("reason").isNull()
         counted = self.counted.read(self.counted.count_by_period(batch))
         keys = exclude_cancels(batch.where(valid)).select("batch_id", *candle_key())
@@ -132,11 +147,6 @@ def decode_for_batches(messages: DataFrame) -> DataFrame:
     return decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
 
 
-def with_poll(batch: DataFrame, load: Load) -> DataFrame:
-    """Messages that name no poll of their own belong to the batch that delivered them."""
-    return batch.fillna({"batch_id": load.number})
-
-
 def count_messages(decoded: DataFrame) -> tuple[int, int]:
     """The numbers of valid and of invalid messages."""
     total, invalid = decoded.agg(F.count("*"), F.count("reason")).first()

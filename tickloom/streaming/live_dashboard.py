@@ -1,9 +1,8 @@
 """Dashboard tables that are refreshed on a timer, so the lookback moves on in a silent feed."""
 
 import logging
-from collections import deque
 from collections.abc import Callable, Iterable
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.candles import Order, build_candles
 from tickloom.operators.dashboard import COUNTS, DEFAULT_LOOKBACK, TILES, View, overview, tile_texts
-from tickloom.schemas import CANDLE, DOUBLE, LONG, TEXT, TIME, record
+from tickloom.schemas import CANDLE, DOUBLE, LONG, PRICE, TEXT, TIME, record
 from tickloom.sources.files import Location, work_folder
 from tickloom.sources.store import FolderStore, Store
 from tickloom.sources.table import Layout, Load, Table
@@ -23,10 +22,15 @@ log = logging.getLogger(__name__)
 # The range and default of the dashboard's refresh control, in seconds.
 MIN_REFRESH, DEFAULT_REFRESH, MAX_REFRESH = 1, 3, 10
 
-_FAILURES_PER_PLAYBACK = 5
+_FAILURES_IN_A_ROW = 5
 
 _STATISTICS = record(
-    **dict.fromkeys(COUNTS, LONG), avg_price=DOUBLE, cancel_ratio=DOUBLE, candles=LONG, volume=LONG
+    **dict.fromkeys(COUNTS, LONG),
+    avg_price=DOUBLE,
+    cancel_ratio=DOUBLE,
+    candles=LONG,
+    volume=LONG,
+    last_close=PRICE,
 )
 _POINT = record(**{field.name: field.dataType for field in CANDLE if field.name != "symbol"})
 # A row holds either a symbol's statistics and tiles, or one candle of its series.
@@ -46,6 +50,11 @@ class Snapshot(NamedTuple):
     tiles: DataFrame
     series: DataFrame
 
+    @property
+    def volumes(self) -> DataFrame:
+        """The points of the volume chart."""
+        return self.series.select("as_of", "symbol", "ts_bucket", "volume")
+
     @classmethod
     def of(cls, published: DataFrame) -> "Snapshot":
         """Take rows of the table ``live_snapshot`` apart."""
@@ -55,11 +64,19 @@ class Snapshot(NamedTuple):
         )
 
 
+def refresh_interval(seconds: int) -> timedelta:
+    """The time between refreshes, if the dashboard's control allows it."""
+    if not MIN_REFRESH <= seconds <= MAX_REFRESH:
+        raise ValueError(f"the refresh must be {MIN_REFRESH} to {MAX_REFRESH} seconds")
+    return timedelta(seconds=seconds)
+
+
 class LiveDashboard:
-    """Publishes a store's statistics, metric tiles and candle series to ``root``.
+    """Publishes a store's statistics, metric tiles, candle series and volume series to ``root``.
 
-    All three go into one table in one write, so no reader can see two values of ``as_of``. With
-    ``keep_history``, earlier snapshots stay in that table instead of being replaced.
+    All go into one table in one write, so no reader can see two values of ``as_of``. With
+    ``keep_history``, earlier snapshots stay in that table instead of being replaced. The symbols
+    in the table ``listed`` are shown with zeros when they have no tick in the lookback.
     """
 
     def __init__(
@@ -69,8 +86,9 @@ class LiveDashboard:
         lookback_min: int = DEFAULT_LOOKBACK,
         symbol: str | None = None,
         keep_history: bool = False,
+        listed: Table | None = None,
     ):
-        self.store = store
+        self.store, self.listed = store, listed
         self.view = View(None, lookback_min, symbol)
         self.keep_history = keep_history
         layout = Layout(_SNAPSHOT, "as_of", 1, sort_by=("symbol", "candle.ts_bucket"))
@@ -94,33 +112,34 @@ class LiveDashboard:
         clock: Callable[[], datetime] = lambda: datetime.now(UTC),
     ) -> StreamingQuery:
         """Refresh every ``refresh_sec`` as of ``clock()``, whether or not ticks arrive."""
-        if not MIN_REFRESH <= refresh_sec <= MAX_REFRESH:
-            raise ValueError(f"the refresh must be {MIN_REFRESH} to {MAX_REFRESH} seconds")
-        return self._timer(refresh_sec, lambda: self.refresh(clock()))
+        return self._timer(refresh_interval(refresh_sec), lambda: self.refresh(clock()))
 
     def play(self, moments: Iterable[datetime]) -> None:
         """Run the timer at its fastest until a snapshot of each recorded moment is published."""
-        due, failed = deque(moments), []
+        moments = iter(moments)
+        due, failures = next(moments, None), 0
 
         def beat() -> None:
-            if due and self.refresh(due[0]):
-                due.popleft()
+            nonlocal due, failures
+            if due and self.refresh(due):
+                due, failures = next(moments, None), 0
             elif due:
-                failed.append(due[0])
+                failures += 1
 
-        timer = self._timer(MIN_REFRESH, beat)
+        timer = self._timer(refresh_interval(MIN_REFRESH), beat)
         try:
-            while due and len(failed) < _FAILURES_PER_PLAYBACK and timer.isActive:
+            while due and failures < _FAILURES_IN_A_ROW and timer.isActive:
                 timer.awaitTermination(0.1)
         finally:
             timer.stop()
         if due:
-            raise RuntimeError(f"the refresh as of {due[0]} keeps failing; see the log")
+            raise RuntimeError(f"the refresh as of {due} keeps failing; see the log")
 
     def _snapshot(self, view: View) -> DataFrame:
         # Candles are written after their ticks, so reading them first never runs ahead.
         candles = self.store.read_candles(view.cutoff)
-        figures = overview(self.store.read_ticks(view.cutoff), candles, view).select(
+        listed = self.listed.read() if self.listed else None
+        figures = overview(self.store.read_ticks(view.cutoff), candles, view, listed).select(
             "symbol",
             F.struct(*_STATISTICS.names).alias("statistics"),
             F.struct(*tile_texts()).alias("tiles"),
@@ -130,14 +149,14 @@ class LiveDashboard:
         both = figures.unionByName(series, allowMissingColumns=True)
         return both.withColumn("as_of", F.lit(view.as_of))
 
-    def _timer(self, seconds: int, beat: Callable[[], object]) -> StreamingQuery:
+    def _timer(self, interval: timedelta, beat: Callable[[], object]) -> StreamingQuery:
         spark = self.published.root.spark
         timer = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
         return (
             timer.load()
             .writeStream.foreachBatch(lambda rows, number: beat())
             .option("checkpointLocation", work_folder(spark, "timer").path)
-            .trigger(processingTime=f"{seconds} seconds")
+            .trigger(processingTime=f"{interval.seconds} seconds")
             .start()
         )
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import floor_div
+from tickloom.plans.rows import cached
 from tickloom.plans.running import with_position
 from tickloom.sources.files import Location, OwnPath
 
@@ -18,30 +19,42 @@ class _Cut(NamedTuple):
     first_poll: int
     polls: int
     size: int
+    per_commit: int
 
 
 class Polls:
     """Cuts Spark's batches into consecutively numbered polls of at most ``cap`` messages.
 
+    Up to ``per_commit`` waiting polls are written together, which works off a backlog faster.
     Each cut is recorded in ``folder`` before its polls are handed out. A batch that is repeated
-    after a crash is therefore cut as before, even if the cap has been changed in between.
+    after a crash is therefore cut as before, even if the settings have been changed in between.
     """
 
-    def __init__(self, folder: Location, cap: int | None):
-        self.folder, self.cap = folder, cap
+    def __init__(self, folder: Location, cap: int | None, per_commit: int = 1):
+        if per_commit < 1 or (cap is not None and cap < 1):
+            raise ValueError("the batch cap and the batches per commit must be at least 1")
+        self.folder, self.cap, self.per_commit = folder, cap, per_commit
         self._own_record: OwnPath | None = None
 
     def of(self, messages: DataFrame, batch: int) -> Iterator[tuple[DataFrame, int]]:
-        """The messages and the number of each poll, in order of ``seq``."""
+        """In order of ``seq``, the messages of each commit and the number of its last poll.
+
+        A message without a ``batch_id`` gets the number of its poll.
+        """
         cut = self._cut(messages, batch)
         if cut.polls == 1:
-            yield messages, cut.first_poll
+            yield messages.fillna({"batch_id": cut.first_poll}), cut.first_poll
             return
-        numbered = with_position(messages.select("seq"), "seq", "position")
-        polls = numbered.groupBy(floor_div(F.col("position"), cut.size).alias("poll"))
-        ends = polls.agg(F.min("seq"), F.max("seq")).orderBy("poll")
-        for poll, first, last in ends.collect():
-            yield messages.where(F.col("seq").between(first, last)), cut.first_poll + poll
+        numbered = (
+            with_position(messages, "seq", "poll")
+            .withColumn("poll", cut.first_poll + floor_div(F.col("poll"), cut.size))
+            .withColumn("batch_id", F.coalesce("batch_id", "poll"))
+        )
+        end = cut.first_poll + cut.polls
+        with cached(numbered):
+            for first in range(cut.first_poll, end, cut.per_commit):
+                last = min(first + cut.per_commit, end) - 1
+                yield numbered.where(F.col("poll").between(first, last)).drop("poll"), last
 
     def _cut(self, messages: DataFrame, batch: int) -> _Cut:
         first_poll = batch
@@ -50,9 +63,8 @@ class Polls:
             if last.batch == batch:
                 return last
             first_poll += last.first_poll + last.polls - last.batch - 1
-        count = messages.count()
-        size = self.cap or max(count, 1)
-        cut = _Cut(batch, first_poll, max(-(-count // size), 1), size)
+        polls = max(-(-messages.count() // self.cap), 1) if self.cap else 1
+        cut = _Cut(batch, first_poll, polls, self.cap or 0, self.per_commit)
         record = (self.folder / f"{batch:012d}.cut").create_text(" ".join(map(str, cut)))
         if self._own_record:
             self._own_record.remove()
