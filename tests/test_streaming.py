@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests import awkward
 from tests.builders import arrow_table, at, frame, message, price, records, tick, tuples
 from tests.comparison import assert_matches_sql, duckdb_over
 from tickloom.jobs import all_jobs, live, sql
@@ -58,7 +59,7 @@ def test_the_consumer_takes_any_late_tick_and_keeps_going_after_a_bad_one(root,
     deliver(consumer, [{"seq": 3, "value": b"\xff\xfe"}, late], MESSAGE)
 
     assert tuples(consumer.store.read_ticks(), "id", "batch_id") == [(1, 0), (2, 0), (4, 1)]
-    assert tuples(consumer.rejects.read()) == [(3, b"\xff\xfe", "bad_utf8")]
+    assert tuples(consumer.rejects.read()) == [(3, b"\xff\xfe", "bad_utf8", 1)]
     revised = (at(0), "AAA", *map(price, (10, 12, 10, 12)), 70, 2)
     assert tuples(consumer.store.read_candles())[0] == revised
     assert "batch 1: 1 messages, 1 rejected, 1 candles" in caplog.text
@@ -95,6 +96,35 @@ def test_a_large_file_is_cut_into_capped_batches_that_survive_a_new_cap(root, de
     assert tuples(consumer.store.read_candles(), "open", "close", "tick_count") == [(1, 11, 11)]
 
 
+@pytest.mark.parametrize("batches_per_commit", [1, 2])
+def test_a_backlog_is_cut_by_queue_position_whatever_its_files(spark, root, batches_per_commit):
+    waiting = [message(tick(seq, second, batch=99)) for seq, second in ((1, 0), (2, 1), (7, 1))]
+    waiting += [{"seq": 4, "value": None}, {"seq": 5, "value": b""}]
+    feed = Path(root.path, "tick_messages.parquet")
+    feed.mkdir()
+    for number in range(2):
+        pq.write_table(arrow_table(waiting[number::2], MESSAGE), feed / f"{number}.parquet")
+    options = {"target": root.path, "batch_cap": 2, "batches_per_commit": batches_per_commit}
+    assert tuples(all_jobs()["drain_waiting_queue"](spark, root.path, **options)) == [
+        (1, 1, 2, 2, 0, 2, 2),
+        (2, 4, 5, 0, 2, 0, 0),
+        (3, 7, 7, 1, 0, 1, 0),
+    ]
+
+
+def test_the_screens_after_the_feed_show_idle_symbols_and_a_moving_lookback(spark, tmp_path):
+    rows = [tick(1, -9999, symbol="IDLE"), tick(2, -299, 7), tick(3, 0, kind="CANCEL")]
+    source = awkward.write_tables(tmp_path, {"tick_messages": list(map(message, rows))})
+    screens = all_jobs()["feed_to_dashboard"](spark, source, batches=1, feed_end=at(0))
+    idle = ("IDLE", "0", "0", "0", "0", "0.0%", 0, 0, None)
+    assert tuples(screens) == [
+        (at(0), "AAA", "2", "1", "0", "1", "50.0%", 1, 10, price(7)),
+        (at(0), *idle),
+        (at(3), "AAA", "1", "0", "0", "1", "100.0%", 0, 0, None),
+        (at(3), *idle),
+    ]
+
+
 def rows_on_disk(written: Table) -> int:
     files = Path(written.root.path).rglob("*.parquet")
     return sum(pq.ParquetFile(file).metadata.num_rows for file in files)
@@ -248,6 +278,7 @@ def test_a_late_tick_bridges_two_sessions_across_midnight(root, deliver):
         (at(-40), at(20), 3),
         (at(50.000001), at(50.000001), 1),
     ]
+    assert rows_on_disk(service.pieces) == 4
 
 
 def test_late_ticks_revise_and_then_withdraw_an_alert(root, deliver):

@@ -13,7 +13,9 @@ from tickloom.sources.files import Location
 def export_ticks(ticks: DataFrame, archive: Location, compression: str = "none") -> None:
     """Write every tick as one line. The folder must not exist yet."""
     lines = ticks.select(wire_json().alias("value"), utc_date("ts").alias("tick_date"))
-    lines.write.partitionBy("tick_date").text(archive.path, compression, lineSep="\n")
+    # Without this, every task would write a small file for every date. Spark splits large dates.
+    by_date = lines.hint("rebalance", "tick_date")
+    by_date.write.partitionBy("tick_date").text(archive.path, compression, lineSep="\n")
 
 
 def read_archive(archive: Location) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.prices import relative_change
-from tickloom.functions.times import DAY, MINUTE, time_bucket, utc_date
+from tickloom.functions.times import DAY, HOUR, MINUTE, time_bucket, utc_date
 from tickloom.operators.candles import CANDLE_FOLD, Order, build_candles, ohlcv
 from tickloom.operators.filters import exclude_cancels, is_type
 from tickloom.plans.sessions import Sessions
@@ -148,7 +148,7 @@ class CancelRatios(Service):
 class ActivitySessions(Service):
     """Stretches of activity without a gap of more than ``gap_sec``. Late ticks can bridge two.
 
-    The table holds sessions cut at the hour, so a batch rewrites only the hours that it touches.
+    A batch appends only its own pieces of sessions, which are joined up when they are read.
     """
 
     name = "activity_sessions"
@@ -157,8 +157,10 @@ class ActivitySessions(Service):
         super().__init__(root)
         sums = dict.fromkeys(("total_ticks", "cancels", "volume"), LONG)
         self.sessions = Sessions(["symbol"], gap_sec, list(sums))
-        pieces = record(symbol=TEXT, start_ts=TIME, end_ts=TIME, **sums)
-        self.pieces = self.table("activity_sessions", Layout(pieces, "start_ts"))
+        pieces = record(symbol=TEXT, slot=TIME, start_ts=TIME, end_ts=TIME, **sums)
+        ends = {"start_ts": "min(start_ts)", "end_ts": "max(end_ts)"}
+        fold = Fold(ends | Fold.summing(*sums).aggregates)
+        self.pieces = self.table("activity_sessions", Layout(pieces, "slot", fold=fold))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(
@@ -170,13 +172,11 @@ class ActivitySessions(Service):
         )
 
     def write(self, batch: DataFrame, load: Load) -> None:
-        def bridged(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-            return self.sessions.within_hours(stored.unionByName(pieces))
-
-        self.pieces.merge(self.sessions.slots(batch), bridged, load)
+        slot = F.greatest(*[time_bucket("start_ts", n) for n in (self.sessions.gap_sec, HOUR)])
+        self.pieces.append(self.sessions.slots(batch).withColumn("slot", slot), load)
 
     def result(self) -> DataFrame:
-        return self.sessions.across_hours(self.pieces.read())
+        return self.sessions.across_hours(self.sessions.within_hours(self.pieces.read()))
 
 
 class HeavySymbols(Service):
@@ -202,7 +202,7 @@ class HeavySymbols(Service):
         self.window_sec, self.min_share, self.counters = window_sec, min_share, counters
         # The row whose symbol is null counts the whole window.
         counts = record(window_start=TIME, symbol=TEXT, ticks=LONG)
-        self.summaries = self.table("heavy_symbols", Layout(counts, "window_start", DAY))
+        self.summaries = self.table("heavy_symbols", Layout(counts, "window_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(time_bucket("ts", self.window_sec).alias("window_start"), "symbol")
