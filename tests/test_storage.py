@@ -17,7 +17,7 @@ from tickloom.jobs.surveillance import spoofing_alerts
 from tickloom.operators.candles import Order, build_candles, plain_candles
 from tickloom.operators.quality import first_copies
 from tickloom.schemas import LONG, STORED_CANDLE, TICK, TIME, record
-from tickloom.sources import files, table, upkeep
+from tickloom.sources import files, history, table, upkeep
 from tickloom.sources.database import DatabaseStore, configured_database
 from tickloom.sources.datasets import read_table, scan_table
 from tickloom.sources.store import CANDLE_LAYOUT, ConstraintError, FolderStore, table_counts
@@ -271,6 +271,31 @@ def test_repair_leaves_the_candles_of_the_real_ticks_and_then_finds_nothing(
     assert store.candles.version() == version
 
 
+def test_curation_accounts_for_every_tick_and_repeats_no_work(spark, root, monkeypatch):
+    # The copies of the mistyped price would be the median if they still counted.
+    mistyped = [tick(4, 4, 1000) | {"id": number} for number in range(4, 9)]
+    prints = [tick(0, 0, 100), tick(1, 1, 100), tick(2, 2, 120), tick(3, 3, side="buy"), *mistyped]
+    raw, curated = frame(spark, [*prints, tick(9, -1, kind="CANCEL")]), history.CuratedHistory(root)
+    curated.rebuild(raw, 20)
+    assert [row[2:] for row in tuples(curated.summary())] == [
+        (0, 0, 0, 1, None, None, None, None, None),
+        (4, 1, 1, 3, 100, 120, 100, 120, 30),
+    ]
+    assert tuples(curated.rejects.read(), "id", "stage")[:3] == [
+        (3, "out_of_domain"),
+        (4, "bad_prints"),
+        (5, "copies"),
+    ]
+    assert tuples(scan_table(spark, root.path, "ticks", since=at(0)), "id") == [(0,), (1,), (2,)]
+
+    version, judge = curated.ticks.version(), history.with_removal_stage
+    curated.rebuild(raw, 20)
+    monkeypatch.setattr(history, "with_removal_stage", lambda *given: judge(*given).where("id > 0"))
+    with pytest.raises(RuntimeError, match="9 ticks were written of 10"):
+        curated.rebuild(raw, 10)
+    assert curated.ticks.version() == version
+
+
 def test_backfill_adds_lost_ticks_under_unused_ids_once(spark, root):
     store = FolderStore(root)
     store.import_ticks(frame(spark, [tick(50, 0.5, 10)]))

@@ -23,6 +23,9 @@ from tickloom.schemas import (
     TICK,
     WIRE_FIELDS,
 )
+from tickloom.sources.files import materialize
+
+REMOVAL_STAGES = COPIES, OUT_OF_DOMAIN, BAD_PRINTS = "copies", "out_of_domain", "bad_prints"
 
 
 def audit_ticks(ticks: DataFrame) -> DataFrame:
@@ -127,6 +130,21 @@ def first_copies(ticks: DataFrame, *also: Column) -> DataFrame:
     return sets.select(*TICK.names, *[name for name in sets.columns if name not in TICK.names])
 
 
+def with_removal_stage(ticks: DataFrame, max_deviation_pct: int) -> DataFrame:
+    """Add the first of the :data:`REMOVAL_STAGES` that removes a tick, or null if it is clean.
+
+    Each stage sees only what the earlier ones leave. Large sizes are real orders and stay.
+    """
+    firsts = materialize(first_copies(ticks).select(*TICK.names), "first_copies")
+    copies = ticks.join(firsts, "id", "left_anti").withColumn("stage", F.lit(COPIES))
+    in_domain = is_side(BUY, SELL) & is_type(LIMIT, MARKET, CANCEL)
+    in_domain &= (F.col("price") >= PRICE_FLOOR) & (F.col("size") >= MIN_SIZE)
+    far_off = bad_prints(firsts.where(in_domain), max_deviation_pct).select("id", "reason")
+    stage = F.when(~in_domain, OUT_OF_DOMAIN).when(F.col("reason").isNotNull(), BAD_PRINTS)
+    judged = with_summary(firsts, far_off, ["id"], "left").select(*TICK.names, stage.alias("stage"))
+    return judged.unionByName(copies)
+
+
 def candles_without_copies(ticks: DataFrame) -> DataFrame:
     """Mergeable replacements for the candles that counted a tick more than once."""
     position = Order.BATCH_EVENT_TIME.stored_position()
