@@ -18,6 +18,7 @@ from tickloom.jobs import all_jobs, research, sql
 from tickloom.operators.backtests import TrailingStop
 from tickloom.operators.closes import minute_closes, priced
 from tickloom.operators.crashes import Halts
+from tickloom.operators.fills import derive_fills
 from tickloom.operators.order_book import order_book
 from tickloom.operators.walk_forward import Plan, close_to_close, portfolio, strategy_periods
 from tickloom.sources.datasets import scan_table
@@ -197,6 +198,41 @@ def test_orders_rest_are_cancelled_are_taken_and_expire(spark):
     ]
 
 
+def matched_one_by_one(rows: list[dict]):
+    books = defaultdict(list)
+    for row, _ in booked(rows):
+        book, left, sign = books[row["symbol"]], row["size"], 1 if row["side"] == "BUY" else -1
+        kind, own = row["order_type"], (row["side"], row["price"])
+        if kind == "CANCEL":
+            met = [order for order in book[::-1] if (order["side"], order["price"]) == own]
+        else:
+            limit = sign * row["price"] if kind == "LIMIT" else math.inf
+            met = [o for o in book if o["side"] != row["side"] and sign * o["price"] <= limit]
+            met.sort(key=lambda order: sign * order["price"])
+        for order in met:
+            size = min(left, order["size"])
+            left, order["size"] = left - size, order["size"] - size
+            if size and kind != "CANCEL":
+                yield row["id"], order["id"], order["price"], size
+        if kind == "LIMIT":
+            book.append(row | {"size": left})
+
+
+@pytest.mark.parametrize("orders_per_leg", [300, 10**6])
+def test_fills_equal_matching_order_by_order(spark, orders_per_leg):
+    rows = awkward.ticks(random.Random(4), 1200)
+    fills = derive_fills(frame(spark, rows), orders_per_leg)
+    expected = sorted(matched_one_by_one(rows))
+    assert tuples(fills, "taker_id", "maker_id", "price", "size") == expected
+
+
+def test_the_best_price_trades_first_and_a_cancel_takes_the_newest_order(spark):
+    asks = [tick(n, n, value, side="SELL") for n, value in enumerate([101, 100, 100])]
+    rows = [*asks, tick(3, 3, 100, 4, "CANCEL", "SELL"), tick(4, 4, 1, 99, "MARKET")]
+    fills = tuples(derive_fills(frame(spark, rows)), "maker_id", "price", "size", "rested_us")
+    assert fills == [(0, 101, 10, 4_000_000), (1, 100, 10, 3_000_000), (2, 100, 6, 2_000_000)]
+
+
 def minute_ticks(symbol: str, changes: list[float]) -> list[dict]:
     prices = accumulate(changes, lambda value, change: value * (1 + change), initial=10**6)
     return [tick(n, (n - 1) * 60, value, symbol=symbol) for n, value in enumerate(prices)]

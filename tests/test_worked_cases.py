@@ -80,7 +80,8 @@ def test_a_burst_must_begin_with_a_limit(run):
 def test_a_cancel_matches_the_latest_equal_limit_of_five_seconds(run):
     ticks = [tick(1, 0), tick(2, 1), tick(3, 2, size=11), tick(4, 3, side="SELL")]
     ticks += [tick(5, 6, kind="CANCEL"), tick(6, 6.000001, kind="CANCEL"), tick(7, 6.000001)]
-    assert run("match_cancels_to_limits", ticks) == [(5, "AAA", 2, 5 * 10**6), (6, "AAA", None, None)]
+    matches = run("match_cancels_to_limits", ticks)
+    assert matches == [(5, "AAA", 2, 5 * 10**6), (6, "AAA", None, None)]
 
 
 def test_slippage_and_markout_change_sign_with_the_side(run):

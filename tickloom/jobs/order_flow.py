@@ -9,7 +9,7 @@ from tickloom.functions.times import DAY
 from tickloom.jobs.defaults import HOLDOUT_START, SESSION_END
 from tickloom.models import activity
 from tickloom.models.regimes import flow_regimes
-from tickloom.operators import order_book, order_flow
+from tickloom.operators import fills, order_book, order_flow
 from tickloom.sources.datasets import scan_table
 from tickloom.sources.files import target_folder
 from tickloom.sources.table import publish
@@ -66,6 +66,11 @@ def rebuild_order_book(
     return order_book.order_book(scan_table(spark, source, "ticks"), step_sec, lifetime_sec)
 
 
+def derive_fills(spark: SparkSession, source: str) -> DataFrame:
+    """The trades that the orders would have made with each other, by price and then by time."""
+    return fills.derive_fills(scan_table(spark, source, "ticks"))
+
+
 def market_order_costs(spark: SparkSession, source: str, *, horizon_sec: int = 5) -> DataFrame:
     """What each MARKET order paid against the last quote, and where the price went after it."""
     return order_flow.market_order_costs(scan_table(spark, source, "ticks"), horizon_sec)

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.schemas import BUY, CANCEL, SELL
+from tickloom.schemas import BUY, CANCEL, LIMIT, MARKET, SELL
 
 
 def is_type(*order_types: str) -> Column:
@@ -35,6 +35,12 @@ def positive(rows: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
+def bookable(ticks: DataFrame) -> DataFrame:
+    """The ticks that an order book can take: known sides and types, positive prices and sizes."""
+    known = ticks.where(is_side(BUY, SELL) & is_type(LIMIT, MARKET, CANCEL))
+    return positive(known, "price", "size")
+
+
 def for_symbol(rows: DataFrame, symbol: str | None) -> DataFrame:
     """The rows of exactly this symbol, or all rows for ``None``."""
     return rows if symbol is None else rows.where(F.col("symbol") == symbol)

@@ -11,26 +11,23 @@ Effects can be chained. A long history is therefore cut into legs, the book is p
 legs' effects, and every leg is then run on its own from the book that it opens with.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
-from itertools import groupby, islice
+from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tickloom.functions.prices import from_units, to_units
 from tickloom.functions.stats import sum_if
-from tickloom.functions.times import floor_div, period_no
-from tickloom.operators.filters import is_side, is_type, positive
+from tickloom.functions.times import period_no
+from tickloom.operators.filters import bookable, is_side, is_type
 from tickloom.plans.blocks import with_even_blocks
+from tickloom.plans.legs import legs_of_blocks, walk_in_order
 from tickloom.plans.rows import with_summary
 from tickloom.schemas import BUY, CANCEL, LIMIT, LONG, MARKET, PRICE_CHANGE, SELL, TEXT, record
-from tickloom.session import send_code_with_tasks
 from tickloom.sources.files import materialize
 
 ROWS_PER_LEG = 1_000_000
@@ -132,21 +129,15 @@ class _Book:
 
 
 def _resting_tops(pieces: DataFrame, rows_per_leg: int) -> DataFrame:
-    symbol = Window.partitionBy("symbol")
-    leg = floor_div(F.sum("count").over(symbol.orderBy("block")) - F.col("count"), rows_per_leg)
-    legs = pieces.groupBy("symbol", "block").count().withColumn("leg", leg)
-    legs = legs.withColumn("leg", F.dense_rank().over(symbol.orderBy("leg")))
-    legs = legs.withColumn("last_leg", F.max("leg").over(symbol))
-    pieces = with_summary(pieces, legs, ["symbol", "block"])
-
+    pieces = with_summary(pieces, legs_of_blocks(pieces, rows_per_leg), ["symbol", "block"])
     whole_legs = _fold(pieces.where(F.col("leg") < F.col("last_leg")), ["symbol", "leg"], "piece")
-    unnumbered = dict.fromkeys(("piece", "step"), F.lit(None).cast("long"))
+    whole_legs = whole_legs.withColumns(dict.fromkeys(("piece", "step"), F.lit(None).cast("long")))
     pieces = pieces.select(*_Effect._fields)
-    openings = _in_order(whole_legs.withColumns(unnumbered), ["symbol"], _openings, pieces.schema)
+    openings = walk_in_order(whole_legs, ["symbol"], ["leg"], _Effect, _openings, pieces.schema)
 
     schema = record(symbol=TEXT, step=LONG, piece=LONG, **dict.fromkeys(_TOP, LONG))
     return (
-        _in_order(pieces.union(openings), ["symbol", "leg"], _tops, schema)
+        walk_in_order(pieces.union(openings), ["symbol", "leg"], ["piece"], _Effect, _tops, schema)
         .groupBy(*_SNAPSHOT)
         .agg(*[F.max_by(name, "piece").alias(name) for name in _TOP])
     )
@@ -173,26 +164,6 @@ def _tops(pieces: Iterator[_Effect]) -> Iterator[tuple]:
                 yield symbol, step, piece, *book.bids.top(), *book.asks.top()
 
 
-def _in_order(
-    effects: DataFrame,
-    keys: Sequence[str],
-    walk: Callable[[Iterator[_Effect]], Iterator[tuple]],
-    schema: StructType,
-) -> DataFrame:
-    """Stream the effects of each key through ``walk``, oldest first."""
-    schema = schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = walk(row for batch in batches for row in map(_Effect, *batch.to_pydict().values()))
-        while some := list(islice(rows, 10_000)):
-            yield pa.record_batch(list(zip(*some, strict=True)), schema=arrow_schema)
-
-    send_code_with_tasks()
-    ordered = effects.repartition(*keys).sortWithinPartitions("symbol", "leg", "piece")
-    return ordered.select(*_Effect._fields).mapInArrow(run, schema)
-
-
 def _expiring_tops(pieces: DataFrame, steps: int) -> DataFrame:
     """Each snapshot folds the pieces of its last ``steps`` steps."""
     columns = []
@@ -209,12 +180,10 @@ def _expiring_tops(pieces: DataFrame, steps: int) -> DataFrame:
 
 
 def _tick_effects(ticks: DataFrame, step_sec: int) -> DataFrame:
-    usable = ticks.where(is_side(BUY, SELL) & is_type(LIMIT, MARKET, CANCEL))
-    usable = positive(usable, "price", "size")
     price, size = to_units(F.col("price")), F.col("size")
     keeps_own_price = is_type(MARKET).cast("int")
     clears = ~is_type(CANCEL)
-    return with_even_blocks(usable, "block", F.unix_micros("ts"), F.col("id")).select(
+    return with_even_blocks(bookable(ticks), "block", F.unix_micros("ts"), F.col("id")).select(
         "symbol",
         period_no("ts", step_sec).alias("step"),
         "block",
