@@ -41,8 +41,9 @@ def lower_ascii(text: str | None) -> str:
 
 def prose(rng: random.Random, count: int) -> str:
     """``count`` words in sentences and lines."""
-    words, ends = rng.choices(_WORDS, cum_weights=_ZIPF, k=count), [" ", ", ", ". ", ".\n"]
-    text = "".join(word + end for word, end in zip(words, rng.choices(ends, [40, 2, 3, 1], k=count)))
+    words = rng.choices(_WORDS, cum_weights=_ZIPF, k=count)
+    ends = rng.choices([" ", ", ", ". ", ".\n"], [40, 2, 3, 1], k=count)
+    text = "".join(word + end for word, end in zip(words, ends))
     return re.sub(r"(^|\.\s)\w", lambda start: start[0].upper(), text).strip()
 
 

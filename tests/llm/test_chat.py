@@ -53,7 +53,8 @@ def test_long_conversations_fit_the_budget_and_teach_each_answer_once(
             first, end = window["first_turn"], window["first_turn"] + len(window["turns"])
             system = turns[: key % 2 if first else 0]
             history = window["n_repeated"] - len(system)
-            shown = [f"{START}{role}\n{text}{END}\n" for role, text in system + turns[first - history : end]]
+            included = system + turns[first - history : end]
+            shown = [f"{START}{role}\n{text}{END}\n" for role, text in included]
             tokens = [len(tokenizer.encode(turn, add_special_tokens=False)) for turn in shown]
             assert window["text"] == "".join(shown) and window["n_tokens"] == sum(tokens)
             assert history <= 2 and sum(tokens[len(system) : window["n_repeated"]]) <= 60

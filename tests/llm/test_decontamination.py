@@ -40,7 +40,8 @@ def test_hits_equal_a_plain_search(spark, rng, monkeypatch, max_broadcast_bytes)
     texts = [text(rng.randint(0, 60)) for _ in range(300)] + ["So LONELY.", items[-1][1]]
     found = tuples(contamination(documents(spark, texts), table(spark, ITEM, items), width=4))
     assert [row[1:4] for row in found] == [plain_overlap(own, items, 4) for own in texts]
-    assert all(n_hit == sum(s["end"] - s["start"] for s in spans) for _, _, n_hit, _, spans in found)
+    for _, _, n_hit, _, spans in found:
+        assert n_hit == sum(span["end"] - span["start"] for span in spans)
 
 
 def test_spans_or_whole_documents_can_be_removed(spark):

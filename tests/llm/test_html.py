@@ -16,7 +16,8 @@ LAYOUTS = {
     "semantic": """<header><h1>Site</h1><nav>{menu}</nav></header><main><article>
         <header><h1>{title}</h1></header>{body}<div class="ad">{advert}</div>
         <section><h2>Replies</h2><article><p>{comment}</article></section></article></main>
-        <aside><p>{teaser}</aside><form><label>Mail <input></label></form><footer>{legal}</footer>""",
+        <aside><p>{teaser}</aside><form><label>Mail <input></label></form>
+        <footer>{legal}</footer>""",
     "named": """<div id="cookie-notice">{legal}</div><div class="page has-sidebar">
         <div class="menu">{menu}</div><div class="post"><div class="post-header"><h1>{title}</h1>
         </div><div class="post-body">{body}</div><div class="comments"><p>{comment}</p></div></div>

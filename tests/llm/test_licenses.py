@@ -36,7 +36,7 @@ def test_reworded_notices_match_exactly_when_they_contain_enough(spark, rng):
     texts, expected = [], []
     for template in templates * 12:
         words = words_of(template.text)
-        for _ in range(rng.randint(0, len(words) // 10)):
+        for _ in range(rng.randint(0, len(words) // 8)):
             words.insert(rng.randrange(len(words)), "inserted")
         texts.append(f"{'filler ' * rng.randint(0, 500)}{' '.join(words)}{' filler' * 300}")
         own = set(shingles(template.text))

@@ -61,7 +61,8 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
 
 
 def test_documents_can_be_read_back_from_the_sequences(spark, rng, tokenizer):
-    texts = [prose(rng, int(rng.lognormvariate(3, 1))) for _ in range(400)] + ["a " * 127, "a " * 128]
+    texts = [prose(rng, int(rng.lognormvariate(3, 1))) for _ in range(400)]
+    texts += ["a " * 127, "a " * 128]
     packed = pack_documents(documents(spark, texts), capacity=128)
     sequences = dict(tuples(assemble_sequences(packed), "sequence_id", "ids"))
     read = [[] for _ in texts]

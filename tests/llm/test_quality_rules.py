@@ -16,7 +16,7 @@ def plain_statistics(text: str | None) -> tuple:
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:], strict=False))
     seen = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {n + step for n, three in enumerate(windows) if seen[three] > 1 for step in range(3)}
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -52,7 +52,7 @@ def textbook_model(texts: list[str], order: int):
 
 
 def test_statistics_equal_plain_counting(spark, rng):
-    parts = ["a", "b", "é", "😀", "#", "<>", "a_long_word_indeed", " ", " ", "\n", "\r", "\t", "\xa0"]
+    parts = ["a", "b", "é", "😀", "#", "<>", "a_long_word_indeed", *"  \n\r\t\xa0"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 80))) for _ in range(500)]
     texts += [text for _, text, *_ in odd_rows()] + ["a\x00 a a\x00\x00", "a a a a", "x\nx\n \n "]
     measured = documents(spark, texts).select("doc_id", text_statistics().alias("of"))

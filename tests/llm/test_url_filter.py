@@ -55,7 +55,8 @@ def test_hosts_that_point_at_blocked_ones_are_blocked_unless_trust_outweighs_it(
     rows = [(0, f"http://{host}/", linking(*targets)) for host, targets in links.items()]
     seeds = table(spark, SEED, [("library.example", "allow"), ("bad.example", "block")])
     found = filter_urls(table(spark, PAGE, rows), table(spark, RULE, []), seeds)
-    blocked = [host.partition(".")[0] for (host,) in tuples(found.where("verdict = 'block'"), "host")]
+    hosts = tuples(found.where("verdict = 'block'"), "host")
+    blocked = [host.removesuffix(".example") for (host,) in hosts]
     assert blocked == ["bad", "best-casino", "farm", "feeder"]
 
 

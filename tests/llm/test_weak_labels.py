@@ -53,7 +53,8 @@ def test_accuracies_are_recovered_without_any_true_label():
 
 def test_unseen_junk_is_rejected_and_unseen_prose_is_kept(spark, classifier, rng):
     texts, good = zip(*mixed_corpus(rng, 500), strict=True)
-    assert tuple(row[2] for row in tuples(score_quality(documents(spark, texts), classifier))) == good
+    scores = tuples(score_quality(documents(spark, texts), classifier))
+    assert tuple(kept for _, _, kept in scores) == good
 
 
 def test_a_corpus_without_junk_loses_nothing(spark, rng):

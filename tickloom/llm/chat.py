@@ -18,6 +18,7 @@ from tickloom.sources.files import materialize
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM, ASSISTANT = "system", "assistant"
+BUDGET_TOKENS = 2048
 
 _BLOCK_TURNS = 4096
 _TIE_CHARS = 24
@@ -25,7 +26,7 @@ _TIE_CHARS = 24
 
 def format_windows(
     turns: DataFrame,
-    budget: int = 2048,
+    budget: int = BUDGET_TOKENS,
     history_tokens: int = 512,
     history_turns: int = 4,
     vocabulary: str | None = None,
@@ -163,13 +164,14 @@ def _layout(turns: DataFrame, budget: int, history_tokens: int, history_turns: i
     )
     earliest = F.greatest(F.col("first_turn") - history_turns, F.lit(0))
     places = F.array_union(F.lit([0]).cast("array<long>"), F.sequence(earliest, "last_turn"))
-    wanted = spans.withColumn("place", F.explode(places))
+    wanted = spans.withColumn("place", F.explode(places)).select(
+        F.struct("conv_id", "place").alias("at"), "first_turn", "span_start", "span_end"
+    )
 
     is_system = (place == 0) & (F.col("system_tokens") > 0)
     fits = (F.col("span_end") - start <= room) & (F.col("span_start") - start <= history_tokens)
     return (
-        wanted.select(F.struct("conv_id", "place").alias("at"), "first_turn", "span_start", "span_end")
-        .join(turns.withColumn("at", F.struct("key.conv_id", "place")), "at")
+        wanted.join(turns.withColumn("at", F.struct("key.conv_id", "place")), "at")
         .where((place >= F.col("first_turn")) | is_system | fits)
         .select("key", "first_turn", "place", "n_tokens")
     )

@@ -3,11 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.decontamination import contamination
-from tickloom.llm.jaccard import similar_groups
+from tickloom.llm.chat import BUDGET_TOKENS, format_windows
+from tickloom.llm.decontamination import WINDOW_WORDS, contamination
+from tickloom.llm.jaccard import SHINGLE_WORDS, THRESHOLD, similar_groups
 from tickloom.llm.license_notices import CATEGORIES
 from tickloom.llm.licenses import scan_licenses
-from tickloom.llm.packing import cut_into_pieces, pack_pieces
+from tickloom.llm.packing import (
+    SEQUENCE_TOKENS,
+    assemble_sequences,
+    cut_into_pieces,
+    pack_documents,
+    pack_pieces,
+)
 from tickloom.llm.quality_rules import apply_quality_rules
 from tickloom.llm.style_tree import extract_main_text
 from tickloom.llm.toxicity import ToxicityModel, fit_toxicity, labelled_examples, score_toxicity
@@ -53,19 +60,36 @@ def license_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def packed_documents(spark: SparkSession, source: str) -> DataFrame:
+def packed_documents(
+    spark: SparkSession, source: str, *, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(read_input(spark, source, "documents"))
+    return packing_manifest(read_input(spark, source, "documents"), capacity)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
+def packing_manifest(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """The packed pieces of ``docs``, with a checksum in place of their token ids."""
-    return pack_pieces(cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = cut_into_pieces(docs, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(pieces.drop("ids"), capacity)
+
+
+def training_sequences(
+    spark: SparkSession,
+    source: str,
+    *,
+    capacity: int = SEQUENCE_TOKENS,
+    vocabulary: str | None = None,
+) -> DataFrame:
+    """The token ids of every packed sequence, with the places where its documents begin."""
+    docs = read_input(spark, source, "documents")
+    return assemble_sequences(pack_documents(docs, capacity, vocabulary))
 
 
-def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+def near_duplicate_groups(
+    spark: SparkSession, source: str, *, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS
+) -> DataFrame:
     """Each document's group of near duplicates."""
-    return similar_groups(read_input(spark, source, "documents"))
+    return similar_groups(read_input(spark, source, "documents"), threshold, width)
 
 
 def quality_rule_report(spark: SparkSession, source: str) -> DataFrame:
@@ -73,6 +97,13 @@ def quality_rule_report(spark: SparkSession, source: str) -> DataFrame:
     return apply_quality_rules(read_input(spark, source, "documents"))
 
 
+def chat_windows(
+    spark: SparkSession, source: str, *, budget: int = BUDGET_TOKENS, vocabulary: str | None = None
+) -> DataFrame:
+    """The conversations as training windows with a loss mask."""
+    return format_windows(read_input(spark, source, "conversations"), budget, vocabulary=vocabulary)
+
+
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of each web page."""
     texts = extract_main_text(read_input(spark, source, "pages"))
@@ -80,7 +111,7 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Whether each page is allowed, by :data:`URL_RULES` or else by its host's reputation."""
+    """Whether each page is allowed, by the rules on addresses or else by its host's reputation."""
     rules = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
     rules = spark.range(1, numPartitions=1).select(F.inline(rules)).toDF("host", "path", "verdict")
     return filter_urls(read_input(spark, source, "pages"), rules)
@@ -103,11 +134,11 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
 
 
-def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
+def benchmark_overlap(spark: SparkSession, source: str, *, width: int = WINDOW_WORDS) -> DataFrame:
     """How much of each document is benchmark text, with a digest of the items concerned."""
     docs, benchmark = (read_input(spark, source, name) for name in ("documents", "benchmark"))
     items = F.sort_array(F.col("item_ids").cast("array<string>"))
-    return contamination(docs, benchmark).select(
+    return contamination(docs, benchmark, width).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -120,3 +151,18 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's learnt quality score, and whether it is kept."""
     return score_quality(read_input(spark, source, "documents"))
+
+
+JOBS = (
+    license_report,
+    packed_documents,
+    training_sequences,
+    near_duplicate_groups,
+    quality_rule_report,
+    chat_windows,
+    page_texts,
+    url_verdicts,
+    toxicity_scores,
+    benchmark_overlap,
+    quality_scores,
+)

@@ -74,7 +74,8 @@ class LanguageModel:
         def gains(texts: pa.Array, languages: pa.Array) -> pa.Array:
             sums = np.empty(len(texts))
             for language, rows, grams in _grams_by_language(texts, languages, order):
-                sums[rows] = grams.reduce(np.add, _gains(grams.values, order, language, *table.value))
+                per_symbol = _gains(grams.values, order, language, *table.value)
+                sums[rows] = grams.reduce(np.add, per_symbol)
             return pa.array(sums)
 
         term = base + text_function(gains, "double")("text", _language())
@@ -199,7 +200,7 @@ def _discounted(counts: DataFrame) -> DataFrame:
     by_order = counts.groupBy("language", "n").agg(F.array(*discounts).alias("discounts"))
 
     discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    context = F.col("gram") % F.call_function("shiftleft", F.lit(1).cast("long"), 8 * F.col("n") - 8)
+    context = F.expr("gram % shiftleft(1L, 8 * (n - 1))")
     siblings = Window.partitionBy("language", "n", "context")
     total = F.sum("count").over(siblings)
     shares = (

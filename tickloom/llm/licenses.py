@@ -11,6 +11,7 @@ with the wanted probability.
 
 import math
 from collections.abc import Iterator, Sequence
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -63,8 +64,9 @@ def scan_licenses(
     words. Of overlapping matches, the one with most shingles less missing ones stays; on a tie,
     the earlier template.
 
-    Null and empty texts have no matches, and templates of under three words never match. Every row
-    gets a result, whatever its id; other columns are ignored.
+    Null and empty texts have no matches, long ones are read whole, and templates of under three
+    words never match. Every row gets a result, also if it is repeated or has no id. Other columns
+    are ignored, and no rows give no rows.
     """
     index = _Index(templates, containment, recall)
     matches = text_function(index.scan, f"array<struct<{_MATCH}>>")
@@ -77,6 +79,8 @@ def bands_for(similarity: float, recall: float) -> int:
 
 
 class _Hit(NamedTuple):
+    """A verified match. Within a text, the better ones sort first."""
+
     text: int
     demerit: int
     template: int
@@ -96,6 +100,8 @@ class _Scale(NamedTuple):
 
 
 class _Index:
+    """The templates' shingles, and their MinHash bands at each scale."""
+
     def __init__(self, templates: Sequence[Template], containment: float, recall: float):
         self.templates = [tuple(template) for template in templates]
         sets = _shingles(pa.array([text or "" for *_, text in templates], pa.string())).sets()
@@ -114,20 +120,27 @@ class _Index:
             entries += bands * len(own)
             if entries > MAX_INDEX_ENTRIES:
                 raise ValueError(f"the templates need over {MAX_INDEX_ENTRIES} index entries")
-            keys = np.concatenate([_band_keys(sets, sets.bounds[[n]], self.sizes[[n]], bands) for n in own])
-            order = np.argsort(keys, axis=None)
-            self.scales.append(_Scale(stride, needed.min(), bands, keys.ravel()[order], own[order // bands]))
+            signatures = [_band_keys(sets, sets.bounds[[n]], self.sizes[[n]], bands) for n in own]
+            keys = np.concatenate(signatures, axis=None)
+            order = np.argsort(keys)
+            owners = own[order // bands]
+            self.scales.append(_Scale(stride, needed.min(), bands, keys[order], owners))
 
     def scan(self, texts: pa.Array) -> pa.Array:
+        """The matches in each text that no better one overlaps."""
         shingles = _shingles(texts)
         known = np.flatnonzero(self.may_occur[_filter_bit(shingles.values)])
         hits = {hit for scale in self.scales for hit in self._hits(scale, shingles, known)}
         found = [[] for _ in range(len(texts))]
         for hit in sorted(hits):
-            if all(hit.end <= start or end <= hit.start for *_, start, end in found[hit.text]):
-                share = hit.shared / int(self.sizes[hit.template])
-                found[hit.text].append((*self.templates[hit.template][:2], share, hit.start, hit.end))
-        return pa.array([sorted(matches, key=lambda match: match[3]) for matches in found], _MATCHES)
+            if all(hit.end <= other.start or other.end <= hit.start for other in found[hit.text]):
+                found[hit.text].append(hit)
+        in_order = (sorted(own, key=attrgetter("start")) for own in found)
+        return pa.array([list(map(self._match, own)) for own in in_order], _MATCHES)
+
+    def _match(self, hit: _Hit) -> tuple:
+        name, category, _ = self.templates[hit.template]
+        return name, category, hit.shared / int(self.sizes[hit.template]), hit.start, hit.end
 
     def _hits(self, scale: _Scale, shingles: Lists, known: np.ndarray) -> Iterator[_Hit]:
         starts = _promising_windows(shingles, known, scale.stride, scale.least_shared)
@@ -136,13 +149,18 @@ class _Index:
             windows = starts[first : first + step]
             owners = np.searchsorted(shingles.bounds, windows, side="right") - 1
             sizes = np.minimum(2 * scale.stride, shingles.bounds[owners + 1] - windows)
-            keys = _band_keys(shingles, windows, sizes, scale.bands).ravel()
-            colliding = np.flatnonzero(find(scale.keys, keys)[1])
-            low, high = (np.searchsorted(scale.keys, keys[colliding], side) for side in ("left", "right"))
-            pairs = np.repeat(colliding // scale.bands, high - low) * len(self.templates)
-            pairs = np.unique(pairs + scale.templates[ranges(low, high - low)])
-            window, template = np.divmod(pairs, len(self.templates))
-            yield from self._verified(shingles, owners[window], windows[window], sizes[window], template)
+            signatures = _band_keys(shingles, windows, sizes, scale.bands)
+            met, templates = self._retrieved(scale, signatures)
+            yield from self._verified(shingles, owners[met], windows[met], sizes[met], templates)
+
+    def _retrieved(self, scale: _Scale, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a window and a template whose signatures agree in a band."""
+        keys = signatures.ravel()
+        colliding = np.flatnonzero(find(scale.keys, keys)[1])
+        low, high = (scale.keys.searchsorted(keys[colliding], side) for side in ("left", "right"))
+        pairs = np.repeat(colliding // scale.bands, high - low) * len(self.templates)
+        pairs = np.unique(pairs + scale.templates[ranges(low, high - low)])
+        return np.divmod(pairs, len(self.templates))
 
     def _verified(
         self,

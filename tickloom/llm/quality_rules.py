@@ -31,13 +31,14 @@ def apply_quality_rules(
     """Judge each row's ``text`` by base rules and by its perplexity within its ``lang``.
 
     Returns ``doc_id``, the :func:`text_statistics`, ``base_failed``, ``kept``, the ``perplexity``
-    per word, and the language's ``min_perplexity`` and ``max_perplexity``. That band reaches ``fence``
-    interquartile ranges of log perplexity beyond the quartiles of the documents that pass the base
-    rules. Above it lies gibberish, below it mechanical text. Without a ``model``, one is fitted
-    to ``docs``.
-
-    Null texts are empty and fail the base rules. Null and empty ``lang`` are one more language.
-    A value on a bound is kept. Every row gets a result, whatever its id; other columns are ignored.
+    per word, and the language's ``min_perplexity`` and ``max_perplexity``. That band reaches
+    ``fence`` interquartile ranges of log perplexity beyond the quartiles of the documents that pass
+    the base rules. Above it lies gibberish, below it mechanical text. Without a ``model``, one is
+    fitted to ``docs``.
+
+    Null texts are empty and fail the base rules, and long ones are read whole. Null and empty
+    ``lang`` are one more language. A value on a bound is kept. Every row gets a result, also if it
+    is repeated or has no id. Other columns are ignored, and no rows give no rows.
     """
     model = model or fit_language_model(docs)
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")

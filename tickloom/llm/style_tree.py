@@ -55,7 +55,8 @@ def extract_main_text(
 
     A null or empty page gives an empty text. Pages without a host form one site. A site of one
     page, or of copies only, has nothing to compare and loses only declared furniture and links.
-    Every row gets a result, whatever its id; other columns are ignored.
+    Long pages are read whole. Every row gets a result, also if it is repeated or has no id. Other
+    columns are ignored, and no rows give no rows.
     """
     pages = pages.select("page_id", "url", "html")
     tree = site_style_tree(pages)

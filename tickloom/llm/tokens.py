@@ -23,7 +23,8 @@ _WORDS_PER_CALL = 2**10
 
 _MARKS = ".,;:!?#$%&*"
 _LETTER, _MARK = byte_class(rb"[A-Za-z]"), byte_class(f"[{_MARKS}]".encode())
-_SPACING_PROBE = "Two,  3\tfour's\n\nfive .\r\n\x0b\x0c Über 六 " + "a ".join(f"b{m}" for m in _MARKS)
+_MARKED_WORDS = " ".join(f"b{mark}a" for mark in _MARKS)
+_SPACING_PROBE = f"Two,  3\tfour's\n\nfive .\r\n\x0b\x0c Über 六 {_MARKED_WORDS}"
 
 
 def default_vocabulary() -> str:

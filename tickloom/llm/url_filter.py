@@ -54,8 +54,9 @@ def filter_urls(
 
     Returns per row ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and
     ``distrust``. A null url, or one without ``://``, has an empty host and path and is allowed.
-    A null html has no links, a rule's null path fits all paths, and other nulls void a rule. Every
-    row gets a result, whatever its id; other columns are ignored.
+    A null html has no links and a long one is read whole. A rule's null path fits all paths, and
+    other nulls void a rule. Every row gets a result, also if it is repeated or has no id. Other
+    columns are ignored, and no rows give no rows.
     """
     ruled = materialize(_apply_rules(pages, rules), "ruled")
     origins = _default_seeds(ruled, suspect_words)
