@@ -1,42 +1,62 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works
-on all that the stage before it kept. All but the last return the columns of ``docs``.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
+works on all that the stage before it kept. All but the last return rows of ``docs`` unchanged, with
+any further columns, whatever their names. Texts are read whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.cli import parser_for, run_command
 from tickloom.llm.decontamination import drop_contaminated
 from tickloom.llm.jaccard import drop_near_duplicates
-from tickloom.llm.jobs import packing_manifest, read_input, toxicity_model
+from tickloom.llm.jobs import read_input, toxicity_model
+from tickloom.llm.packing import pack_documents
 from tickloom.llm.toxicity import drop_toxic
 from tickloom.llm.weak_labels import drop_low_quality
 from tickloom.sources.files import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a string-kernel machine, trained on the labels, finds toxic."""
-    return drop_toxic(docs, toxicity_model(docs, read_input(spark, sf_dir, "labels")))
+    """Drop what scores 0.5 or more with a string-kernel machine trained on the labelled documents.
+
+    Only the text counts, so repeated rows stay or go together. Null and empty texts stay.
+    """
+    labelled, labels = (read_input(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, toxicity_model(labelled, labels))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the weakly supervised quality classifier rejects."""
+    """Drop what scores below 0.5 with a quality classifier that heuristics teach on ``docs``.
+
+    Only the text counts, so repeated rows stay or go together. Null and wordless texts go.
+    """
     return drop_low_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Of repeated rows one stays. Rows without words or without an id are in no group, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark.
+
+    Only the text counts, so repeated rows stay or go together. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give every piece its place in a training sequence."""
-    return packing_manifest(docs)
+    """Cut the documents into pieces of token ids, each with its place in a training sequence.
+
+    Every row is packed, whatever its id. A null or empty text is the end-of-document id alone.
+    """
+    return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -54,3 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    run_command(parser_for([run], "corpus_pipeline.py", __doc__).parse_args())
