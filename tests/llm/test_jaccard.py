@@ -7,14 +7,15 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.builders import tuples
 from tests.llm.builders import documents, edited, lower_ascii, prose, words_of
-from tickloom.llm import jaccard
 from tickloom.llm.arrays import Lists, bounds_of, mix
 from tickloom.llm.count_tree import CountTree, Overlaps
 from tickloom.llm.jaccard import drop_near_duplicates, similar_groups
 from tickloom.llm.prefix_blocks import prefix_blocks
+from tickloom.llm.tiled_join import TILE_WEIGHT, TiledJoin
 
 
 def all_pairs(texts: list[str], percent: int = 75, width: int = 5) -> list[tuple]:
@@ -50,7 +51,7 @@ def tangle(rng) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("tile_weight", [jaccard.TILE_WEIGHT, 3000])
+@pytest.mark.parametrize("tile_weight", [TILE_WEIGHT, 1000])
 @pytest.mark.parametrize("count_links", [False, True])
 def test_groups_and_links_equal_those_of_all_pairs(spark, tangle, tile_weight, count_links):
     docs = documents(spark, tangle).repartition(3)
@@ -71,13 +72,13 @@ def test_exactly_the_threshold_links_and_less_does_not(spark):
 
 
 def test_a_crowd_of_near_copies_is_grouped_with_work_in_proportion(spark, rng, monkeypatch):
-    tiles, sent = jaccard._Join._tiles, []
+    tiles, sent = TiledJoin._tiles, []
 
-    def counted(join, members):
-        sent.append((rows := tiles(join, members)).count())
+    def counted(*arguments):
+        sent.append((rows := tiles(*arguments)).count())
         return rows
 
-    monkeypatch.setattr(jaccard._Join, "_tiles", counted)
+    monkeypatch.setattr(TiledJoin, "_tiles", counted)
     base = prose(rng, 100)
     docs = documents(spark, [edited(rng, base, 1) for _ in range(3000)]).repartition(3)
     groups = similar_groups(docs, tile_weight=20_000).groupBy("component_id").count()
@@ -85,10 +86,21 @@ def test_a_crowd_of_near_copies_is_grouped_with_work_in_proportion(spark, rng, m
     assert sum(sent) < 3 * 3000
 
 
-def test_pages_of_one_template_that_cannot_link_share_no_block(spark, rng):
+def blocks_of(spark, texts: list[str]):
+    keyed = documents(spark, texts).withColumn("key", F.xxhash64("text")).repartition(3)
+    return prefix_blocks(keyed, Fraction(3, 4), width=5, shingles=0)
+
+
+def test_pages_of_one_template_that_cannot_link_are_not_compared(spark, rng):
     template = prose(rng, 84)
     texts = [f"{template} {numbered(0, 20, f'page{page}-')}" for page in range(2000)]
-    assert prefix_blocks(documents(spark, texts), Fraction(3, 4), 5).isEmpty()
+    assert blocks_of(spark, texts).where("leads").isEmpty()
+
+
+def test_passages_that_few_or_many_texts_share_bring_none_together(spark):
+    passages = [numbered(0, 60, f"quote{min(n // 2, 100)}-") for n in range(600)]
+    texts = [f"{passage} {numbered(0, 25, f'own{n}-')}" for n, passage in enumerate(passages)]
+    assert blocks_of(spark, texts).isEmpty()
 
 
 def test_odd_rows(odd_docs):
@@ -137,7 +149,8 @@ def test_the_tree_loses_no_similar_pair(sets):
     similar = {(a, b) for (a, x), (b, y) in pairs if 4 * len(x & y) >= 3 * len(x | y)}
     assert similar <= set(zip(left, right))
     left, right = left[left < right], right[left < right]
-    assert list(Overlaps(lists)(left, right)) == [len(sets[a] & sets[b]) for a, b in zip(left, right)]
+    shared = [len(sets[a] & sets[b]) for a, b in zip(left, right)]
+    assert list(Overlaps(lists)(left, right)) == shared
 
 
 def test_the_tree_rules_out_unrelated_sets():

@@ -49,6 +49,16 @@ def begins_run(values: np.ndarray) -> np.ndarray:
     return begins
 
 
+def runs_of(values: np.ndarray) -> "Lists":
+    """A list for each run of equal values."""
+    return Lists(values, np.append(np.flatnonzero(begins_run(values)), len(values)))
+
+
+def codes_of(values: np.ndarray) -> np.ndarray:
+    """Numbers from 0 that are equal where the values are."""
+    return pa.array(values).dictionary_encode().indices.to_numpy()
+
+
 def find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of each wanted value in a sorted, non-empty array, and whether it is there."""
     places = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
@@ -66,6 +76,12 @@ class Lists(NamedTuple):
     values: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: list["Lists"]) -> "Lists":
+        """The lists of all parts, one part after the other."""
+        sizes = np.concatenate([part.sizes() for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), bounds_of(sizes))
+
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
@@ -106,8 +122,7 @@ class Lists(NamedTuple):
 
     def occurrences(self) -> np.ndarray:
         """How often each hash occurs in its own list."""
-        keys = self.values + self.owners().astype(np.uint64) * _GOLDEN
-        codes = pa.array(keys).dictionary_encode().indices.to_numpy()
+        codes = codes_of(self.values + self.owners().astype(np.uint64) * _GOLDEN)
         return np.bincount(codes)[codes]
 
     def shingles(self, width: int, keep_short: bool = False) -> "Lists":

@@ -11,9 +11,8 @@ from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from tickloom.llm.arrays import Lists
+from tickloom.llm.arrays import Lists, codes_of
 
 _LEAF_POINTS = 32
 _SIZE_SLABS, _CUTS_PER_SLAB = 4, 2
@@ -80,7 +79,7 @@ class Overlaps:
     """Exact intersection sizes of different sets, from bitmaps of the tokens that several hold."""
 
     def __init__(self, sets: Lists):
-        codes = pa.array(sets.values).dictionary_encode().indices.to_numpy()
+        codes = codes_of(sets.values)
         shared = np.bincount(codes) > 1
         held = shared[codes]
         bits = (np.cumsum(shared) - 1)[codes[held]].astype(np.uint64)

@@ -2,18 +2,14 @@
 
 1. Documents with equal texts form a class, for which one representative goes on.
 2. One count-vector R-tree can't span a corpus, so the representatives are dealt into blocks that
-   lose no link, and a large block is cut into tiles of bounded weight.
-3. In each tile the R-tree finds candidate pairs, which are verified. Only link counts and a
-   spanning forest leave the task.
+   lose no link (:mod:`prefix_blocks`), and the blocks into tiles of bounded weight.
+3. In each tile the R-tree finds candidate pairs (:mod:`count_tree`), which are verified. Only link
+   counts and a spanning forest leave the task (:mod:`tiled_join`).
 4. Connected components of the forests are the groups.
 
-A crowded block is first compared with a small hub of its members. That connects most of a
-group of near copies in linear time, and what is connected needs no comparing among itself.
-
 Shingles are compared by 64-bit hashes.
 """
 
-from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -21,21 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.stats import sum_if
-from tickloom.llm.arrays import Lists
 from tickloom.llm.columns import or_empty, struct_array, text_function
-from tickloom.llm.count_tree import CountTree, Overlaps, reaches
-from tickloom.llm.prefix_blocks import lower_words, prefix_blocks, text_key
-from tickloom.plans.components import smallest_connected
-from tickloom.plans.rows import broadcast_if_few, narrowed, with_summary
+from tickloom.llm.prefix_blocks import prefix_blocks, shingle_sets
+from tickloom.llm.tiled_join import TILE_WEIGHT, TiledJoin, set_weight, with_component
+from tickloom.plans.rows import broadcast_if_few, with_summary
 from tickloom.sources.files import materialize
 
 THRESHOLD, SHINGLE_WORDS = 0.75, 5
 
-# A tile side holds about this many shingles, counting _SET_WEIGHT more for every set.
-TILE_WEIGHT = 2**18
-_SET_WEIGHT = 256
-_HUBS_PER_TILE = 4
+_CLASS = ["key", "check", "n_shingles"]
 
 
 def similar_groups(
@@ -54,36 +44,43 @@ def similar_groups(
 
     A null or wordless text links with nothing, and so does a row with a null id. A similarity of
     exactly ``threshold`` links. Repeated rows are copies of each other, and rows with words and
-    one id are in one component. Other columns are ignored, and no rows give no rows.
+    one id are in one component. Texts of any length are read whole. Other columns are ignored, and
+    no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    ratio = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), or_empty().alias("text"))
-    texts = texts.withColumn("key", text_key())
-    join = _Join(texts, Fraction(threshold).limit_denominator(10_000), width, tile_weight)
-    sets = texts.select("id", "key", _summary(width).alias("set")).select("id", "key", "set.*")
+    texts = texts.withColumn("key", F.xxhash64("text"))
+    sets = texts.select("id", "key", _set_summary(width).alias("set")).select("id", "key", "set.*")
     sets = materialize(sets, "sets")
 
     linkable = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
-    identity = ["key", "check", "n_shingles"]
-    classes = sets.where(linkable).groupBy(*identity)
-    classes = materialize(classes.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    members = prefix_blocks(texts, join.threshold, width).join(classes, "key")
-    weight = (F.col("n_shingles") + _SET_WEIGHT).alias("weight")
-    members = materialize(members.select("anchor", "id", "key", "copies", weight), "members")
-
-    forests = join.of_all_pairs(members) if count_links else join.of_enough_pairs(members)
-    links = forests.groupBy("id", "key").agg(F.sum("links").alias("links"))
-    groups = _with_component(classes, forests).join(links, ["id", "key"], "left")
-    groups = with_summary(sets, groups.drop("id"), identity, "left")
-    n_links = F.when(linkable, F.zeroifnull("links") + F.col("copies") - 1).otherwise(0)
-    return groups.select(
-        F.col("id").alias("doc_id"),
-        "n_shingles",
-        F.when(linkable, F.col("component")).otherwise(F.col("id")).alias("component_id"),
-        *([n_links.alias("n_links")] if count_links else []),
+    classes = sets.where(linkable).groupBy(*_CLASS)
+    classes = classes.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    members = materialize(
+        prefix_blocks(texts, ratio, width, shingles)
+        .join(classes, "key")
+        .select("anchor", "leads", "id", "key", "copies", set_weight("n_shingles").alias("weight")),
+        "members",
     )
 
+    join = TiledJoin(texts, ratio, width, tile_weight, count_links)
+    forests = join.forests(members)
+    groups = with_component(classes, forests)
+    component = F.when(linkable, F.col("component"))
+    columns = ["n_shingles", F.coalesce(component, "id").alias("component_id")]
+    if count_links:
+        links = forests.groupBy("key").agg(F.sum("links").alias("links"))
+        groups = groups.join(links, "key", "left")
+        n_links = F.zeroifnull("links") + F.col("copies") - 1
+        columns.append(F.when(linkable, n_links).otherwise(0).alias("n_links"))
+    else:
+        groups = groups.where((F.col("copies") > 1) | (F.col("component") != F.col("id")))
+    rows = with_summary(sets, groups.drop("id"), _CLASS, "left")
+    return rows.select(F.col("id").alias("doc_id"), *columns)
+
 
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS
@@ -104,133 +101,12 @@ def drop_near_duplicates(
     return kept.select("doc.*")
 
 
-@dataclass(frozen=True)
-class _Join:
-    """Makes forests from the members of blocks: per tile and class, its ``root`` and ``links``."""
-
-    texts: DataFrame
-    threshold: Fraction
-    width: int
-    tile_weight: int
-
-    def of_all_pairs(self, members: DataFrame) -> DataFrame:
-        return self._forests(members.withColumn("passive", F.lit(False)))
-
-    def of_enough_pairs(self, members: DataFrame) -> DataFrame:
-        """Forests with the same components, without the pairs that are known to be connected."""
-        blocks = members.groupBy("anchor").agg(self._parts(F.lit(True)).alias("parts"))
-        crowded = materialize(blocks.where(F.col("parts") > 1), "crowded")
-        if crowded.isEmpty():
-            return self.of_all_pairs(members)
-        largest = F.max(F.struct("parts", "anchor")).alias("block")
-        once = members.join(crowded, "anchor").groupBy("id", "key", "copies", "weight").agg(largest)
-        drawn = F.pmod(F.xxhash64("key"), F.col("parts") * _HUBS_PER_TILE) == 0
-        in_hub = drawn | (F.col("key") == F.col("anchor"))
-        early = self._forests(once.select("*", "block.*").withColumn("passive", ~in_hub))
-
-        members = materialize(_with_component(members, early), "members")
-        weights = members.groupBy("anchor", "component").agg(F.sum("weight").alias("weight"))
-        heaviest = F.max(F.struct("weight", "component")).alias("heaviest")
-        members = with_summary(members, weights.groupBy("anchor").agg(heaviest), ["anchor"])
-        connected = F.col("component") == F.col("heaviest.component")
-        return early.union(self._forests(members.withColumn("passive", connected)))
-
-    def _parts(self, counted: Column) -> Column:
-        return F.ceil(sum_if(counted, "weight") / self.tile_weight)
-
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """Cut each block into parts, and pair them all, except two of ``passive`` members."""
-        passive, active, lot = F.col("passive"), F.col("active_parts"), F.xxhash64("id", "key")
-        blocks = members.groupBy("anchor").agg(
-            self._parts(~passive).alias("active_parts"),
-            self._parts(passive).alias("passive_parts"),
-            F.count("*").alias("sets"),
-        )
-        part = F.when(passive, active + F.pmod(lot, "passive_parts")).otherwise(F.pmod(lot, active))
-        partners = active + F.when(passive, 0).otherwise(F.col("passive_parts"))
-        place = F.struct("anchor", part.alias("part"), partners.alias("partners"))
-        placed = materialize(
-            with_summary(members, blocks.where((F.col("sets") > 1) & (active > 0)), ["anchor"])
-            .groupBy("id", "key", "copies")
-            .agg(F.collect_list(place).alias("places")),
-            "placed",
-        )
-        return (
-            narrowed(self.texts, F.col("id"), placed.select("id"))
-            .dropDuplicates(["id", "key"])
-            .join(placed, ["id", "key"])
-            .select("*", F.col("places.anchor").alias("anchors"), F.inline("places"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
-            .select(
-                "anchor",
-                F.least("part", "other").alias("low"),
-                F.greatest("part", "other").alias("high"),
-                (F.col("part") <= F.col("other")).alias("indexed"),
-                (F.col("part") >= F.col("other")).alias("asking"),
-                F.filter("anchors", lambda anchor: anchor < F.col("anchor")).alias("earlier"),
-                "id",
-                "key",
-                "copies",
-                "text",
-            )
-        )
-
-    def _forests(self, members: DataFrame) -> DataFrame:
-        threshold, width = self.threshold, self.width
-
-        def join(rows: pa.Table) -> pa.Table:
-            (tile,) = rows.sort_by("id").combine_chunks().to_batches()
-            left, right = _links(tile, threshold, width)
-            copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            roots = tile["id"].take(_trees(left, right, len(tile)))
-            forest = pa.table({"id": tile["id"], "key": tile["key"], "root": roots, "links": links})
-            return forest.filter(links > 0)
-
-        tiles = self._tiles(members).groupBy("anchor", "low", "high")
-        return materialize(tiles.applyInArrow(join, "id long, key long, root long, links long"))
-
-
-def _with_component(rows: DataFrame, forests: DataFrame) -> DataFrame:
-    roots = smallest_connected(forests.select("id", "root")).toDF("id", "component")
-    return rows.join(roots, "id", "left").withColumn("component", F.coalesce("component", "id"))
-
-
-def _sets(texts: pa.Array, width: int) -> Lists:
-    return lower_words(texts).shingles(width, keep_short=True).sets()
-
-
-def _summary(width: int) -> Column:
+def _set_summary(width: int) -> Column:
+    """The size of a text's set, and a checksum that backs up the text's hash."""
+
     def summarise(texts: pa.Array) -> pa.Array:
-        sets = _sets(texts, width)
+        sets = shingle_sets(texts, width)
         check = sets.reduce(np.add, sets.values).view(np.int64)
         return struct_array(check=check, n_shingles=sets.sizes())
 
     return text_function(summarise, "check long, n_shingles long")("text")
-
-
-def _links(tile: pa.RecordBatch, ratio: Fraction, width: int) -> np.ndarray:
-    """The similar pairs of a tile. Sets that meet in several blocks count only in the first."""
-    indexed, asking = (tile[name].to_numpy(zero_copy_only=False) for name in ("indexed", "asking"))
-    sets = _sets(tile["text"], width)
-    tree, found = CountTree(sets, np.flatnonzero(indexed)), [np.empty((2, 0), np.int64)]
-    for left, right in tree.candidates(np.flatnonzero(asking), ratio):
-        found.append(np.stack([left, right])[:, (left < right) | ~indexed[left]])
-    pairs = np.hstack(found)
-    if not pairs.size:
-        return pairs
-    earlier = Lists(tile["earlier"].flatten().to_numpy(), tile["earlier"].offsets.to_numpy())
-    pairs = pairs[:, Overlaps(earlier)(*pairs) == 0]
-    return pairs[:, reaches(Overlaps(sets)(*pairs), sets.sizes()[pairs].sum(axis=0), ratio)]
-
-
-def _trees(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` nodes, the least node that these edges connect it with."""
-    roots = np.arange(count)
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots

@@ -1,217 +1,154 @@
 """Deal texts into small blocks, so that any two with similar shingle sets meet in one.
 
 If all shingles are put in one order, similar sets share one of their first few (the prefix
-principle; Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). All texts
-with such a shingle join the block of their anchor, the least key among them.
-
-Any order gives the same links. The one here puts last what unrelated texts have in common: shingles
-that the corpus repeats, and runs of words so frequent that they recur by chance.
+principle; Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). The order
+is by exact frequency, so boilerplate and stock phrases come last and bring no texts together. A
+shingle's anchor is the first text that has it, and a text joins the block of each anchor in its
+prefix. Most texts begin with shingles that no other has, and join no block at all.
+
+Frequencies make one round trip, in parcels of packed numbers that shuffle far more cheaply than a
+row per shingle:
+
+1. A portion of texts, a *home*, posts each of its shingles once, however many of its texts have it.
+   The texts that have it are its *party*, and are listed in the home's roster.
+2. A bucket of shingles adds up the posts, and answers those for the shingles that are shared.
+3. The home hands the answers to the parties' texts and finds their prefixes.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import Lists, Texts, begins_run, bounds_of
+from tickloom.llm.arrays import Lists, Texts, begins_run, codes_of, ranges, runs_of
 from tickloom.llm.columns import Batches, chunks, map_batches
-from tickloom.sources.files import materialize
-
-_COUNTERS, _COUNTER_SLICES = 2**20, 32
-_RANK_BITS, _RANKS_PER_STEP = 10, 16
-# A run of words is commonplace if chance alone would repeat it more often than this.
-_NEGLIGIBLE_REPEATS = 1e-6
-
-_POSTINGS_AT_ONCE = 2**19
-_PACKED = "bucket long, is_team boolean, routed array<long>, carried array<long>"
+from tickloom.session import SHUFFLE_PARTITIONS
 
+_HOME_BYTES = 2**23
+_POSTS_PER_BUCKET = 2**19
 
-def text_key(text: Column | str = "text") -> Column:
-    """The even number that stands for a text. Odd numbers name teams of texts."""
-    return F.xxhash64(text).bitwiseAND(~1)
+_PARCEL = "bucket long, home long, is_roster boolean, load binary"
+_MEMBER = "anchor long, key long, leads boolean"
 
 
-def lower_words(texts: pa.Array) -> Lists:
-    """The hashes of the words that shingles are made of."""
-    return Texts(texts, lower=True).words()
+def shingle_sets(texts: pa.Array, width: int) -> Lists:
+    """The sorted hashes of each text's distinct shingles, with A to Z lower-cased."""
+    return Texts(texts, lower=True).words().shingles(width, keep_short=True).sets()
 
 
-def prefix_blocks(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """Rows of a block's ``anchor`` and a member's :func:`text_key`, as ``key``.
+def prefix_blocks(texts: DataFrame, threshold: Fraction, width: int, shingles: int) -> DataFrame:
+    """For rows of ``text`` and its hash ``key``, each block's ``anchor`` and its members' ``key``.
 
-    A task sends each prefix shingle on only once. If several of its texts hold it, they are sent as
-    one team, named by their least key plus one, so a hot shingle does not crowd any task.
+    Of two similar sets, the smaller ``leads`` in a block that they share, so members that don't
+    lead need no comparing with each other. ``shingles`` is about how many all texts have.
     """
-    texts = texts.select("text", text_key().alias("key"))
-    shingle_counts, word_counts = _hashed_counts(texts, width)
-    order = texts.sparkSession.sparkContext.broadcast(_Order.of(shingle_counts, word_counts))
-    buckets = int(int(shingle_counts.sum()) * (1 - threshold)) // _POSTINGS_AT_ONCE + 1
+    tasks = int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    buckets = max(shingles // _POSTS_PER_BUCKET, 2 * tasks)
 
     def post(batches: Batches) -> Batches:
-        for tokens, keys in _prefixes(batches, order.value, threshold, width):
-            postings = _Postings.of(tokens, keys)
-            first, several = begins_run(postings.tokens), postings.several
-            holders = postings.least + several
-            yield _packed(postings.tokens[first], holders[first], buckets)
-            yield _packed(*_distinct(postings.holders[several], holders[several]), buckets, True)
-
-    def meet(bucket: pa.Table) -> pa.Table:
-        is_team = bucket["is_team"].to_numpy()
-        tokens, holders, least, several = _Postings.of(*_unpacked(bucket.filter(~is_team)))
-        shared = (several | (holders & 1 == 1)) & (tokens & 1 == 1)
-        members = _packed(*_distinct(holders[shared], least[shared] & ~1), buckets)
-        return pa.concat_tables([pa.table(members).cast(bucket.schema), bucket.filter(is_team)])
-
-    def gather(bucket: pa.Table) -> pa.Table:
-        members, heads = _distinct(*_unpacked(bucket))
-        return pa.table({"head": heads, "member": members})
-
-    met = map_batches(texts, post, _PACKED).groupBy("bucket").applyInArrow(meet, _PACKED)
-    met = materialize(met.groupBy("bucket").applyInArrow(gather, "head long, member long"))
-    is_team = F.col("head") % 2 != 0
+        for home in chunks(batches, "text", _HOME_BYTES):
+            yield from _posts(home.filter(begins_run(home["key"].to_numpy())), width, buckets)
+
+    def find_prefixes(parcels: pa.Table) -> pa.Table:
+        return _members(parcels, threshold)
+
+    # Sorting lets a task that is run again form the same homes, and brings copies together.
+    ordered = texts.select("key", "text").sortWithinPartitions("key")
     return (
-        met.where(~is_team)
-        .join(met.where(is_team).toDF("member", "key"), "member", "left")
-        .select(F.col("head").alias("anchor"), F.coalesce("key", "member").alias("key"))
-        .distinct()
+        map_batches(ordered.withColumn("number", F.monotonically_increasing_id()), post, _PARCEL)
+        .groupBy("bucket")
+        .applyInArrow(_answers, _PARCEL)
+        .groupBy("home")
+        .applyInArrow(find_prefixes, _MEMBER)
+        .groupBy("anchor", "key")
+        .agg(F.some("leads").alias("leads"))
     )
 
 
-class _Order(NamedTuple):
-    """Ranks shingles from rare to common, with two tables of hashed counters."""
+def _posts(texts: pa.RecordBatch, width: int, buckets: int) -> Batches:
+    """A home's posts of ``(token, holders, first holder, party)``, and its roster.
 
-    crowding: np.ndarray
-    surprise: np.ndarray
-    enough_surprise: int
+    The roster has ``(party, key, set size)`` for each member. Each text alone is a party as well.
+    """
+    home, keys = texts["number"][0].as_py(), texts["key"].to_numpy()
+    sets = Lists.joined([shingle_sets(chunk["text"], width) for chunk in chunks([texts], "text")])
+    order = np.argsort(sets.values)
+    shingles = runs_of(sets.values[order])
+    holders = Lists(sets.owners()[order], shingles.bounds)
+    hashes, counts = shingles.values[shingles.bounds[:-1]], holders.sizes()
+
+    first, several = holders.reduce(np.minimum, holders.values), np.flatnonzero(counts > 1)
+    parties = first.copy()
+    parties[several] = len(keys) + np.arange(len(several))
+    # Half of a hash picks the bucket and half is the token. A clash only makes one seem commoner.
+    routes = ((hashes >> 32) * buckets >> 32).view(np.int64)
+    fields = np.stack([hashes, counts, first, parties], dtype=np.uint32, casting="unsafe")
+    routes, loads = _packed(routes, fields)
+    yield _parcels(loads, routes, home)
+
+    alone = np.arange(len(keys))
+    members = np.append(alone, holders.values[ranges(holders.bounds[several], counts[several])])
+    parties = np.append(alone, np.repeat(parties[several], counts[several]))
+    roster = np.stack([parties, keys[members], sets.sizes()[members]])
+    yield _parcels([roster.tobytes()], keys[0] % buckets, home, is_roster=True)
+
+
+def _answers(bucket: pa.Table) -> pa.Table:
+    """``(party, frequency, anchor)`` for each post of a shared shingle. Rosters are passed on."""
+    is_roster = bucket["is_roster"].to_numpy()
+    posts = bucket.filter(~is_roster)
+    (tokens, counts, first, parties), lengths = _unpacked(posts, 4, np.uint32)
+    shingles = codes_of(tokens)
+    frequencies = np.bincount(shingles, counts).astype(np.int64)
+    shared = np.flatnonzero(frequencies[shingles] > 1)
+    shingles, homes = shingles[shared], np.repeat(posts["home"].to_numpy(), lengths)[shared]
+    anchors = np.full(len(frequencies), np.iinfo(np.int64).max)
+    np.minimum.at(anchors, shingles, homes + first[shared])
+    fields = np.stack([parties[shared], frequencies[shingles], anchors[shingles]])
+    homes, loads = _packed(homes, fields)
+    answers = pa.table(_parcels(loads, 0, homes))
+    return pa.concat_tables([answers, bucket.filter(is_roster).cast(answers.schema)])
+
+
+def _members(home: pa.Table, threshold: Fraction) -> pa.Table:
+    """The blocks that a home's texts join."""
+    is_roster = home["is_roster"].to_numpy()
+    (listed, keys, sizes), _ = _unpacked(home.filter(is_roster), 3, np.int64)
+    (parties, frequencies, anchors), _ = _unpacked(home.filter(~is_roster), 3, np.int64)
+    roster = runs_of(listed)
+    counts = roster.sizes()[parties]
+    member = ranges(roster.bounds[parties], counts)
+    frequencies, anchors = np.repeat(frequencies, counts), np.repeat(anchors, counts)
+
+    order = np.lexsort((anchors, -frequencies, keys[member]))
+    keys, sizes, anchors = keys[member[order]], sizes[member[order]], anchors[order]
+    # What a text can share at most with another, if this shingle is the rarest that they share.
+    rest = runs_of(keys).places() + 1
+    in_prefix, leads = (
+        rest * share.denominator >= sizes * share.numerator
+        for share in (threshold, 2 * threshold / (1 + threshold))
+    )
+    members = pa.table({"anchor": anchors, "key": keys, "leads": leads}).filter(in_prefix)
+    return members.group_by(members.column_names, use_threads=False).aggregate([])
 
-    @classmethod
-    def of(cls, shingle_counts: np.ndarray, word_counts: np.ndarray) -> "_Order":
-        """A standard deviation of a shingle's counter weighs as much as a tenfold chance."""
-        usual = np.median(shingle_counts) + 1
-        deviations = (shingle_counts - usual) / np.sqrt(usual)
-        crowding = np.maximum(4 * np.arcsinh(deviations / 4) + 4, 0)
-        words = word_counts.sum() + 1
-        surprise = np.log10(words / (word_counts + 1))
-        tables = [(steps * _RANKS_PER_STEP).astype(np.uint16) for steps in (crowding, surprise)]
-        return cls(*tables, int(np.log10(words / _NEGLIGIBLE_REPEATS) * _RANKS_PER_STEP))
 
-    def sorted_sets(self, words: Lists, width: int) -> Lists:
-        """Each text's distinct shingles as tokens, whose leading bits are the rank."""
-        shingles = words.shingles(width, keep_short=True)
-        surprises = Lists(self.surprise[_counter(words.values)], words.bounds)
-        surprise = surprises.window_sums(width, keep_short=True).values
-        commonness = self.enough_surprise - np.minimum(surprise, self.enough_surprise)
-        rank = np.minimum(self.crowding[_counter(shingles.values)] + commonness, 2**_RANK_BITS - 1)
-        tokens = rank << (64 - _RANK_BITS) | shingles.values >> _RANK_BITS
-        return Lists(tokens, shingles.bounds).sets()
+def _packed(routes: np.ndarray, fields: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Each run of equal ``routes``, and the bytes of its columns of ``fields``."""
+    starts = np.flatnonzero(begins_run(routes))
+    return routes[starts], [part.tobytes() for part in np.split(fields, starts, axis=1)[1:]]
 
 
-class _Postings(NamedTuple):
-    """Tokens and their holders in token order, with the least holder and whether there are several.
+def _unpacked(parcels: pa.Table, fields: int, kind: type) -> tuple[np.ndarray, list[int]]:
+    """The fields of all parcels, and the number of entries in each parcel."""
+    parts = [np.frombuffer(load, kind).reshape(fields, -1) for load in parcels["load"].to_pylist()]
+    return np.hstack([np.empty((fields, 0), kind), *parts]), [part.shape[1] for part in parts]
 
-    A token's lowest bit is set if any holder has it in the leading part of its prefix.
-    """
 
-    tokens: np.ndarray
-    holders: np.ndarray
-    least: np.ndarray
-    several: np.ndarray
-
-    @classmethod
-    def of(cls, tokens: np.ndarray, holders: np.ndarray) -> "_Postings":
-        order = np.argsort(tokens)
-        tokens, holders = tokens[order], holders[order]
-        runs = Lists(holders, np.append(np.flatnonzero(begins_run(tokens >> 1)), len(tokens)))
-        least, most = runs.reduce(np.minimum, holders), runs.reduce(np.maximum, holders)
-        run = runs.owners()
-        return cls(runs.reduce(np.maximum, tokens)[run], holders, least[run], (least < most)[run])
-
-
-def _counter(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & (_COUNTERS - 1)).view(np.int64)
-
-
-def _hashed_counts(texts: DataFrame, width: int) -> np.ndarray:
-    """Count the shingles and the words of all texts, each in a fixed number of counters."""
-
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros((2, _COUNTERS), np.int64)
-        for chunk in chunks(batches, "text"):
-            words = lower_words(chunk["text"])
-            np.add.at(counts[0], _counter(words.shingles(width, keep_short=True).values), 1)
-            np.add.at(counts[1], _counter(words.values), 1)
-        slices = counts.astype(np.uint32).reshape(_COUNTER_SLICES, -1)
-        yield pa.record_batch({"slice": range(len(slices)), "counts": list(map(bytes, slices))})
-
-    def add(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        total = np.zeros(2 * _COUNTERS // _COUNTER_SLICES, np.int64)
-        for batch in batches:
-            for counts in batch["counts"]:
-                total += np.frombuffer(counts.as_py(), np.uint32)
-        yield pa.record_batch({"slice": list(key), "counts": [bytes(total)]})
-
-    schema = "slice long, counts binary"
-    sums = map_batches(texts, count, schema).groupBy("slice").applyInArrow(add, schema)
-    totals = np.zeros((_COUNTER_SLICES, 2 * _COUNTERS // _COUNTER_SLICES), np.int64)
-    for number, counts in sums.collect():
-        totals[number] = np.frombuffer(counts, np.int64)
-    return totals.reshape(2, _COUNTERS)
-
-
-def _prefixes(
-    batches: Batches, order: _Order, threshold: Fraction, width: int
-) -> Iterator[np.ndarray]:
-    """In bounded portions, the first tokens of each text's set and the key of that text.
-
-    The first token that two similar sets share lies in both prefixes, and in the shorter, leading
-    part of the smaller set's prefix.
-    """
-    held = []
-    for chunk in chunks(batches, "text"):
-        sets = order.sorted_sets(lower_words(chunk["text"]), width)
-        last, last_leading = (
-            sets.sizes() * share.numerator // share.denominator
-            for share in (1 - threshold, (1 - threshold) / (1 + threshold))
-        )
-        prefix = sets.heads(np.minimum(last + 1, sets.sizes()))
-        owners = prefix.owners()
-        tokens = prefix.values.view(np.int64) & ~1 | (prefix.places() <= last_leading[owners])
-        held.append([tokens, chunk["key"].to_numpy()[owners]])
-        if sum(len(part[0]) for part in held) >= _POSTINGS_AT_ONCE:
-            yield np.hstack(held)
-            held = []
-    if held:
-        yield np.hstack(held)
-
-
-def _distinct(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((right, left))
-    left, right = left[order], right[order]
-    first = begins_run(left) | begins_run(right)
-    return left[first], right[first]
-
-
-def _packed(
-    routed: np.ndarray, carried: np.ndarray, buckets: int, is_team: bool = False
+def _parcels(
+    loads: list[bytes], bucket: np.ndarray | int, home: np.ndarray | int, is_roster: bool = False
 ) -> pa.RecordBatch:
-    """Pairs of numbers as one row of two lists per bucket, which shuffles far more cheaply."""
-    bucket = (routed >> 1) % buckets
-    order = np.argsort(bucket * 2**20 + (carried & (2**20 - 1)))
-    filled, sizes = np.unique(bucket, return_counts=True)
-    bounds = bounds_of(sizes).astype(np.int32)
-    return pa.record_batch(
-        {
-            "bucket": filled,
-            "is_team": np.full(len(filled), is_team),
-            "routed": pa.ListArray.from_arrays(bounds, routed[order]),
-            "carried": pa.ListArray.from_arrays(bounds, carried[order]),
-        }
-    )
-
-
-def _unpacked(rows: pa.Table) -> list[np.ndarray]:
-    return [rows[name].combine_chunks().flatten().to_numpy() for name in ("routed", "carried")]
+    labels = {"bucket": bucket, "home": home, "is_roster": is_roster}
+    columns = {name: np.full(len(loads), value) for name, value in labels.items()}
+    return pa.record_batch(columns | {"load": pa.array(loads, pa.binary())})
