@@ -89,7 +89,13 @@ def test_each_language_has_a_band_that_rejects_gibberish_and_mechanical_text(spa
 
     assert [row["kept"] for row in judged] == [False] * 3 + [True] * 300
     assert not any(row["base_failed"] for row in judged)
-    assert [row["perplexity"] < row["min_perplexity"] for row in judged[:3]] == [False, True, False]
+    too_low = [row["word_perplexity"] < row["min_word_perplexity"] for row in judged[:3]]
+    assert too_low == [False, True, False]
+
+
+def test_a_crowd_of_copies_does_not_close_the_band_on_other_texts(spark, rng):
+    texts = [prose(rng, 200) for _ in range(60)] + [prose(rng, 200)] * 500
+    assert apply_quality_rules(documents(spark, texts)).where("NOT kept").isEmpty()
 
 
 def test_odd_rows_get_the_base_rules_and_only_those_that_pass_can_be_kept(odd_docs):

@@ -50,6 +50,7 @@ class LanguageModel:
     """``arrays`` has a row of ``shard``, ``hashes`` and ``weights`` for each of the ``shards``."""
 
     order: int
+    cross_fitted: bool
     shards: int
     arrays: DataFrame
 
@@ -78,19 +79,25 @@ class LanguageModel:
                 sums[rows] = grams.reduce(np.add, per_symbol)
             return pa.array(sums)
 
-        term = base + text_function(gains, "double")("text", _language())
+        language = _language(~_in_first_half() if self.cross_fitted else None)
+        term = base + text_function(gains, "double")("text", language)
         terms = materialize(docs.select(document_key(), term.alias("term")).distinct(), "terms")
         table.unpersist()
         return terms
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = ORDER, shard_entries: int = SHARD_ENTRIES
+    docs: DataFrame, order: int = ORDER, shard_entries: int = SHARD_ENTRIES, cross_fit: bool = False
 ) -> LanguageModel:
-    """Estimate a model for each ``lang`` from every ``text``. Nulls count as empty strings."""
+    """Estimate a model for each ``lang`` from every ``text``. Nulls count as empty strings.
+
+    A model finds whatever it has seen likely, even gibberish. To score ``docs`` themselves, use
+    ``cross_fit``: each half of a language gets a model of its own, which scores the other half.
+    """
     if not 2 <= order <= 7:
         raise ValueError("the order must be from 2 to 7")
-    entries = materialize(_weights(_discounted(_counts(docs, order)), order), "entries")
+    counts = _counts(docs, _language(_in_first_half() if cross_fit else None), order)
+    entries = materialize(_weights(_discounted(counts), order), "entries")
     shards = entries.count() // shard_entries + 1
 
     def to_arrays(shard: pa.Table) -> pa.Table:
@@ -103,11 +110,16 @@ def fit_language_model(
     dealt = entries.withColumn("shard", F.pmod(F.xxhash64("language", "key"), F.lit(shards)))
     schema = "shard long, hashes binary, weights binary"
     arrays = dealt.groupBy("shard").applyInArrow(to_arrays, schema)
-    return LanguageModel(order, shards, materialize(arrays, "model"))
+    return LanguageModel(order, cross_fit, shards, materialize(arrays, "model"))
+
+
+def _language(half: Column | None) -> Column:
+    return F.xxhash64(or_empty("lang"), F.lit(half))
 
 
-def _language() -> Column:
-    return F.xxhash64(or_empty("lang"))
+def _in_first_half() -> Column:
+    """Halves the texts by their hash, so that copies stay together."""
+    return F.xxhash64(or_empty()) < 0
 
 
 def _tag(length, is_context: bool):
@@ -160,20 +172,20 @@ def _gains(
     return gains[coded.indices.to_numpy()]
 
 
-def _counts(docs: DataFrame, order: int) -> DataFrame:
+def _counts(docs: DataFrame, language: Column, order: int) -> DataFrame:
     """Occurrences of the longest n-grams; of shorter ones, how many symbols can precede them."""
 
     def chunk_counts(batches: Batches) -> Iterator[pa.Table]:
         for chunk in chunks(batches, "text"):
-            for language, _, grams in _grams_by_language(chunk["text"], chunk["language"], order):
+            for name, _, grams in _grams_by_language(chunk["text"], chunk["language"], order):
                 distinct, counts = np.unique(grams.values.view(np.int64), return_counts=True)
-                languages = np.full(len(distinct), language)
+                languages = np.full(len(distinct), name)
                 yield pa.table({"language": languages, "gram": distinct, "count": counts})
 
     def count(batches: Batches) -> Batches:
         return partial_sums(chunk_counts(batches), ["language", "gram"])
 
-    texts = docs.select(_language().alias("language"), or_empty().alias("text"))
+    texts = docs.select(language.alias("language"), or_empty().alias("text"))
     longest = map_batches(texts, count, "language long, gram long, count long")
     longest = materialize(longest.groupBy("language", "gram").agg(F.sum("count").alias("count")))
     suffixes = F.array(*[F.shiftright("gram", 8 * cut) for cut in range(order - 1)])

@@ -17,8 +17,9 @@ CONTINUATION = byte_class(rb"[\x80-\xBF]")
 _STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _IN_LINE = byte_class(rb"[^\n]")
 _REPEAT_WORDS = 3
-# Keeps a band open where most documents of a language are copies of one text.
-_LEAST_MARGIN = 0.1
+# Perplexity is taken per word and per byte, because junk can look usual by either alone. A band's
+# margin is at least this share of its upper quartile, lest a crowd of near copies close it.
+_LEAST_MARGINS = {"word": 0.1, "byte": 0.05}
 
 
 def apply_quality_rules(
@@ -30,44 +31,61 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Judge each row's ``text`` by base rules and by its perplexity within its ``lang``.
 
-    Returns ``doc_id``, the :func:`text_statistics`, ``base_failed``, ``kept``, the ``perplexity``
-    per word, and the language's ``min_perplexity`` and ``max_perplexity``. That band reaches
-    ``fence`` interquartile ranges of log perplexity beyond the quartiles of the documents that pass
-    the base rules. Above it lies gibberish, below it mechanical text. Without a ``model``, one is
-    fitted to ``docs``.
+    Returns ``doc_id``, the :func:`text_statistics`, ``base_failed``, ``kept``, ``word_perplexity``
+    and ``byte_perplexity``, and each perplexity's band, such as ``min_word_perplexity`` to
+    ``max_word_perplexity``. A band reaches ``fence`` interquartile ranges of log perplexity beyond
+    the quartiles of the language's distinct texts that pass the base rules. Above it lies
+    gibberish, below it mechanical text. Without a ``model``, one is cross-fitted to ``docs``.
 
     Null texts are empty and fail the base rules, and long ones are read whole. Null and empty
     ``lang`` are one more language. A value on a bound is kept. Every row gets a result, also if it
     is repeated or has no id. Other columns are ignored, and no rows give no rows.
     """
-    model = model or fit_language_model(docs)
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    measured = materialize(
-        docs.select(document_key(), or_empty("lang").alias("lang"), text_statistics().alias("of"))
-        .select("row", "lang", "of.*")
-        .withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
-        .join(model.log_probabilities(docs), "row")
-        .withColumn("log_perplexity", -F.col("log_probability") / (F.col("n_words") + 1)),
-        "measured",
+    measured = _measured(docs, model or fit_language_model(docs, cross_fit=True))
+    measured = measured.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
+    bands = _bands(measured.where(~F.col("base_failed")), fence)
+    kept, perplexities = ~F.col("base_failed"), []
+    for unit in _LEAST_MARGINS:
+        kept &= F.col(unit).between(F.col(f"min_{unit}"), F.col(f"max_{unit}"))
+        logarithms = (unit, f"min_{unit}", f"max_{unit}")
+        perplexities += [F.exp(name).alias(f"{name}_perplexity") for name in logarithms]
+    return with_summary(measured, bands, ["lang"], "left").select(
+        "doc_id", *_STATISTICS, "base_failed", kept.alias("kept"), *perplexities
     )
-    # Rounding bounds the distinct values that the exact percentile has to count.
-    low, high = (F.percentile(F.round("log_perplexity", 3), share) for share in (0.25, 0.75))
-    margin = F.greatest(fence * (high - low), F.lit(_LEAST_MARGIN))
-    bands = (
-        measured.where(~F.col("base_failed"))
-        .groupBy("lang")
-        .agg((low - margin).alias("low"), (high + margin).alias("high"))
+
+
+def _measured(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each row's statistics, and its log perplexity per ``word`` and per ``byte``."""
+    rows = docs.select(
+        "doc_id",
+        document_key(),
+        or_empty("lang").alias("lang"),
+        F.octet_length(or_empty()).alias("n_bytes"),
+        text_statistics().alias("of"),
     )
-    within = F.col("log_perplexity").between(F.col("low"), F.col("high"))
-    return with_summary(measured, bands, ["lang"], "left").select(
-        F.col("row.id").alias("doc_id"),
-        *_STATISTICS,
-        "base_failed",
-        (~F.col("base_failed") & within).alias("kept"),
-        F.exp("log_perplexity").alias("perplexity"),
-        F.exp("low").alias("min_perplexity"),
-        F.exp("high").alias("max_perplexity"),
+    surprise = -F.col("log_probability")
+    measured = rows.join(model.log_probabilities(docs), "row").select(
+        "doc_id",
+        "row.content",
+        "lang",
+        "of.*",
+        (surprise / (F.col("of.n_words") + 1)).alias("word"),
+        (surprise / (F.col("n_bytes") + 1)).alias("byte"),
     )
+    return materialize(measured, "measured")
+
+
+def _bands(measured: DataFrame, fence: float) -> DataFrame:
+    """Per ``lang`` and unit, the least and the greatest log perplexity that is kept."""
+    bounds = []
+    for unit, least_margin in _LEAST_MARGINS.items():
+        # Rounding bounds the distinct values that the exact percentile has to count.
+        low, high = (F.percentile(F.round(unit, 3), share) for share in (0.25, 0.75))
+        margin = F.greatest(fence * (high - low), least_margin * high, F.lit(0.001))
+        bounds += [(low - margin).alias(f"min_{unit}"), (high + margin).alias(f"max_{unit}")]
+    texts = measured.select("lang", "content", *_LEAST_MARGINS).distinct()
+    return texts.groupBy("lang").agg(*bounds)
 
 
 def text_statistics(text: Column | str = "text") -> Column:
