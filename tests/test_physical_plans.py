@@ -47,6 +47,7 @@ def test_no_cross_join_and_no_row_by_row_python(plan, name):
         ("metric_tiles", 1),
         ("volume_series", 1),
         ("tick_domain_audit", 1),
+        ("plunge_episodes", 3),
     ],
 )
 def test_number_of_shuffles(plan, name, shuffles):

@@ -112,12 +112,16 @@ def plain_candles(candles: DataFrame) -> DataFrame:
 
 def candles_by_event_time(ticks: DataFrame, seconds: int = 1) -> DataFrame:
     """Candles whose open and close follow the publishers' clocks."""
-    return plain_candles(build_candles(ticks, Order.EVENT_TIME, seconds))
+    return _final_candles(ticks, Order.EVENT_TIME, seconds)
 
 
 def candles_by_arrival(ticks: DataFrame, seconds: int = 1) -> DataFrame:
     """Candles whose open and close follow the queue."""
-    return plain_candles(build_candles(ticks, Order.ARRIVAL, seconds))
+    return _final_candles(ticks, Order.ARRIVAL, seconds)
+
+
+def _final_candles(ticks: DataFrame, order: Order, seconds: int) -> DataFrame:
+    return exclude_cancels(ticks).groupBy(*candle_key(seconds)).agg(*ohlcv(order.position()))
 
 
 def as_inherited(candles: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from bisect import bisect_left
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import UNITS_PER_PRICE, to_units
 from tickloom.functions.times import floor_div, period_no
-from tickloom.operators.closes import SERIES_BLOCK_SEC, second_closes, series_block
+from tickloom.operators.closes import SERIES_BLOCK_SEC, second_closes
 from tickloom.operators.filters import positive
 from tickloom.plans.rows import with_summary
 from tickloom.plans.running import with_running
@@ -48,17 +48,23 @@ def max_drawdown(candles: DataFrame) -> DataFrame:
 
 
 def plunge_episodes(ticks: DataFrame, window_sec: int, min_fall_pct: int) -> DataFrame:
-    """Runs of closes that lie at least ``min_fall_pct`` below the trailing window's high."""
+    """Runs of closes that lie at least ``min_fall_pct`` below the trailing window's high.
+
+    Only the plunging closes, one per second at most, are brought together by symbol.
+    """
     blocks = SlidingBlocks(["symbol"], "second", window_sec, window_sec)
     peak = to_units(F.col("peak"))
     drop = peak - to_units(F.col("close"))
-    plunging = drop * 100 >= peak * min_fall_pct
-    closes = blocks.apply(second_closes(ticks), {"peak": blocks.trailing_max(F.col("close"))})
-    # The closes of one episode are those with the same number of calm closes before them.
-    calm = {"episode": (~plunging).cast("long")}
+    behind = {
+        "previous": F.lag("second").over(blocks.window()),
+        "peak": blocks.trailing_max(F.col("close")),
+    }
+    in_order = Window.partitionBy("symbol").orderBy("second")
     return (
-        with_running(closes, ["symbol"], ["second"], series_block(), sums=calm)
-        .where(plunging)
+        blocks.apply(second_closes(ticks), behind)
+        .where(drop * 100 >= peak * min_fall_pct)
+        .withColumn("follows_calm", F.col("previous") > F.lag("second").over(in_order))
+        .withColumn("episode", F.count_if("follows_calm").over(in_order))
         .groupBy("symbol", "episode")
         .agg(
             F.timestamp_seconds(F.min("second")).alias("start_ts"),

@@ -4,7 +4,7 @@
 * A MARKET order trades at any price, and what is left of it lapses.
 * A CANCEL withdraws its size from its own side and price, newest orders first.
 
-Every fill depends on all earlier orders of its symbol, and a stretch of orders has no short summary.
+A fill depends on all earlier orders of its symbol, and a stretch of orders has no short summary.
 So symbols run in parallel, but a long history runs as one leg after another. Each leg's fills and
 remaining book are written out, which bounds what one task reads and what a lost one repeats.
 """
@@ -35,7 +35,8 @@ def derive_fills(ticks: DataFrame, orders_per_leg: int = ORDERS_PER_LEG) -> Data
     units = {"micros": F.unix_micros("ts"), "price": to_units(F.col("price"))}
     orders = with_even_blocks(bookable(ticks), "block", F.unix_micros("ts"), F.col("id"))
     legs = materialize(legs_of_blocks(orders, orders_per_leg), "legs")
-    orders = orders.join(legs, ["symbol", "block"]).withColumns(units).select("leg", *_Order._fields)
+    orders = orders.join(legs, ["symbol", "block"]).withColumns(units)
+    orders = orders.select("leg", *_Order._fields)
     schema = record(orders.drop("leg").schema, maker_id=LONG, rested_us=LONG)
     last_leg = legs.agg(F.max("leg")).first()[0] or 1
     if last_leg > 1:
@@ -46,8 +47,9 @@ def derive_fills(ticks: DataFrame, orders_per_leg: int = ORDERS_PER_LEG) -> Data
     for leg in range(1, last_leg + 1):
         # The resting orders are older than the leg's and never cross, so they rebuild their book.
         due = orders.where(F.col("leg") == leg).drop("leg").union(resting)
-        walk = partial(_matched, leg)
-        matched = materialize(walk_in_order(due, ["symbol"], ["micros", "id"], _Order, walk, schema))
+        match = partial(_matched, leg)
+        matched = walk_in_order(due, ["symbol"], ["micros", "id"], _Order, match, schema)
+        matched = materialize(matched, "matched")
         resting = matched.where(~is_fill).select(*_Order._fields)
         fills.append(matched.where(is_fill))
     return reduce(DataFrame.union, fills).select(
