@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import floor_div
-from tickloom.plans.rows import cached
 from tickloom.plans.running import with_position
 from tickloom.sources.files import Location, OwnPath
 
@@ -45,16 +44,22 @@ class Polls:
         if cut.polls == 1:
             yield messages.fillna({"batch_id": cut.first_poll}), cut.first_poll
             return
+        poll = floor_div(F.col("position"), cut.size)
         numbered = (
-            with_position(messages, "seq", "poll")
-            .withColumn("poll", cut.first_poll + floor_div(F.col("poll"), cut.size))
-            .withColumn("batch_id", F.coalesce("batch_id", "poll"))
+            with_position(messages, "seq", "position")
+            .withColumn("batch_id", F.coalesce("batch_id", cut.first_poll + poll))
+            .withColumn("commit", floor_div(poll, cut.per_commit))
         )
-        end = cut.first_poll + cut.polls
-        with cached(numbered):
-            for first in range(cut.first_poll, end, cut.per_commit):
-                last = min(first + cut.per_commit, end) - 1
-                yield numbered.where(F.col("poll").between(first, last)).drop("poll"), last
+        # Laid out once, so that each commit reads only its own part of a backlog.
+        waiting = self.folder.new_folder("waiting")
+        reader = messages.sparkSession.read.schema(messages.schema)
+        try:
+            numbered.write.partitionBy("commit").parquet(waiting.path)
+            for commit, before in enumerate(range(0, cut.polls, cut.per_commit)):
+                last_poll = cut.first_poll + min(before + cut.per_commit, cut.polls) - 1
+                yield reader.parquet((waiting / f"commit={commit}").path), last_poll
+        finally:
+            waiting.remove()
 
     def _cut(self, messages: DataFrame, batch: int) -> _Cut:
         first_poll = batch
