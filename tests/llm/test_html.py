@@ -97,6 +97,14 @@ def test_odd_pages(spark, max_broadcast_nodes):
     assert tuples(found) == [(*row[:2], text) for row, text in cases]
 
 
+@pytest.mark.parametrize(
+    ("name", "furniture"),
+    [("mainNav", True), ("ad2", True), ("top_menu", True), ("x3ad7", False), ("hasSidebar", False)],
+)
+def test_only_whole_words_of_a_name_declare_furniture(name, furniture):
+    assert parse(f'<div class="{name}">text</div>').inner()[0].furniture == furniture
+
+
 def test_no_pages(spark):
     assert extract_main_text(table(spark, PAGE, [])).isEmpty()
 

@@ -44,7 +44,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
-_WORD = re.compile("[a-z]+")
+# Letters amid digits, as in the generated name "x3ad7", are no word.
+_WORD = re.compile(r"(?<![a-z\d])([a-z]+)\d*(?![a-z\d])")
+_CAMEL_HUMP = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 
 
 class Block(NamedTuple):
@@ -132,7 +134,8 @@ def parse(html: str) -> Element:
 
 def _traits(attributes: str) -> tuple[tuple[str, ...], bool]:
     """An element's names, and whether it is hidden."""
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+    attributes = _CAMEL_HUMP.sub("-", attributes).lower()
+    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     named = " ".join([values[name] for name in ("class", "id", "role") if name in values])
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return tuple(_WORD.findall(_STATE_NAME.sub("", named))) if named else (), hidden
