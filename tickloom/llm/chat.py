@@ -5,7 +5,8 @@ Within roles and texts, a backslash goes after every ``<`` that a bar or a backs
 text can pose as a marker and the original can always be restored.
 
 A turn's window follows from the prefix sum of tokens alone. No step walks through a conversation,
-so a very long one is spread over many tasks, and the layout is worked out without the texts.
+so a very long one is spread over many tasks. The layout is worked out without the texts, which are
+then shuffled once, or twice in a conversation of thousands of turns.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,9 +36,9 @@ def format_windows(
 
     A window has at most ``budget`` tokens. It repeats the conversation's opening system turn and,
     where they fit, up to ``history_turns`` earlier turns of ``history_tokens`` in all. Returns
-    ``conv_id``, ``first_turn`` (the place of its first new turn, from 0), ``text``, ``n_tokens``,
-    ``n_repeated`` (its leading repeated turns), ``over_budget`` and ``loss_spans``: the ``start``
-    and exclusive ``end``, in code points, of each assistant text that is not a repeat.
+    ``conv_id``, ``first_turn`` (the place of its first new turn, from 0), ``is_last``, ``text``,
+    ``n_tokens``, ``n_repeated`` (its leading repeated turns), ``over_budget`` and ``loss_spans``:
+    the ``start`` and exclusive ``end``, in code points, of each assistant text that is no repeat.
 
     Nothing is cut: a turn too long to fit beside the system turn gets a window of its own, marked
     ``over_budget``. Null roles and texts are empty, and a null ``conv_id`` is one conversation.
@@ -52,25 +53,17 @@ def format_windows(
     sized = materialize(written.select("key", "role", beginning, n_tokens.alias("n_tokens")))
     layout = _layout(_with_prefix_sums(sized), budget, history_tokens, history_turns)
 
-    part = F.struct("place", "role", _rendered().alias("text"))
-    return (
-        layout.join(written.distinct(), "key")
-        .groupBy("key.conv_id", "first_turn")
-        .agg(
-            F.sort_array(F.collect_list(part)).alias("parts"),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.count_if(F.col("place") < F.col("first_turn")).alias("n_repeated"),
-        )
-        .select(
-            "conv_id",
-            "first_turn",
-            F.array_join("parts.text", "").alias("text"),
-            "n_tokens",
-            "n_repeated",
-            (F.col("n_tokens") > budget).alias("over_budget"),
-            _loss_spans(F.col("parts")).alias("loss_spans"),
-        )
+    texts = written.select("key", _rendered().alias("text"))
+    parts = (
+        layout.unionByName(texts, allowMissingColumns=True)
+        .withColumns({"conv_id": F.col("key.conv_id"), "block": _block()})
+        .repartition("block")
+        .withColumn("text", F.max("text").over(Window.partitionBy("block", "key")))
+        .where(F.col("place").isNotNull())
     )
+    # The parts of a conversation that fills only one block are together already.
+    short = _windows(parts.where(F.col("n_blocks") == 1), budget, "block")
+    return short.union(_windows(parts.where(F.col("n_blocks") > 1), budget))
 
 
 def new_turns() -> Column:
@@ -107,18 +100,22 @@ def _rendered() -> Column:
     return F.concat(F.lit(START), role, F.lit("\n"), escape(F.col("text")), F.lit(f"{END}\n"))
 
 
+def _block() -> Column:
+    turn = F.col("key.turn")
+    return F.struct("key.conv_id", turn.isNull().alias("last"), F.floor(turn / _BLOCK_TURNS))
+
+
 def _with_prefix_sums(sized: DataFrame) -> DataFrame:
     """Add each turn's ``place``, the tokens up to its ``end``, and the opening system tokens.
 
     Sums run within blocks of turn numbers, and then over the blocks' totals.
     """
-    turn = F.col("key.turn")
-    block = F.struct("key.conv_id", turn.isNull().alias("last"), F.floor(turn / _BLOCK_TURNS))
-    order = F.struct(turn, "role", "beginning", "key.content")
+    order = F.struct("key.turn", "role", "beginning", "key.content")
     system = F.when(F.col("role") == SYSTEM, F.col("n_tokens")).otherwise(0)
-    sized = sized.withColumn("block", block)
+    sized = sized.withColumn("block", _block())
 
-    blocks = Window.partitionBy("block.conv_id").orderBy("block")
+    conversation = Window.partitionBy("conv_id")
+    blocks = conversation.orderBy("block")
     before = (
         sized.groupBy("block")
         .agg(
@@ -126,8 +123,11 @@ def _with_prefix_sums(sized: DataFrame) -> DataFrame:
             F.sum("n_tokens").alias("tokens"),
             F.min_by(system, order).alias("system_tokens"),
         )
+        .withColumn("conv_id", F.col("block.conv_id"))
         .select(
             "block",
+            F.count("*").over(conversation).alias("n_blocks"),
+            F.sum("turns").over(conversation).alias("n_turns"),
             (F.sum("turns").over(blocks) - F.col("turns")).alias("turns_before"),
             (F.sum("tokens").over(blocks) - F.col("tokens")).alias("tokens_before"),
             F.first("system_tokens").over(blocks).alias("system_tokens"),
@@ -137,6 +137,8 @@ def _with_prefix_sums(sized: DataFrame) -> DataFrame:
     summed = with_summary(sized, before, ["block"]).select(
         "key",
         "n_tokens",
+        "n_blocks",
+        "n_turns",
         "system_tokens",
         (F.col("turns_before") + F.count("*").over(so_far) - 1).alias("place"),
         (F.col("tokens_before") + F.sum("n_tokens").over(so_far)).alias("end"),
@@ -173,17 +175,37 @@ def _layout(turns: DataFrame, budget: int, history_tokens: int, history_turns: i
     return (
         wanted.join(turns.withColumn("at", F.struct("key.conv_id", "place")), "at")
         .where((place >= F.col("first_turn")) | is_system | fits)
-        .select("key", "first_turn", "place", "n_tokens")
+        .select("key", "first_turn", "place", "n_tokens", "n_blocks", "n_turns")
+    )
+
+
+def _windows(parts: DataFrame, budget: int, *together_by: str) -> DataFrame:
+    windows = parts.groupBy(*together_by, "conv_id", "first_turn").agg(
+        F.sort_array(F.collect_list(F.struct("place", "text"))).alias("parts"),
+        F.some(F.col("place") == F.col("n_turns") - 1).alias("is_last"),
+        F.sum("n_tokens").alias("n_tokens"),
+        F.count_if(F.col("place") < F.col("first_turn")).alias("n_repeated"),
+    )
+    return windows.select(
+        "conv_id",
+        "first_turn",
+        "is_last",
+        F.array_join("parts.text", "").alias("text"),
+        "n_tokens",
+        "n_repeated",
+        (F.col("n_tokens") > budget).alias("over_budget"),
+        _loss_spans(F.col("parts")).alias("loss_spans"),
     )
 
 
 def _loss_spans(parts: Column) -> Column:
-    opening, closing = len(f"{START}{ASSISTANT}\n"), len(f"{END}\n")
+    answer = f"{START}{ASSISTANT}\n"
+    opening, closing = len(answer), len(f"{END}\n")
 
     def step(state: Column, part: Column) -> Column:
         end = state["chars"] + F.length(part["text"])
         span = F.struct((state["chars"] + opening).alias("start"), (end - closing).alias("end"))
-        learnt = (part["role"] == ASSISTANT) & (part["place"] >= F.col("first_turn"))
+        learnt = part["text"].startswith(answer) & (part["place"] >= F.col("first_turn"))
         spans = F.when(learnt, F.array_append(state["spans"], span)).otherwise(state["spans"])
         return F.struct(end.alias("chars"), spans.alias("spans"))
 

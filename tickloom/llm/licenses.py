@@ -17,7 +17,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import Lists, Texts, bounds_of, byte_class, find, mix, ranges
 from tickloom.llm.columns import text_function
