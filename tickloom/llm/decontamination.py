@@ -1,7 +1,8 @@
 """Find and remove benchmark text in training documents, with built-in Spark functions only.
 
-The benchmark's word windows form a broadcast hash set. Every window of every document probes it
-by hash during the scan, and the words of each hit are compared. Only hits are shuffled.
+The benchmark's word windows form a broadcast hash set. During the scan, every window of a document
+that begins like one of its length probes that set by hash, and the words of each hit are compared.
+Only hits are shuffled.
 
 Words are runs of digits, letters and non-ASCII characters, with A to Z lower-cased. An item with
 fewer words than a window is one window. Null texts have no words, on either side.
@@ -21,6 +22,9 @@ WINDOW_WORDS = 10
 # A larger set of windows is joined by shuffle instead.
 MAX_BROADCAST_BYTES = 2**27
 
+# First words are hashed to so many values, which bounds their broadcast for any benchmark.
+_OPENINGS = 2**18
+
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 _WORD_CHARS = r"0-9A-Za-z\x{80}-\x{10FFFF}"
 
@@ -31,7 +35,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
     Returns per row ``doc_id``, ``n_words``, ``n_hit`` (the words inside a benchmark window),
     ``item_ids`` (sorted, distinct and without null) and ``spans`` (the ``start`` and exclusive
     ``end``, in words, of each stretch of hit words). Rows with null or repeated ids are each
-    judged by their own text. Other columns are ignored, and an empty benchmark hits nothing.
+    judged by their own, whole text. Other columns are ignored, no rows give no rows, and an empty
+    benchmark hits nothing.
     """
     n_words = F.regexp_count(or_empty(), F.lit(f"[{_WORD_CHARS}]+")).cast("long")
     rows = docs.select("doc_id", row_key("doc_id", "text").alias("row"), n_words.alias("n_words"))
@@ -80,10 +85,14 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _test_windows(benchmark: DataFrame, width: int) -> tuple[DataFrame, list[int]]:
-    """The distinct windows of each item, and the numbers of words that windows have."""
+def _opening(word: Column) -> Column:
+    return F.xxhash64(word).bitwiseAND(_OPENINGS - 1)
+
+
+def _test_windows(benchmark: DataFrame, width: int) -> DataFrame:
+    """The distinct windows of each item."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
-    windows = materialize(
+    return materialize(
         benchmark.select("item_id", _words("text").alias("words"))
         .where(F.size("words") > 0)
         .withColumn("start", F.explode(starts))
@@ -91,15 +100,18 @@ def _test_windows(benchmark: DataFrame, width: int) -> tuple[DataFrame, list[int
         .distinct(),
         "benchmark",
     )
+
+
+def _broadcast_if_small(tests: DataFrame) -> DataFrame:
     size = F.octet_length(F.array_join("tested", "")) + 16 * F.size("tested") + 64
-    by_width = dict(windows.groupBy(F.size("tested")).agg(F.sum(size)).collect())
-    fits = sum(by_width.values()) <= MAX_BROADCAST_BYTES
-    return F.broadcast(windows) if fits else windows, sorted(by_width) or [width]
+    fits = (tests.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return F.broadcast(tests) if fits else tests
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
-    tests, widths = _test_windows(benchmark, width)
+    tests = _test_windows(benchmark, width)
     window, tested = F.col("window"), F.col("tested")
+    openings = tests.select(_opening(tested[0]).alias("opening"), F.size(tested).alias("width"))
     # Written as a range, the comparison of words stays out of the join key and runs on hits only.
     occurs = (F.xxhash64(window) == F.xxhash64(tested)) & window.between(tested, tested)
     places = F.sequence("start", F.col("start") + F.size(tested) - 1)
@@ -109,10 +121,10 @@ def _hits(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
     spans = F.zip_with(starts, lasts, lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end")))
     return (
         docs.select(evaluated_once(row=row_key("doc_id", "text"), words=_words("text")))
-        .withColumn("width", F.explode(F.lit(widths)))
         .select("*", F.posexplode_outer("words").alias("start", "word"))
+        .join(F.broadcast(openings.distinct()), _opening(F.col("word")) == F.col("opening"))
         .select("row", "start", F.slice("words", F.col("start") + 1, "width").alias("window"))
-        .join(tests, occurs)
+        .join(_broadcast_if_small(tests), occurs)
         .groupBy("row")
         .agg(F.collect_set(places).alias("places"), F.collect_set("item_id").alias("item_ids"))
         .select("*", evaluated_once(hit=F.sort_array(F.array_distinct(F.flatten("places")))))
