@@ -60,12 +60,13 @@ def test_statistics_equal_plain_counting(spark, rng):
     assert [row[1:] for row in found] == list(map(plain_statistics, texts))
 
 
-@pytest.mark.parametrize(("order", "shard_entries"), [(2, 10**6), (5, 8000)])
-def test_probabilities_equal_textbook_modified_kneser_ney(spark, rng, order, shard_entries):
+@pytest.mark.parametrize(("order", "array_entries"), [(2, 10**6), (3, 0), (5, 4000)])
+def test_probabilities_equal_textbook_modified_kneser_ney(spark, rng, order, array_entries):
     corpus = {"en": [prose(rng, 80) for _ in range(15)], None: [prose(rng, 300)[::-1], ""]}
     rows = [(0, text, lang) for lang, texts in corpus.items() for text in texts]
-    model = fit_language_model(table(spark, DOCUMENT, rows), order, shard_entries)
-    assert (model.shards > 1) == (shard_entries < 10**6)
+    model = fit_language_model(table(spark, DOCUMENT, rows), order, array_entries)
+    assert len(model.arrays.value[0]) <= array_entries
+    assert (model.rare is None) == (array_entries == 10**6)
 
     textbook = {lang: textbook_model(corpus.get(lang, []), order) for lang in (*corpus, "new")}
     context = grams("The", order)[-1][:-1]

@@ -4,9 +4,9 @@ The symbols are UTF-8 bytes, so the model needs no vocabulary and knows no unkno
 counts the n-grams of all documents and estimates the model; nothing is pruned.
 
 A text's log probability is a plain sum: a uniform base, a gain for each n-gram that the model has
-seen, and a back-off weight for each context that it has seen. So the entries can be dealt by hash
-into shards of bounded size, which score a text one after the other. A shard is a sorted array of
-hashes beside an array of weights.
+seen, and a back-off weight for each context that it has seen. These entries are stored as a sorted
+array of hashes beside an array of weights, which is broadcast. If there are more than a broadcast
+should hold, the rarest stay in a table, and the few n-grams that need them add theirs by a join.
 """
 
 import math
@@ -16,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,17 +28,23 @@ from tickloom.llm.columns import (
     or_empty,
     partial_sums,
     row_key,
+    struct_array,
     text_function,
 )
 from tickloom.plans.rows import with_summary
 from tickloom.sources.files import materialize
 
 ORDER = 4
-SHARD_ENTRIES = 2**22
+MAX_ARRAY_ENTRIES = 2**22
 
 # Two bytes that UTF-8 never uses mark where a text begins and ends.
 _BEGIN, _END = b"\xfe", b"\xff"
 _SYMBOLS = 256
+_RARITIES_PER_HALVING = 4
+
+# An n-gram is looked up once per chunk of texts, so chunks are larger than elsewhere.
+_LOOKUP_BYTES = 2**22
+_LOOKED_UP = "gains double, missed array<long>"
 
 
 def document_key() -> Column:
@@ -47,47 +54,58 @@ def document_key() -> Column:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``arrays`` has a row of ``shard``, ``hashes`` and ``weights`` for each of the ``shards``."""
+    """The sorted ``arrays`` of hashes and weights, and the ``rare`` entries that they leave out."""
 
     order: int
     cross_fitted: bool
-    shards: int
-    arrays: DataFrame
+    arrays: Broadcast
+    rare: DataFrame | None
 
     def log_probabilities(self, docs: DataFrame) -> DataFrame:
         """Per distinct :func:`document_key`, the ``log_probability`` of its text and its end.
 
         A language that the model lacks is scored uniformly.
         """
-        terms = [self._terms(docs, shard) for shard in range(self.shards)]
-        total = F.sum("term").alias("log_probability")
-        return reduce(DataFrame.union, terms).groupBy("row").agg(total)
-
-    def _terms(self, docs: DataFrame, shard: int) -> DataFrame:
-        """What one shard adds to each log probability, with its share of the uniform base."""
-        base = (F.octet_length(or_empty()) + 1) * (-math.log(_SYMBOLS) / self.shards)
-        stored = self.arrays.where(F.col("shard") == shard).first()
-        if stored is None:
-            return docs.select(document_key(), base.alias("term")).distinct()
-        arrays = np.frombuffer(stored.hashes, np.uint64), np.frombuffer(stored.weights, np.float32)
-        table, order = docs.sparkSession.sparkContext.broadcast(arrays), self.order
-
-        def gains(texts: pa.Array, languages: pa.Array) -> pa.Array:
-            sums = np.empty(len(texts))
-            for language, rows, grams in _grams_by_language(texts, languages, order):
-                per_symbol = _gains(grams.values, order, language, *table.value)
-                sums[rows] = grams.reduce(np.add, per_symbol)
-            return pa.array(sums)
-
-        language = _language(~_in_first_half() if self.cross_fitted else None)
-        term = base + text_function(gains, "double")("text", language)
-        terms = materialize(docs.select(document_key(), term.alias("term")).distinct(), "terms")
-        table.unpersist()
-        return terms
+        language = _language(~_in_first_half() if self.cross_fitted else None).alias("language")
+        base = ((F.octet_length(or_empty()) + 1) * -math.log(_SYMBOLS)).alias("base")
+        texts = docs.select(document_key(), language, base, self._looked_up(language).alias("of"))
+        known = (F.col("base") + F.col("of.gains")).alias("log_probability")
+        if self.rare is None:
+            return texts.select("row", known).dropDuplicates(["row"])
+        texts = materialize(texts.dropDuplicates(["row"]), "looked_up")
+        further = (
+            texts.withColumn("gram", F.explode("of.missed"))
+            .withColumn("key", F.explode(_keys(F.col("gram"), self.order)))
+            .join(self.rare, ["language", "key"])
+        )
+        terms = texts.select("row", known).union(further.select("row", "weight"))
+        return terms.groupBy("row").agg(F.sum("log_probability").alias("log_probability"))
+
+    def _looked_up(self, language: Column) -> Column:
+        """A text's ``gains`` from the arrays, and the n-grams that ``missed`` an entry there."""
+        order, arrays, is_partial = self.order, self.arrays, self.rare is not None
+
+        def look_up(texts: pa.Array, languages: pa.Array) -> pa.Array:
+            sums, missed = np.empty(len(texts)), [[]] * len(texts)
+            for name, rows, grams in _grams_by_language(texts, languages, order):
+                coded = pa.array(grams.values).dictionary_encode()
+                gains, misses = _gains(coded.dictionary.to_numpy(), order, name, *arrays.value)
+                codes = coded.indices.to_numpy()
+                sums[rows] = grams.reduce(np.add, gains[codes])
+                if is_partial:
+                    values, bounds = grams.where(misses[codes] > 0)
+                    for row, own in zip(rows, np.split(values.view(np.int64), bounds[1:-1])):
+                        missed[row] = own
+            return struct_array(gains=sums, missed=pa.array(missed, pa.list_(pa.int64())))
+
+        return text_function(look_up, _LOOKED_UP, _LOOKUP_BYTES)("text", language)
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = ORDER, shard_entries: int = SHARD_ENTRIES, cross_fit: bool = False
+    docs: DataFrame,
+    order: int = ORDER,
+    max_array_entries: int = MAX_ARRAY_ENTRIES,
+    cross_fit: bool = False,
 ) -> LanguageModel:
     """Estimate a model for each ``lang`` from every ``text``. Nulls count as empty strings.
 
@@ -98,19 +116,23 @@ def fit_language_model(
         raise ValueError("the order must be from 2 to 7")
     counts = _counts(docs, _language(_in_first_half() if cross_fit else None), order)
     entries = materialize(_weights(_discounted(counts), order), "entries")
-    shards = entries.count() // shard_entries + 1
 
-    def to_arrays(shard: pa.Table) -> pa.Table:
-        hashes = _hashes(shard["key"].to_numpy().view(np.uint64), shard["language"].to_numpy())
-        ascending = np.argsort(hashes)
-        weights = shard["weight"].to_numpy().astype(np.float32)
-        arrays = {"hashes": [bytes(hashes[ascending])], "weights": [bytes(weights[ascending])]}
-        return pa.table({"shard": shard["shard"][:1], **arrays})
+    rarity = F.floor(-_RARITIES_PER_HALVING * F.log2("uses"))
+    rare, held = None, 0
+    for level, count in sorted(entries.groupBy(rarity).count().collect()):
+        held += count
+        if held > max_array_entries:
+            entries, rare = entries.where(rarity < level), entries.where(rarity >= level)
+            break
+    arrays = docs.sparkSession.sparkContext.broadcast(_sorted_arrays(entries))
+    return LanguageModel(order, cross_fit, arrays, rare)
+
 
-    dealt = entries.withColumn("shard", F.pmod(F.xxhash64("language", "key"), F.lit(shards)))
-    schema = "shard long, hashes binary, weights binary"
-    arrays = dealt.groupBy("shard").applyInArrow(to_arrays, schema)
-    return LanguageModel(order, cross_fit, shards, materialize(arrays, "model"))
+def _sorted_arrays(entries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    table = entries.select("language", "key", F.col("weight").cast("float")).toArrow()
+    hashes = _hashes(table["key"].to_numpy().view(np.uint64), table["language"].to_numpy())
+    ascending = np.argsort(hashes)
+    return hashes[ascending], table["weight"].to_numpy()[ascending]
 
 
 def _language(half: Column | None) -> Column:
@@ -127,6 +149,16 @@ def _tag(length, is_context: bool):
     return (2 * length + int(is_context)) * 2**56
 
 
+def _keys(gram: Column, order: int) -> Column:
+    """The keys of all entries that bear on an n-gram: its endings and their contexts."""
+    keys = []
+    for length in range(1, order + 1):
+        ending = F.shiftright(gram, 8 * (order - length))
+        context = ending % _SYMBOLS ** (length - 1)
+        keys += [ending + _tag(length, False), context + _tag(length, True)]
+    return F.array(*keys)
+
+
 def _hashes(keys: np.ndarray, language: np.ndarray) -> np.ndarray:
     return mix(keys) ^ language.view(np.uint64)
 
@@ -151,29 +183,29 @@ def _grams_by_language(
 def _gains(
     grams: np.ndarray, order: int, language: np.int64, hashes: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """What one shard adds to the log probability of each n-gram's last symbol."""
+    """Two rows: what the arrays add to each n-gram's log probability, and the keys they lack."""
 
     def weight(keys: np.ndarray) -> np.ndarray:
         places, found = find(hashes, _hashes(keys, language))
-        return np.where(found, weights[places], 0).astype(float)
+        return np.stack([np.where(found, weights[places], 0), ~found], dtype=float)
 
     def of_sorted(distinct: np.ndarray, length: int) -> np.ndarray:
         contexts = distinct & (_SYMBOLS ** (length - 1) - 1)
         gains = weight(distinct + _tag(length, False)) + weight(contexts + _tag(length, True))
         if length > 1:
             first = begins_run(distinct >> 8)
-            gains += of_sorted(distinct[first] >> 8, length - 1)[np.cumsum(first) - 1]
+            gains += of_sorted(distinct[first] >> 8, length - 1)[:, np.cumsum(first) - 1]
         return gains
 
-    coded = pa.array(grams).dictionary_encode()
-    distinct = coded.dictionary.to_numpy()
-    ascending, gains = np.argsort(distinct), np.empty(len(distinct))
-    gains[ascending] = of_sorted(distinct[ascending], order)
-    return gains[coded.indices.to_numpy()]
+    gains = np.stack([np.zeros(len(grams)), np.ones(len(grams))])
+    if len(hashes):
+        ascending = np.argsort(grams)
+        gains[:, ascending] = of_sorted(grams[ascending], order)
+    return gains
 
 
 def _counts(docs: DataFrame, language: Column, order: int) -> DataFrame:
-    """Occurrences of the longest n-grams; of shorter ones, how many symbols can precede them."""
+    """Each n-gram's ``uses``, and its ``count``: for a shorter one, the symbols that precede it."""
 
     def chunk_counts(batches: Batches) -> Iterator[pa.Table]:
         for chunk in chunks(batches, "text"):
@@ -190,14 +222,16 @@ def _counts(docs: DataFrame, language: Column, order: int) -> DataFrame:
     longest = materialize(longest.groupBy("language", "gram").agg(F.sum("count").alias("count")))
     suffixes = F.array(*[F.shiftright("gram", 8 * cut) for cut in range(order - 1)])
     shorter = (
-        longest.select("language", F.posexplode(suffixes).alias("cut", "gram"))
-        .distinct()
+        longest.select("language", "count", F.posexplode(suffixes).alias("cut", "gram"))
+        .groupBy("language", "cut", "gram")
+        .agg(F.sum("count").alias("uses"))
         .groupBy(
             "language", F.shiftright("gram", 8).alias("gram"), (order - 1 - F.col("cut")).alias("n")
         )
-        .count()
+        .agg(F.count("*").alias("count"), F.sum("uses").alias("uses"))
     )
-    return materialize(longest.withColumn("n", F.lit(order)).unionByName(shorter), "counts")
+    longest = longest.withColumns({"n": F.lit(order), "uses": F.col("count")})
+    return materialize(longest.unionByName(shorter), "counts")
 
 
 def _discounted(counts: DataFrame) -> DataFrame:
@@ -223,6 +257,7 @@ def _discounted(counts: DataFrame) -> DataFrame:
             "n",
             "gram",
             "context",
+            "uses",
             ((F.col("count") - discount) / total).alias("own"),
             (F.sum(discount).over(siblings) / total).alias("backoff"),
         )
@@ -244,6 +279,7 @@ def _weights(shares: DataFrame, order: int) -> DataFrame:
         "language",
         (F.col("gram") + _tag(F.col("n"), False)).alias("key"),
         F.log1p(F.col("own") / backed_off).alias("weight"),
+        "uses",
     )
     contexts = shares.groupBy("language", F.col("context") + _tag(F.col("n"), True))
-    return grams.union(contexts.agg(F.log(F.max("backoff"))))
+    return grams.union(contexts.agg(F.log(F.max("backoff")), F.sum("uses")))
