@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import or_empty, row_key
-from tickloom.plans.rows import evaluated_once
+from tickloom.plans.rows import broadcast_if_few, evaluated_once
 from tickloom.sources.files import materialize
 
 WINDOW_WORDS = 10
@@ -53,7 +53,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS
 ) -> DataFrame:
     """Keep, with all columns, the rows in which no benchmark window occurs."""
-    hits = _hits(docs, benchmark, width).select("row")
+    hits = broadcast_if_few(materialize(_hits(docs, benchmark, width).select("row"), "hits"))
     return docs.join(hits, row_key(docs["doc_id"], docs["text"]) == hits["row"], "left_anti")
 
 
