@@ -26,7 +26,7 @@ from tickloom.llm.arrays import Lists, Texts, begins_run, codes_of, ranges, runs
 from tickloom.llm.columns import Batches, chunks, map_batches
 from tickloom.session import SHUFFLE_PARTITIONS
 
-_HOME_BYTES = 2**23
+_HOME_BYTES = 2**22
 _POSTS_PER_BUCKET = 2**19
 
 _PARCEL = "bucket long, home long, is_roster boolean, load binary"
