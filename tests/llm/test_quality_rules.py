@@ -99,6 +99,21 @@ def test_a_crowd_of_copies_does_not_close_the_band_on_other_texts(spark, rng):
     assert apply_quality_rules(documents(spark, texts)).where("NOT kept").isEmpty()
 
 
+@pytest.mark.parametrize(("copies", "edits"), [(75, 2), (1500, 6)])
+def test_a_crowd_of_near_copies_is_kept_and_lets_no_junk_through(spark, rng, copies, edits):
+    usual, original = [prose(rng, 300) for _ in range(150)], prose(rng, 300).split(" ")
+
+    def near_copy() -> str:
+        changed = {n: rng.choice(original) for n in rng.sample(range(len(original)), edits)}
+        return " ".join(changed.get(n, word) for n, word in enumerate(original))
+
+    # The junk is made up for the test: prose in which every tenth word is spelt backwards.
+    junk = " ".join(w if n % 10 else w[::-1] for n, w in enumerate(words_of(prose(rng, 300))))
+    texts = [junk, *usual, *(near_copy() for _ in range(copies))]
+    rejected = apply_quality_rules(documents(spark, texts)).where("kept IS NOT TRUE")
+    assert tuples(rejected, "doc_id", "base_failed") == [(0, False)]
+
+
 def test_odd_rows_get_the_base_rules_and_only_those_that_pass_can_be_kept(odd_docs):
     expected = []
     for doc_id, text, *_ in odd_rows():

@@ -5,10 +5,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import Lists, Texts, byte_class
+from tickloom.llm.arrays import Lists, Texts, byte_class, mix
 from tickloom.llm.columns import or_empty, struct_array, text_function
 from tickloom.llm.kneser_ney import LanguageModel, document_key, fit_language_model
-from tickloom.plans.rows import with_summary
+from tickloom.plans.rows import broadcast_if_few, with_summary
 from tickloom.sources.files import materialize
 
 SYMBOL = byte_class(rb"[#*$%&|<>]")
@@ -20,6 +20,9 @@ _REPEAT_WORDS = 3
 # Perplexity is taken per word and per byte, because junk can look usual by either alone. A band's
 # margin is at least this share of its upper quartile, lest a crowd of near copies close it.
 _LEAST_MARGINS = {"word": 0.1, "byte": 0.05}
+# Near copies share one of their MinHash keys: 99 in 100 pairs do at a Jaccard similarity of 0.7. A
+# key is made of several least hashes, so that a common line does not make a crowd of other texts.
+_SHINGLE_WORDS, _CROWD_KEYS, _HASHES_PER_KEY = 5, 16, 4
 
 
 def apply_quality_rules(
@@ -34,17 +37,26 @@ def apply_quality_rules(
     Returns ``doc_id``, the :func:`text_statistics`, ``base_failed``, ``kept``, ``word_perplexity``
     and ``byte_perplexity``, and each perplexity's band, such as ``min_word_perplexity`` to
     ``max_word_perplexity``. A band reaches ``fence`` interquartile ranges of log perplexity beyond
-    the quartiles of the language's distinct texts that pass the base rules. Above it lies
-    gibberish, below it mechanical text. Without a ``model``, one is cross-fitted to ``docs``.
+    the quartiles of the language's texts that pass the base rules. Above it lies gibberish, below
+    it mechanical text. Without a ``model``, one is cross-fitted to ``docs``.
+
+    A crowd of copies or near copies counts once in the quartiles and in that model. Otherwise it
+    would move the band, and the model would know it by heart. Each copy is still judged by itself.
 
     Null texts are empty and fail the base rules, and long ones are read whole. Null and empty
     ``lang`` are one more language. A value on a bound is kept. Every row gets a result, also if it
     is repeated or has no id. Other columns are ignored, and no rows give no rows.
     """
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    measured = _measured(docs, model or fit_language_model(docs, cross_fit=True))
-    measured = measured.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
-    bands = _bands(measured.where(~F.col("base_failed")), fence)
+    base_failed = (F.col("n_words") < min_words) | repetitive
+    described = materialize(_described(docs).withColumn("base_failed", base_failed), "described")
+    copies = broadcast_if_few(materialize(_further_copies(described), "copies"))
+    if model is None:
+        texts = docs.select(F.xxhash64(document_key()).alias("row_hash"), "lang", "text")
+        model = fit_language_model(texts.join(copies, "row_hash", "left_anti"), cross_fit=True)
+    measured = _measured(described, model.log_probabilities(docs))
+    passed = measured.where(~F.col("base_failed"))
+    bands = _bands(passed.join(copies, "row_hash", "left_anti"), fence)
     kept, perplexities = ~F.col("base_failed"), []
     for unit in _LEAST_MARGINS:
         kept &= F.col(unit).between(F.col(f"min_{unit}"), F.col(f"max_{unit}"))
@@ -55,22 +67,30 @@ def apply_quality_rules(
     )
 
 
-def _measured(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each row's statistics, and its log perplexity per ``word`` and per ``byte``."""
+def _described(docs: DataFrame) -> DataFrame:
+    """Each row's statistics and ``crowd_keys``."""
     rows = docs.select(
         "doc_id",
         document_key(),
         or_empty("lang").alias("lang"),
         F.octet_length(or_empty()).alias("n_bytes"),
         text_statistics().alias("of"),
+        _crowd_keys().alias("crowd_keys"),
     )
+    return rows.select("*", "of.*", F.xxhash64("row").alias("row_hash")).drop("of")
+
+
+def _measured(described: DataFrame, log_probabilities: DataFrame) -> DataFrame:
+    """Each row's statistics, and its log perplexity per ``word`` and per ``byte``."""
     surprise = -F.col("log_probability")
-    measured = rows.join(model.log_probabilities(docs), "row").select(
+    measured = described.join(log_probabilities, "row").select(
         "doc_id",
         "row.content",
+        "row_hash",
         "lang",
-        "of.*",
-        (surprise / (F.col("of.n_words") + 1)).alias("word"),
+        *_STATISTICS,
+        "base_failed",
+        (surprise / (F.col("n_words") + 1)).alias("word"),
         (surprise / (F.col("n_bytes") + 1)).alias("byte"),
     )
     return materialize(measured, "measured")
@@ -88,6 +108,36 @@ def _bands(measured: DataFrame, fence: float) -> DataFrame:
     return texts.groupBy("lang").agg(*bounds)
 
 
+def _further_copies(described: DataFrame) -> DataFrame:
+    """The ``row_hash`` of each row that another of its language precedes under a crowd key.
+
+    Rows that pass the base rules come first, so a language with such rows always has a band.
+    """
+    rank = F.struct("base_failed", "row.content", "row_hash").alias("rank")
+    firsts = (
+        described.select("lang", rank, F.posexplode("crowd_keys").alias("place", "key"))
+        .groupBy(F.xxhash64("lang", "place", "key"))
+        .agg(F.min("rank")["row_hash"].alias("row_hash"))
+        .groupBy("row_hash")
+        .count()
+        .where(F.col("count") == _CROWD_KEYS)
+    )
+    return described.select("row_hash").distinct().join(firsts, "row_hash", "left_anti")
+
+
+def _crowd_keys() -> Column:
+    """The MinHash keys of a text's shingles."""
+
+    def keys(column: pa.Array) -> pa.Array:
+        shingles = Texts(column, lower=True).words().shingles(_SHINGLE_WORDS, keep_short=True)
+        factors = mix(np.arange(1, _CROWD_KEYS * _HASHES_PER_KEY + 1, dtype=np.uint64)) | 1
+        least = [shingles.reduce(np.minimum, shingles.values * factor) for factor in factors]
+        sums = np.column_stack(least).reshape(-1, _HASHES_PER_KEY).sum(axis=1).view(np.int64)
+        return pa.FixedSizeListArray.from_arrays(sums, _CROWD_KEYS).cast(pa.list_(pa.int64()))
+
+    return text_function(keys, "array<long>")("text")
+
+
 def text_statistics(text: Column | str = "text") -> Column:
     """A struct of counts over the words of a text, which ASCII white space separates.
 
