@@ -60,6 +60,26 @@ def test_hosts_that_point_at_blocked_ones_are_blocked_unless_trust_outweighs_it(
     assert blocked == ["bad", "best-casino", "farm", "feeder"]
 
 
+def test_thousands_of_unrelated_seeds_change_no_verdict(spark):
+    chain = {"farm.example": "bad.net", "feeder.example": "farm.example"}
+    rows = [(0, f"http://{host}/", linking(target)) for host, target in chain.items()]
+    rows += [(0, "http://bad.net/", "")] + [(1, f"http://h{n}.net/", "") for n in range(2000)]
+    found = filter_urls(table(spark, PAGE, rows), table(spark, RULE, URL_RULES))
+    assert tuples(found.where("page_id = 0"), "host", "verdict", "distrust") == [
+        (host, "block", pytest.approx(0.85**n)) for n, host in enumerate(["bad.net", *chain])
+    ]
+
+
+def test_what_many_seeds_pour_into_one_host_is_handed_on_until_it_has_died_away(spark):
+    seeds = [(f"seed{n}", "allow") for n in range(2000)]
+    edges = [(host, "0") for host, _ in seeds] + [(str(n), str(n + 1)) for n in range(6)]
+    links = table(spark, record(source=TEXT, target=TEXT), edges)
+    scores = host_reputation(links, table(spark, SEED, seeds), damping=0.2, tolerance=0.01)
+    trust = dict(tuples(scores, "host", "trust"))
+    exact = [2000 * 0.2 ** (n + 1) for n in range(7)]
+    assert [trust.get(str(n), 0) for n in range(7)] == pytest.approx(exact, abs=0.01)
+
+
 def test_scores_solve_the_equations_of_personalised_pagerank(spark, rng):
     count, damping = 25, 0.3
     edges = {tuple(rng.sample(range(count), 2)) for _ in range(50)}

@@ -5,7 +5,6 @@ Trust flows from trusted hosts along links (Gyöngyi et al., "Combating Web Spam
 Raj, "Web Spam Detection with Anti-Trust Rank", 2006). Both are personalised PageRank.
 """
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -91,8 +90,11 @@ def host_reputation(
 
     Each seed starts with 1, so scores do not shrink as the graph grows. In every step a host hands
     ``damping`` of what it has just received to its neighbours in equal shares. The steps are added
-    up until all but ``tolerance`` of the starting amount has died away.
+    up until all further ones could add at most ``tolerance`` to all hosts together, so no score
+    falls short by more than that, however many seeds there are.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("the damping must be from 0 to below 1, and the tolerance above 0")
     forward = links.select("source", "target", F.lit(ALLOW))
     backward = links.select("target", "source", F.lit(BLOCK))
     key = ["host", "verdict"]
@@ -101,13 +103,11 @@ def host_reputation(
     edges = materialize(with_summary(edges, shares, key), "links")
 
     steps = [materialize(seeds.select(*key).dropna().distinct().withColumn("mass", F.lit(1.0)))]
-    seeded = steps[0].count()
-    for _ in range(math.ceil(math.log(tolerance, damping))):
+    # The steps after one hand on at most its mass times damping + damping ** 2 + ...
+    while (steps[-1].agg(F.sum("mass")).first()[0] or 0) * damping / (1 - damping) > tolerance:
         handed = edges.join(steps[-1], key).withColumn("mass", F.col("mass") * F.col("share"))
         received = handed.groupBy(F.col("next").alias("host"), "verdict")
         steps.append(materialize(received.agg(F.sum("mass").alias("mass")), "rank"))
-        if (steps[-1].agg(F.sum("mass")).first()[0] or 0) <= tolerance * seeded:
-            break
 
     def total(verdict: str) -> Column:
         return F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0))
