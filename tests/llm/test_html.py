@@ -64,6 +64,25 @@ def test_every_layout_gives_exactly_its_article(spark, rng, max_broadcast_nodes)
     assert tuples(extract_main_text(pages, max_broadcast_nodes=max_broadcast_nodes)) == expected
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<div class=body><p>{}</p><p>{}</p></div>",
+        "<div class=body><p>{}</p></div><div class=body><p>{}</p></div>",
+        "<div class=body><div class=inner><p>{}</p><h2>{}</h2></div></div>",
+        "<article><p>{}</p><p>{}</p></article>",
+        "<div class=body>{}<br>{}</div>",
+        "<p>{}</p><p>{}</p>",
+    ],
+)
+def test_the_body_after_a_box_of_title_and_lead_is_kept_without_the_boxes_after_it(body):
+    blocks = ["Title", "By someone", "What it is about", " ".join(["story"] * 80), "The end"]
+    lead = "<div class=intro><h1>{}</h1><p>{}</p><p>{}</p></div>"
+    remark = f"<div class=e><div>Reader</div><p>{'remark ' * 20}</p></div>"
+    after = f"<div class=d>{remark * 3}</div><div class=f><p>Read next</p></div>"
+    assert article_text(parse((lead + body).format(*blocks) + after)) == "\n".join(blocks)
+
+
 def test_importance_follows_what_varies_within_one_host(spark, rng):
     def html(note: str) -> str:
         return f"<div><h1>{rng.random()}</h1><p>{prose(rng, 50)}</p><div class=x>{note}</div></div>"

@@ -47,12 +47,27 @@ def _bodies(element: Element, inner: list[Element]) -> list[Element]:
     if not titled and not branches[0].holds("h1") and _run(element) >= enough:
         return []
     first = branches[0] if titled else next(child for child in branches if runs[child] >= enough)
+    # A titled text may be just the lead. Prose after it that is at least as long is the body.
+    after = element.children.index(first) + 1
+    unboxed = titled and _run(element, after) >= runs[first]
 
-    def continues(child: Element) -> bool:
-        alike = (child.tag, child.names) == (first.tag, first.names) and _run(child) == runs[child]
-        return child is first or alike or not titled and _run(child) >= runs[first]
+    bodies, kinds = [first], {(first.tag, first.names)}
+    for child in element.children[after:]:
+        if child in runs:
+            alike = (child.tag, child.names) in kinds and _run(child) == runs[child]
+            if alike or (_body_run(child) if titled else _run(child)) >= runs[first]:
+                bodies.append(child)
+                kinds.add((child.tag, child.names))
+        elif unboxed:
+            bodies.append(_as_article(child))
+    return bodies
 
-    return list(filter(continues, branches[branches.index(first) :]))
+
+def _as_article(paragraph: Element | Block) -> Element:
+    """Wrap a paragraph so that it is kept whole."""
+    article = Element("article")
+    article.children.append(paragraph)
+    return article
 
 
 def _is_titled_text(element: Element) -> bool:
@@ -68,8 +83,18 @@ def _longest_run(element: Element) -> int:
     return max(map(_run, element.elements()))
 
 
-def _run(element: Element) -> int:
-    """The unlinked characters of the paragraphs that stand side by side in ``element``."""
-    own = sum(child.unlinked for child in element.children if type(child) is Block)
-    paragraphs = [child for child in element.inner() if child.tag != "h1" and child.is_paragraph()]
+def _body_run(element: Element) -> int:
+    """The longest run in ``element`` itself, in a box that it only wraps, or of several ``p``."""
+    inner = [child for child in element.inner() if any(child.blocks())]
+    wrapped = _body_run(inner[0]) if len(inner) == 1 else 0
+    texts = [box for box in element.elements() if sum(p.tag == "p" for p in box.inner()) > 1]
+    return max(_run(element), wrapped, *map(_run, texts))
+
+
+def _run(element: Element, start: int = 0) -> int:
+    """The unlinked characters of the paragraphs that stand side by side from child ``start`` on."""
+    children = element.children[start:]
+    own = sum(child.unlinked for child in children if type(child) is Block)
+    inner = [child for child in children if type(child) is Element]
+    paragraphs = [child for child in inner if child.tag != "h1" and child.is_paragraph()]
     return own + sum(map(Element.unlinked_chars, paragraphs))
