@@ -47,6 +47,26 @@ def test_reworded_notices_match_exactly_when_they_contain_enough(spark, rng):
     assert 50 < sum(map(len, expected)) < 250
 
 
+def test_the_usual_wordings_of_a_version_give_its_licence_and_other_versions_none(spark):
+    cases = {
+        "the Apache License 2.0": ["Apache-2.0"],
+        "the Apache Licence, v2": ["Apache-2.0"],
+        "the Apache 2.0 license": ["Apache-2.0"],
+        "the GNU General Public License v3": ["GPL-3.0"],
+        "the GNU General Public License v2.0": ["GPL-2.0"],
+        "the terms of the GNU General Public License version 2": ["GPL-2.0"],
+        "the GPLv3": ["GPL-3.0"],
+        "the GNU Lesser General Public License v2.1": ["LGPL-2.1"],
+        "the GNU LGPL v3": ["LGPL-3.0"],
+        "the GNU Affero General Public License 3.0": ["AGPL-3.0"],
+        "the Mozilla Public License v. 2.0": ["MPL-2.0"],
+        "the Apache License 1.1": [],
+        "the GNU Affero General Public License v. 1": [],
+    }
+    found = matches(spark, [f"This work is released under {name} by its maker." for name in cases])
+    assert [[match["license"] for match in own] for own in found] == list(cases.values())
+
+
 def test_several_notices_come_in_text_order_and_of_equal_ones_the_first_template_counts(spark):
     twins = [Template(name, "made_up", "free for all to use") for name in ("first", "second")]
     text = f"Free for all to use. {'word ' * 100_000} All rights reserved."

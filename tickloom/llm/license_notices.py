@@ -5,6 +5,8 @@ from typing import NamedTuple
 # From the freest terms to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "non_commercial", "reserved")
 
+_SPELLINGS = ("License", "Licence")
+
 
 class Template(NamedTuple):
     """One wording by which a licence, named by its SPDX id, is announced."""
@@ -18,7 +20,20 @@ def _wordings(license: str, category: str, *texts: str) -> list[Template]:
     return [Template(license, category, text) for text in texts]
 
 
+def _versioned(version: str, *phrases: str) -> list[str]:
+    """Each phrase with every usual wording of ``version`` for its ``{}``, also with "Licence".
+
+    Keep these to eight words: a longer notice may lack its last word and match another version.
+    """
+    short = version.removesuffix(".0")
+    full = short if "." in short else f"{short}.0"
+    marked = [mark + number for mark in ("version ", "v", "v. ") for number in (short, full)]
+    spelt = [phrase.replace("License", word) for phrase in phrases for word in _SPELLINGS]
+    return list(dict.fromkeys(phrase.format(one) for phrase in spelt for one in (*marked, full)))
+
+
 def _gnu(license: str, name: str, version: str) -> list[Template]:
+    initials = license.partition("-")[0]
     return _wordings(
         license,
         "copyleft",
@@ -26,6 +41,10 @@ def _gnu(license: str, name: str, version: str) -> list[Template]:
         "is free software: you can redistribute it and/or modify it under the terms of the GNU "
         f"{name} License as published by the Free Software Foundation, either version {version} "
         "of the License, or (at your option) any later version.",
+        *_versioned(version, f"GNU {name} License {{}}"),
+        *_versioned(version, f"GNU {initials} {{}}", f"under the {initials} {{}}"),
+        f"under the {initials}v{version}",
+        f"the GNU {initials}v{version}",
     )
 
 
@@ -67,6 +86,7 @@ TEMPLATES = (
         "SPDX-License-Identifier: Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
         "except in compliance with the License. You may obtain a copy of the License at",
+        *_versioned("2.0", "Apache License {}", "Apache {} License"),
     ),
     *_wordings("BSD-2-Clause", "permissive", "BSD 2-Clause License", _BSD_CONDITIONS),
     *_wordings(
@@ -90,6 +110,7 @@ TEMPLATES = (
         "copyleft",
         "Mozilla Public License, version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        *_versioned("2.0", "Mozilla Public License {}", "under the MPL {}"),
     ),
     *_gnu("GPL-2.0", "General Public", "2"),
     *_gnu("GPL-3.0", "General Public", "3"),

@@ -1,5 +1,8 @@
 """Find licence notices anywhere in a text, also when they are reworded a little.
 
+One changed inner word costs three shingles, which by default only a template of 22 words or more
+can spare. Short notices therefore have a template for each usual wording of their version.
+
 A text is cut into half-overlapping windows of shingles, at one scale per size of template, so that
 a notice always lies wholly in some window. MinHash bands of the windows retrieve templates, and
 the exact share of a template's shingles in the window decides. The scan needs no shuffle.
