@@ -80,6 +80,13 @@ def test_candles_in_arrival_order_need_no_sort(plan):
     assert "HashAggregate" in text and "Sort" not in text
 
 
+@pytest.mark.parametrize("name", ["ingest_into_existing_store", "apply_late_ticks"])
+def test_stored_candles_are_dealt_out_before_they_are_sorted(spark, awkward_tables, capsys, name):
+    all_jobs()[name](spark, awkward_tables).explain()
+    after_last_shuffle = capsys.readouterr().out.partition("Exchange")[0]
+    assert "partial_min_by(open" in after_last_shuffle
+
+
 def test_the_span_of_the_requests_reaches_every_tick_scan(plan):
     scans = re.findall(r"ticks.parquet\]\nPushedFilters: (.*)", plan("answer_stats_requests"))
     assert scans

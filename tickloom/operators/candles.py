@@ -143,7 +143,7 @@ def merge_candles(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     A shared key keeps the earlier open, takes the later close, widens high and low, and adds
     volume and tick count. The result does not depend on how ticks were split between the sides.
     """
-    return CANDLE_FOLD(existing.unionByName(incoming))
+    return CANDLE_FOLD.merged(existing.unionByName(incoming))
 
 
 def merge_action(turn: int = 0) -> Column:

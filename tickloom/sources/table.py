@@ -77,9 +77,20 @@ class Fold(NamedTuple):
         return cls({name: f"sum({name})" for name in counters})
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        key = [name for name in rows.columns if name not in self.aggregates]
         combined = [F.expr(value).alias(name) for name, value in self.aggregates.items()]
-        return rows.groupBy(*key).agg(*combined).where(self.keep).select(*rows.columns)
+        return rows.groupBy(*self._key(rows)).agg(*combined).where(self.keep).select(*rows.columns)
+
+    def merged(self, parts: DataFrame) -> DataFrame:
+        """Fold a union of parts that each hold a key at most once.
+
+        Combining such rows before the shuffle saves little, and can make a task sort a whole
+        split of compressed files. So they are dealt out by key first.
+        """
+        key = self._key(parts)
+        return self(parts.repartition(*key) if key else parts)
+
+    def _key(self, rows: DataFrame) -> list[str]:
+        return [name for name in rows.columns if name not in self.aggregates]
 
 
 @dataclass(frozen=True)
@@ -219,7 +230,7 @@ class Table:
     def read_folded(self, names: Collection[str]) -> DataFrame:
         """The rows in these folders, one per key if the table has a fold."""
         rows = self.read_folders(names)
-        return self.layout.fold(rows) if self.layout.fold else rows
+        return self.layout.fold.merged(rows) if self.layout.fold else rows
 
     def read_folders(self, names: Collection[str]) -> DataFrame:
         """The rows in these folders, whether committed or only staged."""
