@@ -3,18 +3,29 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.stats import quantiles, ratio_or_zero, sum_if
-from tickloom.functions.times import HOUR, MICROS, MINUTE, micros_between, period_no, time_bucket
+from tickloom.functions.times import (
+    HOUR,
+    MICROS,
+    MINUTE,
+    floor_div,
+    micros_between,
+    period_no,
+    time_bucket,
+)
 from tickloom.functions.wire import is_regular_order_id, order_counter
 from tickloom.operators.candles import Order, candle_key, ohlcv
 from tickloom.operators.filters import as_utc, exclude_cancels, is_type
 from tickloom.plans.blocks import with_even_blocks
-from tickloom.plans.rows import each_of, parameter_grid
+from tickloom.plans.rows import dealt_by, each_of, parameter_grid, with_summary
 from tickloom.plans.running import with_previous, with_running
 from tickloom.schemas import CANCEL, CANDLE_KEY
+from tickloom.sources.files import materialize
+
+_WORD_BITS = 64
 
 
 def batch_report(ticks: DataFrame, rejects: DataFrame) -> DataFrame:
@@ -135,27 +146,84 @@ def feed_silences(ticks: DataFrame, as_of: datetime, min_sec: int) -> DataFrame:
 
 
 def publisher_runs(ticks: DataFrame) -> DataFrame:
-    """Cut each symbol's ticks wherever the order counter falls below half of the one before."""
-    counter, order = F.col("counter"), ["ts", "counter", "id"]
+    """Cut each symbol's ticks wherever the order counter falls below half of the one before.
+
+    The ticks are shuffled once, in blocks. From there on, counters travel as the bits of 64-bit
+    words, which count a run's distinct counters exactly without a row for each.
+    """
     orders = ticks.where(is_regular_order_id(F.col("order_id"))).select(
         "symbol", "ts", order_counter(F.col("order_id")).alias("counter"), "id"
     )
-    orders = with_even_blocks(orders, "block", F.unix_micros("ts"), counter, F.col("id"))
-    orders = with_previous(orders, ["symbol"], order, F.col("block"), previous=counter)
-    opens_run = F.coalesce(2 * counter < F.col("previous"), F.lit(True)).cast("long")
-    span = F.max("counter") - F.min("counter") + 1
+    orders = with_even_blocks(orders, "block", F.unix_micros("ts"), F.col("counter"), F.col("id"))
+    # Ticks of equal time and counter are interchangeable, so within a block the id decides nothing.
+    orders = dealt_by(orders.drop("id"), ["symbol", "block"], ticks.count())
+    # As fields of a struct, nulls too are equal in a join.
+    place = F.struct("symbol", "block").alias("place")
+    words = materialize(_counter_words(orders), "counter_words")
+    first_runs = _first_runs(words).select(place, "first_run")
+    numbered = with_summary(words.select("*", place), first_runs, ["place"])
+    numbered = numbered.withColumn("run_no", F.col("first_run") + F.col("restarts"))
+
+    word_key, distinct = ["symbol", "run_no", "word"], F.sum(F.bit_count("bits"))
+    totals = [
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.min("min_counter").alias("min_counter"),
+        F.max("max_counter").alias("max_counter"),
+        F.sum("total_ticks").alias("total_ticks"),
+    ]
     return (
-        with_running(orders, ["symbol"], order, F.col("block"), sums={"run_no": opens_run})
-        .groupBy("symbol", "run_no", "counter")
-        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("ticks"))
+        dealt_by(numbered, word_key, words.count())
+        .groupBy(*word_key)
+        .agg(*totals, F.bit_or("bits").alias("bits"))
         .groupBy("symbol", "run_no")
         .agg(
-            F.min("first").alias("start_ts"),
-            F.max("last").alias("end_ts"),
-            F.min("counter").alias("min_counter"),
-            F.max("counter").alias("max_counter"),
-            F.sum("ticks").alias("total_ticks"),
-            (span - F.count("*")).alias("missing"),
-            (F.sum("ticks") - F.count("*")).alias("repeats"),
+            *totals,
+            (F.max("max_counter") - F.min("min_counter") + 1 - distinct).alias("missing"),
+            (F.sum("total_ticks") - distinct).alias("repeats"),
         )
     )
+
+
+def _restarts(counter: Column, previous: Column) -> Column:
+    return 2 * counter < previous
+
+
+def _counter_words(orders: DataFrame) -> DataFrame:
+    """Totals per block, number of ``restarts`` so far in that block, and ``word`` of counters.
+
+    ``head`` and ``tail`` are the block's first and last counter, in the rows that hold them.
+    """
+    counter, previous = F.col("counter"), F.col("previous")
+    within = Window.partitionBy("symbol", "block").orderBy("ts", "counter")
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    around = {"previous": F.lag(counter).over(within), "next": F.lead(counter).over(within)}
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (counter % _WORD_BITS).cast("int"))
+    return (
+        orders.withColumns(around)
+        .withColumn("restarts", F.count_if(_restarts(counter, previous)).over(so_far))
+        .groupBy("symbol", "block", "restarts", floor_div(counter, _WORD_BITS).alias("word"))
+        .agg(
+            F.bit_or(bit).alias("bits"),
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.min(counter).alias("min_counter"),
+            F.max(counter).alias("max_counter"),
+            F.count("*").alias("total_ticks"),
+            F.max(F.when(previous.isNull(), counter)).alias("head"),
+            F.max(F.when(F.col("next").isNull(), counter)).alias("tail"),
+        )
+    )
+
+
+def _first_runs(words: DataFrame) -> DataFrame:
+    """For each symbol and block, the number of the run that its first tick belongs to."""
+    across = Window.partitionBy("symbol").orderBy("block")
+    opens = F.coalesce(_restarts(F.col("head"), F.lag("tail").over(across)), F.lit(True))
+    last_run = F.sum(F.col("opens") + F.col("restarts")).over(across)
+    return (
+        words.groupBy("symbol", "block")
+        .agg(*[F.max(name).alias(name) for name in ("head", "tail", "restarts")])
+        .withColumn("opens", opens.cast("long"))
+        .withColumn("first_run", last_run - F.col("restarts"))
+    )

@@ -1,5 +1,6 @@
 """Small helpers that select, repeat and narrow rows."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from tickloom.sources.files import materialize
 
 MAX_BROADCAST_KEYS = 1_000_000
+ROWS_PER_TASK = 500_000
 
 
 @contextmanager
@@ -47,6 +49,15 @@ def top_per_key(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def dealt_by(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Bring each key's rows together, in as many tasks as about ``count`` rows need.
+
+    Spark sizes tasks by compressed bytes, which lets one task sort many millions of narrow rows.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(count / ROWS_PER_TASK)), *keys)
+
+
 def with_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
