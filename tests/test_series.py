@@ -15,6 +15,7 @@ from tests import awkward
 from tests.builders import candle, frame, price, records, tick, tuples
 from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_over
 from tickloom.jobs import all_jobs, research, sql
+from tickloom.operators import fills as matching
 from tickloom.operators.backtests import TrailingStop
 from tickloom.operators.closes import minute_closes, priced
 from tickloom.operators.crashes import Halts
@@ -226,6 +227,35 @@ def test_fills_equal_matching_order_by_order(spark, orders_per_leg):
     assert tuples(fills, "taker_id", "maker_id", "price", "size") == expected
 
 
+def test_only_long_histories_are_written_out_between_legs(spark, monkeypatch):
+    written, materialize = set(), matching.materialize
+
+    def noting(rows, label):
+        stored = materialize(rows, label)
+        if "size" in stored.columns:
+            written.update(tuples(stored, "symbol"))
+        return stored
+
+    monkeypatch.setattr(matching, "materialize", noting)
+    rows = [
+        tick(n, n, side=("BUY", "BUY", "SELL")[n % 3], symbol="BUSY" if n % 5 else "THIN")
+        for n in range(100)
+    ]
+    fills = tuples(derive_fills(frame(spark, rows), 30), "taker_id", "maker_id", "price", "size")
+    assert fills == sorted(matched_one_by_one(rows))
+    assert written == {("BUSY",)}
+
+
+def test_books_last_from_one_arrow_batch_to_the_next(spark):
+    rows = awkward.ticks(random.Random(5), 600)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        fills = tuples(derive_fills(frame(spark, rows)), "taker_id", "maker_id", "price", "size")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert fills == sorted(matched_one_by_one(rows))
+
+
 def test_the_best_price_trades_first_and_a_cancel_takes_the_newest_order(spark):
     asks = [tick(n, n, value, side="SELL") for n, value in enumerate([101, 100, 100])]
     rows = [*asks, tick(3, 3, 100, 4, "CANCEL", "SELL"), tick(4, 4, 1, 99, "MARKET")]

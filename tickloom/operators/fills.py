@@ -5,133 +5,181 @@
 * A CANCEL withdraws its size from its own side and price, newest orders first.
 
 A fill depends on all earlier orders of its symbol, and a stretch of orders has no short summary.
-So symbols run in parallel, but a long history runs as one leg after another. Each leg's fills and
-remaining book are written out, which bounds what one task reads and what a lost one repeats.
+So symbols run in parallel, but a long history runs as one leg after another. Between legs, fills
+and remaining book are written out, which bounds what one task reads and what a lost one repeats.
+
+An order's side and price travel as one ``level``: the price of a SELL, or minus that of a BUY. On
+either side, the least level is then the best.
 """
 
+import math
 from collections import deque
 from collections.abc import Iterator
 from functools import partial, reduce
 from heapq import heappop, heappush
-from itertools import chain, groupby
-from operator import attrgetter
-from typing import NamedTuple
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickloom.functions.prices import from_units, to_units
-from tickloom.operators.filters import bookable
+from tickloom.operators.filters import bookable, is_side, is_type
 from tickloom.plans.blocks import with_even_blocks
-from tickloom.plans.legs import legs_of_blocks, walk_in_order
-from tickloom.schemas import BUY, CANCEL, LIMIT, LONG, record
+from tickloom.plans.legs import Batches, as_batches, legs_of_blocks, values_of, walk_batches
+from tickloom.plans.rows import broadcast_if_few, dealt_by
+from tickloom.schemas import BUY, INT, LIMIT, LONG, MARKET, SELL, TEXT, record
 from tickloom.sources.files import materialize
 
 ORDERS_PER_LEG = 5_000_000
 
+_LIMIT, _MARKET, _CANCEL = range(3)
+_ORDER = record(symbol=TEXT, last_leg=INT, kind=INT, level=LONG, size=INT, id=LONG, micros=LONG)
+_MATCHED = record(_ORDER, maker_id=LONG, maker_micros=LONG)
+# What the book notes of a fill, after the taker's place in its batch.
+_NOTED = ("level", "size", "maker_id", "maker_micros")
+
 
 def derive_fills(ticks: DataFrame, orders_per_leg: int = ORDERS_PER_LEG) -> DataFrame:
     """A row for each incoming and resting order that trade, at the price of the resting one."""
-    units = {"micros": F.unix_micros("ts"), "price": to_units(F.col("price"))}
-    orders = with_even_blocks(bookable(ticks), "block", F.unix_micros("ts"), F.col("id"))
-    legs = materialize(legs_of_blocks(orders, orders_per_leg), "legs")
-    orders = orders.join(legs, ["symbol", "block"]).withColumns(units)
-    orders = orders.select("leg", *_Order._fields)
-    schema = record(orders.drop("leg").schema, maker_id=LONG, rested_us=LONG)
-    last_leg = legs.agg(F.max("leg")).first()[0] or 1
-    if last_leg > 1:
-        by_leg = orders.repartitionByRange("leg", "id").sortWithinPartitions("leg")
-        orders = materialize(by_leg, "orders")
-
-    is_fill, resting, fills = F.col("maker_id").isNotNull(), orders.drop("leg").limit(0), []
-    for leg in range(1, last_leg + 1):
+    *earlier, (final, final_count) = _legs(_orders(ticks), orders_per_leg)
+    is_fill, resting, fills = F.col("maker_id").isNotNull(), final.limit(0), []
+    for leg, (orders, count) in enumerate(earlier, start=1):
         # The resting orders are older than the leg's and never cross, so they rebuild their book.
-        due = orders.where(F.col("leg") == leg).drop("leg").union(resting)
-        match = partial(_matched, leg)
-        matched = walk_in_order(due, ["symbol"], ["micros", "id"], _Order, match, schema)
-        matched = materialize(matched, "matched")
-        resting = matched.where(~is_fill).select(*_Order._fields)
+        matched = materialize(_matched(orders.union(resting), count, leg), "matched")
+        resting = matched.where(~is_fill).select(*_ORDER.names)
         fills.append(matched.where(is_fill))
+    fills.append(_matched(final.union(resting), final_count, len(earlier) + 1))
     return reduce(DataFrame.union, fills).select(
         F.col("id").alias("taker_id"),
         "maker_id",
         F.timestamp_micros("micros").alias("ts"),
         "symbol",
-        "side",
-        from_units(F.col("price")).alias("price"),
+        F.when(F.col("level") > 0, BUY).otherwise(SELL).alias("side"),
+        from_units(F.abs("level")).alias("price"),
         "size",
-        "rested_us",
+        (F.col("micros") - F.col("maker_micros")).alias("rested_us"),
     )
 
 
-class _Order(NamedTuple):
-    symbol: str
-    last_leg: int
-    micros: int
-    id: int
-    side: str
-    order_type: str
-    price: int
-    size: int
-
-
-class _Side:
-    """The resting orders of one side. ``sign`` times the price is least at the best level."""
-
-    def __init__(self, sign: int):
-        self._queues: dict[int, deque[_Order]] = {}
-        self._sign, self._heap = sign, []
-
-    def __iter__(self) -> Iterator[_Order]:
-        return chain.from_iterable(self._queues.values())
+def _orders(ticks: DataFrame) -> DataFrame:
+    kind = F.when(is_type(LIMIT), _LIMIT).when(is_type(MARKET), _MARKET).otherwise(_CANCEL)
+    return bookable(ticks.dropna(subset=["symbol", "ts"])).select(
+        "symbol",
+        kind.alias("kind"),
+        (to_units(F.col("price")) * F.when(is_side(BUY), -1).otherwise(1)).alias("level"),
+        F.col("size").cast(INT),
+        F.col("id").cast(LONG),
+        F.unix_micros("ts").alias("micros"),
+    )
 
-    def add(self, order: _Order) -> None:
-        if order.price not in self._queues:
-            self._queues[order.price] = deque()
-            heappush(self._heap, self._sign * order.price)
-        self._queues[order.price].append(order)
 
-    def withdraw(self, price: int, size: int) -> None:
-        queue = self._queues.get(price)
-        while queue and size > 0:
-            newest = queue.pop()
-            if newest.size > size:
-                queue.append(newest._replace(size=newest.size - size))
-            size -= newest.size
-
-    def take(self, size: int, limit: int | None) -> Iterator[tuple[_Order, int]]:
-        """Remove up to ``size`` at ``limit`` or better: each order met, and the amount taken."""
-        while size and self._heap and (limit is None or self._heap[0] <= self._sign * limit):
-            queue = self._queues[self._sign * self._heap[0]]
-            if not queue:
-                del self._queues[self._sign * heappop(self._heap)]
+def _legs(orders: DataFrame, orders_per_leg: int) -> list[tuple[DataFrame, int]]:
+    """Each leg's orders and their number. All symbols that need no cut go with the final leg."""
+    sizes = materialize(orders.groupBy("symbol").count(), "symbols")
+    is_long = F.col("count") > orders_per_leg
+    totals = sizes.agg(F.count_if(is_long), F.sum(F.when(~is_long, F.col("count")))).first()
+    long_symbols, short_count = totals[0], totals[1] or 0
+
+    def uncut(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("last_leg", F.lit(1)).select(*_ORDER.names)
+
+    if not long_symbols:
+        return [(uncut(orders), short_count)]
+    names = broadcast_if_few(sizes.where(is_long).select("symbol"))
+    long, short = (orders.join(names, "symbol", how) for how in ("left_semi", "left_anti"))
+    long = with_even_blocks(long, "block", F.col("micros"), F.col("id"))
+    cuts = broadcast_if_few(materialize(legs_of_blocks(long, orders_per_leg), "legs"))
+    long = long.join(cuts, ["symbol", "block"]).select("leg", *_ORDER.names)
+    long = materialize(long.sortWithinPartitions("leg"), "orders")
+    *earlier, (final, final_count) = [
+        (long.where(F.col("leg") == leg).drop("leg"), count)
+        for leg, count in sorted(long.groupBy("leg").count().collect())
+    ]
+    return [*earlier, (final.union(uncut(short)), final_count + short_count)]
+
+
+def _matched(orders: DataFrame, count: int, leg: int) -> DataFrame:
+    """The fills of one leg and, without a maker, the orders that a further leg finds resting.
+
+    A fill is its taker's order with the maker's level and the size traded.
+    """
+    match = partial(_match_batches, leg, to_arrow_schema(_MATCHED))
+    by_symbol = dealt_by(orders, ["symbol"], count)
+    return walk_batches(by_symbol, ["symbol", "micros", "id"], _ORDER.names, match, _MATCHED)
+
+
+class _Book:
+    """A symbol's resting orders: per level, a queue of ``(size, id, micros)``, oldest first."""
+
+    def __init__(self, symbol: str | None = None, last_leg: int = 0):
+        self.symbol, self._last_leg = symbol, last_leg
+        self._queues: dict[int, deque[tuple[int, int, int]]] = {}
+        self._bids, self._asks = [], []
+
+    def left_after(self, leg: int) -> Iterator[tuple]:
+        """The orders that the next leg starts with, if the symbol has one."""
+        if leg < self._last_leg:
+            for level, queue in self._queues.items():
+                for order in queue:
+                    yield self.symbol, self._last_leg, _LIMIT, level, *order, None, None
+
+    def apply(self, orders: Iterator[tuple], notes: list[int]) -> None:
+        """Take ``orders`` in turn, and add the numbers of each fill to ``notes``."""
+        queues, bids, asks = self._queues, self._bids, self._asks
+        for place, kind, level, size, number, micros in orders:
+            if kind == _CANCEL:
+                self._withdraw(level, size)
                 continue
-            oldest = queue.popleft()
-            traded = min(size, oldest.size)
-            if oldest.size > traded:
-                queue.appendleft(oldest._replace(size=oldest.size - traded))
-            size -= traded
-            yield oldest, traded
-
-
-def _matched(leg: int, orders: Iterator[_Order]) -> Iterator[tuple]:
-    """The fills of one leg and, without a maker, the orders that a further leg finds resting."""
-    for (_, last_leg), own in groupby(orders, attrgetter("symbol", "last_leg")):
-        bids, asks = _Side(-1), _Side(1)
-        for order in own:
-            same, opposite = (bids, asks) if order.side == BUY else (asks, bids)
-            if order.order_type == CANCEL:
-                same.withdraw(order.price, order.size)
-            else:
-                yield from _traded(order, same, opposite)
-        if leg < last_leg:
-            yield from ((*order, None, None) for order in chain(bids, asks))
-
-
-def _traded(order: _Order, same: _Side, opposite: _Side) -> Iterator[tuple]:
-    left, rests = order.size, order.order_type == LIMIT
-    for maker, size in opposite.take(left, order.price if rests else None):
-        left -= size
-        yield *order._replace(price=maker.price, size=size), maker.id, order.micros - maker.micros
-    if left and rests:
-        same.add(order._replace(size=left))
+            same, opposite = (bids, asks) if level < 0 else (asks, bids)
+            reach = -level if kind == _LIMIT else math.inf
+            while size and opposite and (best := opposite[0]) <= reach:
+                if queue := queues[best]:
+                    traded, maker, since = queue.popleft()
+                    if traded > size:
+                        queue.appendleft((traded - size, maker, since))
+                        traded = size
+                    size -= traded
+                    notes += place, best, traded, maker, since
+                if not queue:
+                    del queues[heappop(opposite)]
+            if size and kind == _LIMIT:
+                if (queue := queues.get(level)) is None:
+                    queue = queues[level] = deque()
+                    heappush(same, level)
+                queue.append((size, number, micros))
+
+    def _withdraw(self, level: int, size: int) -> None:
+        queue = self._queues.get(level)
+        while queue and size > 0:
+            resting, number, micros = queue.pop()
+            if resting > size:
+                queue.append((resting - size, number, micros))
+            size -= resting
+
+
+def _match_batches(leg: int, schema: pa.Schema, batches: Batches) -> Batches:
+    book = _Book()
+    for batch in batches:
+        numbers = [values_of(batch[name]) for name in ("kind", "level", "size", "id", "micros")]
+        orders = zip(range(len(batch)), *numbers, strict=True)
+        symbols, start, notes = pc.run_end_encode(batch["symbol"]), 0, []
+        for symbol, end in zip(values_of(symbols.values), values_of(symbols.run_ends), strict=True):
+            if symbol != book.symbol:
+                yield from as_batches(book.left_after(leg), schema)
+                book = _Book(symbol, batch["last_leg"][start].as_py())
+            book.apply(islice(orders, end - start), notes)
+            start = end
+        if notes:
+            yield _fills(batch, notes, schema)
+    yield from as_batches(book.left_after(leg), schema)
+
+
+def _fills(orders: pa.RecordBatch, notes: list[int], schema: pa.Schema) -> pa.RecordBatch:
+    places, *noted = np.fromiter(notes, np.int64, len(notes)).reshape(-1, 1 + len(_NOTED)).T
+    columns = dict(zip(orders.schema.names, orders.take(places).columns, strict=True))
+    columns |= {name: pa.array(values) for name, values in zip(_NOTED, noted, strict=True)}
+    return pa.record_batch([columns[f.name].cast(f.type) for f in schema], schema=schema)

@@ -14,6 +14,8 @@ from tickloom.session import send_code_with_tasks
 
 _ROWS_AT_ONCE = 10_000
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def legs_of_blocks(rows: DataFrame, rows_per_leg: int) -> DataFrame:
     """For each ``symbol`` and ``block``, its ``leg`` from 1, and the symbol's ``last_leg``."""
@@ -37,14 +39,35 @@ def walk_in_order(
     schema: StructType,
 ) -> DataFrame:
     """Stream each key's rows, as named tuples, through ``walk``. No key is held in memory."""
-    schema = schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema = to_arrow_schema(schema.toNullable())
+
+    def run(batches: Batches) -> Batches:
+        given = (row for batch in batches for row in map(row_type, *map(values_of, batch.columns)))
+        return as_batches(walk(given), arrow_schema)
+
+    return walk_batches(rows.repartition(*keys), [*keys, *order], row_type._fields, run, schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = walk(row for batch in batches for row in map(row_type, *batch.to_pydict().values()))
-        while some := list(islice(made, _ROWS_AT_ONCE)):
-            yield pa.record_batch(list(zip(*some, strict=True)), schema=arrow_schema)
 
+def walk_batches(
+    rows: DataFrame,
+    order: Sequence[str],
+    columns: Sequence[str],
+    walk: Callable[[Batches], Batches],
+    schema: StructType,
+) -> DataFrame:
+    """Stream the ``columns`` of each partition through ``walk``, as Arrow batches in ``order``."""
     send_code_with_tasks()
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return ordered.select(*row_type._fields).mapInArrow(run, schema)
+    return rows.sortWithinPartitions(*order).select(*columns).mapInArrow(walk, schema.toNullable())
+
+
+def values_of(column: pa.Array) -> list:
+    """A column as Python values. For whole numbers, the way through NumPy is the faster one."""
+    if pa.types.is_integer(column.type) and not column.null_count:
+        return column.to_numpy().tolist()
+    return column.to_pylist()
+
+
+def as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Batches:
+    """Tuples as Arrow batches of bounded size."""
+    while some := list(islice(rows, _ROWS_AT_ONCE)):
+        yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)
