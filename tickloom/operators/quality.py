@@ -1,6 +1,6 @@
 """Audits of the stored ticks and candles, and the removal of redelivered copies."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import to_units
@@ -9,7 +9,7 @@ from tickloom.functions.wire import is_regular_order_id
 from tickloom.operators.candles import Order, candle_key, ohlcv
 from tickloom.operators.filters import exclude_cancels, is_side, is_type, positive
 from tickloom.plans.median import middle_values
-from tickloom.plans.rows import with_summary
+from tickloom.plans.rows import broadcast_if_few, dealt_by, with_summary
 from tickloom.schemas import (
     BUY,
     CANCEL,
@@ -27,6 +27,10 @@ from tickloom.sources.files import materialize
 
 REMOVAL_STAGES = COPIES, OUT_OF_DOMAIN, BAD_PRINTS = "copies", "out_of_domain", "bad_prints"
 
+MAX_SORTED_MINUTE = 1_000_000
+
+_MINUTE_KEY = ["symbol", "minute"]
+
 
 def audit_ticks(ticks: DataFrame) -> DataFrame:
     """Per symbol and field, the ticks whose value no well-behaved publisher sends."""
@@ -104,9 +108,8 @@ def bad_prints(ticks: DataFrame, max_deviation_pct: int) -> DataFrame:
     """Prices that are not positive, or far from the median of their symbol's minute."""
     prints = exclude_cancels(ticks).withColumn("minute", period_no("ts", MINUTE))
     medians = middle_values(positive(prints, "price"), ["symbol", "minute"], "price")
-    price, median = to_units(F.col("price")), to_units(F.col("median_price"))
-    reason = F.when(price <= 0, "not_positive").when(
-        F.abs(price - median) * 100 > median * max_deviation_pct, "far_from_median"
+    reason = F.when(F.col("price") <= 0, "not_positive").when(
+        _far_from(F.col("median_price"), max_deviation_pct), "far_from_median"
     )
     return (
         with_summary(prints, medians, ["symbol", "minute"], "left")
@@ -130,21 +133,73 @@ def first_copies(ticks: DataFrame, *also: Column) -> DataFrame:
     return sets.select(*TICK.names, *[name for name in sets.columns if name not in TICK.names])
 
 
-def with_removal_stage(ticks: DataFrame, max_deviation_pct: int) -> DataFrame:
+def with_removal_stage(
+    ticks: DataFrame, max_deviation_pct: int, max_sorted_minute: int = MAX_SORTED_MINUTE
+) -> DataFrame:
     """Add the first of the :data:`REMOVAL_STAGES` that removes a tick, or null if it is clean.
 
     Each stage sees only what the earlier ones leave. Large sizes are real orders and stay.
+
+    No stage looks beyond a symbol's minute, so one shuffle and one sort serve all three. A minute
+    of more than ``max_sorted_minute`` ticks is spread over many tasks instead.
     """
+    ticks = ticks.select(*TICK.names, period_no("ts", MINUTE).alias("minute"))
+    count, sizes = ticks.count(), ticks.groupBy(*_MINUTE_KEY).count()
+    crowded = materialize(sizes.where(F.col("count") > max_sorted_minute), "crowded_minutes")
+    if crowded.isEmpty():
+        return _judged_by_sorting(ticks, count, max_deviation_pct)
+    crowded = broadcast_if_few(crowded)
+    usual, floods = (ticks.join(crowded, _MINUTE_KEY, how) for how in ("left_anti", "left_semi"))
+    return _judged_by_sorting(usual, count, max_deviation_pct).unionByName(
+        _judged_by_joining(floods.select(*TICK.names), max_deviation_pct)
+    )
+
+
+def _judged_by_sorting(ticks: DataFrame, count: int, max_deviation_pct: int) -> DataFrame:
+    # In this order, copies follow their original and the median lies halfway through the prints.
+    fields = ["price", *[name for name in WIRE_FIELDS if name not in ("symbol", "price")]]
+    by_price = Window.partitionBy(*_MINUTE_KEY).orderBy(*fields, "id")
+    so_far = by_price.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    sent, is_copy, is_print = F.struct(*fields), F.col("is_copy"), F.col("is_print")
+    sets_price = _in_domain() & ~is_type(CANCEL) & F.col("symbol").isNotNull()
+    past_half = 2 * F.count_if(is_print).over(so_far) >= F.count_if(is_print).over(whole)
+    median = F.min(F.when(is_print & F.col("past_half"), F.col("price"))).over(whole)
+    stage = (
+        F.when(is_copy, COPIES)
+        .when(~_in_domain(), OUT_OF_DOMAIN)
+        .when(is_print & _far_from(F.col("median"), max_deviation_pct), BAD_PRINTS)
+    )
+    return (
+        dealt_by(ticks, _MINUTE_KEY, count)
+        .withColumn("is_copy", sent.eqNullSafe(F.lag(sent).over(by_price)))
+        .withColumn("is_print", ~is_copy & sets_price)
+        .withColumn("past_half", past_half)
+        .withColumn("median", median)
+        .select(*TICK.names, stage.alias("stage"))
+    )
+
+
+def _judged_by_joining(ticks: DataFrame, max_deviation_pct: int) -> DataFrame:
     firsts = materialize(first_copies(ticks).select(*TICK.names), "first_copies")
     copies = ticks.join(firsts, "id", "left_anti").withColumn("stage", F.lit(COPIES))
-    in_domain = is_side(BUY, SELL) & is_type(LIMIT, MARKET, CANCEL)
-    in_domain &= (F.col("price") >= PRICE_FLOOR) & (F.col("size") >= MIN_SIZE)
-    far_off = bad_prints(firsts.where(in_domain), max_deviation_pct).select("id", "reason")
-    stage = F.when(~in_domain, OUT_OF_DOMAIN).when(F.col("reason").isNotNull(), BAD_PRINTS)
+    far_off = bad_prints(firsts.where(_in_domain()), max_deviation_pct).select("id", "reason")
+    stage = F.when(~_in_domain(), OUT_OF_DOMAIN).when(F.col("reason").isNotNull(), BAD_PRINTS)
     judged = with_summary(firsts, far_off, ["id"], "left").select(*TICK.names, stage.alias("stage"))
     return judged.unionByName(copies)
 
 
+def _in_domain() -> Column:
+    known = is_side(BUY, SELL) & is_type(LIMIT, MARKET, CANCEL)
+    return known & (F.col("price") >= PRICE_FLOOR) & (F.col("size") >= MIN_SIZE)
+
+
+def _far_from(median_price: Column, max_deviation_pct: int) -> Column:
+    price, median = to_units(F.col("price")), to_units(median_price)
+    return F.abs(price - median) * 100 > median * max_deviation_pct
+
+
 def candles_without_copies(ticks: DataFrame) -> DataFrame:
     """Mergeable replacements for the candles that counted a tick more than once."""
     position = Order.BATCH_EVENT_TIME.stored_position()

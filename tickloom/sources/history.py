@@ -9,7 +9,7 @@ from tickloom.functions.times import DAY, utc_date
 from tickloom.operators.candles import Order, build_candles, candle_key, roll_up
 from tickloom.operators.quality import REMOVAL_STAGES, with_removal_stage
 from tickloom.schemas import CANDLE, CANDLE_KEY, LONG, TEXT, TICK, TIME, record
-from tickloom.sources.files import Location
+from tickloom.sources.files import Location, materialize
 from tickloom.sources.store import FolderStore
 from tickloom.sources.table import Layout, Load, Table
 
@@ -37,7 +37,7 @@ class CuratedHistory(FolderStore):
             return
         # The account is the first to go and the last to return, so a stopped run is done again.
         self._account.commit({}, self._account.version().names())
-        self._split(with_removal_stage(raw, max_deviation_pct), raw.count())
+        self._split(materialize(with_removal_stage(raw, max_deviation_pct), "judged"), raw.count())
         self.candles.replace(build_candles(self.read_ticks(), Order.EVENT_TIME))
         bars = roll_up(self.read_candles(), [DAY])
         self.daily_bars.replace(bars.withColumnRenamed("bar_start", "ts_bucket"))
