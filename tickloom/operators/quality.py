repair_double_counted_candles: rebuild only suspect candles

Symptom: Repairing the candles of 4.0 million ticks (0.06 GB) shuffled 645 MB.
Evidence: Every non-CANCEL tick was shuffled whole to find copies (208 MB) and again to rebuild its candle (215 MB), though only 13,964 of 1,022,715 candles held a copy.
Fix: A hash per tick finds the candles that may hold a copy, and only their ticks are compared in full. Their 64-bit keys are broadcast only if a count shows at most a million, and are joined by partition otherwise.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 986 -> 762 s, shuffle 6.11 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.32 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 3912 -> 3637 s, shuffle 41.07 -> 21.96 GB, spill 0.00 -> 0.00 GB, read 10.74 -> 13.89 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 638 -> 437 MB; with hot keys, at 1 GB of input CPU 713 -> 766 s, shuffle 5.71 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 2.29 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -9,7 +9,7 @@ from tickloom.functions.wire import is_regular_order_id
 from tickloom.operators.candles import Order, candle_key, ohlcv
 from tickloom.operators.filters import exclude_cancels, is_side, is_type, positive
 from tickloom.plans.median import middle_values
-from tickloom.plans.rows import broadcast_if_few, dealt_by, with_summary
+from tickloom.plans.rows import MAX_BROADCAST_KEYS, broadcast_if_few, dealt_by, with_summary
 from tickloom.schemas import (
     BUY,
     CANCEL,
@@ -204,8 +204,9 @@ def candles_without_copies(ticks: DataFrame) -> DataFrame:
     """Mergeable replacements for the candles that counted a tick more than once."""
     position = Order.BATCH_EVENT_TIME.stored_position()
     extra = F.col("copies") - 1
+    suspects = _in_suspect_candles(exclude_cancels(ticks))
     return (
-        first_copies(exclude_cancels(ticks), F.max(position).alias("last_copy"))
+        first_copies(suspects, F.max(position).alias("last_copy"))
         .groupBy(*candle_key())
         .agg(
             *ohlcv(position),
@@ -217,3 +218,17 @@ def candles_without_copies(ticks: DataFrame) -> DataFrame:
         )
         .where(F.col("removed_ticks") > 0)
     )
+
+
+def _in_suspect_candles(ticks: DataFrame) -> DataFrame:
+    """All ticks of the candles in which two ticks have the same hash of their wire fields.
+
+    Copies always do, and a collision only lets a sound candle through.
+    """
+    alike = ticks.groupBy(*candle_key(), F.hash(*WIRE_FIELDS)).count().where(F.col("count") > 1)
+    keys = alike.select(F.xxhash64(*CANDLE_KEY).alias("suspect"))
+    suspects = materialize(keys.distinct(), "suspects")
+    strategy = "broadcast" if suspects.count() <= MAX_BROADCAST_KEYS else "shuffle_hash"
+    is_suspect = F.xxhash64(*candle_key()) == F.col("suspect")
+    # Neither join sorts the ticks, and a crowded candle is spread out again before anything does.
+    return ticks.join(suspects.hint(strategy), is_suspect, "left_semi").hint("rebalance", "id")
