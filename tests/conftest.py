@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tickloom import build_session
@@ -37,6 +38,18 @@ def root(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))
 
 
+@pytest.fixture
+def metered(spark):
+    """Gives rows back together with a counter of how many of them have been computed."""
+
+    def meter(rows):
+        counter = spark.sparkContext.accumulator(0)
+        counts = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
+        return rows.where(counts()), counter
+
+    return meter
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     if "TEST_DATA_DIR" not in os.environ:

@@ -1,12 +1,18 @@
 """The stages that remove ticks from a curated history."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward
-from tests.builders import frame, tick, tuples
-from tickloom.operators.quality import REMOVAL_STAGES, with_removal_stage
+from tests.builders import at, frame, tick, tuples
+from tickloom.operators.quality import REMOVAL_STAGES, Census, with_removal_stage
+from tickloom.schemas import TICK
+from tickloom.sources import upkeep
+from tickloom.sources.history import CuratedHistory
+from tickloom.sources.table import Load
 
 
 def test_all_stages_share_one_shuffle_and_one_sort(spark, capsys):
@@ -24,3 +30,50 @@ def test_crowded_minutes_are_judged_like_any_other(spark, max_sorted_minute):
     assert {row[-1] for row in judged} == {None, *REMOVAL_STAGES}
     assert [row[-1] for row in judged if row[2] == "EVEN"] == [None, None, *["bad_prints"] * 2]
     assert tuples(with_removal_stage(ticks, 20, max_sorted_minute)) == judged
+
+
+def test_curation_reads_the_raw_ticks_twice_and_a_repeat_once(spark, root, metered):
+    raw, read = metered(frame(spark, [tick(n, n) for n in range(10)]))
+    CuratedHistory(root).rebuild(raw, 20)
+    assert read.value == 20
+    CuratedHistory(root).rebuild(raw, 20)
+    assert read.value == 30
+
+
+def test_a_census_names_a_load_as_a_scan_does(spark):
+    ticks = frame(spark, [tick(1, 0), tick(1, 0), tick(2, 60), tick(3, 0, symbol=None)])
+    count, checksum, largest_minute = Census.of(ticks)
+    assert (count, largest_minute) == (4, 2)
+    assert Load.of("raw", ticks, (count, checksum)) == Load.of("raw", ticks)
+
+
+def test_nulls_and_repeated_ids_are_accounted_for(spark, root):
+    # Made up for the test: ticks that no store would hold.
+    odd = [tick(1, 0), tick(1, 0), tick(1, 1), tick(2, 2, side=None), tick(3, 3, symbol=None)]
+    curated = CuratedHistory(root)
+    curated.rebuild(frame(spark, odd), 20)
+    counts = tuples(curated.summary(), "symbol", *REMOVAL_STAGES, "kept_ticks", "volume")
+    assert counts == [(None, 0, 0, 0, 1, None), ("AAA", 1, 0, 0, 3, 30)]
+
+
+def test_a_history_can_lose_all_its_ticks(spark, root):
+    curated = CuratedHistory(root)
+    curated.rebuild(frame(spark, [tick(1, 0, size=0)]), 20)
+    assert curated.ticks.is_empty()
+    assert tuples(curated.rejects.read(), "id", "stage") == [(1, "out_of_domain")]
+
+
+def test_the_kept_ticks_are_an_ordinary_sorted_table_without_rejects(spark, root):
+    rows = [tick(n, n % 2 * 86400 + 60 - n, size=n % 5, symbol="ABC"[n % 3]) for n in range(60)]
+    curated = CuratedHistory(root)
+    curated.rebuild(frame(spark, rows), 20)
+    files = [pq.ParquetFile(f).read() for f in Path(curated.ticks.root.path).rglob("*.parquet")]
+    assert sum(map(len, files)) == 48
+    for file in files:
+        order = [(row["symbol"], row["ts"]) for row in file.to_pylist()]
+        assert (file.column_names, order) == (TICK.names, sorted(order))
+
+    curated.ticks.append(frame(spark, [tick(60, 86400)]))
+    assert curated.read_ticks(at(86400)).count() == 25
+    upkeep.compact(curated.ticks)
+    assert curated.read_ticks().count() == 49

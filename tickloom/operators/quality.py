curate_tick_history: pass over the ticks four times, not ten

Symptom: Curating 4.0 million ticks read 41.1 million rows.
Evidence: The raw ticks were scanned five times (checksum, two counts, minute sizes, judging), a temporary judged copy twice, and the written ticks three times.
Fix: Steps that read the same rows share a pass. One scan gives count, checksum and largest minute, one write separates kept ticks from rejects with no temporary copy, and the daily account also shows that the written rows add up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1172 -> 1091 s, shuffle 4.48 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.45 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5339 -> 5143 s, shuffle 26.76 -> 27.44 GB, spill 0.00 -> 0.00 GB, read 26.14 -> 14.83 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1133 -> 1058 s, shuffle 4.47 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 2.47 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,5 +1,7 @@
 """Audits of the stored ticks and candles, and the removal of redelivered copies."""
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,13 @@ from tickloom.functions.wire import is_regular_order_id
 from tickloom.operators.candles import Order, candle_key, ohlcv
 from tickloom.operators.filters import exclude_cancels, is_side, is_type, positive
 from tickloom.plans.median import middle_values
-from tickloom.plans.rows import MAX_BROADCAST_KEYS, broadcast_if_few, dealt_by, with_summary
+from tickloom.plans.rows import (
+    MAX_BROADCAST_KEYS,
+    broadcast_if_few,
+    count_and_checksum,
+    dealt_by,
+    with_summary,
+)
 from tickloom.schemas import (
     BUY,
     CANCEL,
@@ -133,24 +141,44 @@ def first_copies(ticks: DataFrame, *also: Column) -> DataFrame:
     return sets.select(*TICK.names, *[name for name in sets.columns if name not in TICK.names])
 
 
+class Census(NamedTuple):
+    """The number of some ticks, their checksum, and the most that one symbol has in a minute."""
+
+    ticks: int
+    checksum: int
+    largest_minute: int
+
+    @classmethod
+    def of(cls, ticks: DataFrame) -> Self:
+        """All three from one scan."""
+        minutes = ticks.groupBy("symbol", period_no("ts", MINUTE)).agg(*count_and_checksum(ticks))
+        totals = minutes.agg(F.sum("count"), F.sum("checksum"), F.max("count")).first()
+        return cls(*[int(total or 0) for total in totals])
+
+
 def with_removal_stage(
-    ticks: DataFrame, max_deviation_pct: int, max_sorted_minute: int = MAX_SORTED_MINUTE
+    ticks: DataFrame,
+    max_deviation_pct: int,
+    max_sorted_minute: int = MAX_SORTED_MINUTE,
+    census: Census | None = None,
 ) -> DataFrame:
     """Add the first of the :data:`REMOVAL_STAGES` that removes a tick, or null if it is clean.
 
     Each stage sees only what the earlier ones leave. Large sizes are real orders and stay.
 
     No stage looks beyond a symbol's minute, so one shuffle and one sort serve all three. A minute
-    of more than ``max_sorted_minute`` ticks is spread over many tasks instead.
+    of more than ``max_sorted_minute`` ticks is spread over many tasks instead. A caller that has
+    the ``census`` of these ticks saves a scan by passing it.
     """
+    census = census or Census.of(ticks)
     ticks = ticks.select(*TICK.names, period_no("ts", MINUTE).alias("minute"))
-    count, sizes = ticks.count(), ticks.groupBy(*_MINUTE_KEY).count()
+    if census.largest_minute <= max_sorted_minute:
+        return _judged_by_sorting(ticks, census.ticks, max_deviation_pct)
+    sizes = ticks.groupBy(*_MINUTE_KEY).count()
     crowded = materialize(sizes.where(F.col("count") > max_sorted_minute), "crowded_minutes")
-    if crowded.isEmpty():
-        return _judged_by_sorting(ticks, count, max_deviation_pct)
     crowded = broadcast_if_few(crowded)
     usual, floods = (ticks.join(crowded, _MINUTE_KEY, how) for how in ("left_anti", "left_semi"))
-    return _judged_by_sorting(usual, count, max_deviation_pct).unionByName(
+    return _judged_by_sorting(usual, census.ticks, max_deviation_pct).unionByName(
         _judged_by_joining(floods.select(*TICK.names), max_deviation_pct)
     )
 

@@ -28,6 +28,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema.toNullable())
 
 
+def count_and_checksum(rows: DataFrame) -> list[Column]:
+    """Two aggregates that identify ``rows`` in any order. Both can be summed over groups."""
+    hashed = F.xxhash64(*rows.columns).cast("decimal(28,0)")
+    return [F.count("*").alias("count"), F.sum(hashed).alias("checksum")]
+
+
 def parameter_grid(spark: SparkSession, **choices: Sequence) -> DataFrame:
     """One row per combination of parameter values, for reports that list empty cases too."""
     grid = spark.range(1, numPartitions=1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, utc_date
 from tickloom.operators.candles import Order, build_candles, candle_key, roll_up
-from tickloom.operators.quality import REMOVAL_STAGES, with_removal_stage
+from tickloom.operators.quality import MAX_SORTED_MINUTE, REMOVAL_STAGES, Census, with_removal_stage
 from tickloom.schemas import CANDLE, CANDLE_KEY, LONG, TEXT, TICK, TIME, record
 from tickloom.sources.files import Location, materialize
 from tickloom.sources.store import FolderStore
@@ -31,17 +31,19 @@ class CuratedHistory(FolderStore):
 
     def rebuild(self, raw: DataFrame, max_deviation_pct: int) -> None:
         """Make all tables those of the ``raw`` ticks, unless they already are."""
-        name = Load.of(f"within-{max_deviation_pct}", raw).writer
+        census = Census.of(raw)
+        name = Load.of(f"within-{max_deviation_pct}", raw, (census.ticks, census.checksum)).writer
         if not self._account.read().where(F.col("curated_from") == name).isEmpty():
             log.warning("%s is already curated from these ticks", self.root.path)
             return
         # The account is the first to go and the last to return, so a stopped run is done again.
         self._account.commit({}, self._account.version().names())
-        self._split(materialize(with_removal_stage(raw, max_deviation_pct), "judged"), raw.count())
+        judged = with_removal_stage(raw, max_deviation_pct, MAX_SORTED_MINUTE, census)
+        account = self._split(judged, census.ticks)
         self.candles.replace(build_candles(self.read_ticks(), Order.EVENT_TIME))
         bars = roll_up(self.read_candles(), [DAY])
         self.daily_bars.replace(bars.withColumnRenamed("bar_start", "ts_bucket"))
-        self._account.replace(self._counted().withColumn("curated_from", F.lit(name)))
+        self._account.replace(account.withColumn("curated_from", F.lit(name)))
 
     def summary(self) -> DataFrame:
         """Per date and symbol, what became of its ticks, and the daily bar of those kept."""
@@ -49,20 +51,23 @@ class CuratedHistory(FolderStore):
         bar = ("open", "high", "low", "close", "volume")
         return days.select(utc_date("ts_bucket").alias("tick_date"), "symbol", *_FATES, *bar)
 
-    def _split(self, judged: DataFrame, expected: int) -> None:
-        """Replace ticks and rejects, but only if together they are as many as ``expected``."""
-        is_clean = F.col("stage").isNull()
-        staged = {
-            table: table.stage(table.layout.gathered(judged.where(belongs)))
-            for table, belongs in ((self.ticks, is_clean), (self.rejects, ~is_clean))
-        }
-        written = sum(table.read_folders(own.values()).count() for table, own in staged.items())
+    def _split(self, judged: DataFrame, expected: int) -> DataFrame:
+        """Replace ticks and rejects, but only if together they are as many as ``expected``.
+
+        Returns the account that this was checked with, as counted from the written files.
+        """
+        staged = self.ticks.stage_apart(self.ticks.layout.gathered(judged), "stage", self.rejects)
+        kept, rejects = (table.read_folders(own.values()) for table, own in staged.items())
+        account = materialize(self._counted(kept, rejects), "account")
+        written = account.agg(F.sum(sum(map(F.col, _FATES)))).first()[0] or 0
         if written != expected:
             raise RuntimeError(f"{written} ticks were written of {expected}; nothing replaced")
         for table, folders in staged.items():
             table.commit(folders, table.version().names())
+        return account
 
-    def _counted(self) -> DataFrame:
-        written = self.read_ticks().withColumn("stage", F.lit(_KEPT)).union(self.rejects.read())
+    @staticmethod
+    def _counted(kept: DataFrame, rejects: DataFrame) -> DataFrame:
+        written = kept.withColumn("stage", F.lit(_KEPT)).union(rejects)
         counts = [F.count_if(F.col("stage") == fate).alias(fate) for fate in _FATES]
         return written.groupBy(*candle_key(DAY)).agg(*counts)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.times import HOUR, MICROS, floor_div, period_no
-from tickloom.plans.rows import cached, conform
+from tickloom.plans.rows import cached, conform, count_and_checksum
 from tickloom.schemas import BYTES, DOUBLE, TIME
 from tickloom.sources.files import Location, OwnPath
 
@@ -37,6 +37,8 @@ PERIOD = "_period"
 APPENDS_PER_PACK = 100
 
 _FOLDER_PREFIX = f"{PERIOD}="
+# What Spark writes for a null in the name of a folder.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _APPENDED = "appended"
 _PERIODS_PER_TASK = 12
 # The least number of tasks that a period is spread over. Spark adds more for a large one.
@@ -55,10 +57,12 @@ class Load(NamedTuple):
     number: int = 0
 
     @classmethod
-    def of(cls, kind: str, rows: DataFrame) -> Self:
-        """A one-off load, named after its contents: the same rows are the same load."""
-        checksum = F.sum(F.xxhash64("*").cast("decimal(28,0)"))
-        count, total = rows.agg(F.count("*"), checksum).first()
+    def of(cls, kind: str, rows: DataFrame, totals: tuple[int, int] | None = None) -> Self:
+        """A one-off load, named after its contents: the same rows are the same load.
+
+        They are not read if their :func:`count_and_checksum` is given as ``totals``.
+        """
+        count, total = totals or rows.agg(*count_and_checksum(rows)).first()
         return cls(f"{kind}-{count}-{int(total or 0) % 2**64:016x}")
 
 
@@ -302,6 +306,35 @@ class Table:
             folder.remove()
         return staged
 
+    def stage_apart(self, rows: DataFrame, reason: str, other: Self) -> dict[Self, dict[int, str]]:
+        """Stage the ``rows`` whose column ``reason`` is null here, and the rest in ``other``.
+
+        ``rows`` have the columns of ``other`` and are computed once; only the rest is read again.
+        Returns the staged folders of both tables.
+        """
+        folder, own = self.root.new_folder("written"), f"{reason}={_NULL_FOLDER}"
+        (
+            conform(rows, other.layout.schema)
+            .withColumn(PERIOD, self.layout.period())
+            .sortWithinPartitions(reason, PERIOD, *self.layout.sort_by)
+            .write.partitionBy(reason, PERIOD)
+            .parquet(folder.path)
+        )
+        written = self.root.spark.read.schema(other.layout.schema).parquet(folder.path)
+        rest = other.stage(other.layout.gathered(written.where(F.col(reason).isNotNull())))
+        for entry in set(folder.names(f"{reason}=*")) - {own}:
+            (folder / entry).remove()
+        staged = {
+            int(entry.removeprefix(_FOLDER_PREFIX)): f"{folder.name}/{own}/{entry}"
+            for entry in (folder / own).names(f"{_FOLDER_PREFIX}*")
+        }
+        if staged:
+            self._written[folder.name] = folder
+            self._written |= {name: folder / name.partition("/")[2] for name in staged.values()}
+        else:
+            folder.remove()
+        return {self: staged, other: rest}
+
     def commit(
         self, staged: dict[int, str], retired: Collection[str] = (), load: Load | None = None
     ) -> Version:
