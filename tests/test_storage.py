@@ -187,6 +187,29 @@ def test_an_import_refuses_a_repeated_candle(spark, root):
         FolderStore(root).import_candles(frame(spark, [candle(0, 1), candle(0, 2)], STORED_CANDLE))
 
 
+def test_a_first_import_reads_its_rows_twice_and_a_repeat_once(spark, root, metered):
+    rows = [candle(1800 * n, n) for n in range(10)]
+    store, (candles, read) = FolderStore(root), metered(frame(spark, rows, STORED_CANDLE))
+    store.import_candles(candles)
+    assert read.value == 20
+    version = store.candles.version()
+    store.import_candles(candles)
+    assert (read.value, store.candles.version()) == (30, version)
+    assert records(store.read_candles().orderBy("ts_bucket")) == rows
+
+
+def test_a_first_import_of_nulls_copies_or_nothing_leaves_no_trace(spark, root):
+    store = FolderStore(root)
+    version = store.candles.version()
+    # Made up for the test: candles that no store would hold.
+    broken = {"a null": [candle(0, 1, symbol=None)], "a repeated key": [candle(0, 1)] * 2}
+    for problem, rows in broken.items():
+        with pytest.raises(ConstraintError, match=problem):
+            store.import_candles(frame(spark, rows, STORED_CANDLE))
+    store.import_candles(frame(spark, [], STORED_CANDLE))
+    assert (store.candles.version(), store.candles.root.names()) == (version, ["_versions"])
+
+
 def test_jobs_can_read_from_a_store(spark, awkward_tables, root):
     storage.store_health_check(spark, awkward_tables, target=root.path)
     from_store = candles_by_event_time(spark, root.path, seconds=60)

@@ -110,7 +110,7 @@ def table_counts(store: Store) -> DataFrame:
 
 
 def _insert_checked(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    load = Load.of(IMPORT, rows)
+    load = Load.of(IMPORT, rows) if table.version().loads else None
     if table.skips(load):
         return
     has_null = reduce(or_, [F.col(name).isNull() for name in table.layout.schema.names])
@@ -120,9 +120,14 @@ def _insert_checked(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         .groupBy(*key)
         .agg(F.count("*").alias("rows"), F.some("has_null").alias("has_null"))
         .where((F.col("rows") > 1) | F.col("has_null"))
+        # Without an order, Spark would search ever more partitions, in one job after another.
+        .orderBy(*key)
         .first()
     )
     if offender:
         problem = "a null" if offender.has_null else "a repeated key"
         raise ConstraintError(f"{table.root.path}: {problem} at {[offender[k] for k in key]}")
-    table.append(table.layout.gathered(rows), load)
+    if load is None:
+        table.append_first(rows, IMPORT)
+    else:
+        table.append(table.layout.gathered(rows), load)

@@ -22,7 +22,7 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -262,6 +262,17 @@ class Table:
             if len(small) >= APPENDS_PER_PACK:
                 self.commit(self.stage(self.read_folded(small), "packed"), small)
 
+    def append_first(self, rows: DataFrame, kind: str) -> None:
+        """Gather and add a one-off load of this ``kind``, in a table that has had no load yet.
+
+        It can't be a repeat, so its name is worked out while it is written, not in a scan before.
+        """
+        written = Observation()
+        observed = self.layout.gathered(rows).observe(written, *count_and_checksum(rows))
+        if staged := self.stage(observed, _APPENDED):
+            totals = written.get
+            self.commit(staged, load=Load.of(kind, rows, (totals["count"], totals["checksum"])))
+
     def replace(
         self, rows: DataFrame, load: Load | None = None, periods: Collection[int] | None = None
     ) -> None:
